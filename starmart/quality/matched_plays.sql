@@ -1,0 +1 @@
+SELECT * FROM stored_plays WHERE song_id IS NOT NULL
