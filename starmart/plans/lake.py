@@ -15,7 +15,7 @@ from starmart.operators.plays import plays
 from starmart.schemas import LOG_FIELDS, SONG_FIELDS
 from starmart.session import run_together
 from starmart.sources.folders import read_folder, refuse_existing, write_folder
-from starmart.sources.landing import LOG_FOLDER, SONG_FOLDER, read_records
+from starmart.sources.landing import LOG_FOLDER, SONG_FOLDER, many_small_files, read_records
 from starmart.sources.storage import materialize
 
 SONGS = schemas.SONGS.partitioned(year="int")
@@ -36,8 +36,8 @@ def load_song_folder(spark: SparkSession, song_dir: str, output_dir: str) -> Non
     rows each, while sorted files let a reader skip to an artist just as well.
     """
     refuse_existing(spark, output_dir, SONG_TABLES)
-    records = read_records(spark, song_dir, SONG_FIELDS)
-    records = materialize(records.select(*{**SONGS.columns, **ARTISTS.columns}).distinct(), "song-records")
+    with many_small_files(spark):
+        records = materialize(read_records(spark, song_dir, SONG_FIELDS).drop("path"), "song-records")
     run_together(
         spark,
         lambda: write_folder(distinct_dimension(records, SONGS), output_dir, SONGS, SONG_ORDER),

@@ -27,7 +27,7 @@ from starmart.quality.constraints import enforce, row_counts
 from starmart.schemas import LOG_FIELDS, SONG_FIELDS, USERS, Table
 from starmart.session import run_together
 from starmart.sources.database import Database
-from starmart.sources.landing import read_records
+from starmart.sources.landing import many_small_files, read_records
 from starmart.sources.staging import EVENT_MAPPING, Sources, to_staging
 
 log = logging.getLogger(__name__)
@@ -69,7 +69,8 @@ class ScheduledLoad:
 
     def stage(self, table: Table, rows: DataFrame) -> None:
         """Replace a staging table, so that copies never pile up."""
-        self.database.replace(table, rows)
+        with many_small_files(self.database.spark):
+            self.database.replace(table, rows)
 
     def load_fact(self) -> None:
         """Append the plays of the staged files that are not in the fact yet."""

@@ -1,13 +1,15 @@
 """The Spark session the command line runs on, and helpers for working with any session."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings that help on large inputs. No result depends on them.
 RECOMMENDED_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -21,6 +23,19 @@ def build_session(app_name: str = "starmart", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply, for the length of a block, those tuning settings that the session has not set itself."""
+    applied = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in applied:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,11 +1,13 @@
 """Landing folders: trees of JSON-lines files as the app and the catalogue deliver them."""
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.session import default_settings
 from starmart.sources import storage
 from starmart.sources.json_lines import accepted, parse_lines
 
@@ -23,6 +25,18 @@ READING_ORDER = ("path", "line_no")
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{DATA_SUFFIX}", "lineSep": "\n"}
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager:
+    """Tune the scans run in a block: a task reads up to a thousand tiny files instead of 32, and lists many."""
+    listing_tasks = 4 * spark.sparkContext.defaultParallelism
+    return default_settings(
+        spark,
+        {
+            "spark.sql.files.openCostInBytes": "128k",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+        },
+    )
+
+
 def is_data_file(path: Column) -> Column:
     """Whether a load reads the file at this path."""
     return path.endswith(DATA_SUFFIX) & ~path.contains(EDITOR_COPIES)
@@ -74,7 +88,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
     Each split of a file is counted on its own and shifted by the splits before it, so no task sees a whole file.
     The result is materialised.
     """
-    lines = storage.materialize(lines, "lines")
+    with many_small_files(lines.sparkSession):
+        lines = storage.materialize(lines, "lines")
     earlier_splits = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     lines_before = F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0))
     shifts = (

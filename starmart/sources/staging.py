@@ -14,7 +14,7 @@ from starmart.functions.numbers import WHOLE_NUMBER, truncate_whole
 from starmart.functions.times import instant
 from starmart.schemas import LOG_FIELDS, SONG_FIELDS, STAGING_EVENTS, STAGING_SONGS, Table
 from starmart.sources.database import Database
-from starmart.sources.landing import LOG_FOLDER, SONG_FOLDER, read_records
+from starmart.sources.landing import LOG_FOLDER, SONG_FOLDER, many_small_files, read_records
 
 # The staged event columns whose JSON field has another name.
 EVENT_MAPPING = {
@@ -88,7 +88,8 @@ def stage_folder(
     sources = (_split_source((mapping or {}).get(column, column))[0] for column in table.columns)
     records = read_records(database.spark, folder, {**dict.fromkeys(sources, "string"), **fields})
     database.open_tables(table)
-    database.replace(table, to_staging(records, table, mapping))
+    with many_small_files(database.spark):
+        database.replace(table, to_staging(records, table, mapping))
 
 
 def stage_events(database: Database, folder: str, mapping: Mapping[str, str] = EVENT_MAPPING) -> None:

@@ -43,7 +43,8 @@ def ingest_catalog(database: Database, song_dir: str, files_per_batch: int | Non
         database.commit({table: first_per_key(rows, [table.key], READING_ORDER) for table, rows in rivals.items()}, load_id)
 
     stream = landing.watch_lines(database.spark, song_dir, files_per_batch)
-    run_available(stream, database, "ingest_catalog", (SONGS, ARTISTS), load)
+    with landing.many_small_files(database.spark):
+        run_available(stream, database, "ingest_catalog", (SONGS, ARTISTS), load)
 
 
 def ingest_plays(
@@ -62,4 +63,5 @@ def ingest_plays(
         database.commit(changes, load_id)
 
     stream = landing.watch_lines(database.spark, log_dir, files_per_batch)
-    run_available(stream, database, "ingest_plays", (SONGPLAYS, USERS, TIME), load)
+    with landing.many_small_files(database.spark):
+        run_available(stream, database, "ingest_plays", (SONGPLAYS, USERS, TIME), load)
