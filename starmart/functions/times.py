@@ -54,11 +54,6 @@ def instant(ms: Column) -> Column:
     return F.timestamp_add("MILLISECOND", _in_range(ms), _epoch())
 
 
-def epoch_ms(time: Column) -> Column:
-    """The epoch milliseconds of a zone-less UTC timestamp."""
-    return _quotient((time - _epoch()).cast("decimal(24,6)") * SECOND_MS, 1)
-
-
 def whole_second(ms: Column) -> Column:
     """The UTC timestamp cut toward the epoch to whole seconds: -1 ms gives the epoch itself."""
     return instant(_quotient(ms, SECOND_MS) * SECOND_MS)

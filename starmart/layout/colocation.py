@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import filled
-from starmart.operators.joins import hot_keys
+from starmart.operators.skew import hot_keys, is_hot
 from starmart.schemas import SONGPLAYS, SONGS, ddl
 from starmart.sources.database import Database
 
@@ -31,9 +31,9 @@ def song_totals(database: Database, slices: int) -> DataFrame:
     that task up, so such songs are read as plain splittable files and totalled across tasks.
     """
     songplays, songs = database.read(SONGPLAYS).where(filled("song_id")), database.read(SONGS)
-    hits = list(hot_keys(songplays, ["song_id"], slices))
+    hits = hot_keys(songplays, ["song_id"], slices)
     if not hits:
         return _totals(songplays, songs)
-    is_hit = F.xxhash64("song_id").isin(hits)
+    is_hit = is_hot(["song_id"], hits)
     unsliced = database.spark.read.schema(ddl(SONGPLAYS.columns)).parquet(database.location(SONGPLAYS))
     return _totals(songplays.where(~is_hit), songs).unionByName(_totals(unsliced.where(is_hit), songs))

@@ -59,7 +59,8 @@ def compact(database: Database, table: Table, rows_per_file: int = ROWS_PER_FILE
         [(*size[: len(keys)], *share) for size, *share in zip(crowded, file_counts, first_tasks, strict=False)],
         {**{key: table.columns[key] for key in keys}, "_files": "int", "_first_task": "int"},
     ).select(F.struct(*keys).alias("_partition"), "_files", "_first_task")
-    rows = database.read_stored(table).where(in_partitions([Row(**{key: size[key] for key in keys}) for size in crowded]))
+    partitions = [Row(**{key: size[key] for key in keys}) for size in crowded]
+    rows = database.read_stored(table).where(in_partitions(partitions))
     task = F.col("_first_task") + F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.col("_files"))
     dealt = rows.join(F.broadcast(tasks), F.struct(*keys) == F.col("_partition")).withColumn("_task", task)
     database.commit({table: dealt.repartitionById(sum(file_counts), "_task")})

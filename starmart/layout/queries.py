@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from starmart.layout.colocation import song_totals, store_colocated
 from starmart.layout.partitions import MONTHLY_PLAYS, read_latest_month, with_month
-from starmart.layout.slices import compare_keys, slice_skew
+from starmart.layout.slices import DEFAULT_SLICES, compare_keys, disk_usage, slice_skew
 from starmart.operators.frames import labelled, stack
+from starmart.schemas import SONGPLAYS, SONGS
 from starmart.session import shuffle_partitions
 from starmart.sources.database import Database
 from starmart.sources.datasets import read_dataset, read_datasets, read_stored_star
 from starmart.sources.folders import read_folder, write_folder
-from starmart.sources.storage import scratch_path
+from starmart.sources.scratch import scratch_path
 
 DISTRIBUTION_KEYS = {
     "stored_plays": "song_id",
@@ -46,6 +47,13 @@ def colocated_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return song_totals(database, slices)
 
 
+def slice_disk_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact and the songs distributed by song, and measure the files, bytes and rows of each slice."""
+    database = Database.scratch(spark)
+    store_colocated(database, *read_datasets(spark, data_dir, "stored_plays", "stored_songs"), DEFAULT_SLICES)
+    return disk_usage(database, [SONGPLAYS, SONGS])
+
+
 def slice_skew_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the rows of the stored star spread over eight slices, per table and in total."""
     return slice_skew(read_stored_star(spark, data_dir), DISTRIBUTION_KEYS)

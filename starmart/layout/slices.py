@@ -1,6 +1,6 @@
 """How rows spread over storage slices under a distribution key."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from starmart.functions.identifiers import storage_slice
 from starmart.functions.numbers import total
 from starmart.operators.frames import constant_rows, filled, labelled, stack
+from starmart.schemas import Table
+from starmart.sources.database import Database
 
 DEFAULT_SLICES = 8
 
@@ -54,3 +56,21 @@ def compare_keys(rows: DataFrame, candidates: Sequence[str], slices: int = DEFAU
         F.max("rows").alias("largest_slice_rows"),
         F.try_divide(F.max("rows") * slices, F.sum("rows")).alias("skew"),
     )
+
+
+def disk_usage(database: Database, tables: Iterable[Table]) -> DataFrame:
+    """The files, bytes and rows that each slice of stored tables really holds; `slice` is null if not bucketed."""
+    files = stack(
+        labelled(
+            database.read_stored(table).groupBy("_metadata.file_path", "_metadata.file_size").count(),
+            table_name=table.name,
+        )
+        for table in tables
+    )
+    # Spark ends the name of a bucket's file with the bucket's number.
+    bucket = F.regexp_extract("file_path", r"_(\d+)\.[^_/]*$", 1).try_cast("int")
+    usage = files.groupBy("table_name", bucket.alias("slice")).agg(
+        F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.sum("count").alias("row_count")
+    )
+    table_rows = F.sum("row_count").over(Window.partitionBy("table_name"))
+    return usage.withColumn("table_share", F.col("row_count") / table_rows)

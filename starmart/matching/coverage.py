@@ -34,7 +34,8 @@ def compare_rules(events: DataFrame, records: DataFrame) -> DataFrame:
     Both sides are reduced to one row per rule and key, so pairs are counted without being formed.
     """
     key = ["rule", *MATCH_KEY]
-    demand = _per_rule(plays(events).groupBy(*MATCH_KEY).count(), "count").groupBy(*key).agg(F.sum("count").alias("plays"))
+    played = plays(events).groupBy(*MATCH_KEY).count()
+    demand = _per_rule(played, "count").groupBy(*key).agg(F.sum("count").alias("plays"))
     supply = (
         _per_rule(as_lookup(records), "song_id")
         .groupBy(*key)
@@ -67,10 +68,24 @@ def unmatched_backlog(events: DataFrame, records: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("plays"), F.count_distinct("user_id").alias("listeners"))
     )
     cause = (
-        F.when(F.col("has_artist"), "length_differs").when(F.col("has_title"), "artist_differs").otherwise("title_unknown")
+        F.when(F.col("has_artist"), "length_differs")
+        .when(F.col("has_title"), "artist_differs")
+        .otherwise("title_unknown")
     )
     return (
         demand.join(known(["artist", "song"], "has_artist"), ["artist", "song"], "left")
         .transform(lookup_join, known(["song"], "has_title"), ["song"], profile=played)
         .select("artist", "song", "plays", "listeners", cause.alias("cause"))
     )
+
+
+def matched(songplays: DataFrame) -> DataFrame:
+    """The fact rows that a load matched to a song."""
+    return songplays.where(filled("song_id"))
+
+
+def match_rate(songplays: DataFrame) -> DataFrame:
+    """For each day of the fact, the share of its plays that were matched; a drop means the catalogue lags behind."""
+    days = songplays.groupBy(F.col("start_time").cast("date").alias("play_date"))
+    counts = days.agg(F.count("*").alias("plays"), F.count("song_id").alias("matched"))
+    return counts.withColumn("match_rate", F.col("matched") / F.col("plays"))

@@ -12,7 +12,7 @@ from starmart.functions.text import normalised
 from starmart.operators.facts import as_lookup
 from starmart.operators.frames import filled
 from starmart.operators.plays import plays
-from starmart.sources.storage import materialize
+from starmart.sources.scratch import materialize
 
 PLAYED = ["artist", "song", "length"]
 

@@ -7,6 +7,16 @@ from starmart.sources.database import Database
 from starmart.sources.datasets import TRACK_ORDER, read_dataset, read_datasets
 
 
+def matched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact rows that were matched to a song."""
+    return coverage.matched(read_dataset(spark, data_dir, "stored_plays"))
+
+
+def daily_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each day's stored plays that were matched to a song."""
+    return coverage.match_rate(read_dataset(spark, data_dir, "stored_plays"))
+
+
 def match_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage, ambiguity and row growth of matching by title, exactly, and to whole seconds."""
     return coverage.compare_rules(*read_datasets(spark, data_dir, "log_events", "song_records"))

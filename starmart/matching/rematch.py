@@ -13,7 +13,7 @@ from starmart.operators.joins import lookup_join
 from starmart.operators.plays import plays
 from starmart.schemas import Table
 from starmart.sources.database import Database
-from starmart.sources.storage import unique_token
+from starmart.sources.scratch import transient_scratch, unique_token
 
 WAITING = "waiting"
 
@@ -48,6 +48,7 @@ def _store(database: Database, rows: DataFrame, matched_by: str) -> None:
     database.commit({PLAY_SONGS: rows.withColumns(outcome)}, emptied={PLAY_SONGS: [f"match_run={WAITING}"]})
 
 
+@transient_scratch()
 def load_plays(database: Database, events: DataFrame, songs: DataFrame, artists: DataFrame) -> None:
     """Add the plays of new log files, matched against the stored songs where that is possible."""
     matched = with_one_match(plays(events).select(*_PLAY), songs, artists).distinct()

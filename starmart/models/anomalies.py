@@ -4,12 +4,12 @@ What is normal is learned from all accounts as the median and upper spread of ea
 accounts cannot shift. A score is the number of such spreads by which an account lies above the median.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import total
 from starmart.functions.times import hour_of_day
-from starmart.sources.storage import materialize
+from starmart.sources.scratch import materialize
 
 # The signals that speak for each kind of abuse.
 SUSPICIONS = {
@@ -44,7 +44,11 @@ def account_signals(played: DataFrame) -> DataFrame:
         played.groupBy("user_id", "artist", "song")
         .count()
         .groupBy("user_id")
-        .agg(F.sum("count").alias("plays"), F.max("count").alias("top_song_plays"), F.avg("count").alias("plays_per_song"))
+        .agg(
+            F.sum("count").alias("plays"),
+            F.max("count").alias("top_song_plays"),
+            F.avg("count").alias("plays_per_song"),
+        )
     )
     reach = (
         played.select("user_id", "location", "user_agent")
@@ -61,7 +65,7 @@ def score_accounts(played: DataFrame, flag_score: float = FLAG_SCORE) -> DataFra
     names = [name for group in SUSPICIONS.values() for name in group]
     normal = signals.agg(*(F.percentile_approx(F.log1p(name), [0.5, 0.9]).alias(name) for name in names)).first()
 
-    def excess(name: str):
+    def excess(name: str) -> Column:
         median, high = normal[name] or (0.0, 0.0)
         return F.greatest((F.log1p(name) - median) / max((high - median) / _P90_DEVIATIONS, MIN_SPREAD), F.lit(0.0))
 

@@ -12,14 +12,17 @@ from starmart.operators.frames import filled, stack
 from starmart.operators.joins import join_dimensions
 from starmart.operators.serial import with_serial
 from starmart.reports.flow import transitions
-from starmart.sources.storage import materialize
+from starmart.session import shuffle_partitions
+from starmart.sources.scratch import materialize
 
-SONGS_PER_BLOCK = 100_000
+# ALS works on one block of songs per task; smaller blocks than this cost more than they gain.
+MIN_BLOCK_SONGS = 5_000
 
 
 def _unit_length(vector: Column) -> Column:
     norm = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda squares, value: squares + value.cast("double") ** 2))
-    return F.zip_with(vector, F.array_repeat(norm, F.size(vector)), lambda value, by: F.zeroifnull(F.try_divide(value, by)))
+    norms = F.array_repeat(norm, F.size(vector))
+    return F.zip_with(vector, norms, lambda value, by: F.coalesce(F.try_divide(value, by), F.lit(0.0)))
 
 
 def song_vectors(songplays: DataFrame, size: int = 16, iterations: int = 6, seed: int = 7) -> DataFrame:
@@ -35,7 +38,7 @@ def song_vectors(songplays: DataFrame, size: int = 16, iterations: int = 6, seed
     if song_count == 0:
         return songs.select("song_id", "plays", F.lit(None).cast("array<float>").alias("embedding"))
 
-    numbers = {end: songs.select(F.col("song_id").alias(end), F.col("number").alias(f"{end}_no")) for end in ("source", "target")}
+    numbers = {end: songs.select("song_id", "number").toDF(end, f"{end}_no") for end in ("source", "target")}
     steps = join_dimensions(materialize(transitions(songplays), "transitions"), numbers)
     contexts = stack(
         pairs.toDF("user", "item", "weight")
@@ -45,7 +48,7 @@ def song_vectors(songplays: DataFrame, size: int = 16, iterations: int = 6, seed
             songs.select("number", "number", F.lit(1)),
         )
     )
-    blocks = song_count // SONGS_PER_BLOCK + 1
+    blocks = min(song_count // MIN_BLOCK_SONGS + 1, shuffle_partitions(songplays.sparkSession))
     als = ALS(rank=size, maxIter=iterations, implicitPrefs=True, alpha=5.0, regParam=0.1, seed=seed)
     model = als.setNumBlocks(blocks).fit(contexts.groupBy("user", "item").agg(F.log1p(F.sum("weight")).alias("rating")))
     factors = materialize(model.itemFactors.toDF("number", "factors"), "factors")

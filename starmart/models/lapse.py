@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import total
 from starmart.operators.plays import PAID
-from starmart.sources.storage import materialize
+from starmart.sources.scratch import materialize
 
 # How many days before the latest cutoff with a known outcome each training cutoff lies.
 TRAINING_STEPS = (0, 7, 14)

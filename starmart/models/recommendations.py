@@ -11,7 +11,7 @@ from starmart.operators.joins import lookup_join
 from starmart.operators.ranking import top_per_group
 from starmart.operators.serial import with_serial
 from starmart.session import run_together
-from starmart.sources.storage import materialize
+from starmart.sources.scratch import materialize
 
 FAVOURITES = 10
 LINKS_PER_ARTIST = 40
@@ -32,8 +32,8 @@ def _learn_links(heard: DataFrame, favourites: DataFrame) -> DataFrame:
         .count()
     )
     strongest = top_per_group(together, ["favourite"], [F.desc("count"), "artist"], LINKS_PER_ARTIST)
-    strength = F.col("count") / (F.col("fans") + PRIOR_FANS)
-    return materialize(strongest.join(fans, "favourite").select("favourite", "artist", strength.alias("strength")), "links")
+    strength = (F.col("count") / (F.col("fans") + PRIOR_FANS)).alias("strength")
+    return materialize(strongest.join(fans, "favourite").select("favourite", "artist", strength), "links")
 
 
 def _popular_fallbacks(heard: DataFrame, count: int) -> DataFrame:
@@ -47,7 +47,8 @@ def _popular_fallbacks(heard: DataFrame, count: int) -> DataFrame:
         .withColumn("first_rank", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_CHUNK))))
         .select("user_id", F.explode(F.sequence(first, F.least(first + _RANKS_PER_CHUNK - 1, last))).alias("rank"))
     )
-    return lookup_join(wanted, ranked, ["rank"], "inner").select("user_id", "artist", (1 / F.col("rank") - 1).alias("score"))
+    score = (1 / F.col("rank") - 1).alias("score")
+    return lookup_join(wanted, ranked, ["rank"], "inner").select("user_id", "artist", score)
 
 
 def recommend_artists(played: DataFrame, count: int = 10) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.times import hour_of_day
-from starmart.sources.storage import materialize
+from starmart.sources.scratch import materialize
 
 # The first and last UTC hour of each part of the day.
 DAY_PARTS = {"night": (0, 5), "morning": (6, 11), "afternoon": (12, 17), "evening": (18, 23)}

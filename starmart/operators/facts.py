@@ -1,11 +1,14 @@
 """The three ways in which plays find their songs and become fact rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import filled
 from starmart.operators.joins import lookup_join
-from starmart.sources.storage import materialize
+from starmart.operators.serial import with_serial
+from starmart.sources.scratch import materialize
 
 # What a play says about its song, and the catalogue columns that say the same.
 MATCH_KEY = ["song", "artist", "length"]
@@ -21,13 +24,10 @@ def as_lookup(catalog: DataFrame) -> DataFrame:
 
 
 def facts_by_title(plays: DataFrame, songs: DataFrame) -> DataFrame:
-    """The distinct fact rows of pairing each play with every song of its title; unmatched plays vanish.
-
-    Repeats are removed on both sides first, so they never multiply each other.
-    """
+    """The distinct fact rows of pairing each play with every song of its title; unmatched plays vanish."""
     titles = as_lookup(songs).select("song", "song_id", "artist_id").where(filled("song")).distinct()
     titled = plays.select("song", *PLAY_COLUMNS).where(filled("song"))
-    return lookup_join(titled.distinct(), titles, ["song"], "inner", profile=titled).drop("song").distinct()
+    return lookup_join(titled, titles, ["song"], "inner").drop("song").distinct()
 
 
 def with_every_match(plays: DataFrame, records: DataFrame) -> DataFrame:
@@ -53,3 +53,10 @@ def with_one_match(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> Da
     names = as_lookup(artists.select("artist_id", "artist_name")).distinct()
     credited = alike.join(names, ["artist_id", "artist"], "left_semi")
     return lookup_join(plays, materialize(best_per_match_key(credited), "song-lookup"), MATCH_KEY)
+
+
+def numbered_facts(plays: DataFrame, stored: DataFrame, order: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """The plays with a `songplay_id` that continues the stored ones along `order`, cut to what a fact load needs."""
+    last_id = stored.agg(F.max("songplay_id")).first()[0]
+    columns = dict.fromkeys([*order, *PLAY_COLUMNS, *MATCH_KEY, *carry])
+    return with_serial(plays.select(*columns), "songplay_id", 1 if last_id is None else last_id + 1, order)

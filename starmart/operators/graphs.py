@@ -1,11 +1,11 @@
 """Iterative graph computations. Every iteration is materialised, which keeps plans short and failures cheap."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import total
-from starmart.operators.joins import lookup_join
-from starmart.sources.storage import materialize
+from starmart.operators.joins import SkewedSide, lookup_join
+from starmart.sources.scratch import materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -62,19 +62,17 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 10, damping:
     if node_count == 0:
         return nodes.withColumn("score", F.lit(0.0))
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = materialize(
-        lookup_join(edges, outgoing, ["source"], "inner").select(
-            F.col("source").alias("node"), "target", (F.col("weight") / F.col("outgoing")).alias("share")
-        ),
-        "shares",
+    shares = lookup_join(edges, outgoing, ["source"], "inner").select(
+        F.col("source").alias("node"), "target", (F.col("weight") / F.col("outgoing")).alias("share")
     )
+    senders = SkewedSide(materialize(shares, "shares"), ["node"])
 
-    def score(common: float):
+    def score(common: float) -> Column:
         return common + damping * F.coalesce("received", F.lit(0.0))
 
     common, received = 1 / node_count, nodes.limit(0).withColumn("received", F.lit(0.0))
     for _ in range(iterations):
-        flows = lookup_join(shares, received, ["node"]).groupBy(F.col("target").alias("node"))
+        flows = senders.join(received).groupBy(F.col("target").alias("node"))
         moved = Observation()
         inflow = flows.agg(F.sum(score(common) * F.col("share")).alias("received"))
         received = materialize(inflow.observe(moved, total("received").alias("mass")), "ranks")

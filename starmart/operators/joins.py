@@ -1,70 +1,61 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import constant_rows
+from starmart.operators.skew import hot_keys, is_small
 from starmart.session import shuffle_partitions
 
 # A hot key is cut into pieces of at most 1 / PIECES_PER_TASK of an average task's rows.
 PIECES_PER_TASK = 4
 
-# Only this many keys are salted, which bounds their list. Any other key holds under 1 / MAX_HOT_KEYS of the rows.
-MAX_HOT_KEYS = 10_000
 
+class SkewedSide:
+    """Rows whose join keys may be skewed, null included, for joining to any number of lookup tables.
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str], pieces: int) -> dict[int, int]:
-    """For the `xxhash64` of each key with more than 1 / `pieces` of the rows, how many such pieces it fills."""
-    counts = rows.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count"), "key").limit(min(pieces, MAX_HOT_KEYS) + 1).collect())
-    all_rows = largest.pop(None, 0)
-    return {key: math.ceil(count * pieces / all_rows) for key, count in largest.items() if count * pieces > all_rows}
-
-
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, hot: Mapping[int, int]) -> DataFrame:
-    spread = F.broadcast(constant_rows(rows.sparkSession, list(hot.items()), {"_key": "bigint", "_ways": "int"}))
-    ways = F.coalesce("_ways", F.lit(1))
-    # The input partition is part of the salt, so that identical rows spread too; a retried task salts alike.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), ways)
-
-    def salted(side: DataFrame, salts) -> DataFrame:
-        marked = side.join(spread, F.xxhash64(*on) == F.col("_key"), "left")
-        return marked.select(*side.columns, salts.alias("_salt"))
+    If a side is small, Spark needs no help. Otherwise the keys are counted, once, in `profile` if that is a cheaper
+    source of them; the rows of each hot key are spread over several tasks, and only its lookup rows are copied.
+    """
 
-    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in on})
-    copies = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted(rows, salt).join(copies, [*on, "_salt"], how).drop("_salt")
+    def __init__(self, rows: DataFrame, on: Sequence[str], profile: DataFrame | None = None):
+        self.rows = rows
+        self.on = list(on)
+        self.profile = rows if profile is None else profile
+
+    def join(self, lookup: DataFrame, how: str = "left") -> DataFrame:
+        """The inner, left, semi or anti join of the rows with the lookup."""
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a lookup cannot be joined {how!r}")
+        if is_small(lookup) or not self._hot:
+            return self.rows.join(lookup, self.on, how)
+        ways = F.coalesce("_ways", F.lit(1))
+        # The input partition is part of the salt, so that identical rows spread too; a retried task salts alike.
+        salted = self._with_salt(self.rows, F.pmod(F.hash(*self.rows.columns, F.spark_partition_id()), ways))
+        alike = lookup.withColumns({key: F.col(key).cast(self.rows.schema[key].dataType) for key in self.on})
+        copies = self._with_salt(alike, F.explode(F.sequence(F.lit(0), ways - 1)))
+        return salted.join(copies, [*self.on, "_salt"], how).drop("_salt")
+
+    @cached_property
+    def _hot(self) -> dict[int, int]:
+        if is_small(self.profile):
+            return {}
+        return hot_keys(self.profile, self.on, PIECES_PER_TASK * shuffle_partitions(self.rows.sparkSession))
+
+    def _with_salt(self, side: DataFrame, salt: Column) -> DataFrame:
+        ways = constant_rows(side.sparkSession, list(self._hot.items()), {"_key": "bigint", "_ways": "int"})
+        marked = side.join(F.broadcast(ways), F.xxhash64(*self.on) == F.col("_key"), "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    profile: DataFrame | None = None,
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", profile: DataFrame | None = None
 ) -> DataFrame:
-    """Join rows whose keys may be skewed, null included, to a lookup table: inner, left, semi or anti.
-
-    If a side is small, Spark needs no help. Otherwise the keys are counted, in `profile` if that is a cheaper source
-    of them; the rows of each hot key are spread over several tasks, and only its lookup rows are copied.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup cannot be joined {how!r}")
-    profile = rows if profile is None else profile
-    if not (is_small(lookup) or is_small(profile)):
-        hot = hot_keys(profile, on, PIECES_PER_TASK * shuffle_partitions(rows.sparkSession))
-        if hot:
-            return _salted_join(rows, lookup, list(on), how, hot)
-    return rows.join(lookup, list(on), how)
+    """Join rows whose keys may be skewed to one lookup table; see `SkewedSide`."""
+    return SkewedSide(rows, on, profile).join(lookup, how)
 
 
 def join_dimensions(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.skew import is_small
+from starmart.sources.scratch import materialize
+
 
 def _ordered(order: Sequence[str], columns: Sequence[str]) -> Column:
     return F.struct(*order, *(column for column in columns if column not in order))
@@ -44,14 +47,17 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, order: Sequence[str],
     return both.withColumns(merged).select(*target.columns)
 
 
-def unseen_rows(batch: DataFrame, stored: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The distinct batch rows that equal no stored row in the `identity` columns, nulls counting as equal.
+def unseen_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct batch rows that equal no stored row in the batch's columns, nulls counting as equal.
 
-    Stored rows are first narrowed to the batch's fingerprints, so a small batch does not shuffle a large table. The
-    final comparison is on the values themselves.
+    A large table is first narrowed to the rows whose fingerprint the batch has too, so that its other rows are not
+    shuffled whole. The final comparison is on the values themselves, in the shuffle that makes the batch distinct.
     """
-    batch = batch.distinct()
-    fingerprints = batch.select(F.xxhash64(*identity).alias("_fingerprint"))
-    suspects = stored.join(fingerprints, F.xxhash64(*identity) == F.col("_fingerprint"), "left_semi")
-    known = suspects.select(F.struct(*identity).alias("_known"))
-    return batch.join(known, F.struct(*identity) == F.col("_known"), "left_anti")
+    stored = stored.select(*batch.columns)
+    if not is_small(stored):
+        fingerprint = F.xxhash64(*batch.columns)
+        arrived, kept = (side.select(fingerprint.alias("_fingerprint")).distinct() for side in (batch, stored))
+        common = materialize(arrived.join(kept, "_fingerprint"), "fingerprints")
+        stored = stored.join(common, fingerprint == F.col("_fingerprint"), "left_semi")
+    both = batch.withColumn("_new", F.lit(True)).unionByName(stored.withColumn("_new", F.lit(False)))
+    return both.groupBy(*batch.columns).agg(F.bool_and("_new").alias("_new")).where("_new").drop("_new")

@@ -1,8 +1,8 @@
-"""Window functions over sequences too long for one task.
+"""Window functions over sequences of any length.
 
-A plain window sends all rows of a key to one task. A split window cuts each sequence into blocks, such as clock
-hours, and evaluates the function inside each block. Only one summary row per block is ordered per key, to carry
-values over the block edges.
+A plain window sends all rows of a key to one task, which is right for all but the few keys that hold more than a
+task's share. The rows of those are range-sorted into blocks of even size and evaluated block by block; one summary
+row per block carries values over the block edges.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,73 +11,96 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starmart.operators.skew import hot_keys, is_hot, is_small
+from starmart.session import shuffle_partitions
+from starmart.sources.scratch import materialize
 
-@dataclass(frozen=True)
-class Measure:
-    """A window function as a block's summary, what a block takes over from the others, and the value per row."""
-
-    summary: Column
-    carry: Callable[[Column, WindowSpec], Column]
-    per_row: Callable[[Column, WindowSpec], Column]
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_EVERYTHING = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
-class SplitWindow:
-    """The rows of each `keys` value in ascending `order`. `block` must never fall along that order.
+class Measure:
+    """A window function, and how to put it together from blocks."""
 
-    Keys, order columns and measured columns hold no nulls, and `order` has no ties within a key.
+    within: Callable[[WindowSpec], Column]
+    summary: Column
+    carried: Callable[[Column, WindowSpec], Column]
+    combined: Callable[[Column, Column], Column] = F.coalesce
+
+
+def previous(column: str) -> Measure:
+    """The column's value in the row before; null in the first."""
+    return Measure(F.lag(column).over, F.max_by(column, "_place"), lambda last, blocks: F.lag(last).over(blocks))
+
+
+def following(column: str) -> Measure:
+    """The column's value in the row after; null in the last."""
+    return Measure(F.lead(column).over, F.min_by(column, "_place"), lambda first, blocks: F.lead(first).over(blocks))
+
+
+def next_larger(column: str) -> Measure:
+    """The smallest strictly larger value of the integer column that the sequence is ordered by."""
+    return Measure(
+        lambda rows: F.min(column).over(rows.orderBy(F.desc(column)).rangeBetween(Window.unboundedPreceding, -1)),
+        F.min(column),
+        lambda first, blocks: F.lead(first).over(blocks),
+    )
+
+
+def running_total(value: Column) -> Measure:
+    """The sum over the rows up to and including this one."""
+    return Measure(
+        lambda rows: F.sum(value).over(rows.rowsBetween(*_SO_FAR)),
+        F.sum(value),
+        lambda own, blocks: F.sum(own).over(blocks.rowsBetween(*_SO_FAR)) - own,
+        lambda within, carried: within + carried,
+    )
+
+
+def grand_total(value: Column) -> Measure:
+    """The sum over all rows of the key."""
+    return Measure(
+        lambda rows: F.sum(value).over(rows.rowsBetween(*_EVERYTHING)),
+        F.sum(value),
+        lambda own, blocks: F.sum(own).over(blocks.rowsBetween(*_EVERYTHING)),
+        lambda within, carried: carried,
+    )
+
+
+def _whole(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+    sequence = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: measure.within(sequence) for name, measure in measures.items()})
+
+
+def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+    places = {"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    blocked = materialize(rows.orderBy(*keys, *order).withColumns(places), "blocks")
+    blocks = Window.partitionBy(*keys).orderBy("_block")
+    carried = (
+        blocked.groupBy(*keys, "_block")
+        .agg(*(measure.summary.alias(name) for name, measure in measures.items()))
+        .withColumns({name: measure.carried(F.col(name), blocks) for name, measure in measures.items()})
+    )
+    block = Window.partitionBy(*keys, "_block").orderBy("_place")
+    # There is one summary per sorted range, plus at most one per hot key.
+    return blocked.join(F.broadcast(carried), [*keys, "_block"]).select(
+        *rows.columns,
+        *(measure.combined(measure.within(block), F.col(name)).alias(name) for name, measure in measures.items()),
+    )
+
+
+def over_sequences(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], profile: DataFrame | None = None, **measures: Measure
+) -> DataFrame:
+    """Add one column per measure, taken over the rows of each key in ascending `order`.
+
+    Keys and measured columns must hold no nulls. Rows that tie on `order` stay in one block. The keys are counted
+    in `profile` if that is a cheaper source of them.
     """
-
-    keys: Sequence[str]
-    order: Sequence[str]
-    block: Column
-
-    def previous(self, column: str) -> Measure:
-        """The column's value in the row before; null in the first."""
-        return self._neighbour(column, F.max_by, F.lag)
-
-    def following(self, column: str) -> Measure:
-        """The column's value in the row after; null in the last."""
-        return self._neighbour(column, F.min_by, F.lead)
-
-    def running_total(self, value: Column) -> Measure:
-        """The sum over the rows up to and including this one."""
-        so_far = (Window.unboundedPreceding, Window.currentRow)
-        return Measure(
-            F.sum(value),
-            lambda summary, blocks: F.sum(summary).over(blocks.rowsBetween(*so_far)) - summary,
-            lambda carried, rows: carried + F.sum(value).over(rows.rowsBetween(*so_far)),
-        )
-
-    def grand_total(self, value: Column) -> Measure:
-        """The sum over all rows of the key."""
-        everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-        return Measure(
-            F.sum(value),
-            lambda summary, blocks: F.sum(summary).over(blocks.rowsBetween(*everything)),
-            lambda carried, rows: carried,
-        )
-
-    def apply(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure."""
-        block_key = [*self.keys, "_block"]
-        across_blocks = Window.partitionBy(*self.keys).orderBy("_block")
-        inside_block = Window.partitionBy(*block_key).orderBy(*self.order)
-        blocked = rows.withColumn("_block", self.block)
-        carried = (
-            blocked.groupBy(*block_key)
-            .agg(*(measure.summary.alias(name) for name, measure in measures.items()))
-            .withColumns({name: measure.carry(F.col(name), across_blocks) for name, measure in measures.items()})
-        )
-        return blocked.join(carried, block_key, "left").select(
-            *rows.columns,
-            *(measure.per_row(F.col(name), inside_block).alias(name) for name, measure in measures.items()),
-        )
-
-    def _neighbour(self, column: str, edge: Callable, shift: Callable) -> Measure:
-        position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
-        return Measure(
-            edge(column, position),
-            lambda summary, blocks: shift(summary).over(blocks),
-            lambda carried, rows: F.coalesce(shift(column).over(rows), carried),
-        )
+    profile = rows if profile is None else profile
+    hot = {} if is_small(profile) else hot_keys(profile, keys, shuffle_partitions(rows.sparkSession))
+    if not hot:
+        return _whole(rows, keys, order, measures)
+    long, short = rows.where(is_hot(keys, hot)), rows.where(~is_hot(keys, hot))
+    return _whole(short, keys, order, measures).unionByName(_in_blocks(long, keys, order, measures))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import constant_rows
-from starmart.sources.storage import materialize
+from starmart.sources.scratch import materialize
 
 
 def with_serial(rows: DataFrame, column: str, start: int = 1, order: Sequence[str] = ()) -> DataFrame:

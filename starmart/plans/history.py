@@ -5,34 +5,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.times import HOUR_MS, instant, period_number
+from starmart.functions.times import instant
 from starmart.operators.plays import listener_plays
-from starmart.operators.sequences import SplitWindow
-from starmart.sources.storage import materialize
+from starmart.operators.sequences import following, grand_total, over_sequences, previous, running_total
+from starmart.sources.scratch import materialize
 
 
 def level_history(events: DataFrame, arrival_order: Sequence[str]) -> DataFrame:
     """One row per unbroken run of a listener's plays at one level, in event time; `arrival_order` breaks ties.
 
-    A shared account can have as many runs as plays, so both passes work on one clock hour of a listener at a time.
+    The first pass finds the plays that open a run and how many plays lie from there on; the second puts neighbouring
+    runs together. A shared account can have as many runs as plays, so neither pass gathers a listener.
     """
     order = ["ts", *arrival_order]
-    timeline = SplitWindow(["user_id"], order, period_number(F.col("ts"), HOUR_MS))
-    lines = listener_plays(events, "level").groupBy("user_id", *order, "level").agg(F.count("*").alias("plays"))
-    marked = timeline.apply(
-        lines,
-        level_before=timeline.previous("level"),
-        plays_so_far=timeline.running_total(F.col("plays")),
-        all_plays=timeline.grand_total(F.col("plays")),
+    played = listener_plays(events, "level").select("user_id", *order, "level")
+    marked = over_sequences(
+        played.groupBy(*played.columns).agg(F.count("*").alias("plays")),
+        ["user_id"],
+        order,
+        profile=played,
+        level_before=previous("level"),
+        plays_so_far=running_total(F.col("plays")),
+        all_plays=grand_total(F.col("plays")),
     )
     run_starts = marked.where(~F.col("level").eqNullSafe(F.col("level_before"))).select(
-        "user_id", *order, "level", (F.col("all_plays") - F.col("plays_so_far") + F.col("plays")).alias("plays_ahead")
+        *played.columns, (F.col("all_plays") - F.col("plays_so_far") + F.col("plays")).alias("plays_ahead")
     )
-    runs = timeline.apply(
+    runs = over_sequences(
         materialize(run_starts, "level-changes"),
-        version=timeline.running_total(F.lit(1)),
-        next_ts=timeline.following("ts"),
-        plays_after=timeline.following("plays_ahead"),
+        ["user_id"],
+        order,
+        version=running_total(F.lit(1)),
+        next_ts=following("ts"),
+        plays_after=following("plays_ahead"),
     )
     return runs.select(
         "user_id",

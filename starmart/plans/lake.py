@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.times import Weekday, year_and_month
 from starmart.operators.dimensions import distinct_dimension, with_calendar
-from starmart.operators.facts import PLAY_COLUMNS, facts_by_title
-from starmart.operators.plays import plays
-from starmart.schemas import LOG_FIELDS, SONG_FIELDS
+from starmart.operators.facts import facts_by_title
+from starmart.operators.plays import is_play, plays
+from starmart.schemas import LOG_FIELDS, SONG_FIELDS, Table
 from starmart.session import run_together
-from starmart.sources.folders import read_folder, refuse_existing, write_folder
-from starmart.sources.landing import LOG_FOLDER, SONG_FOLDER, many_small_files, read_records
-from starmart.sources.storage import materialize
+from starmart.sources.folders import read_folder, refuse_existing, require_written, write_folder
+from starmart.sources.landing import LOG_FOLDER, SONG_FOLDER, read_once, read_records
+from starmart.sources.scratch import transient_scratch
 
 SONGS = schemas.SONGS.partitioned(year="int")
 ARTISTS = schemas.ARTISTS
@@ -29,18 +29,20 @@ SONG_TABLES = (SONGS, ARTISTS)
 LOG_TABLES = (USERS, TIME, SONGPLAYS)
 
 
-def load_song_folder(spark: SparkSession, song_dir: str, output_dir: str) -> None:
-    """Write the songs and artists folders from the song files below a folder.
+@transient_scratch()
+def load_song_folder(spark: SparkSession, song_dir: str, output_dir: str, folder_per_artist: bool = False) -> None:
+    """Write the songs and artists folders from song files.
 
-    Songs get one folder per year and are sorted by artist inside it. A folder per artist would hold a handful of
-    rows each, while sorted files let a reader skip to an artist just as well.
+    Songs get one folder per year and are sorted by artist inside it, which lets a reader skip to an artist. With
+    `folder_per_artist` they get a second folder level instead. That makes a tiny file for nearly every song, and an
+    empty artist id then reads back as null.
     """
     refuse_existing(spark, output_dir, SONG_TABLES)
-    with many_small_files(spark):
-        records = materialize(read_records(spark, song_dir, SONG_FIELDS).drop("path"), "song-records")
+    records = read_once(read_records(spark, song_dir, SONG_FIELDS).drop("path"))
+    songs = SONGS.partitioned(artist_id="string") if folder_per_artist else SONGS
     run_together(
         spark,
-        lambda: write_folder(distinct_dimension(records, SONGS), output_dir, SONGS, SONG_ORDER),
+        lambda: write_folder(distinct_dimension(records, songs), output_dir, songs, SONG_ORDER),
         lambda: write_folder(distinct_dimension(records, ARTISTS), output_dir, ARTISTS),
     )
 
@@ -50,8 +52,7 @@ def load_log(events: DataFrame, output_dir: str) -> None:
     spark = events.sparkSession
     songs = read_folder(spark, output_dir, SONGS)
     refuse_existing(spark, output_dir, LOG_TABLES)
-    needed = dict.fromkeys(["song", *USERS.columns, *PLAY_COLUMNS])
-    played = materialize(plays(events).withColumn("user_id", F.col("userid")).select(*needed), "plays")
+    played = plays(events).withColumn("user_id", F.col("userid"))
     time = with_calendar(played.select("start_time").distinct(), Weekday.SUNDAY_1)
     facts = facts_by_title(played, songs).withColumns(year_and_month(F.col("start_time")))
     run_together(
@@ -62,15 +63,21 @@ def load_log(events: DataFrame, output_dir: str) -> None:
     )
 
 
-def build_lake(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+@transient_scratch()
+def load_log_folder(spark: SparkSession, log_dir: str, output_dir: str) -> None:
+    """Run the log stage on log files. They are parsed only once the output folders are known to be in order."""
+    require_written(spark, output_dir, SONGS)
+    refuse_existing(spark, output_dir, LOG_TABLES)
+    load_log(read_once(read_records(spark, log_dir, LOG_FIELDS).where(is_play()).drop("path")), output_dir)
+
+
+def build_lake(spark: SparkSession, input_dir: str, output_dir: str, folder_per_artist: bool = False) -> None:
     """Build the whole lake from a landing folder; fail, writing nothing, if one of its folders exists."""
     refuse_existing(spark, output_dir, SONG_TABLES + LOG_TABLES)
-    events = read_records(spark, f"{input_dir}/{LOG_FOLDER}", LOG_FIELDS)
-    load_song_folder(spark, f"{input_dir}/{SONG_FOLDER}", output_dir)
-    load_log(events, output_dir)
+    load_song_folder(spark, f"{input_dir}/{SONG_FOLDER}", output_dir, folder_per_artist)
+    load_log_folder(spark, f"{input_dir}/{LOG_FOLDER}", output_dir)
 
 
-def register_views(spark: SparkSession, lake_dir: str) -> None:
-    """Make the lake's five folders available to `spark.sql` under their names."""
-    for table in SONG_TABLES + LOG_TABLES:
-        read_folder(spark, lake_dir, table).createOrReplaceTempView(table.name)
+def read_lake(spark: SparkSession, lake_dir: str) -> dict[Table, DataFrame]:
+    """The five tables of a lake."""
+    return {table: read_folder(spark, lake_dir, table) for table in SONG_TABLES + LOG_TABLES}

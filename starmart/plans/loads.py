@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from starmart.functions.times import Weekday, utc_date, year_and_month
 from starmart.operators.dimensions import distinct_dimension, time_dimension
-from starmart.operators.facts import with_one_match
+from starmart.operators.facts import numbered_facts, with_one_match
 from starmart.operators.frames import filled
 from starmart.operators.joins import join_dimensions
 from starmart.operators.merge import new_keys, unseen_rows, upsert
 from starmart.operators.plays import is_play, listener_plays, plays
-from starmart.plans.relational import numbered_facts
 from starmart.schemas import ARTISTS, EVENT_COLUMNS, SONGPLAYS, TIME, USERS, Table
 from starmart.sources.database import Database
 from starmart.sources.folders import write_folder
+from starmart.sources.scratch import transient_scratch
 
 PLAY_EVENTS = Table("play_events", EVENT_COLUMNS).partitioned(play_date="date")
 
@@ -64,6 +64,7 @@ def rebuild_time(database: Database, songplays: DataFrame) -> None:
     database.replace(TIME, time_dimension(songplays, Weekday.SUNDAY_0))
 
 
+@transient_scratch()
 def append_plays(
     database: Database, events: DataFrame, order: Sequence[str], songs: DataFrame, artists: DataFrame
 ) -> None:
@@ -77,6 +78,7 @@ def dated_plays(events: DataFrame) -> DataFrame:
     return events.where(is_play() & filled("ts")).withColumn("play_date", utc_date(F.col("ts")))
 
 
+@transient_scratch()
 def merge_plays(database: Database, arrivals: DataFrame) -> None:
     """Store each event of the dated plays once, under the date it was played, however late it arrives.
 
@@ -85,7 +87,7 @@ def merge_plays(database: Database, arrivals: DataFrame) -> None:
     database.open_tables(PLAY_EVENTS)
     arrivals = arrivals.select(*PLAY_EVENTS.columns)
     stored = database.read_matching(PLAY_EVENTS, arrivals)
-    database.append(PLAY_EVENTS, unseen_rows(arrivals, stored, list(EVENT_COLUMNS)))
+    database.append(PLAY_EVENTS, unseen_rows(arrivals, stored))
 
 
 def export_wide_plays(

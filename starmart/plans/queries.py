@@ -13,7 +13,7 @@ from starmart.schemas import ARTISTS, LOAD_ID, SONGPLAYS, TIME, USERS
 from starmart.sources.database import Database
 from starmart.sources.datasets import LOG_ORDER, TRACK_ORDER, read_dataset, read_datasets
 from starmart.sources.folders import read_folder, write_folder
-from starmart.sources.storage import materialize, scratch_path
+from starmart.sources.scratch import materialize, scratch_path
 
 
 def lake_log_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ Each load is one commit, and the files it finished are part of that commit, so a
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,17 +14,17 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.operators.dimensions import daily_time_dimension
-from starmart.operators.facts import MATCH_KEY, PLAY_COLUMNS, with_one_match
+from starmart.operators.facts import numbered_facts, with_one_match
 from starmart.operators.frames import filled, stack
 from starmart.operators.joins import lookup_join
 from starmart.operators.merge import new_keys, upsert
-from starmart.operators.plays import is_play, with_star_columns
-from starmart.operators.serial import with_serial
-from starmart.schemas import LOG_FIELDS, SONG_FIELDS, USERS, Table
+from starmart.operators.plays import STAR_NAMES, is_play, with_star_columns
+from starmart.schemas import EVENT_COLUMNS, LOG_FIELDS, SONG_FIELDS, USERS, Table
 from starmart.sources import landing
 from starmart.sources.database import Database
 from starmart.sources.json_lines import accepted, parse_lines, rejected
 from starmart.sources.landing import READING_ORDER
+from starmart.sources.scratch import transient_scratch
 
 log = logging.getLogger(__name__)
 
@@ -40,15 +40,7 @@ PLAY_REQUIRED = ("start_time", "user_id", "first_name", "last_name")
 REJECTED_LINES = schemas.REJECTED_LINES.growing()
 REJECTED_SONGS = Table("rejected_songs", SONG_FIELDS).growing()
 REJECTED_PLAYS = Table(
-    "rejected_plays",
-    {
-        "path": "string",
-        "line_no": "bigint",
-        "ts": "bigint",
-        "userid": "string",
-        "first_name": "string",
-        "last_name": "string",
-    },
+    "rejected_plays", {"path": "string", **{STAR_NAMES.get(name, name): kind for name, kind in EVENT_COLUMNS.items()}}
 ).growing()
 
 FILE_COUNTS = ("rows_read", "plays_loaded", "plays_rejected", "plays_matched", "new_users", "new_days")
@@ -67,15 +59,19 @@ class FolderReport:
     processed: int
 
 
-def load_songs(
-    database: Database,
-    records: DataFrame,
-    order: Sequence[str] = READING_ORDER,
-    bad_lines: DataFrame | None = None,
-) -> None:
+def _bad_lines(database: Database, lines: DataFrame | None) -> dict[Table, DataFrame]:
+    """The change that sets aside those of the parsed lines that do not fit, unless an earlier load did."""
+    if lines is None:
+        return {}
+    bad = rejected(landing.with_line_numbers(lines)).select(*schemas.REJECTED_LINES.columns)
+    return {REJECTED_LINES: bad.subtract(database.read(REJECTED_LINES))}
+
+
+def load_songs(database: Database, records: DataFrame, order: Sequence[str], lines: DataFrame | None = None) -> None:
     """Add the songs and artists whose keys are new, each from its first complete record in `order`.
 
-    Incomplete records, and `bad_lines` if given, are set aside. Loading a delivery again adds nothing to any table.
+    Incomplete records are set aside, and so are the bad ones of the parsed `lines` behind the records, if given.
+    Loading a delivery again adds nothing to any table.
     """
     database.open_tables(*CATALOG_TABLES)
     complete = filled(*SONG_REQUIRED)
@@ -83,28 +79,20 @@ def load_songs(
         table: new_keys(database.read(table), records.where(complete), table.key, order) for table in (SONGS, ARTISTS)
     }
     changes[REJECTED_SONGS] = records.where(~complete).select(*SONG_FIELDS).subtract(database.read(REJECTED_SONGS))
-    database.commit(changes | _set_aside(database, bad_lines))
-
-
-def _set_aside(database: Database, bad_lines: DataFrame | None) -> dict[Table, DataFrame]:
-    return {} if bad_lines is None else {REJECTED_LINES: bad_lines.subtract(database.read(REJECTED_LINES))}
+    database.commit(changes | _bad_lines(database, lines))
 
 
-def numbered_facts(plays: DataFrame, stored: DataFrame, order: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    """The plays with a `songplay_id` that continues the stored ones along `order`, cut to what a fact load needs."""
-    last_id = stored.agg(F.max("songplay_id")).first()[0]
-    columns = dict.fromkeys([*order, *PLAY_COLUMNS, *MATCH_KEY, *carry])
-    return with_serial(plays.select(*columns), "songplay_id", 1 if last_id is None else last_id + 1, order)
-
-
-def _file_report(database: Database, events: DataFrame, loaded: DataFrame, facts: DataFrame) -> DataFrame:
+def _file_counts(
+    database: Database, files: DataFrame, events: DataFrame, loaded: DataFrame, facts: DataFrame
+) -> DataFrame:
     def first_seen(column: str, known: DataFrame, name: str) -> DataFrame:
-        first = loaded.groupBy(column).agg(F.min("path").alias("path"))
+        first = loaded.select(column, "path").distinct().groupBy(column).agg(F.min("path").alias("path"))
         return first.join(known.toDF(column), column, "left_anti").select("path", F.lit(True).alias(name))
 
     complete = filled(*PLAY_REQUIRED)
     flags = stack(
         [
+            files.select("path"),
             events.select(
                 "path",
                 F.lit(True).alias("rows_read"),
@@ -119,11 +107,11 @@ def _file_report(database: Database, events: DataFrame, loaded: DataFrame, facts
     return flags.groupBy("path").agg(*(F.count_if(name).alias(name) for name in FILE_COUNTS))
 
 
-def _load_files(database: Database, events: DataFrame, bad_lines: DataFrame | None = None) -> None:
+@transient_scratch()
+def _load_files(database: Database, events: DataFrame, order: Sequence[str], lines: DataFrame | None = None) -> None:
     events = with_star_columns(events)
     played, complete = events.where(is_play()), filled(*PLAY_REQUIRED)
-    carry = ["play_date", *USERS.columns]
-    loaded = numbered_facts(played.where(complete), database.read(SONGPLAYS), READING_ORDER, carry)
+    loaded = numbered_facts(played.where(complete), database.read(SONGPLAYS), order, ["play_date", *USERS.columns])
     facts = with_one_match(loaded, database.read(SONGS), database.read(ARTISTS))
     days = daily_time_dimension(loaded, ["songplay_id"])
     changes = {
@@ -131,15 +119,22 @@ def _load_files(database: Database, events: DataFrame, bad_lines: DataFrame | No
         USERS: upsert(database.read(USERS), loaded, "user_id", ["songplay_id"], ["level"]),
         TIME: days.join(database.read(TIME), "start_time", "left_anti"),
         REJECTED_PLAYS: played.where(~complete),
-        LOADED_FILES: _file_report(database, events, loaded, facts),
+        LOADED_FILES: _file_counts(database, events if lines is None else lines, events, loaded, facts),
     }
-    database.commit(changes | _set_aside(database, bad_lines))
+    database.commit(changes | _bad_lines(database, lines))
 
 
 def _unfinished(database: Database, rows: DataFrame) -> DataFrame:
     return lookup_join(rows, database.read(LOADED_FILES).select("path"), ["path"], "left_anti")
 
 
+def _portions(database: Database, rows: DataFrame, files: int) -> Iterator[DataFrame]:
+    """The rows of the next unfinished files, for as long as the caller finishes each portion and files are left."""
+    paths = rows.select("path").distinct()
+    while last := _unfinished(database, paths).orderBy("path").limit(files).agg(F.max("path")).first()[0]:
+        yield _unfinished(database, rows.where(F.col("path") <= last))
+
+
 def load_log(database: Database, events: DataFrame, files_per_commit: int | None = None) -> None:
     """Load the events of the files that are not finished yet, in order of `path` and `line_no`.
 
@@ -147,49 +142,54 @@ def load_log(database: Database, events: DataFrame, files_per_commit: int | None
     the tables end the same either way.
     """
     database.open_tables(*TABLES)
-    if files_per_commit is None:
-        _load_files(database, _unfinished(database, events))
-        return
-    while True:
-        waiting = _unfinished(database, events.select("path").distinct())
-        last_path = waiting.orderBy("path").limit(files_per_commit).agg(F.max("path")).first()[0]
-        if last_path is None:
-            return
-        _load_files(database, _unfinished(database, events.where(F.col("path") <= last_path)))
-
-
-def _report(folder: str, scan: DataFrame, parsed: DataFrame) -> FolderReport:
-    report = FolderReport(folder, landing.count_files(scan), parsed.where(F.col("line_no") == 1).count())
+    portions = _portions(database, events, files_per_commit) if files_per_commit else [_unfinished(database, events)]
+    for portion in portions:
+        _load_files(database, portion, ["path", "line_no"])
+
+
+def _report(folder: str, scan: DataFrame, lines: DataFrame) -> FolderReport:
+    report = FolderReport(folder, landing.count_files(scan), lines.select("path").distinct().count())
     log.info("%s: %d files found, %d processed", folder, report.found, report.processed)
     return report
 
 
+@transient_scratch()
 def load_song_folder(database: Database, folder: str) -> FolderReport:
     """Load the song files below a folder."""
     scan = landing.scan_lines(database.spark, folder)
-    parsed = landing.number_lines(parse_lines(scan, SONG_FIELDS))
-    load_songs(database, accepted(parsed), bad_lines=rejected(parsed))
-    return _report(folder, scan, parsed)
+    lines = landing.read_once(parse_lines(scan, SONG_FIELDS))
+    load_songs(database, accepted(lines), READING_ORDER, lines)
+    return _report(folder, scan, lines)
 
 
-def load_log_folder(database: Database, folder: str) -> FolderReport:
-    """Load the log files below a folder that no earlier load finished."""
+def _resume_from(database: Database, folder: str) -> str | None:
+    """A path before which every log file is finished, so that a restart need not open those again."""
+    if database.read(LOADED_FILES).isEmpty():
+        return None
+    files = landing.list_files(database.spark, folder)
+    return _unfinished(database, files).agg(F.min("path")).first()[0] or files.agg(F.max("path")).first()[0]
+
+
+@transient_scratch()
+def load_log_folder(database: Database, folder: str, files_per_commit: int | None = None) -> FolderReport:
+    """Load the log files below a folder that no earlier load finished; see `load_log`."""
     database.open_tables(*TABLES)
-    scan = landing.scan_lines(database.spark, folder)
-    parsed = landing.number_lines(parse_lines(_unfinished(database, scan), LOG_FIELDS))
-    _load_files(database, accepted(parsed), rejected(parsed))
-    return _report(folder, scan, parsed)
+    scan = landing.scan_lines(database.spark, folder, _resume_from(database, folder))
+    lines = landing.read_once(parse_lines(_unfinished(database, scan), LOG_FIELDS))
+    for portion in _portions(database, lines, files_per_commit) if files_per_commit else [lines]:
+        _load_files(database, accepted(portion), READING_ORDER, portion)
+    return _report(folder, scan, lines)
 
 
-def update_relational(database: Database, input_dir: str) -> list[FolderReport]:
+def update_relational(database: Database, input_dir: str, files_per_commit: int | None = None) -> list[FolderReport]:
     """Bring the star up to date with a landing folder: songs first, so that plays can find them."""
     return [
         load_song_folder(database, f"{input_dir}/{landing.SONG_FOLDER}"),
-        load_log_folder(database, f"{input_dir}/{landing.LOG_FOLDER}"),
+        load_log_folder(database, f"{input_dir}/{landing.LOG_FOLDER}", files_per_commit),
     ]
 
 
-def build_relational(database: Database, input_dir: str) -> list[FolderReport]:
+def build_relational(database: Database, input_dir: str, files_per_commit: int | None = None) -> list[FolderReport]:
     """Recreate the database and load a landing folder into it."""
     database.reset(*TABLES)
-    return update_relational(database, input_dir)
+    return update_relational(database, input_dir, files_per_commit)

@@ -19,7 +19,7 @@ from starmart.functions.identifiers import hash_key
 from starmart.functions.numbers import WHOLE_NUMBER
 from starmart.functions.times import Weekday, whole_second
 from starmart.operators.dimensions import distinct_dimension, with_calendar
-from starmart.operators.facts import with_every_match
+from starmart.operators.facts import MATCH_KEY, PLAY_COLUMNS, with_every_match
 from starmart.operators.frames import filled
 from starmart.operators.joins import lookup_join
 from starmart.operators.plays import is_play
@@ -27,8 +27,9 @@ from starmart.quality.constraints import enforce, row_counts
 from starmart.schemas import LOG_FIELDS, SONG_FIELDS, USERS, Table
 from starmart.session import run_together
 from starmart.sources.database import Database
-from starmart.sources.landing import many_small_files, read_records
-from starmart.sources.staging import EVENT_MAPPING, Sources, to_staging
+from starmart.sources.landing import many_small_files
+from starmart.sources.scratch import materialize, transient_scratch
+from starmart.sources.staging import EVENT_MAPPING, Sources, read_staging, stage, to_staging
 
 log = logging.getLogger(__name__)
 
@@ -67,22 +68,33 @@ class ScheduledLoad:
         """Create the tables that are missing; existing ones keep their rows."""
         self.database.open_tables(STAGING_EVENTS, STAGING_SONGS, *STAR_TABLES, APPENDED_FILES)
 
-    def stage(self, table: Table, rows: DataFrame) -> None:
-        """Replace a staging table, so that copies never pile up."""
-        with many_small_files(self.database.spark):
-            self.database.replace(table, rows)
+    def stage_events(self, sources: Sources) -> None:
+        """Replace the staged events with all log files."""
+        rows = read_staging(self.database.spark, STAGING_EVENTS, sources.log_dir, LOG_FIELDS, sources.event_mapping)
+        stage(self.database, STAGING_EVENTS, rows)
+
+    def stage_songs(self, sources: Sources) -> None:
+        """Replace the staged songs with all song files."""
+        rows = read_staging(self.database.spark, STAGING_SONGS, sources.song_dir, SONG_FIELDS)
+        stage(self.database, STAGING_SONGS, rows)
 
+    @transient_scratch()
     def load_fact(self) -> None:
         """Append the plays of the staged files that are not in the fact yet."""
-        self.database.open_tables(SONGPLAYS, APPENDED_FILES)
+        self.database.open_tables(STAGING_EVENTS, STAGING_SONGS, SONGPLAYS, APPENDED_FILES)
         staged, appended = self.database.read(STAGING_EVENTS), self.database.read(APPENDED_FILES)
-        fresh = lookup_join(staged, appended, ["path"], "left_anti")
-        played = with_play_key(fresh.where(is_play() & filled("ts", "session_id", "user_id")))
-        facts = with_every_match(played, self.database.read(STAGING_SONGS))
-        self.database.commit({SONGPLAYS: facts, APPENDED_FILES: fresh.select("path").distinct()})
+        new_files = materialize(staged.select("path").distinct().join(appended, "path", "left_anti"), "new-files")
+        if new_files.isEmpty():
+            return
+        played = staged.where(is_play() & filled("ts", "session_id", "user_id"))
+        fresh = with_play_key(lookup_join(played, new_files, ["path"], "left_semi"))
+        needed = fresh.select("songplay_id", *PLAY_COLUMNS, *MATCH_KEY)
+        facts = with_every_match(needed, self.database.read(STAGING_SONGS))
+        self.database.commit({SONGPLAYS: facts, APPENDED_FILES: new_files})
 
     def load_dimensions(self) -> None:
         """Replace users, songs and artists with distinct staged rows, and time with one row per fact row."""
+        self.database.open_tables(STAGING_EVENTS, STAGING_SONGS, *STAR_TABLES)
         played, records = self.database.read(STAGING_EVENTS).where(is_play()), self.database.read(STAGING_SONGS)
         inputs = {USERS: played, SONGS: records, ARTISTS: records}
         changes = {table: distinct_dimension(rows, table, [table.key]) for table, rows in inputs.items()}
@@ -91,30 +103,37 @@ class ScheduledLoad:
 
     def check_quality(self) -> None:
         """Fail if a star table is empty."""
+        self.database.open_tables(*STAR_TABLES)
         enforce(row_counts({table.name: self.database.read(table) for table in STAR_TABLES}))
 
     def run(self, sources: Sources) -> None:
         """Run all tasks on the files that the source folders hold now."""
-        spark = self.database.spark
-        events = read_records(spark, sources.log_dir, LOG_FIELDS)
-        self.run_on(events, read_records(spark, sources.song_dir, SONG_FIELDS), sources.event_mapping)
+        self._run(partial(self.stage_events, sources), partial(self.stage_songs, sources))
 
-    def run_on(self, events: DataFrame, records: DataFrame, event_mapping=EVENT_MAPPING) -> None:
+    def run_on(self, events: DataFrame, records: DataFrame) -> None:
         """Run all tasks on parsed events, each with the `path` of its file, and parsed song records."""
-        self._attempt(self.create_tables)
-        run_together(
-            self.database.spark,
-            partial(self._attempt, self.stage, STAGING_EVENTS, to_staging(events, STAGING_EVENTS, event_mapping)),
-            partial(self._attempt, self.stage, STAGING_SONGS, to_staging(records, STAGING_SONGS)),
+        self._run(
+            partial(stage, self.database, STAGING_EVENTS, to_staging(events, STAGING_EVENTS, EVENT_MAPPING)),
+            partial(stage, self.database, STAGING_SONGS, to_staging(records, STAGING_SONGS)),
         )
-        for task in (self.load_fact, self.load_dimensions, self.check_quality):
-            self._attempt(task)
 
-    def _attempt(self, task: Callable, *arguments: object) -> None:
+    def _run(self, stage_events: Callable[[], None], stage_songs: Callable[[], None]) -> None:
+        self._attempt("create_tables", self.create_tables)
+        with many_small_files(self.database.spark):
+            run_together(
+                self.database.spark,
+                partial(self._attempt, "stage_events", stage_events),
+                partial(self._attempt, "stage_songs", stage_songs),
+            )
+        self._attempt("load_fact", self.load_fact)
+        self._attempt("load_dimensions", self.load_dimensions)
+        self._attempt("check_quality", self.check_quality)
+
+    def _attempt(self, name: str, task: Callable[[], None]) -> None:
         for retries_left in range(self.retries, 0, -1):
             try:
-                return task(*arguments)
+                return task()
             except Exception as error:
-                log.warning("%s failed, retries left: %d: %s", task.__name__, retries_left, error)
+                log.warning("%s failed, retries left: %d: %s", name, retries_left, error)
                 time.sleep(self.retry_delay_seconds)
-        return task(*arguments)
+        return task()

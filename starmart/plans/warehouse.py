@@ -15,6 +15,8 @@ from starmart.operators.serial import with_serial
 from starmart.schemas import STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, STAR_TABLES, TIME, USERS
 from starmart.session import run_together, shuffle_partitions
 from starmart.sources.database import Database
+from starmart.sources.landing import many_small_files
+from starmart.sources.scratch import transient_scratch
 from starmart.sources.staging import Sources, stage_events, stage_songs
 
 
@@ -23,6 +25,7 @@ def reset_schema(database: Database) -> None:
     database.reset(*STAGING_TABLES, *STAR_TABLES)
 
 
+@transient_scratch()
 def build_warehouse(database: Database, sources: Sources, slices: int | None = None) -> None:
     """Recreate the seven tables, stage both sources and fill the star.
 
@@ -33,11 +36,12 @@ def build_warehouse(database: Database, sources: Sources, slices: int | None = N
     songs = schemas.SONGS.with_columns(duration="float").bucketed("song_id", slices)
     artists = schemas.ARTISTS.bucketed("artist_id", slices)
     database.recreate_tables(*STAGING_TABLES, songplays, USERS, songs, artists, TIME)
-    run_together(
-        database.spark,
-        lambda: stage_events(database, sources.log_dir, sources.event_mapping),
-        lambda: stage_songs(database, sources.song_dir),
-    )
+    with many_small_files(database.spark):
+        run_together(
+            database.spark,
+            lambda: stage_events(database, sources.log_dir, sources.event_mapping),
+            lambda: stage_songs(database, sources.song_dir),
+        )
     records = database.read(STAGING_SONGS)
     played = database.read(STAGING_EVENTS).where(is_play()).withColumn("start_time", F.col("ts"))
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import total
 from starmart.operators.frames import filled, labelled, stack
+from starmart.operators.joins import lookup_join
 from starmart.schemas import Table
+from starmart.sources.scratch import materialize
 
 # The width of the warehouse's text columns.
 TEXT_WIDTH = 256
@@ -27,7 +29,8 @@ def enforce(report: DataFrame) -> None:
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's `row_count`; it has `passed` if it holds a row."""
-    counts = stack(labelled(rows.agg(F.count("*").alias("row_count")), table_name=name) for name, rows in tables.items())
+    row_count = F.count("*").alias("row_count")
+    counts = stack(labelled(rows.agg(row_count), table_name=name) for name, rows in tables.items())
     return counts.withColumn("passed", F.col("row_count") > 0)
 
 
@@ -76,6 +79,18 @@ def key_versions(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def repeated_rows(rows: DataFrame, key: str) -> DataFrame:
+    """The keys of the rows that equal one with a smaller key in all other columns, and that `original_id`."""
+    content = rows.select(key, F.struct(*(column for column in rows.columns if column != key)).alias("content"))
+    originals = (
+        content.groupBy("content")
+        .agg(F.min(key).alias("original_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    repeated = lookup_join(content, materialize(originals, "originals"), ["content"], "inner")
+    return repeated.where(F.col(key) > F.col("original_id")).select(key, "original_id", "copies")
+
+
 def _violations(table: Table, rows: DataFrame, by_name: Mapping[str, DataFrame]) -> Iterable[DataFrame]:
     yield labelled(rows.agg((F.count("*") == 0).cast("bigint").alias("violations")), check="not_empty")
     if table.required:

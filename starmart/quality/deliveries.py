@@ -9,7 +9,7 @@ from starmart.operators.frames import labelled, stack
 from starmart.quality.constraints import QualityError
 from starmart.schemas import LOG_FIELDS, REJECTED_LINES, SONG_FIELDS
 from starmart.sources.folders import read_folder, write_folder
-from starmart.sources.json_lines import BLANK, parse_lines, rejected, with_object
+from starmart.sources.json_lines import BLANK, json_object, parse_lines, rejected
 from starmart.sources.landing import is_data_file
 
 SOURCE_FIELDS = {"log": LOG_FIELDS, "song": SONG_FIELDS}
@@ -42,7 +42,9 @@ def quarantine(deliveries: Mapping[str, DataFrame], output_dir: str, strict: boo
     If `strict`, any bad line then raises, which stops a load that calls this first.
     """
     bad = stack(
-        labelled(rejected(parse_lines(_data_lines(lines), SOURCE_FIELDS[source])), source=source)
+        rejected(parse_lines(_data_lines(lines), SOURCE_FIELDS[source]))
+        .select(*REJECTED_LINES.columns)
+        .transform(labelled, source=source)
         for source, lines in deliveries.items()
     )
     write_folder(bad, output_dir, QUARANTINE)
@@ -56,14 +58,15 @@ def observed_schema(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Each top-level field that the JSON objects of a delivery hold, with its type and whether it is declared."""
     # Parsed as text, "12" and 12 look alike. An apostrophe put at the start of every JSON string keeps them apart.
     marked = F.regexp_replace("line", _JSON_STRING, "\"'$1\"")
-    objects = with_object(_data_lines(lines).select("line"), marked, "map<string, string>")
+    objects = _data_lines(lines).select(F.explode(F.array(json_object(marked))).alias("_object"))
     names, values = F.col("names"), F.col("values")
     entries = objects.select(
         F.map_keys("_object").alias("names"),
         F.map_values("_object").alias("values"),
         (F.size(F.array_distinct(F.map_keys("_object"))) < F.size("_object")).alias("has_repeats"),
     ).select("*", F.posexplode(names).alias("index", "name"))
-    overridden = F.col("has_repeats") & F.array_contains(F.slice(names, F.col("index") + 2, F.size(names)), F.col("name"))
+    later_names = F.slice(names, F.col("index") + 2, F.size(names))
+    overridden = F.col("has_repeats") & F.array_contains(later_names, F.col("name"))
     value = F.get(values, "index")
     kind = (
         F.when(value.isNull(), None)

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from starmart.functions.identifiers import hash_key
 from starmart.functions.numbers import nearest_whole, total, truncate_whole
 from starmart.functions.times import whole_second
+from starmart.operators.facts import as_lookup
 from starmart.operators.frames import filled, stack
 from starmart.operators.joins import lookup_join
 from starmart.operators.plays import is_play
 from starmart.schemas import EVENT_COLUMNS
-from starmart.sources.storage import materialize
+from starmart.sources.scratch import materialize
 
 # The catalogue's fractional columns, by the short name that reports give them.
 FRACTIONAL = {"duration": "duration", "latitude": "artist_latitude", "longitude": "artist_longitude"}
@@ -46,7 +47,7 @@ def narrowed_numbers(records: DataFrame) -> DataFrame:
 def _title_entries(records: DataFrame) -> DataFrame:
     """Per title and pair of ids: its `records`, and whether the pair `is_shared` with another title."""
     ids = F.struct("song_id", "artist_id").alias("ids")
-    entries = records.where(filled("title")).groupBy(F.col("title").alias("song"), ids).agg(F.count("*").alias("records"))
+    entries = as_lookup(records).where(filled("song")).groupBy("song", ids).agg(F.count("*").alias("records"))
     sharing = entries.groupBy("ids").agg((F.count("*") > 1).alias("is_shared"))
     return materialize(lookup_join(entries, sharing, ["ids"], "inner"), "title-entries")
 
@@ -58,9 +59,10 @@ def reconcile_title_match(events: DataFrame, records: DataFrame, file_column: st
     since only they can make the same fact row twice.
     """
     entries = _title_entries(records)
-    titles = entries.groupBy("song").agg(F.sum("records").alias("records"), F.count_if(~F.col("is_shared")).alias("own"))
-    played = events.where(is_play())
-    distinct = played.groupBy(file_column, "song", *FACT_FIELDS).agg(F.count("*").alias("plays"))
+    own_ids = F.count_if(~F.col("is_shared")).alias("own")
+    titles = entries.groupBy("song").agg(F.sum("records").alias("records"), own_ids)
+    played = events.where(is_play()).select(file_column, "song", *FACT_FIELDS)
+    distinct = played.groupBy(*played.columns).agg(F.count("*").alias("plays"))
     counted = lookup_join(distinct, titles, ["song"], profile=played).select(
         file_column,
         "plays",
@@ -68,7 +70,7 @@ def reconcile_title_match(events: DataFrame, records: DataFrame, file_column: st
         (F.col("plays") * F.col("records")).alias("pairs"),
         F.col("own").alias("fact_rows"),
     )
-    shared = lookup_join(played.select(file_column, "song", *FACT_FIELDS), entries.where("is_shared"), ["song"], "inner")
+    shared = lookup_join(played, entries.where("is_shared"), ["song"], "inner")
     paired = shared.select(file_column, *FACT_FIELDS, "ids").distinct().select(file_column, F.lit(1).alias("fact_rows"))
     read = events.select(file_column, F.lit(1).alias("rows_read"))
     return (

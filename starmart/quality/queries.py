@@ -8,7 +8,7 @@ from starmart.operators.plays import is_play
 from starmart.quality import constraints, deliveries, load_effects
 from starmart.schemas import ARTISTS, EVENT_COLUMNS, SONG_FIELDS, SONGS, TIME
 from starmart.sources.datasets import STORED_STAR, read_dataset, read_datasets, read_stored_star
-from starmart.sources.storage import scratch_path
+from starmart.sources.scratch import scratch_path
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -117,9 +117,9 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_effects.reconcile_title_match(events, records, "file_date")
 
 
-def matched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored fact rows that were matched to a song."""
-    return read_dataset(spark, data_dir, "stored_plays").where(F.col("song_id").isNotNull())
+def doubled_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored plays that repeat an earlier fact row under another id, as a rerun of an appending load leaves."""
+    return constraints.repeated_rows(read_dataset(spark, data_dir, "stored_plays"), "songplay_id")
 
 
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:

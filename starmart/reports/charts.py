@@ -9,7 +9,7 @@ from starmart.operators.frames import filled
 from starmart.operators.joins import join_dimensions, lookup_join
 from starmart.operators.plays import plays
 from starmart.operators.ranking import top_per_group
-from starmart.sources.storage import materialize
+from starmart.sources.scratch import materialize
 
 
 def most_played(songplays: DataFrame, songs: DataFrame, artists: DataFrame, count: int = 10) -> DataFrame:
@@ -35,7 +35,8 @@ def weekly_artists(events: DataFrame, count: int = 20) -> DataFrame:
     That position is one more than the number of artists ahead, which is counted; no week is ever ranked whole.
     """
     week = week_start(F.col("play_date")).alias("week_start")
-    counts = materialize(plays(events, "ts", "artist").groupBy(week, "artist").agg(F.count("*").alias("plays")), "weeks")
+    counts = plays(events, "ts", "artist").groupBy(week, "artist").agg(F.count("*").alias("plays"))
+    counts = materialize(counts, "weekly-plays")
     chart = top_per_group(counts, ["week_start"], [F.desc("plays"), "artist"], count)
     week_before = counts.withColumn("week_start", F.date_add("week_start", 7))
     chart = materialize(
@@ -54,7 +55,8 @@ def weekly_artists(events: DataFrame, count: int = 20) -> DataFrame:
 
 def location_songs(songplays: DataFrame, songs: DataFrame, count: int = 3) -> DataFrame:
     """The most played known songs of each location, with their share of its plays of known songs."""
-    counts = songplays.where(filled("location", "song_id")).groupBy("location", "song_id").agg(F.count("*").alias("plays"))
+    located = songplays.where(filled("location", "song_id"))
+    counts = located.groupBy("location", "song_id").agg(F.count("*").alias("plays"))
     known = counts.join(songs.select("song_id", "title"), "song_id")
     totals = known.groupBy("location").agg(F.sum("plays").alias("all_plays"))
     leaders = top_per_group(known, ["location"], [F.desc("plays"), "song_id"], count)

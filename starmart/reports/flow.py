@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators.frames import filled
 from starmart.operators.graphs import page_rank
-from starmart.operators.sequences import SplitWindow
-from starmart.sources.storage import materialize
+from starmart.operators.sequences import following, over_sequences
+from starmart.sources.scratch import materialize
 
 
 def _in_sessions(songplays: DataFrame) -> DataFrame:
@@ -16,11 +16,9 @@ def _in_sessions(songplays: DataFrame) -> DataFrame:
 
 def transitions(songplays: DataFrame) -> DataFrame:
     """As `weight`, how often the song `target` directly follows another song, `source`, in a listener's session."""
-    time = F.col("start_time")
-    hour = F.unix_date(time.cast("date")).cast("bigint") * 24 + F.hour(time)
-    timeline = SplitWindow(["user_id", "session_id"], ["start_time", "songplay_id"], hour)
+    session, order = ["user_id", "session_id"], ["start_time", "songplay_id"]
     return (
-        timeline.apply(_in_sessions(songplays), target=timeline.following("song_id"))
+        over_sequences(_in_sessions(songplays), session, order, target=following("song_id"))
         .where(F.col("song_id") != F.col("target"))
         .groupBy(F.col("song_id").alias("source"), "target")
         .agg(F.count("*").alias("weight"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import total
@@ -10,12 +10,17 @@ from starmart.functions.times import instant, utc_date, week_start
 from starmart.operators.frames import filled, stack
 from starmart.operators.joins import lookup_join
 from starmart.operators.plays import FREE, PAID, listener_plays, with_star_columns
-from starmart.sources.storage import materialize
+from starmart.sources.scratch import materialize
 
 # The pages on the way from free to paid, by the funnel step that each stands for.
 UPGRADE_STEPS = {"saw_offer": "Upgrade", "submitted": "Submit Upgrade"}
 
 
+def level_counts(users: DataFrame) -> DataFrame:
+    """The rows of the users dimension at each subscription level."""
+    return users.groupBy("level").agg(F.count("*").alias("users"))
+
+
 def listening_profiles(events: DataFrame) -> DataFrame:
     """What and how much each listener plays, from one pass that counts per artist and per day."""
     parts = (
@@ -30,7 +35,7 @@ def listening_profiles(events: DataFrame) -> DataFrame:
         )
     )
 
-    def over_days(column: str):
+    def over_days(column: str) -> Column:
         return total(F.when(filled("play_date"), F.col(column))).alias(column)
 
     favourite = F.min(F.when(filled("artist"), F.struct(-F.col("plays"), "artist")))

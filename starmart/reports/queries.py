@@ -1,12 +1,11 @@
 """Reports over a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.reports import charts, flow, listeners, related, sessions, sketches
 from starmart.sources.datasets import LOG_ORDER, read_dataset, read_datasets
 from starmart.sources.folders import read_folder, write_folder
-from starmart.sources.storage import scratch_path
+from starmart.sources.scratch import scratch_path
 
 
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +15,7 @@ def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def users_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of stored users at each subscription level."""
-    return read_dataset(spark, data_dir, "stored_users").groupBy("level").agg(F.count("*").alias("users"))
+    return listeners.level_counts(read_dataset(spark, data_dir, "stored_users"))
 
 
 def weekly_artist_chart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,21 @@
 """The artists most often heard in the same sessions, by exact Jaccard similarity.
 
 Pairing everyone in a session is quadratic in its length, so only short sessions are paired. A long session counts
-in full all the same. Artists who stand in exactly the same long sessions form a class, and for any artist the best
-partners from a class, as far as long sessions go, are its members with the fewest sessions. Pairing with those few
-leaders of each class therefore finds every partner that can make the list.
+in full all the same. Long sessions fall into tiers by the doubling of their length, and artists who stand in exactly
+the same sessions from some tier up form a class. Whoever meets members of a class in no shorter session shares
+equally many sessions with each of them, so the best of those partners are the members with the fewest sessions.
+Pairing with these few leaders of each class therefore finds every partner that can make the list. One giant session
+is a single class, and costs no more than its rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import total
 from starmart.operators.frames import filled, stack
-from starmart.operators.joins import lookup_join
+from starmart.operators.joins import SkewedSide, lookup_join
 from starmart.operators.ranking import top_per_group
-from starmart.sources.storage import materialize
+from starmart.sources.scratch import materialize
 
 SESSION = ["user_id", "session_id"]
 PAIR = ["artist_id", "related_id"]
@@ -26,27 +28,66 @@ def _as_partner(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed({"artist_id": "related_id", "sessions": "related_sessions"})
 
 
-def _meetings(members: DataFrame, partners: DataFrame) -> DataFrame:
-    met = lookup_join(members, _as_partner(partners), SESSION, "inner")
-    return met.where(F.col("artist_id") != F.col("related_id")).select(*PAIR)
+def _pair(first: Column | str, second: Column | str) -> Column:
+    return F.named_struct(F.lit("artist_id"), first, F.lit("related_id"), second)
 
 
-def _class_leaders(long: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """The artists with the fewest sessions of each class, which two independent 64-bit digests identify."""
-    digests = (F.bit_xor(F.xxhash64(F.lit(seed), *SESSION)) for seed in range(2))
-    classes = long.groupBy("artist_id").agg(F.struct(*digests).alias("class")).join(popularity, "artist_id")
-    return top_per_group(classes, ["class"], ["sessions", "artist_id"], count).select("artist_id")
+def _sessions_per_artist(members: DataFrame) -> DataFrame:
+    return members.groupBy("artist_id").agg(F.count("*").alias("sessions"))
 
 
-def _add_long_sessions(short_pairs: DataFrame, long: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """Add the pairs with class leaders as candidates, and count the long sessions that each candidate shares."""
+def _with_sessions(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    sessions = _sessions_per_artist(members)
+    return pairs.join(_as_partner(sessions), "related_id").join(sessions, "artist_id")
+
+
+def _pairs_with_leaders(long: DataFrame, members: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """Each long session's artists with its class leaders. Two independent 64-bit digests identify a class."""
+    digests = {f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), *SESSION)) for seed in range(2)}
+    from_tier_up = Window.partitionBy("artist_id").orderBy(F.desc("tier"))
+    classes = (
+        long.groupBy("artist_id", "tier")
+        .agg(F.count("*").alias("visits"), *(digest.alias(name) for name, digest in digests.items()))
+        .withColumn("class", F.array(*(F.bit_xor(name).over(from_tier_up) for name in digests)))
+        .withColumn("visits", F.sum("visits").over(from_tier_up))
+        .where(F.col("visits") >= min_shared)
+        .join(_sessions_per_artist(members), "artist_id")
+    )
+    classes = materialize(classes, "classes")
     # An artist may be a leader of its own class, so one more leader is needed than partners are wanted.
-    leaders = long.join(_class_leaders(long, popularity, count + 1), "artist_id", "left_semi")
-    candidates = stack([short_pairs, _meetings(long, leaders)]).groupBy(*PAIR).agg(total("count").alias("count"))
-    candidates = materialize(candidates, "candidate-pairs")
-    visits = lookup_join(candidates.select(*PAIR), long, ["artist_id"], "inner")
-    together = visits.join(_as_partner(long), ["related_id", *SESSION], "left_semi").groupBy(*PAIR).count()
-    return stack([candidates, together]).groupBy(*PAIR).agg(F.sum("count").alias("count"))
+    leaders = top_per_group(classes, ["class"], ["sessions", "artist_id"], count + 1)
+    everyone, leading = (long.join(artists, ["artist_id", "tier"], "left_semi") for artists in (classes, leaders))
+    met = lookup_join(everyone.drop("tier"), _as_partner(leading), SESSION, "inner").where("artist_id != related_id")
+    return met.select(F.least(*PAIR).alias("artist_id"), F.greatest(*PAIR).alias("related_id"))
+
+
+def _shared_long_sessions(candidates: DataFrame, long: DataFrame, min_shared: int) -> DataFrame:
+    """Count the long sessions of each pair, by looking for one artist in those of the other, who has fewer."""
+    rarer_first = F.when(F.col("sessions") <= F.col("related_sessions"), _pair(*PAIR)).otherwise(_pair(*PAIR[::-1]))
+    hopeful = _with_sessions(candidates, long).where(
+        F.col("count") + F.least("sessions", "related_sessions") >= min_shared
+    )
+    visits = hopeful.select(rarer_first.alias("pair")).select("pair.*").join(long, "artist_id")
+    together = visits.join(_as_partner(long), ["related_id", *SESSION], "left_semi")
+    return together.groupBy(F.least(*PAIR).alias("artist_id"), F.greatest(*PAIR).alias("related_id")).count()
+
+
+def _count_pairs(members: DataFrame, count: int, min_shared: int, short_session: int) -> DataFrame:
+    """The exact `count` of shared sessions of every pair that can make a list, the smaller id first."""
+    sizes = members.groupBy(*SESSION).count().where(F.col("count") > short_session)
+    long_sessions = materialize(sizes.select(*SESSION, F.floor(F.log2("count")).alias("tier")), "long-sessions")
+    by_session = SkewedSide(members, SESSION)
+    short = by_session.join(long_sessions, "left_anti").repartition(*SESSION)
+    pairs = short.join(_as_partner(short), SESSION).where("artist_id < related_id").groupBy(*PAIR).count()
+    if long_sessions.isEmpty():
+        return pairs
+
+    def added_up(*parts: DataFrame) -> DataFrame:
+        return stack(parts).groupBy(*PAIR).agg(total("count").alias("count"))
+
+    long = materialize(by_session.join(long_sessions, "inner"), "long-session-artists")
+    candidates = materialize(added_up(pairs, _pairs_with_leaders(long, members, count, min_shared)), "candidates")
+    return added_up(candidates, _shared_long_sessions(candidates, long, min_shared))
 
 
 def artist_partners(
@@ -55,23 +96,12 @@ def artist_partners(
     """Each artist's `count` most similar artists among those with at least `min_shared` sessions in common."""
     members = songplays.where(filled(*SESSION, "artist_id")).select(*SESSION, "artist_id").distinct()
     members = materialize(members, "session-artists")
-    popularity = members.groupBy("artist_id").agg(F.count("*").alias("sessions"))
-    long_sessions = members.groupBy(*SESSION).count().where(F.col("count") > short_session).select(*SESSION)
-    long_sessions = materialize(long_sessions, "long-sessions")
-
-    short = lookup_join(members, long_sessions, SESSION, "left_anti").repartition(*SESSION)
-    pairs = short.join(_as_partner(short), SESSION).where("artist_id != related_id").groupBy(*PAIR).count()
-    if not long_sessions.isEmpty():
-        long = materialize(lookup_join(members, long_sessions, SESSION, "left_semi"), "long-session-artists")
-        pairs = _add_long_sessions(pairs, long, popularity, count)
-
-    shared = F.col("shared_sessions")
-    scored = (
-        pairs.withColumnRenamed("count", "shared_sessions")
-        .where(shared >= min_shared)
-        .join(_as_partner(popularity), "related_id")
-        .join(popularity, "artist_id")
-        .withColumn("similarity", shared / (F.col("sessions") + F.col("related_sessions") - shared))
+    shared = F.col("count")
+    pairs = _count_pairs(members, count, min_shared, short_session).where(shared >= min_shared)
+    scored = _with_sessions(pairs, members).select(
+        F.inline(F.array(_pair(*PAIR), _pair(*PAIR[::-1]))),
+        shared.alias("shared_sessions"),
+        (shared / (F.col("sessions") + F.col("related_sessions") - shared)).alias("similarity"),
     )
     best = top_per_group(scored, ["artist_id"], [F.desc("similarity"), "related_id"], count)
     return best.select("artist_id", "position", "related_id", "shared_sessions", "similarity")

@@ -9,7 +9,7 @@ from starmart.functions.numbers import total
 from starmart.functions.times import HOUR_MS, MAX_EPOCH_MS, SECOND_MS, instant, period_number
 from starmart.operators.frames import filled
 from starmart.operators.plays import is_play, plays, with_star_columns
-from starmart.operators.sequences import SplitWindow
+from starmart.operators.sequences import next_larger, over_sequences
 
 # A song counts as skipped if the next one starts before this share of it has passed.
 SKIP_BEFORE = 0.5
@@ -39,16 +39,13 @@ def summarise_sessions(events: DataFrame, arrival_order: Sequence[str]) -> DataF
 def skip_rates(events: DataFrame) -> DataFrame:
     """How often each song is followed by the session's next play before half of it has passed.
 
-    A play is judged if it has a length and a later play. Gaps are found among a session's distinct instants, an hour
-    at a time, which bounds a task's rows however long the session is.
+    Repeats of a play count once. A play is judged if it has a length and its session has a strictly later play.
     """
-    played = plays(events, "session_id", "ts")
-    timeline = SplitWindow(["session_id"], ["ts"], period_number(F.col("ts"), HOUR_MS))
-    gaps = timeline.apply(played.select("session_id", "ts").distinct(), next_ts=timeline.following("ts"))
-    named = played.where(filled("artist", "song")).select("session_id", "ts", "artist", "song", "length").distinct()
-    is_skipped = F.col("next_ts") - F.col("ts") < F.col("length") * (SKIP_BEFORE * SECOND_MS)
+    played = plays(events, "session_id", "ts").select("session_id", "ts", "artist", "song", "length")
+    is_skipped = F.try_subtract("next_ts", "ts") < F.col("length") * (SKIP_BEFORE * SECOND_MS)
     return (
-        named.join(gaps, ["session_id", "ts"])
+        over_sequences(played.distinct(), ["session_id"], ["ts"], profile=played, next_ts=next_larger("ts"))
+        .where(filled("artist", "song"))
         .groupBy("artist", "song")
         .agg(F.count("*").alias("plays"), F.count(is_skipped).alias("judged"), F.count_if(is_skipped).alias("skipped"))
         .withColumn("skip_rate", F.try_divide("skipped", "judged"))

@@ -53,6 +53,11 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
 
 
+def casts(columns: Mapping[str, str]) -> list[str]:
+    """SQL expressions that pick the columns by name and give them their types."""
+    return [f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in columns.items()]
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's columns, the constraints that audits check, and its physical layout.

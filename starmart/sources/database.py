@@ -11,20 +11,25 @@ Folders without a marker are never read. A table has one writer at a time.
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict
 from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.schemas import LOAD_ID, Table, ddl
+from starmart.schemas import LOAD_ID, Table, casts, ddl
 from starmart.session import run_together
 from starmart.sources import storage
 from starmart.sources.folders import in_partitions, list_partitions, partitions_of
+from starmart.sources.scratch import scratch_path, unique_token
 
-_CREATED = "created"
+# The load ids of the markers that start some tables, or the whole database, afresh.
+_CREATED, _RESET = "created", "reset"
+_DEFINITION_FILE = "_table.json"
 
 
 def _quoted(text: str) -> str:
@@ -40,6 +45,11 @@ def _load_id(version: str) -> str:
     return version.split("-")[1]
 
 
+def _since_last(load_id: str, versions: Sequence[str]) -> Sequence[str]:
+    start = max((index for index, version in enumerate(versions) if _load_id(version) == load_id), default=0)
+    return versions[start:]
+
+
 def _require_word(text: str, what: str) -> None:
     if not re.fullmatch(r"\w+", text, re.ASCII):
         raise ValueError(f"{what} may hold only letters, digits and underscores: {text!r}")
@@ -48,7 +58,14 @@ def _require_word(text: str, what: str) -> None:
 def _by_name(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns, picked by name, in stored order and with the declared types."""
     order = [name for name in table.columns if name not in table.partition_by] + list(table.partition_by)
-    return rows.selectExpr(*(f"CAST(`{name}` AS {table.columns[name]}) AS `{name}`" for name in order))
+    return rows.selectExpr(*casts({name: table.columns[name] for name in order}))
+
+
+def _database_folder(spark: SparkSession, name: str, parent: str | None) -> str:
+    _require_word(name, "a database name")
+    if spark.catalog.databaseExists(name):
+        return spark.catalog.getDatabase(name).locationUri
+    return storage.absolute(spark, f"{parent or spark.conf.get('spark.sql.warehouse.dir')}/{name}.db")
 
 
 class Database:
@@ -57,31 +74,48 @@ class Database:
     INITIAL_LOAD = "initial"
 
     def __init__(self, spark: SparkSession, name: str, parent: str | None = None):
-        _require_word(name, "a database name")
         self.spark = spark
         self.name = name
-        self._create(f"{parent or spark.conf.get('spark.sql.warehouse.dir')}/{name}.db")
-        self.folder = spark.catalog.getDatabase(name).locationUri
+        self.folder = _database_folder(spark, name, parent)
+        self._made_in_this_run = not storage.exists(spark, self.folder)
+        self._create()
+
+    @classmethod
+    def existing(cls, spark: SparkSession, name: str, parent: str | None = None) -> Database:
+        """A database that an earlier load wrote, with all its tables open; fail if there is none."""
+        folder = _database_folder(spark, name, parent)
+        if not storage.exists(spark, f"{folder}/_commits"):
+            raise FileNotFoundError(f"nothing has been loaded into {folder}")
+        database = cls(spark, name, parent)
+        database.open_tables(*database.stored_tables())
+        return database
 
     @classmethod
     def scratch(cls, spark: SparkSession, contents: Mapping[Table, DataFrame] | None = None) -> Database:
         """A new database in this run's scratch space, holding copies of the given tables."""
-        database = cls(spark, f"starmart_{storage.unique_token()}", storage.scratch_path(spark, "database"))
+        database = cls(spark, f"starmart_{unique_token()}", scratch_path(spark, "database"))
         if contents:
             database.open_tables(*contents)
             database.commit(contents, cls.INITIAL_LOAD)
         return database
 
     def reset(self, *tables: Table) -> None:
-        """Have the catalog drop the database with everything in it, then create it with these empty tables."""
-        self.spark.sql(f"DROP DATABASE IF EXISTS `{self.name}` CASCADE")
-        self._create(self.folder)
+        """Drop the database with every table and stream checkpoint in it, and start it again with these empty tables.
+
+        Files are deleted only if this run made the database. Those of earlier runs are never read again, and
+        `retired_folders` lists them.
+        """
+        if self._made_in_this_run:
+            self.spark.sql(f"DROP DATABASE IF EXISTS `{self.name}` CASCADE")
+            self._create()
+        else:
+            self._drop(self.table_names())
+        self._mark_committed(self._next_version(_RESET))
         self._start_empty(tables)
 
     def recreate_tables(self, *tables: Table) -> None:
         """Drop these tables if they exist and create them empty; other tables stay."""
-        for table in tables:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(table.name)}")
+        self._drop(table.name for table in tables)
         self._start_empty(tables)
 
     def open_tables(self, *tables: Table) -> None:
@@ -90,24 +124,23 @@ class Database:
         A load that stopped between its marker and the catalog update is finished here. Tables that the catalog has
         forgotten, as an in-memory one does between processes, are registered again from their folders.
         """
-        registered = set(self.table_names())
+        registered, commits = self.table_names(), self._commits()
+        versions = {table: self._versions(table.name, commits) for table in tables}
+        for table in filter(versions.get, tables):
+            stored = self._definition(table.name, versions[table][0])
+            if stored.columns != table.columns:
+                raise ValueError(f"{self.name}.{table.name} exists with other columns: {ddl(stored.columns)}")
+            self._catch_up(stored, versions[table], table.name in registered)
+        self._start_empty([table for table in tables if not versions[table]])
+
+    def stored_tables(self) -> list[Table]:
+        """The definitions of the tables in the database's folder, whichever process created them."""
         commits = self._commits()
-        missing = []
-        for table in tables:
-            versions = self._versions(table.name, commits)
-            if table.name in registered:
-                for version in versions[1:][-1:]:
-                    self._publish(table, version)
-            elif versions:
-                self._register(table, versions[0])
-                for version in versions if table.partition_by else versions[-1:]:
-                    self._publish(table, version)
-            else:
-                missing.append(table)
-        self._start_empty(missing)
+        versions = {name: self._versions(name, commits) for name in self._table_folders()}
+        return [self._definition(name, found[0]) for name, found in versions.items() if found]
 
     def table_names(self) -> list[str]:
-        """The names of the database's tables."""
+        """The names of the database's tables in the catalog."""
         listed = self.spark.sql(f"SHOW TABLES IN `{self.name}`").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
@@ -117,16 +150,23 @@ class Database:
 
     def read_stored(self, table: Table | str) -> DataFrame:
         """A table's rows as SQL sees them: those of a growing table with the `load_id` that added them."""
-        return self.spark.table(self._qualified(table if isinstance(table, str) else table.name))
+        rows = self.spark.table(self._qualified(table if isinstance(table, str) else table.name))
+        # Spark takes a partitioned table for huge unless a partition filter makes it look at the files.
+        return rows.where(F.col(LOAD_ID).isNotNull()) if LOAD_ID in rows.columns else rows
 
     def read_matching(self, table: Table, batch: DataFrame) -> DataFrame:
         """A partitioned table's rows, pruned to the partition values that occur in the batch."""
         columns = [column for column in table.partition_by if column != LOAD_ID]
-        return self.read(table).where(in_partitions(partitions_of(batch, *columns)))
+        return self.read(table).where(in_partitions(partitions_of(batch, *columns) if self._partitions(table) else []))
 
     def location(self, table: Table) -> str:
         """The folder that holds all files of an unpartitioned table."""
-        return self._version_folder(table, self._versions(table.name, self._commits())[-1])
+        return self._version_folder(table.name, self._versions(table.name, self._commits())[-1])
+
+    def checkpoint_folder(self, job: str) -> str:
+        """Where a stream into this database keeps its progress. After a reset it starts over in another folder."""
+        resets = [version for version in self._commits() if _load_id(version) == _RESET]
+        return "/".join([self.folder, "_checkpoints", *resets, job])
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Insert rows, matching columns by name; stored files are not touched."""
@@ -165,54 +205,84 @@ class Database:
         """
         if any(table.bucket_by for table in changes):
             raise ValueError("bucketed tables are loaded by recreating them and appending")
-        if load_id is None:
-            load_id = f"load_{storage.unique_token()}"
-        elif self.has_load(load_id):
+        if load_id in (_CREATED, _RESET):
+            raise ValueError(f"the load id {load_id!r} is reserved")
+        if load_id and self.has_load(load_id):
             return
-        version = self._next_version(load_id)
+        version = self._next_version(load_id or f"load_{unique_token()}")
         run_together(self.spark, *(partial(self._write, table, rows, version) for table, rows in changes.items()))
         for table, partitions in (emptied or {}).items():
             for partition in partitions:
-                storage.make_folder(self.spark, f"{self._version_folder(table, version)}/{partition}")
+                storage.make_folder(self.spark, f"{self._version_folder(table.name, version)}/{partition}")
         self._mark_committed(version)
         for table in changes:
-            self._publish(table, version)
+            self._publish(table, [version])
 
     def has_load(self, load_id: str) -> bool:
         """Whether a load with this id has been committed."""
         return any(_load_id(version) == load_id for version in self._commits())
 
-    def _create(self, folder: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {_quoted(folder)}")
+    def retired_folders(self) -> list[str]:
+        """The folders of replaced, dropped and unfinished loads, which may be removed while no job is running."""
+        commits = self._commits()
+        in_use = set()
+        for table in self.stored_tables():
+            versions = self._versions(table.name, commits)
+            current = self._newest_per_partition(table, versions).values() if table.partition_by else versions[-1:]
+            in_use.update((table.name, version) for version in (versions[0], *current))
+        return [
+            self._version_folder(name, version)
+            for name in self._table_folders()
+            for version in storage.list_names(self.spark, f"{self.folder}/{name}")
+            if (name, version) not in in_use and re.fullmatch(r"\d+-\w+-\w+", version)
+        ]
+
+    def _create(self) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {_quoted(self.folder)}")
+
+    def _drop(self, table_names: Iterable[str]) -> None:
+        for name in table_names:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
 
     def _qualified(self, table_name: str) -> str:
         return f"`{self.name}`.`{table_name}`"
 
-    def _commits(self) -> list[str]:
-        return storage.list_names(self.spark, f"{self.folder}/_commits")
+    def _table_folders(self) -> list[str]:
+        return [name for name in storage.list_names(self.spark, self.folder) if not name.startswith("_")]
+
+    def _version_folder(self, table_name: str, version: str) -> str:
+        return f"{self.folder}/{table_name}/{version}"
+
+    def _commits(self) -> Sequence[str]:
+        return _since_last(_RESET, storage.list_names(self.spark, f"{self.folder}/_commits"))
 
     def _mark_committed(self, version: str) -> None:
         storage.make_folder(self.spark, f"{self.folder}/_commits/{version}")
 
     def _next_version(self, load_id: str) -> str:
         _require_word(load_id, "a load id")
-        return f"{len(self._commits()):08d}-{load_id}-{storage.unique_token()}"
+        number = max((int(version.split("-")[0]) for version in self._commits()), default=0) + 1
+        return f"{number:08d}-{load_id}-{unique_token()}"
 
-    def _version_folder(self, table: Table, version: str) -> str:
-        return f"{self.folder}/{table.name}/{version}"
+    def _versions(self, table_name: str, commits: Iterable[str]) -> Sequence[str]:
+        """The table's committed folders, from the one it was last created in."""
+        folders = storage.list_names(self.spark, f"{self.folder}/{table_name}")
+        return _since_last(_CREATED, sorted(set(commits).intersection(folders)))
 
-    def _versions(self, table_name: str, commits: Iterable[str]) -> list[str]:
-        """The table's committed folders since it was last created, oldest first."""
-        versions = sorted(set(commits).intersection(storage.list_names(self.spark, f"{self.folder}/{table_name}")))
-        start = max((index for index, version in enumerate(versions) if _load_id(version) == _CREATED), default=0)
-        return versions[start:]
+    def _definition(self, table_name: str, version: str) -> Table:
+        text = storage.read_text(self.spark, f"{self._version_folder(table_name, version)}/{_DEFINITION_FILE}")
+        parts = json.loads(text)
+        return Table(**{name: tuple(part) if isinstance(part, list) else part for name, part in parts.items()})
 
-    def _start_empty(self, tables: Iterable[Table]) -> None:
+    def _start_empty(self, tables: Sequence[Table]) -> None:
         if not tables:
             return
+        if foreign := sorted({table.name for table in tables}.intersection(self.table_names())):
+            raise ValueError(f"{self.name} holds tables that these loads did not create: {', '.join(foreign)}")
         version = self._next_version(_CREATED)
         for table in tables:
-            storage.make_folder(self.spark, self._version_folder(table, version))
+            folder = self._version_folder(table.name, version)
+            storage.write_text(self.spark, f"{folder}/{_DEFINITION_FILE}", json.dumps(asdict(table)))
         self._mark_committed(version)
         for table in tables:
             self._register(table, version)
@@ -224,24 +294,40 @@ class Database:
         if table.bucket_by:
             clauses.append(f"CLUSTERED BY ({table.bucket_by}) SORTED BY ({table.bucket_by})")
             clauses.append(f"INTO {table.buckets} BUCKETS")
-        clauses.append(f"LOCATION {_quoted(self._version_folder(table, version))}")
+        clauses.append(f"LOCATION {_quoted(self._version_folder(table.name, version))}")
         self.spark.sql(" ".join(clauses))
 
+    def _catch_up(self, table: Table, versions: Sequence[str], is_registered: bool) -> None:
+        if not is_registered:
+            self._register(table, versions[0])
+            self._publish(table, versions)
+        elif len(versions) > 1:
+            self._publish(table, versions[-1:])
+
     def _write(self, table: Table, rows: DataFrame, version: str) -> None:
         if LOAD_ID in table.partition_by and LOAD_ID not in rows.columns:
             rows = rows.withColumn(LOAD_ID, F.lit(_load_id(version)))
-        _by_name(rows, table).write.partitionBy(*table.partition_by).parquet(self._version_folder(table, version))
+        folder = self._version_folder(table.name, version)
+        _by_name(rows, table).write.partitionBy(*table.partition_by).parquet(folder)
+
+    def _partitions(self, table: Table) -> set[str]:
+        return {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self._qualified(table.name)}").collect()}
+
+    def _newest_per_partition(self, table: Table, versions: Iterable[str]) -> dict[str, str]:
+        return {
+            partition: version
+            for version in versions
+            for partition in list_partitions(self.spark, self._version_folder(table.name, version), table.partition_by)
+        }
 
-    def _publish(self, table: Table, version: str) -> None:
+    def _publish(self, table: Table, versions: Sequence[str]) -> None:
         alter = f"ALTER TABLE {self._qualified(table.name)}"
-        folder = self._version_folder(table, version)
         if not table.partition_by:
-            self.spark.sql(f"{alter} SET LOCATION {_quoted(folder)}")
+            self.spark.sql(f"{alter} SET LOCATION {_quoted(self._version_folder(table.name, versions[-1]))}")
             return
-        known = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self._qualified(table.name)}").collect()}
-        additions = []
-        for partition in list_partitions(self.spark, folder, table.partition_by):
-            location = f"LOCATION {_quoted(f'{folder}/{partition}')}"
+        known, additions = self._partitions(table), []
+        for partition, version in self._newest_per_partition(table, versions).items():
+            location = "LOCATION " + _quoted(f"{self._version_folder(table.name, version)}/{partition}")
             if partition in known:
                 self.spark.sql(f"{alter} {_partition_clause(partition)} SET {location}")
             else:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.schemas import ARTISTS, EVENT_COLUMNS, SONG_FIELDS, SONGPLAYS, SONGS, USERS, ddl
+from starmart.schemas import ARTISTS, EVENT_COLUMNS, SONG_FIELDS, SONGPLAYS, SONGS, USERS, casts, ddl
 
 LINE_COLUMNS = {"path": "string", "line_no": "bigint", "line": "string"}
 
@@ -30,6 +30,11 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(DATASETS[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
+def write_dataset(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Write a dataset's columns with their declared types; fail if it exists."""
+    rows.selectExpr(*casts(DATASETS[name])).write.parquet(f"{data_dir}/{name}.parquet")
+
+
 def read_datasets(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several datasets, in the order given."""
     return [read_dataset(spark, data_dir, name) for name in names]

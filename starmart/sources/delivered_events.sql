@@ -1,8 +1,9 @@
-WITH records AS (
-    SELECT path, line_no, map(list(field ORDER BY field), list(text ORDER BY field)) AS f
-    FROM ${delivered_fields}
-    SEMI JOIN (SELECT * FROM ${line_verdicts} WHERE source = 'log' AND reason IS NULL) USING (source, path, line_no)
-    GROUP BY ALL
+WITH objects AS (
+    SELECT source, path, line_no, map(list(field ORDER BY field), list(text ORDER BY field)) AS f
+    FROM ${delivered_fields} GROUP BY ALL
+), records AS (
+    SELECT path, line_no, f FROM ${line_verdicts} LEFT JOIN objects USING (source, path, line_no)
+    WHERE source = 'log' AND is_read AND reason IS NULL
 )
 SELECT path, line_no, f['artist'] AS artist, f['auth'] AS auth, f['firstName'] AS first_name, f['gender'] AS gender,
        f['itemInSession']::INTEGER AS item_in_session, f['lastName'] AS last_name, f['length']::DOUBLE AS length,

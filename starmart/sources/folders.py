@@ -19,6 +19,12 @@ def refuse_existing(spark: SparkSession, root: str, tables: Iterable[Table]) ->
         raise FileExistsError(f"{root} already holds: {', '.join(taken)}")
 
 
+def require_written(spark: SparkSession, root: str, table: Table) -> None:
+    """Fail if the table's folder is missing."""
+    if not storage.exists(spark, f"{root}/{table.name}"):
+        raise FileNotFoundError(f"{root}/{table.name} has not been written")
+
+
 def write_folder(rows: DataFrame, root: str, table: Table, cluster_by: Iterable[str] = ()) -> None:
     """Write `<root>/<table name>`; fail if it exists.
 
@@ -35,9 +41,8 @@ def write_folder(rows: DataFrame, root: str, table: Table, cluster_by: Iterable[
 
 def read_folder(spark: SparkSession, root: str, table: Table, pattern: str = "") -> DataFrame:
     """Read a table's folder, or the part that matches a glob pattern, partition columns included."""
+    require_written(spark, root, table)
     folder = f"{root}/{table.name}"
-    if not storage.exists(spark, folder):
-        raise FileNotFoundError(f"{folder} has not been written")
     reader = spark.read.schema(ddl(table.columns)).option("basePath", folder)
     return reader.parquet(f"{folder}/{pattern}").select(*table.columns)
 

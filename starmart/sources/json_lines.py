@@ -1,10 +1,11 @@
 """Strict parsing of JSON lines against a declared schema.
 
 Spark's JSON reader is lenient: it ignores text after the first value, unwraps lists, and cannot say which field
-was wrong. The functions here give every line a verdict, in one pass of Spark's own parser.
+was wrong. The functions here use the same parser but give every line a verdict. A line that fits is parsed once;
+only the others are parsed again, to find out why.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,22 +24,26 @@ _STANDARD_JSON = {
 _END = "_end_of_line"
 
 
-def with_object(lines: DataFrame, text: Column, object_type: str) -> DataFrame:
-    """Add `_object`: the text parsed as a struct or map if it is exactly one JSON object, else null.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def json_object(text: Column, fields: Mapping[str, str] | None = None) -> Column:
+    """The text as a struct of `fields`, or else as a map of texts; null unless it is exactly one object that fits.
 
     The text is parsed as the first item of a list whose second item is an end marker, so anything that trails the
-    object breaks the list. A struct type must declare the marker field.
+    object breaks the list.
     """
-    enclosed = F.concat(F.lit('{"_items":['), text, F.lit(f',{{"{_END}":""}}]}}'))
-    parsed = F.from_json(enclosed, f"_items array<{object_type}>, unparsed string", _STANDARD_JSON)
-    items = F.col("_parsed._items")
-    intact = F.col("_parsed.unparsed").isNull() & (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull()
-    # Filters are never pushed through a generator, so the text is parsed once however often the result is used.
-    return (
-        lines.withColumn("_parsed", F.explode_outer(F.array(parsed)))
-        .withColumn("_object", F.when(intact, F.get(items, 0)))
-        .drop("_parsed")
-    )
+    item_type = "map<string, string>" if fields is None else f"struct<{ddl({**fields, _END: 'string'})}>"
+    enclosed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+
+    def only_item(parsed: Column) -> Column:
+        items = parsed["items"]
+        intact = parsed["unparsed"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull()
+        return F.when(intact, F.get(items, 0))
+
+    return _once(F.from_json(enclosed, f"items array<{item_type}>, unparsed string", _STANDARD_JSON), only_item)
 
 
 def _misfits(value: Column, sql_type: str) -> Column:
@@ -48,6 +53,29 @@ def _misfits(value: Column, sql_type: str) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value) & ~fits
 
 
+def _verdict(record: Column | None = None, reason: str | None = None, field: Column | None = None) -> Column:
+    parts = {"_record": record, "reason": reason, "field": field, "line": F.col("line") if reason else None}
+    return F.struct(*(F.lit(value).alias(name) for name, value in parts.items()))
+
+
+def _diagnosis(fields: Mapping[str, str]) -> Column:
+    """The verdict on a line that did not parse. It still fits if a repeated name overrides its bad value."""
+    numeric = {name: sql_type for name, sql_type in sorted(fields.items()) if sql_type != "string"}
+
+    def judge(written: Column) -> Column:
+        faults = [F.when(_misfits(written[name], sql_type), name) for name, sql_type in numeric.items()]
+        record = written.try_cast(f"struct<{ddl({**fields, _END: 'string'})}>")
+        return _once(
+            F.coalesce(*faults, F.lit(None).cast("string")),
+            lambda field: F.when(~F.coalesce(F.col("line").rlike(r"[^ \t\r\n]"), F.lit(False)), _verdict(reason=BLANK))
+            .when(written.isNull(), _verdict(reason=NOT_OBJECT))
+            .when(field.isNotNull(), _verdict(reason=WRONG_TYPE, field=field))
+            .otherwise(_verdict(record)),
+        )
+
+    return _once(json_object(F.col("line"), {**fields, **dict.fromkeys(numeric, "variant")}), judge)
+
+
 def parse_lines(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Parse the `line` column, keeping one row per line and all other columns.
 
@@ -57,25 +85,15 @@ def parse_lines(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     `reason` is null if the line fits, else `blank`, `not_object` or `wrong_type`. For the last, `field` names the
     numeric field at fault, the first by code point. `line` is kept only where there is a reason.
     """
-    numeric = {name: sql_type for name, sql_type in sorted(fields.items()) if sql_type != "string"}
-    as_written = {**fields, **dict.fromkeys(numeric, "variant"), _END: "string"}
-    line, record = F.col("line"), F.col("_object")
-    faults = [F.when(_misfits(record[name], sql_type), name) for name, sql_type in numeric.items()]
-    checked = with_object(lines, line, f"struct<{ddl(as_written)}>").withColumn(
-        "field", F.coalesce(*faults, F.lit(None).cast("string"))
-    )
-    reason = (
-        F.when(record.isNotNull(), F.when(F.col("field").isNotNull(), WRONG_TYPE))
-        .when(line.rlike(r"[^ \t\r\n]"), NOT_OBJECT)
-        .otherwise(BLANK)
-    )
-    return checked.select(
-        *(column for column in lines.columns if column != "line"),
-        reason.alias("reason"),
-        "field",
-        F.when(reason.isNotNull(), line).alias("line"),
-        *(record[name].try_cast(sql_type).alias(name.lower()) for name, sql_type in fields.items()),
+    verdict = _once(
+        json_object(F.col("line"), fields),
+        lambda record: F.when(record.isNotNull(), _verdict(record)).otherwise(_diagnosis(fields)),
     )
+    others = [column for column in lines.columns if column != "line"]
+    # Filters are never pushed through a generator, so a line is judged once however often the verdict is used.
+    judged = lines.select(*others, F.inline_outer(F.array(verdict)))
+    values = (f"_record.`{name}` AS `{name.lower()}`" for name in fields)
+    return judged.selectExpr(*(f"`{column}`" for column in others), "reason", "field", "line", *values)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -84,5 +102,5 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
-    """Origin, reason and text of the numbered, parsed lines that are neither loadable nor blank."""
-    return parsed.where(F.col("reason") != BLANK).select("path", "line_no", "reason", "field", "line")
+    """The parsed lines that are neither loadable nor blank."""
+    return parsed.where(F.col("reason") != BLANK)

@@ -1,8 +1,11 @@
-"""Landing folders: trees of JSON-lines files as the app and the catalogue deliver them."""
+"""Landing folders: trees of JSON-lines files as the app and the catalogue deliver them.
 
+A location is a folder, which is read at any depth, a single file, or a glob such as `song_data/A/*/*/*.json`.
+"""
+
+import re
 from collections.abc import Mapping
 from contextlib import AbstractContextManager
-from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 from starmart.session import default_settings
 from starmart.sources import storage
 from starmart.sources.json_lines import accepted, parse_lines
+from starmart.sources.scratch import materialize
 
 # The folders of the two sources inside a landing folder.
 LOG_FOLDER = "log_data"
@@ -19,20 +23,22 @@ SONG_FOLDER = "song_data"
 DATA_SUFFIX = ".json"
 EDITOR_COPIES = ".ipynb_checkpoints"
 
-# The order in which a load reads the lines of a folder.
-READING_ORDER = ("path", "line_no")
+# The order in which a load reads lines. `split` is where in its file the part begins that one task read.
+READING_ORDER = ("path", "split", "position")
 
-_TEXT_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{DATA_SUFFIX}", "lineSep": "\n"}
+_FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{DATA_SUFFIX}"}
+_TEXT_OPTIONS = {**_FILE_OPTIONS, "lineSep": "\n"}
+_SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?"
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager:
-    """Tune the scans run in a block: a task reads up to a thousand tiny files instead of 32, and lists many."""
-    listing_tasks = 4 * spark.sparkContext.defaultParallelism
+    """Tune the scans run in a block: executors list wide trees, and a task reads a thousand tiny files, not 32."""
     return default_settings(
         spark,
         {
             "spark.sql.files.openCostInBytes": "128k",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": 16,
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * spark.sparkContext.defaultParallelism,
         },
     )
 
@@ -42,27 +48,43 @@ def is_data_file(path: Column) -> Column:
     return path.endswith(DATA_SUFFIX) & ~path.contains(EDITOR_COPIES)
 
 
-def _with_origin(text: DataFrame, folder: str) -> DataFrame:
-    levels_above = urlsplit(storage.qualified(text.sparkSession, folder)).path.count("/") - 1
-    relative = F.regexp_extract("_metadata.file_path", rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{levels_above}}}/(.*)", 1)
+def _relative_path(spark: SparkSession, location: str) -> Column:
+    """The path of a scanned file, starting at the location's last name before any pattern."""
+    named_part = re.sub(r"/[^/]*[*?\[{].*", "", storage.absolute(spark, location))
+    levels_above = max(re.sub(_SCHEME_AND_HOST, "", named_part).count("/") - 1, 0)
+    relative = F.regexp_extract("_metadata.file_path", rf"{_SCHEME_AND_HOST}(?:/[^/]+){{{levels_above}}}/(.*)", 1)
+    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("path")
+
+
+def _with_origin(text: DataFrame, location: str) -> DataFrame:
     return text.where(is_data_file(F.col("_metadata.file_path"))).select(
-        F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("path"),
-        F.col("_metadata.file_block_start").alias("_split"),
+        _relative_path(text.sparkSession, location),
+        F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("line"),
     )
 
 
-def with_scan_position(lines: DataFrame) -> DataFrame:
-    """Record the order in which lines come out of the scan; `number_lines` needs it."""
-    return lines.withColumn("_position", F.monotonically_increasing_id())
+def with_position(lines: DataFrame) -> DataFrame:
+    """Record the order in which lines come out of their scan. No shuffle may lie in between."""
+    return lines.withColumn("position", F.monotonically_increasing_id())
+
 
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """The `path` of each data file at a location that is not empty. No file is opened."""
+    with many_small_files(spark):
+        files = spark.read.format("binaryFile").options(**_FILE_OPTIONS).load(location)
+    return files.where(is_data_file(F.col("_metadata.file_path"))).select(_relative_path(spark, location))
 
-def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the data files below a folder, with a `path` that starts at the folder's own name.
 
-    Large files are split over tasks. As everywhere in Spark, names that start with `.` or `_` are hidden.
+def scan_lines(spark: SparkSession, location: str, from_path: str | None = None) -> DataFrame:
+    """Every `line` of the data files at a location, with the columns of the reading order.
+
+    Large files are split over tasks, and files that sort before `from_path` are not opened. As everywhere in Spark,
+    names that start with `.` or `_` are hidden.
     """
-    return with_scan_position(_with_origin(spark.read.options(**_TEXT_OPTIONS).text(folder), folder))
+    with many_small_files(spark):
+        lines = _with_origin(spark.read.options(**_TEXT_OPTIONS).text(location), location)
+    return with_position(lines.where(F.col("path") >= from_path) if from_path else lines)
 
 
 def arrival_options(files_per_batch: int | None) -> dict[str, object]:
@@ -78,37 +100,37 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 def count_files(scan: DataFrame) -> int:
-    """How many files a scan found, empty ones included."""
+    """How many files a scan found, empty ones included. The names stay in the JVM."""
     return len(scan._jdf.inputFiles())
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Add `line_no`, the position in the file from 1, to whole files' scanned lines, parsed or not.
+def read_once(scanned: DataFrame) -> DataFrame:
+    """Materialise what was made of a scan, so that its files are read and parsed once however often it is used."""
+    with many_small_files(scanned.sparkSession):
+        return materialize(scanned, "scanned")
+
+
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Add `line_no`, the place in the file from 1, to the lines of whole files, parsed or not, that were read once.
 
     Each split of a file is counted on its own and shifted by the splits before it, so no task sees a whole file.
-    The result is materialised.
     """
-    with many_small_files(lines.sparkSession):
-        lines = storage.materialize(lines, "lines")
-    earlier_splits = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_splits = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     lines_before = F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0))
     shifts = (
-        lines.groupBy("path", "_split")
-        .agg(F.count("*").alias("lines"), F.min("_position").alias("first"))
-        .select("path", "_split", (lines_before + 1 - F.col("first")).alias("_shift"))
-    )
-    return (
-        lines.join(shifts, ["path", "_split"])
-        .withColumn("line_no", F.col("_position") + F.col("_shift"))
-        .drop("_split", "_position", "_shift")
+        lines.groupBy("path", "split")
+        .agg(F.count("*").alias("lines"), F.min("position").alias("first"))
+        .select("path", "split", (lines_before + 1 - F.col("first")).alias("shift"))
     )
+    shifted = lines.join(materialize(shifts, "line-shifts"), ["path", "split"])
+    return shifted.withColumn("line_no", F.col("position") + F.col("shift")).drop("shift")
 
 
-def read_records(spark: SparkSession, folder: str, fields: Mapping[str, str]) -> DataFrame:
-    """The records below a folder that fit the declared fields, each with its `path`."""
-    return accepted(parse_lines(scan_lines(spark, folder).select("path", "line"), fields))
+def read_records(spark: SparkSession, location: str, fields: Mapping[str, str]) -> DataFrame:
+    """The records at a location that fit the declared fields, each with its `path`."""
+    return accepted(parse_lines(scan_lines(spark, location).select("path", "line"), fields))
 
 
-def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path`, `line_no` and `line` of every line below a folder."""
-    return number_lines(scan_lines(spark, folder)).select(*READING_ORDER, "line")
+def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The `path`, `line_no` and `line` of every line of the data files at a location."""
+    return with_line_numbers(read_once(scan_lines(spark, location))).select("path", "line_no", "line")

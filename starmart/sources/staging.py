@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.identifiers import digits_as_id
 from starmart.functions.numbers import WHOLE_NUMBER, truncate_whole
 from starmart.functions.times import instant
 from starmart.schemas import LOG_FIELDS, SONG_FIELDS, STAGING_EVENTS, STAGING_SONGS, Table
+from starmart.sources import storage
 from starmart.sources.database import Database
 from starmart.sources.landing import LOG_FOLDER, SONG_FOLDER, many_small_files, read_records
 
@@ -49,8 +51,11 @@ class Sources(NamedTuple):
         return cls(f"{landing_dir}/{LOG_FOLDER}", f"{landing_dir}/{SONG_FOLDER}")
 
 
-def mapping_by_position(table: Table, json_paths: Sequence[str]) -> dict[str, str]:
-    """The mapping that a list with one JSON path per column stands for."""
+def read_json_paths(spark: SparkSession, path: str, table: Table = STAGING_EVENTS) -> dict[str, str]:
+    """The mapping in a JSONPaths file, `{"jsonpaths": ["$['artist']", ...]}`, which has one path per column."""
+    json_paths = json.loads(storage.read_text(spark, path))["jsonpaths"]
+    if len(json_paths) != len(table.columns):
+        raise ValueError(f"{path} has {len(json_paths)} paths, but {table.name} has {len(table.columns)} columns")
     return dict(zip(table.columns, json_paths, strict=True))
 
 
@@ -77,26 +82,33 @@ def to_staging(records: DataFrame, table: Table, mapping: Mapping[str, str] | No
     return records.select(*(staged(column, column_type) for column, column_type in table.columns.items()))
 
 
-def stage_folder(
-    database: Database,
+def read_staging(
+    spark: SparkSession,
     table: Table,
-    folder: str,
+    location: str,
     fields: Mapping[str, str],
     mapping: Mapping[str, str] | None = None,
-) -> None:
-    """Replace a staging table with the records below a folder; lines that do not fit `fields` are skipped."""
-    sources = (_split_source((mapping or {}).get(column, column))[0] for column in table.columns)
-    records = read_records(database.spark, folder, {**dict.fromkeys(sources, "string"), **fields})
+) -> DataFrame:
+    """The rows of a staging table from the files at a location; lines that do not fit `fields` are skipped.
+
+    A mapped field that is not among the declared `fields` is read as text.
+    """
+    mapped = dict.fromkeys((_split_source(source)[0] for source in (mapping or {}).values()), "string")
+    return to_staging(read_records(spark, location, {**mapped, **fields}), table, mapping)
+
+
+def stage(database: Database, table: Table, rows: DataFrame) -> None:
+    """Replace a staging table, creating it if missing, so that copies never pile up."""
     database.open_tables(table)
     with many_small_files(database.spark):
-        database.replace(table, to_staging(records, table, mapping))
+        database.replace(table, rows)
 
 
 def stage_events(database: Database, folder: str, mapping: Mapping[str, str] = EVENT_MAPPING) -> None:
     """Replace `staging_events` with the log files below a folder, through a field-to-column mapping."""
-    stage_folder(database, STAGING_EVENTS, folder, LOG_FIELDS, mapping)
+    stage(database, STAGING_EVENTS, read_staging(database.spark, STAGING_EVENTS, folder, LOG_FIELDS, mapping))
 
 
 def stage_songs(database: Database, folder: str) -> None:
     """Replace `staging_songs` with the song files below a folder, matching fields to columns by name."""
-    stage_folder(database, STAGING_SONGS, folder, SONG_FIELDS)
+    stage(database, STAGING_SONGS, read_staging(database.spark, STAGING_SONGS, folder, SONG_FIELDS))

@@ -1,81 +1,56 @@
-"""Folder operations on any Hadoop URI, and shared scratch space for intermediate results."""
+"""Folders and small text files on any Hadoop URI. Rows never pass through here."""
 
-import tempfile
-import uuid
+from pyspark.sql import SparkSession
 
-from pyspark.sql import DataFrame, SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
-_RUN_ID = uuid.uuid4().hex
-
-
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system of a location, and the location as its path."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    filesystem, target = _resolve(spark, path)
+    filesystem, target = resolve(spark, path)
     return filesystem.exists(target)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its missing parents."""
-    filesystem, target = _resolve(spark, path)
+    filesystem, target = resolve(spark, path)
     if not filesystem.mkdirs(target):
         raise OSError(f"could not create {path}")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is missing."""
-    filesystem, target = _resolve(spark, folder)
+    filesystem, target = resolve(spark, folder)
     if not filesystem.exists(target):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(target))
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """A location as an absolute, percent-encoded URI."""
-    filesystem, target = _resolve(spark, path)
-    return filesystem.makeQualified(target).toUri().toString()
-
-
-def unique_token() -> str:
-    """A short random name part that no other run uses."""
-    return uuid.uuid4().hex[:12]
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    if spark.sparkContext.master.startswith("local"):
-        return f"file://{tempfile.gettempdir()}"
-    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-
-
-def _scratch_root(spark: SparkSession) -> str:
-    root = f"{_shared_folder(spark).rstrip('/')}/starmart-{_RUN_ID}"
-    filesystem, target = _resolve(spark, root)
-    if not filesystem.exists(target):
-        make_folder(spark, root)
-        filesystem.deleteOnExit(target)
-    return root
-
+def absolute(spark: SparkSession, path: str) -> str:
+    """A location with its scheme and full path."""
+    filesystem, target = resolve(spark, path)
+    return filesystem.makeQualified(target).toString()
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this run's own folder under `spark.checkpoint.dir`, which goes when the run ends."""
-    return f"{_scratch_root(spark)}/{label}-{unique_token()}"
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file, such as a table definition or a field mapping."""
+    filesystem, target = resolve(spark, path)
+    stream = filesystem.open(target)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to scratch space and read them back.
 
-    This computes them once, cuts their lineage in a way that survives lost executors, and tells the optimizer
-    their true size.
-    """
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new UTF-8 file, creating its folder; fail if the file exists."""
+    filesystem, target = resolve(spark, path)
+    stream = filesystem.create(target, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()

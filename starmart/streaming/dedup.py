@@ -20,7 +20,7 @@ def stage_unique_events(database: Database, events: DataFrame) -> None:
     """
 
     def load(batch: DataFrame, load_id: str) -> None:
-        fresh = unseen_rows(batch, database.read_matching(UNIQUE_EVENTS, batch), list(EVENT_COLUMNS))
+        fresh = unseen_rows(batch, database.read_matching(UNIQUE_EVENTS, batch))
         database.commit({UNIQUE_EVENTS: fresh.hint("rebalance", "event_week")}, load_id)
 
     stream = events.select(*EVENT_COLUMNS, week_start(utc_date(F.col("ts"))).alias("event_week"))

@@ -1,50 +1,69 @@
 """Watching the landing folders and loading each new file into the star."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.functions.times import Weekday
-from starmart.operators.dimensions import time_dimension, with_calendar
-from starmart.operators.facts import with_one_match
+from starmart.operators.dimensions import with_calendar
+from starmart.operators.facts import MATCH_KEY, PLAY_COLUMNS, with_one_match
 from starmart.operators.frames import filled
 from starmart.operators.merge import first_per_key, unseen_rows, upsert
 from starmart.operators.plays import listener_plays
 from starmart.plans.relational import SONG_REQUIRED
-from starmart.schemas import LOG_FIELDS, SONG_FIELDS, USERS
+from starmart.schemas import LOAD_ID, LOG_FIELDS, SONG_FIELDS, USERS, Table
+from starmart.session import run_together
 from starmart.sources import landing
 from starmart.sources.database import Database
+from starmart.sources.folders import in_partitions, partitions_of
 from starmart.sources.json_lines import accepted, parse_lines
 from starmart.sources.landing import READING_ORDER
+from starmart.sources.scratch import materialize
 from starmart.streaming.runner import run_available
 
-_ORIGIN = {"path": "string", "line_no": "bigint"}
-
-SONGS = schemas.SONGS.with_columns(**_ORIGIN)
-ARTISTS = schemas.ARTISTS.with_columns(**_ORIGIN)
-SONGPLAYS = schemas.SONGPLAYS.without_key().with_columns(**_ORIGIN).growing()
+SONGS = schemas.SONGS.with_columns(path="string").growing()
+ARTISTS = schemas.ARTISTS.with_columns(path="string").growing()
+SONGPLAYS = schemas.SONGPLAYS.without_key().with_columns(path="string", line_no="bigint").growing()
 TIME = schemas.TIME.partitioned(year="int", month="int").growing()
 
 
-def _records(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    return accepted(landing.number_lines(parse_lines(landing.with_scan_position(lines), fields)))
+def _parsed(batch: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    return landing.read_once(parse_lines(landing.with_position(batch), fields))
+
+
+def _catalog_change(database: Database, table: Table, records: DataFrame, load_id: str) -> DataFrame:
+    """The new keys as this load's partition, and in full the earlier partitions in which a record displaces a row."""
+    stored = database.read_stored(table)
+    rivals = stored.select(table.key, LOAD_ID, F.col("path").alias("stored_path"))
+    winners = materialize(
+        first_per_key(records.select(*stored.drop("path", LOAD_ID).columns, *READING_ORDER), [table.key], READING_ORDER)
+        .join(rivals, table.key, "left")
+        .where(~filled("stored_path") | (F.col("path") < F.col("stored_path")))
+        .select(*stored.columns),
+        "winners",
+    )
+    reopened = stored.where(in_partitions(partitions_of(winners, LOAD_ID)))
+    return reopened.join(winners, table.key, "left_anti").unionByName(winners.fillna({LOAD_ID: load_id}))
 
 
 def ingest_catalog(database: Database, song_dir: str, files_per_batch: int | None = None) -> None:
     """Keep songs and artists at one row per key: the complete record with the smallest path, then line.
 
-    Rows remember their origin, so a file that arrives late but sorts earlier still wins.
+    Rows remember their file, so one that arrives late but sorts earlier still wins. Other stored rows stay in place.
     """
+    tables = (SONGS, ARTISTS)
 
-    def load(lines: DataFrame, load_id: str) -> None:
-        records = _records(lines, SONG_FIELDS).where(filled(*SONG_REQUIRED))
-        rivals = {table: database.read(table).unionByName(records.select(*table.columns)) for table in (SONGS, ARTISTS)}
-        database.commit({table: first_per_key(rows, [table.key], READING_ORDER) for table, rows in rivals.items()}, load_id)
+    def load(batch: DataFrame, load_id: str) -> None:
+        records = accepted(_parsed(batch, SONG_FIELDS)).where(filled(*SONG_REQUIRED))
+        changes = (partial(_catalog_change, database, table, records, load_id) for table in tables)
+        database.commit(dict(zip(tables, run_together(database.spark, *changes), strict=True)), load_id)
 
-    stream = landing.watch_lines(database.spark, song_dir, files_per_batch)
     with landing.many_small_files(database.spark):
-        run_available(stream, database, "ingest_catalog", (SONGS, ARTISTS), load)
+        stream = landing.watch_lines(database.spark, song_dir, files_per_batch)
+        run_available(stream, database, "ingest_catalog", tables, load)
 
 
 def ingest_plays(
@@ -52,16 +71,18 @@ def ingest_plays(
 ) -> None:
     """Append the plays of new log files to the fact, upsert their users, and add their start times to time."""
 
-    def load(lines: DataFrame, load_id: str) -> None:
-        played = listener_plays(_records(lines, LOG_FIELDS))
-        known_times = database.read_matching(TIME, with_calendar(played, Weekday.MONDAY_0))
+    def load(batch: DataFrame, load_id: str) -> None:
+        lines = _parsed(batch, LOG_FIELDS)
+        played = listener_plays(accepted(lines))
+        numbered = listener_plays(accepted(landing.with_line_numbers(lines)))
+        times = with_calendar(played.where(filled("start_time")), Weekday.MONDAY_0)
         changes = {
-            SONGPLAYS: with_one_match(played, songs, artists),
+            SONGPLAYS: with_one_match(numbered.select("path", "line_no", *PLAY_COLUMNS, *MATCH_KEY), songs, artists),
             USERS: upsert(database.read(USERS), played, "user_id", READING_ORDER, ["level"]),
-            TIME: unseen_rows(time_dimension(played, Weekday.MONDAY_0), known_times, ["start_time"]),
+            TIME: unseen_rows(times, database.read_matching(TIME, times)).hint("rebalance", "year", "month"),
         }
         database.commit(changes, load_id)
 
-    stream = landing.watch_lines(database.spark, log_dir, files_per_batch)
     with landing.many_small_files(database.spark):
+        stream = landing.watch_lines(database.spark, log_dir, files_per_batch)
         run_available(stream, database, "ingest_plays", (SONGPLAYS, USERS, TIME), load)

@@ -10,7 +10,7 @@ from starmart.operators.plays import plays
 from starmart.schemas import Table
 from starmart.session import run_together
 from starmart.sources.database import Database
-from starmart.sources.storage import materialize
+from starmart.sources.scratch import materialize
 from starmart.streaming.runner import run_available
 
 _PLAY = {"file_date": "date", "line_no": "bigint"}
@@ -33,12 +33,12 @@ def match_streams(database: Database, events: DataFrame, records: DataFrame) ->
     def load(batch: DataFrame, load_id: str) -> None:
         old_plays, old_tracks = database.read(SEEN_PLAYS), database.read(SEEN_TRACKS)
 
-        def arrivals(seen: DataFrame, identity: list[str]) -> DataFrame:
-            side = batch.where(filled(*identity)).select(*seen.columns)
-            return materialize(unseen_rows(side, seen, identity), "arrivals")
+        def arrivals(seen: DataFrame, own_column: str) -> DataFrame:
+            side = batch.where(filled(own_column)).select(*seen.columns)
+            return materialize(unseen_rows(side, seen), "arrivals")
 
         new_plays, new_tracks = run_together(
-            database.spark, lambda: arrivals(old_plays, list(_PLAY)), lambda: arrivals(old_tracks, ["track_id"])
+            database.spark, lambda: arrivals(old_plays, "line_no"), lambda: arrivals(old_tracks, "track_id")
         )
         matches = [
             lookup_join(new_plays, old_tracks.unionByName(new_tracks), MATCH_KEY, "inner"),
@@ -47,4 +47,5 @@ def match_streams(database: Database, events: DataFrame, records: DataFrame) ->
         database.commit({SEEN_PLAYS: new_plays, SEEN_TRACKS: new_tracks, PLAY_MATCHES: stack(matches)}, load_id)
 
     both = stack([plays(events).select(*_PLAY, *_KEY), as_lookup(records).select(*_TRACK, *_KEY)])
-    run_available(both.where(filled(*MATCH_KEY)), database, "match_streams", (SEEN_PLAYS, SEEN_TRACKS, PLAY_MATCHES), load)
+    tables = (SEEN_PLAYS, SEEN_TRACKS, PLAY_MATCHES)
+    run_available(both.where(filled(*MATCH_KEY)), database, "match_streams", tables, load)

@@ -8,6 +8,7 @@ from starmart.schemas import Table, ddl
 from starmart.sources.database import Database
 from starmart.sources.datasets import DATASETS
 from starmart.sources.landing import arrival_options
+from starmart.sources.scratch import transient_scratch
 
 
 def watch_dataset(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -30,6 +31,7 @@ def run_available(
     """
     database.open_tables(*tables)
 
+    @transient_scratch()
     def handle(batch: DataFrame, number: int) -> None:
         load_id = f"{job}_{number}"
         if database.has_load(load_id):
@@ -39,4 +41,4 @@ def run_available(
             load(batch, load_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
-    writer.option("checkpointLocation", f"{database.folder}/_checkpoints/{job}").start().awaitTermination()
+    writer.option("checkpointLocation", database.checkpoint_folder(job)).start().awaitTermination()

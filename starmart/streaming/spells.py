@@ -9,7 +9,7 @@ from starmart.operators.plays import listener_plays
 from starmart.schemas import Table
 from starmart.sources.database import Database
 from starmart.sources.folders import in_partitions, partitions_of
-from starmart.sources.storage import materialize
+from starmart.sources.scratch import materialize
 from starmart.streaming.runner import run_available
 
 SPELLS = Table(

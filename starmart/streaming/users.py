@@ -1,5 +1,7 @@
 """The users table kept current in event time."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ _POSITION = "struct<ts: bigint, file_date: date, line_no: bigint>"
 # `names_from` and `level_from` locate the plays that supplied a row's values. They are null for values that were
 # stored before the stream began, and null sorts before every play.
 _TRACKING = {"level_time": "timestamp_ntz", "names_from": _POSITION, "level_from": _POSITION}
-CURRENT_USERS = USERS.with_columns(**_TRACKING)
+CURRENT_USERS = replace(USERS, name="current_users").with_columns(**_TRACKING)
 
 
 def as_current_users(users: DataFrame) -> DataFrame:
