@@ -1,7 +1,9 @@
 """Comparing Spark results with DuckDB's and with expected rows."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -13,11 +15,12 @@ SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_nt
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with a view for each dataset of a data folder."""
+    """DuckDB with a view for each dataset that a data folder holds."""
     connection = duckdb.connect()
     for name in DATASETS:
         path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        if path.exists():
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
 
 
@@ -48,3 +51,10 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         types = [SPARK_TYPES.get(name, name) for name in (str(kind).lower() for kind in result.types)]
         assert actual.dtypes == list(zip(result.columns, types, strict=True)), (actual.dtypes, result.columns, types)
         assert_rows(actual, result.fetchall())
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
