@@ -18,4 +18,5 @@ def normalised(text: Column) -> Column:
     def composed(values: pd.Series) -> pd.Series:
         return values.str.normalize("NFC")
 
-    return folded(F.regexp_replace(composed(text), " +", " "))
+    beyond_ascii = F.when(F.octet_length(text) > F.char_length(text), text)
+    return folded(F.regexp_replace(F.coalesce(composed(beyond_ascii), text), " +", " "))

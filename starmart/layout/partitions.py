@@ -11,6 +11,7 @@ from starmart.operators.frames import constant_rows
 from starmart.schemas import SONGPLAYS, Table
 from starmart.sources.database import Database
 from starmart.sources.folders import NULL_PARTITION, in_partitions, list_partitions, read_folder
+from starmart.sources.scratch import materialize
 
 MONTHLY_PLAYS = SONGPLAYS.partitioned(year="int", month="int")
 
@@ -65,3 +66,22 @@ def compact(database: Database, table: Table, rows_per_file: int = ROWS_PER_FILE
     dealt = rows.join(F.broadcast(tasks), F.struct(*keys) == F.col("_partition")).withColumn("_task", task)
     database.commit({table: dealt.repartitionById(sum(file_counts), "_task")})
     return len(crowded)
+
+
+def compact_months(database: Database) -> DataFrame:
+    """Compact the monthly fact, and give each month's files before and after with totals that show its rows whole."""
+    month = F.struct("year", "month").alias("key")
+    before = partition_sizes(database, MONTHLY_PLAYS).select(month, F.col("files").alias("files_before"))
+    before = materialize(before, "files-before")
+    compact(database, MONTHLY_PLAYS)
+    after = (
+        database.read_stored(MONTHLY_PLAYS)
+        .groupBy(month)
+        .agg(
+            F.count("*").alias("plays"),
+            F.count("song_id").alias("matched"),
+            F.sum(F.col("songplay_id").cast("decimal(28,0)")).alias("id_sum"),
+            F.count_distinct("_metadata.file_path").alias("files_after"),
+        )
+    )
+    return after.join(before, "key").select("key.*", "plays", "matched", "id_sum", "files_before", "files_after")

@@ -1,12 +1,10 @@
 """Gap-free row numbers without bringing the rows to one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import constant_rows
 from starmart.sources.scratch import materialize
 
 
@@ -22,12 +20,10 @@ def with_serial(rows: DataFrame, column: str, start: int = 1, order: Sequence[st
     placed = materialize(
         rows.withColumns({"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}), "serial"
     )
-    parts = sorted(placed.groupBy("_part").agg(F.count("*").alias("rows"), F.min("_place").alias("first")).collect())
-    starts = accumulate((part.rows for part in parts), initial=start)
-    shifts = constant_rows(
-        rows.sparkSession,
-        [(part["_part"], first_number - part.first) for part, first_number in zip(parts, starts, strict=False)],
-        {"_part": "int", "_shift": "bigint"},
-    )
-    numbered = placed.join(F.broadcast(shifts), "_part")
-    return numbered.select((F.col("_place") + F.col("_shift")).alias(column), *rows.columns)
+    parts = placed.groupBy("_part").agg(F.count("*"), F.min("_place")).collect()
+    shifts = [0] * (max((part for part, _, _ in parts), default=0) + 1)
+    for part, size, first_place in sorted(parts):
+        shifts[part] = start - first_place
+        start += size
+    shift = F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})[_part]")
+    return placed.select((F.col("_place") + shift).alias(column), *rows.columns)

@@ -19,17 +19,18 @@ def level_history(events: DataFrame, arrival_order: Sequence[str]) -> DataFrame:
     """
     order = ["ts", *arrival_order]
     played = listener_plays(events, "level").select("user_id", *order, "level")
+    # Copies of a line are told apart by where they were read, so that many of them can span several blocks.
     marked = over_sequences(
-        played.groupBy(*played.columns).agg(F.count("*").alias("plays")),
+        played.withColumn("origin", F.spark_partition_id()),
         ["user_id"],
-        order,
+        [*order, "origin"],
         profile=played,
         level_before=previous("level"),
-        plays_so_far=running_total(F.col("plays")),
-        all_plays=grand_total(F.col("plays")),
+        plays_so_far=running_total(F.lit(1)),
+        all_plays=grand_total(F.lit(1)),
     )
     run_starts = marked.where(~F.col("level").eqNullSafe(F.col("level_before"))).select(
-        *played.columns, (F.col("all_plays") - F.col("plays_so_far") + F.col("plays")).alias("plays_ahead")
+        *played.columns, (F.col("all_plays") - F.col("plays_so_far") + 1).alias("plays_ahead")
     )
     runs = over_sequences(
         materialize(run_starts, "level-changes"),

@@ -83,28 +83,29 @@ def load_songs(database: Database, records: DataFrame, order: Sequence[str], lin
 
 
 def _file_counts(
-    database: Database, files: DataFrame, events: DataFrame, loaded: DataFrame, facts: DataFrame
+    database: Database, events: DataFrame, loaded: DataFrame, facts: DataFrame, lines: DataFrame | None
 ) -> DataFrame:
+    """The record of each file of a load, also of one whose `lines` gave no event."""
+
     def first_seen(column: str, known: DataFrame, name: str) -> DataFrame:
         first = loaded.select(column, "path").distinct().groupBy(column).agg(F.min("path").alias("path"))
         return first.join(known.toDF(column), column, "left_anti").select("path", F.lit(True).alias(name))
 
     complete = filled(*PLAY_REQUIRED)
-    flags = stack(
-        [
-            files.select("path"),
-            events.select(
-                "path",
-                F.lit(True).alias("rows_read"),
-                (is_play() & complete).alias("plays_loaded"),
-                (is_play() & ~complete).alias("plays_rejected"),
-            ),
-            facts.select("path", filled("song_id").alias("plays_matched")),
-            first_seen("user_id", database.read(USERS).select("user_id"), "new_users"),
-            first_seen("play_date", database.read(TIME).select("start_time"), "new_days"),
-        ]
-    )
-    return flags.groupBy("path").agg(*(F.count_if(name).alias(name) for name in FILE_COUNTS))
+    flags = [
+        events.select(
+            "path",
+            F.lit(True).alias("rows_read"),
+            (is_play() & complete).alias("plays_loaded"),
+            (is_play() & ~complete).alias("plays_rejected"),
+        ),
+        facts.select("path", filled("song_id").alias("plays_matched")),
+        first_seen("user_id", database.read(USERS).select("user_id"), "new_users"),
+        first_seen("play_date", database.read(TIME).select("start_time"), "new_days"),
+    ]
+    if lines is not None:
+        flags.append(lines.select("path"))
+    return stack(flags).groupBy("path").agg(*(F.count_if(name).alias(name) for name in FILE_COUNTS))
 
 
 @transient_scratch()
@@ -119,7 +120,7 @@ def _load_files(database: Database, events: DataFrame, order: Sequence[str], lin
         USERS: upsert(database.read(USERS), loaded, "user_id", ["songplay_id"], ["level"]),
         TIME: days.join(database.read(TIME), "start_time", "left_anti"),
         REJECTED_PLAYS: played.where(~complete),
-        LOADED_FILES: _file_counts(database, events if lines is None else lines, events, loaded, facts),
+        LOADED_FILES: _file_counts(database, events, loaded, facts, lines),
     }
     database.commit(changes | _bad_lines(database, lines))
 

@@ -137,3 +137,15 @@ class ScheduledLoad:
                 log.warning("%s failed, retries left: %d: %s", name, retries_left, error)
                 time.sleep(self.retry_delay_seconds)
         return task()
+
+
+def daily_totals(database: Database) -> DataFrame:
+    """Per day the fact's rows, matched rows and distinct keys, and the rows of time, which must equal the first."""
+    day = F.col("start_time").cast("date").alias("play_date")
+    facts = database.read(SONGPLAYS).groupBy(day)
+    times = database.read(TIME).groupBy(day).agg(F.count("*").alias("time_rows"))
+    return facts.agg(
+        F.count("*").alias("fact_rows"),
+        F.count("song_id").alias("matched_rows"),
+        F.count_distinct("session_id", "start_time").alias("play_keys"),
+    ).join(times, "play_date", "full")

@@ -62,13 +62,18 @@ def reconcile_title_match(events: DataFrame, records: DataFrame, file_column: st
     own_ids = F.count_if(~F.col("is_shared")).alias("own")
     titles = entries.groupBy("song").agg(F.sum("records").alias("records"), own_ids)
     played = events.where(is_play()).select(file_column, "song", *FACT_FIELDS)
-    distinct = played.groupBy(*played.columns).agg(F.count("*").alias("plays"))
-    counted = lookup_join(distinct, titles, ["song"], profile=played).select(
+    per_title = (
+        played.groupBy(*played.columns)
+        .count()
+        .groupBy(file_column, "song")
+        .agg(F.sum("count").alias("plays"), F.count("*").alias("distinct_plays"))
+    )
+    counted = per_title.join(titles, "song", "left").select(
         file_column,
         "plays",
         F.when(~filled("records"), F.col("plays")).alias("unmatched_plays"),
         (F.col("plays") * F.col("records")).alias("pairs"),
-        F.col("own").alias("fact_rows"),
+        (F.col("distinct_plays") * F.col("own")).alias("fact_rows"),
     )
     shared = lookup_join(played, entries.where("is_shared"), ["song"], "inner")
     paired = shared.select(file_column, *FACT_FIELDS, "ids").distinct().select(file_column, F.lit(1).alias("fact_rows"))

@@ -106,11 +106,12 @@ def upgrade_steps(events: DataFrame) -> DataFrame:
         .where(filled("reached_at"))
         .withColumn("entry_week", week_start(utc_date(F.col("reached_at"))))
     )
+    offers = with_star_columns(events.where(F.col("page").isin(*UPGRADE_STEPS.values())))
+    visits = materialize(offers.select("user_id", "ts", "page"), "upgrade-visits")
     reached = materialize(entered, "funnel")
     steps = {"entered": reached}
     for step, page in UPGRADE_STEPS.items():
-        visits = with_star_columns(events.where(F.col("page") == page)).select("user_id", "ts")
-        later = lookup_join(visits, reached, ["user_id"], "inner").where(ts > F.col("reached_at"))
+        later = lookup_join(visits.where(F.col("page") == page), reached, ["user_id"], "inner").where("ts > reached_at")
         reached = steps[step] = later.groupBy("user_id", "entry_week", "last_paid").agg(F.min(ts).alias("reached_at"))
     steps["played_paid"] = reached.where(F.col("last_paid") > F.col("reached_at"))
     marks = stack(users.select("entry_week", F.lit(True).alias(step)) for step, users in steps.items())

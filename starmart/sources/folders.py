@@ -43,6 +43,8 @@ def read_folder(spark: SparkSession, root: str, table: Table, pattern: str = "")
     """Read a table's folder, or the part that matches a glob pattern, partition columns included."""
     require_written(spark, root, table)
     folder = f"{root}/{table.name}"
+    if pattern and not storage.any_match(spark, f"{folder}/{pattern}"):
+        return spark.createDataFrame([], ddl(table.columns))
     reader = spark.read.schema(ddl(table.columns)).option("basePath", folder)
     return reader.parquet(f"{folder}/{pattern}").select(*table.columns)
 

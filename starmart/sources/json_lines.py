@@ -21,7 +21,6 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
 }
-_END = "_end_of_line"
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -32,18 +31,19 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 def json_object(text: Column, fields: Mapping[str, str] | None = None) -> Column:
     """The text as a struct of `fields`, or else as a map of texts; null unless it is exactly one object that fits.
 
-    The text is parsed as the first item of a list whose second item is an end marker, so anything that trails the
-    object breaks the list.
+    The text is parsed inside a list and an object that must both end as they were written, so anything that trails
+    its own object breaks them.
     """
-    item_type = "map<string, string>" if fields is None else f"struct<{ddl({**fields, _END: 'string'})}>"
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+    item_type = "map<string, string>" if fields is None else f"struct<{ddl(fields)}>"
+    enclosed = F.concat(F.lit('{"_items":['), text, F.lit(',null],"_ended":true}'))
 
     def only_item(parsed: Column) -> Column:
-        items = parsed["items"]
-        intact = parsed["unparsed"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull()
+        items = parsed["_items"]
+        intact = parsed["unparsed"].isNull() & parsed["_ended"] & (F.size(items) == 2) & F.get(items, 1).isNull()
         return F.when(intact, F.get(items, 0))
 
-    return _once(F.from_json(enclosed, f"items array<{item_type}>, unparsed string", _STANDARD_JSON), only_item)
+    enclosure = f"_items array<{item_type}>, _ended boolean, unparsed string"
+    return _once(F.from_json(enclosed, enclosure, _STANDARD_JSON), only_item)
 
 
 def _misfits(value: Column, sql_type: str) -> Column:
@@ -61,17 +61,20 @@ def _verdict(record: Column | None = None, reason: str | None = None, field: Col
 def _diagnosis(fields: Mapping[str, str]) -> Column:
     """The verdict on a line that did not parse. It still fits if a repeated name overrides its bad value."""
     numeric = {name: sql_type for name, sql_type in sorted(fields.items()) if sql_type != "string"}
+    is_blank = ~F.coalesce(F.col("line").rlike(r"[^ \t\r\n]"), F.lit(False))
 
     def judge(written: Column) -> Column:
         faults = [F.when(_misfits(written[name], sql_type), name) for name, sql_type in numeric.items()]
-        record = written.try_cast(f"struct<{ddl({**fields, _END: 'string'})}>")
-        return _once(
-            F.coalesce(*faults, F.lit(None).cast("string")),
-            lambda field: F.when(~F.coalesce(F.col("line").rlike(r"[^ \t\r\n]"), F.lit(False)), _verdict(reason=BLANK))
-            .when(written.isNull(), _verdict(reason=NOT_OBJECT))
-            .when(field.isNotNull(), _verdict(reason=WRONG_TYPE, field=field))
-            .otherwise(_verdict(record)),
-        )
+
+        def given(fault: Column) -> Column:
+            return (
+                F.when(is_blank, _verdict(reason=BLANK))
+                .when(written.isNull(), _verdict(reason=NOT_OBJECT))
+                .when(fault.isNotNull(), _verdict(reason=WRONG_TYPE, field=fault))
+                .otherwise(_verdict(written.try_cast(f"struct<{ddl(fields)}>")))
+            )
+
+        return _once(F.coalesce(*faults, F.lit(None).cast("string")), given)
 
     return _once(json_object(F.col("line"), {**fields, **dict.fromkeys(numeric, "variant")}), judge)
 

@@ -26,6 +26,9 @@ EDITOR_COPIES = ".ipynb_checkpoints"
 # The order in which a load reads lines. `split` is where in its file the part begins that one task read.
 READING_ORDER = ("path", "split", "position")
 
+# Files up to this size cost less to read whole than to open line by line.
+TINY_FILE_BYTES = 64 * 1024
+
 _FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{DATA_SUFFIX}"}
 _TEXT_OPTIONS = {**_FILE_OPTIONS, "lineSep": "\n"}
 _SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?"
@@ -56,12 +59,18 @@ def _relative_path(spark: SparkSession, location: str) -> Column:
     return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("path")
 
 
-def _with_origin(text: DataFrame, location: str) -> DataFrame:
-    return text.where(is_data_file(F.col("_metadata.file_path"))).select(
-        _relative_path(text.sparkSession, location),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line"),
-    )
+def _data_files(files: DataFrame) -> DataFrame:
+    return files.where(is_data_file(F.col("_metadata.file_path")))
+
+
+def _whole_files(spark: SparkSession, location: str) -> DataFrame:
+    with many_small_files(spark):
+        return _data_files(spark.read.format("binaryFile").options(**_FILE_OPTIONS).load(location))
+
+
+def _lines(files: DataFrame, location: str, line: Column) -> DataFrame:
+    split = F.col("_metadata.file_block_start").alias("split")
+    return files.select(_relative_path(files.sparkSession, location), split, line.alias("line"))
 
 
 def with_position(lines: DataFrame) -> DataFrame:
@@ -71,20 +80,26 @@ def with_position(lines: DataFrame) -> DataFrame:
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:
     """The `path` of each data file at a location that is not empty. No file is opened."""
-    with many_small_files(spark):
-        files = spark.read.format("binaryFile").options(**_FILE_OPTIONS).load(location)
-    return files.where(is_data_file(F.col("_metadata.file_path"))).select(_relative_path(spark, location))
+    return _whole_files(spark, location).select(_relative_path(spark, location))
 
 
 def scan_lines(spark: SparkSession, location: str, from_path: str | None = None) -> DataFrame:
     """Every `line` of the data files at a location, with the columns of the reading order.
 
-    Large files are split over tasks, and files that sort before `from_path` are not opened. As everywhere in Spark,
-    names that start with `.` or `_` are hidden.
+    If all files are tiny, as song files are, each is read in one piece; otherwise large ones are split over tasks.
+    Files that sort before `from_path` are not opened. As everywhere in Spark, names that start with `.` or `_` are
+    hidden.
     """
-    with many_small_files(spark):
-        lines = _with_origin(spark.read.options(**_TEXT_OPTIONS).text(location), location)
-    return with_position(lines.where(F.col("path") >= from_path) if from_path else lines)
+    files = _whole_files(spark, location)
+    if files.where(F.col("_metadata.file_size") > TINY_FILE_BYTES).isEmpty():
+        text = F.regexp_replace(F.col("content").cast("string"), r"\A\uFEFF|\n\z", "")
+        line = F.explode(F.split(text, "\n"))
+    else:
+        with many_small_files(spark):
+            files, line = _data_files(spark.read.options(**_TEXT_OPTIONS).text(location)), F.col("value")
+    if from_path:
+        files = files.where(_relative_path(spark, location) >= from_path)
+    return with_position(_lines(files, location, line))
 
 
 def arrival_options(files_per_batch: int | None) -> dict[str, object]:
@@ -96,7 +111,7 @@ def arrival_options(files_per_batch: int | None) -> dict[str, object]:
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The stream of lines of the data files that arrive below a folder."""
     reader = spark.readStream.options(**_TEXT_OPTIONS | arrival_options(files_per_batch))
-    return _with_origin(reader.text(folder), folder)
+    return _lines(_data_files(reader.text(folder)), folder, F.col("value"))
 
 
 def count_files(scan: DataFrame) -> int:

@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(target)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a glob pattern matches a file or folder."""
+    filesystem, target = resolve(spark, pattern)
+    return bool(filesystem.globStatus(target))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its missing parents."""
     filesystem, target = resolve(spark, path)

@@ -11,6 +11,7 @@ from starmart.functions.times import Weekday
 from starmart.operators.dimensions import with_calendar
 from starmart.operators.facts import MATCH_KEY, PLAY_COLUMNS, with_one_match
 from starmart.operators.frames import filled
+from starmart.operators.joins import lookup_join
 from starmart.operators.merge import first_per_key, unseen_rows, upsert
 from starmart.operators.plays import listener_plays
 from starmart.plans.relational import SONG_REQUIRED
@@ -66,6 +67,12 @@ def ingest_catalog(database: Database, song_dir: str, files_per_batch: int | Non
         run_available(stream, database, "ingest_catalog", tables, load)
 
 
+def named_songs(database: Database) -> DataFrame:
+    """The ingested songs, each with the name that the artists table holds for its artist."""
+    names = database.read(ARTISTS).select("artist_id", "artist_name")
+    return lookup_join(database.read(SONGS), names, ["artist_id"]).select(*schemas.SONGS.columns, "artist_name")
+
+
 def ingest_plays(
     database: Database, log_dir: str, songs: DataFrame, artists: DataFrame, files_per_batch: int | None = None
 ) -> None:

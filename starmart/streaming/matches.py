@@ -10,6 +10,7 @@ from starmart.operators.plays import plays
 from starmart.schemas import Table
 from starmart.session import run_together
 from starmart.sources.database import Database
+from starmart.sources.folders import in_partitions, partitions_of
 from starmart.sources.scratch import materialize
 from starmart.streaming.runner import run_available
 
@@ -32,13 +33,13 @@ def match_streams(database: Database, events: DataFrame, records: DataFrame) ->
 
     def load(batch: DataFrame, load_id: str) -> None:
         old_plays, old_tracks = database.read(SEEN_PLAYS), database.read(SEEN_TRACKS)
-
-        def arrivals(seen: DataFrame, own_column: str) -> DataFrame:
-            side = batch.where(filled(own_column)).select(*seen.columns)
-            return materialize(unseen_rows(side, seen), "arrivals")
-
+        played = batch.where(filled("line_no")).select(*old_plays.columns)
+        tracks = batch.where(filled("track_id")).select(*old_tracks.columns)
+        same_files = old_plays.where(in_partitions(partitions_of(played, "file_date")))
         new_plays, new_tracks = run_together(
-            database.spark, lambda: arrivals(old_plays, "line_no"), lambda: arrivals(old_tracks, "track_id")
+            database.spark,
+            lambda: materialize(unseen_rows(played, same_files), "new-plays"),
+            lambda: materialize(unseen_rows(tracks, old_tracks), "new-tracks"),
         )
         matches = [
             lookup_join(new_plays, old_tracks.unionByName(new_tracks), MATCH_KEY, "inner"),

@@ -1,6 +1,6 @@
 """Spells of continuous listening, regardless of the app's session ids."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import total
@@ -8,7 +8,6 @@ from starmart.functions.times import MINUTE_MS, period_number, week_start
 from starmart.operators.plays import listener_plays
 from starmart.schemas import Table
 from starmart.sources.database import Database
-from starmart.sources.folders import in_partitions, partitions_of
 from starmart.sources.scratch import materialize
 from starmart.streaming.runner import run_available
 
@@ -24,6 +23,10 @@ SPELLS = Table(
 ).partitioned(end_week="date")
 
 
+def _with_end_week(spells: DataFrame) -> DataFrame:
+    return spells.withColumn("end_week", week_start(F.col("last_play_at").cast("date")))
+
+
 def _fragments(played: DataFrame, gap_minutes: int) -> DataFrame:
     """One partial spell per listener and gap-long slot of the clock, however many plays the slot holds."""
     return (
@@ -34,6 +37,7 @@ def _fragments(played: DataFrame, gap_minutes: int) -> DataFrame:
             F.count("*").alias("plays"),
             total("length").alias("seconds"),
         )
+        .transform(_with_end_week)
         .drop("slot")
     )
 
@@ -53,29 +57,45 @@ def _joined_up(pieces: DataFrame, gap_minutes: int) -> DataFrame:
             F.sum("plays").alias("plays"),
             F.sum("seconds").alias("seconds"),
         )
-        .withColumn("end_week", week_start(F.col("last_play_at").cast("date")))
+        .transform(_with_end_week)
         .drop("spell")
     )
 
 
+def _affected_weeks(stored: DataFrame, fragments: DataFrame, gap_minutes: int) -> list[str]:
+    """The weeks in which a fragment ends, or a stored spell that may lie within the gap of one."""
+
+    def spans(pieces: DataFrame, margin: int) -> list[Row]:
+        first = F.timestamp_add("MINUTE", F.lit(-margin), F.min("started_at"))
+        last = F.timestamp_add("MINUTE", F.lit(margin), F.max("last_play_at"))
+        days = (F.unix_date(time.cast("date")) for time in (first, last))
+        return pieces.groupBy(F.col("end_week").cast("string")).agg(*days).collect()
+
+    arrived = spans(fragments, gap_minutes)
+    near = (
+        week
+        for week, first_day, last_day in [*arrived, *spans(stored, 0)]
+        if any(first_day <= until and since <= last_day for _, since, until in arrived)
+    )
+    return sorted(set(near))
+
+
 def track_spells(database: Database, events: DataFrame, gap_minutes: int = 30) -> None:
     """Keep each listener's spells: runs of plays that start at most `gap_minutes` apart.
 
-    A late play can extend a stored spell or join two into one. A batch therefore reopens its listeners' spells that
-    end no earlier than a gap before their first new play, and rewrites the weeks in which those end.
+    A late play can extend a stored spell or join two into one. A batch therefore rewrites the weeks that its plays
+    come near, and in those puts the spells of its own listeners together again.
     """
 
     def load(batch: DataFrame, load_id: str) -> None:
         fragments = materialize(_fragments(batch, gap_minutes), "fragments")
-        horizon = F.timestamp_add("MINUTE", F.lit(-gap_minutes), F.min("started_at")).alias("horizon")
-        stored = database.read(SPELLS).join(fragments.groupBy("user_id").agg(horizon), "user_id", "left")
-        is_reopened = F.coalesce(F.col("last_play_at") >= F.col("horizon"), F.lit(False))
-        reopened = stored.where(is_reopened).drop("horizon")
-        pieces = reopened.unionByName(fragments.withColumn("end_week", week_start(F.col("last_play_at").cast("date"))))
-        weeks = partitions_of(pieces, "end_week")
-        untouched = stored.where(in_partitions(weeks) & ~is_reopened).drop("horizon")
-        spells = untouched.unionByName(_joined_up(pieces, gap_minutes)).hint("rebalance", "end_week")
-        database.commit({SPELLS: spells}, load_id, emptied={SPELLS: [f"end_week={week.end_week}" for week in weeks]})
+        weeks = _affected_weeks(database.read(SPELLS), fragments, gap_minutes)
+        stored = database.read(SPELLS).where(F.col("end_week").isin(weeks))
+        listeners = fragments.select("user_id").distinct()
+        reopened, untouched = (stored.join(listeners, "user_id", how) for how in ("left_semi", "left_anti"))
+        spells = untouched.unionByName(_joined_up(reopened.unionByName(fragments), gap_minutes))
+        emptied = {SPELLS: [f"end_week={week}" for week in weeks]}
+        database.commit({SPELLS: spells.hint("rebalance", "end_week")}, load_id, emptied)
 
     stream = listener_plays(events, "start_time").select("user_id", "ts", "start_time", "length")
     run_available(stream, database, "track_spells", [SPELLS], load)

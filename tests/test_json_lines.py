@@ -45,6 +45,9 @@ NO_OBJECTS = [
     '{"status": 200}{"status": 200}',
     '{"status": 200},{"status": 200}',
     '{"status": 200}]}',
+    '{"status": 200},null]}',
+    '{"status": 200},"ts": 1',
+    '{"status": 200},{}],"more": [1',
     '[{"status": 200}]',
     "{'status': 200}",
     '{"length": NaN}',

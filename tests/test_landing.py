@@ -13,8 +13,13 @@ from tests.fixtures import session_settings
 from tests.samples import at, event, land, ms, record
 
 
+@pytest.fixture(params=[landing.TINY_FILE_BYTES, 0], ids=["read whole", "read by line"])
+def either_reader(request, monkeypatch):
+    monkeypatch.setattr(landing, "TINY_FILE_BYTES", request.param)
+
+
 @pytest.fixture
-def tree(tmp_path):
+def tree(tmp_path, either_reader):
     return land(
         tmp_path / "in box" / "data",
         {
@@ -43,6 +48,14 @@ def test_a_glob_or_a_file_narrows_the_scan(spark, tree):
     assert_rows(landing.scan_lines(spark, f"{tree}/top.json").select("path", "line"), [("top.json", "1")])
 
 
+@pytest.mark.usefixtures("either_reader")
+def test_only_line_feeds_end_a_line(spark, tmp_path):
+    (tmp_path / "1.json").write_bytes("\ufeffa\r\nb\rc\n\nd".encode())
+    lines = landing.read_numbered_lines(spark, str(tmp_path)).select("line_no", "line")
+    assert_rows(lines, [(1, "a\r"), (2, "b\rc"), (3, ""), (4, "d")])
+
+
+@pytest.mark.usefixtures("either_reader")
 def test_files_before_the_starting_path_are_not_opened(spark, tmp_path):
     folder = land(tmp_path / "data", {"1.json": ["old"], "2.json": ["new"]})
     scan = landing.scan_lines(spark, folder, from_path="data/2.json")
@@ -52,11 +65,11 @@ def test_files_before_the_starting_path_are_not_opened(spark, tmp_path):
 
 @pytest.mark.usefixtures("nothing_is_small")
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
-    folder = land(tmp_path / "data", {"large.json": [f"line {number}" for number in range(1, 2001)]})
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1500}):
+    folder = land(tmp_path / "data", {"large.json": [f"line {number}" for number in range(1, 20_001)]})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 15_000}):
         assert landing.scan_lines(spark, folder).select("split").distinct().count() > 10
         numbered = landing.read_numbered_lines(spark, folder).select("line_no", "line")
-    assert_rows(numbered, [(number, f"line {number}") for number in range(1, 2001)])
+    assert_rows(numbered, [(number, f"line {number}") for number in range(1, 20_001)])
 
 
 def test_staging_types_the_fields_and_replaces_the_table(database, tmp_path):
