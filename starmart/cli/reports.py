@@ -74,7 +74,7 @@ def _usage(spark: SparkSession, options: Namespace) -> None:
 
 def _retired(spark: SparkSession, options: Namespace) -> None:
     """Print the folders that a database no longer reads."""
-    for folder in loaded_database(spark, options).retired_folders():
+    for folder in loaded_database(spark, options).versions.retired_folders():
         print(folder)
 
 

@@ -1,56 +1,64 @@
-"""A vector per song, close for songs that are played next to each other.
+"""A vector per song, close for songs that are played near each other.
 
-The matrix of transitions between songs is factorised with implicit-feedback ALS. Unlike Spark's Word2Vec, which
-keeps all vectors in one process, that leaves them distributed however large the catalogue is.
+Sessions are cut into passages of consecutive plays. Songs start from random vectors; a passage then takes the sum
+of its songs' vectors, and a song the sum of its passages', a few times over. This is iterated random projection
+(Chen et al., "Fast and Accurate Network Embeddings via Very Sparse Random Projection", 2019). It needs only joins
+and sums, pairs no songs, and, unlike Spark's Word2Vec, never holds all vectors in one process.
 """
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import filled, stack
-from starmart.operators.joins import join_dimensions
-from starmart.operators.serial import with_serial
-from starmart.reports.flow import transitions
-from starmart.session import shuffle_partitions
+from starmart.operators.frames import filled
+from starmart.operators.joins import SkewedSide
+from starmart.operators.sequences import running_total
+from starmart.reports.flow import along_sessions
 from starmart.sources.scratch import materialize
 
-# ALS works on one block of songs per task; smaller blocks than this cost more than they gain.
-MIN_BLOCK_SONGS = 5_000
+PASSAGE_PLAYS = 16
 
 
 def _unit_length(vector: Column) -> Column:
-    norm = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda squares, value: squares + value.cast("double") ** 2))
-    norms = F.array_repeat(norm, F.size(vector))
-    return F.zip_with(vector, norms, lambda value, by: F.coalesce(F.try_divide(value, by), F.lit(0.0)))
+    """The vector scaled to length 1; null if it has no length."""
+    norm = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda squares, value: squares + value * value))
+    scaled = F.zip_with(vector, F.array_repeat(norm, F.size(vector)), lambda value, by: (value / by).cast("float"))
+    return F.when(norm > 0, scaled)
 
 
-def song_vectors(songplays: DataFrame, size: int = 16, iterations: int = 6, seed: int = 7) -> DataFrame:
+def _random_vector(size: int, seed: int) -> Column:
+    """A direction that depends only on the song's id and the seed."""
+    axes = F.sequence(F.lit(1), F.lit(size))
+    return _unit_length(F.transform(axes, lambda axis: F.xxhash64("song_id", axis, F.lit(seed)).cast("double")))
+
+
+def _passages(songplays: DataFrame) -> DataFrame:
+    """The `plays` of each song in each `passage`."""
+    passage = F.xxhash64("user_id", "session_id", F.ceil(F.col("place") / PASSAGE_PLAYS)).alias("passage")
+    placed = along_sessions(songplays, place=running_total(F.lit(1)))
+    return placed.groupBy(passage, "song_id").agg(F.count("*").alias("plays"))
+
+
+def song_vectors(songplays: DataFrame, size: int = 32, iterations: int = 4, seed: int = 7) -> DataFrame:
     """Each played song with its `plays` and an `embedding` of unit length, so a dot product is a cosine.
 
-    A song's context is the songs played directly before and after it, and itself. The vector of a song with very few
-    plays says little.
+    The vector of a song with very few plays says little.
     """
-    songs = songplays.where(filled("song_id")).groupBy("song_id").agg(F.count("*").alias("plays"))
-    songs = with_serial(songs, "number", 0, ["song_id"])
-    songs = materialize(songs.withColumn("number", F.col("number").cast("int")), "songs")
-    song_count = songs.count()
-    if song_count == 0:
-        return songs.select("song_id", "plays", F.lit(None).cast("array<float>").alias("embedding"))
-
-    numbers = {end: songs.select("song_id", "number").toDF(end, f"{end}_no") for end in ("source", "target")}
-    steps = join_dimensions(materialize(transitions(songplays), "transitions"), numbers)
-    contexts = stack(
-        pairs.toDF("user", "item", "weight")
-        for pairs in (
-            steps.select("source_no", "target_no", "weight"),
-            steps.select("target_no", "source_no", "weight"),
-            songs.select("number", "number", F.lit(1)),
-        )
-    )
-    blocks = min(song_count // MIN_BLOCK_SONGS + 1, shuffle_partitions(songplays.sparkSession))
-    als = ALS(rank=size, maxIter=iterations, implicitPrefs=True, alpha=5.0, regParam=0.1, seed=seed)
-    model = als.setNumBlocks(blocks).fit(contexts.groupBy("user", "item").agg(F.log1p(F.sum("weight")).alias("rating")))
-    factors = materialize(model.itemFactors.toDF("number", "factors"), "factors")
-    embedding = _unit_length(F.col("factors")).cast("array<float>")
-    return songs.join(factors, "number").select("song_id", "plays", embedding.alias("embedding"))
+    start = _random_vector(size, seed)
+    summed = F.expr(f"array({', '.join(f'sum(plays * vector[{axis}])' for axis in range(size))})").alias("vector")
+    passages = materialize(_passages(songplays), "passages")
+    by_song = SkewedSide(passages, ["song_id"])
+    vectors = passages.groupBy("song_id").agg(F.sum("plays").alias("plays")).withColumn("vector", start)
+    vectors = materialize(vectors, "vectors")
+    for _ in range(iterations):
+        weight, total = vectors.agg(F.sum("plays"), summed).first()
+        if weight is None:
+            break
+        # Without taking the average play's vector out, all songs would drift toward the hits.
+        average = F.lit([part / weight for part in total])
+        centred = vectors.select("song_id", F.zip_with("vector", average, lambda own, mean: own - mean).alias("vector"))
+        contexts = by_song.join(centred, "inner").groupBy("passage").agg(summed)
+        sums = passages.join(contexts, "passage").groupBy("song_id").agg(F.sum("plays").alias("plays"), summed)
+        vectors = materialize(sums.withColumn("vector", F.coalesce(_unit_length(F.col("vector")), start)), "vectors")
+    played = songplays.where(filled("song_id")).groupBy("song_id").agg(F.count("*").alias("plays"))
+    embedding = F.coalesce("vector", start).alias("embedding")
+    return played.join(vectors.drop("plays"), "song_id", "left").select("song_id", "plays", embedding)

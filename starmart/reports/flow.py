@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.frames import filled
 from starmart.operators.graphs import page_rank
-from starmart.operators.sequences import following, over_sequences
+from starmart.operators.sequences import Measure, following, over_sequences
 from starmart.sources.scratch import materialize
 
 
@@ -14,11 +14,15 @@ def _in_sessions(songplays: DataFrame) -> DataFrame:
     return songplays.where(filled(*columns)).select("songplay_id", *columns)
 
 
+def along_sessions(songplays: DataFrame, **measures: Measure) -> DataFrame:
+    """The plays of a known song, listener, session and time, with measures over each listener's session in order."""
+    return over_sequences(_in_sessions(songplays), ["user_id", "session_id"], ["start_time", "songplay_id"], **measures)
+
+
 def transitions(songplays: DataFrame) -> DataFrame:
     """As `weight`, how often the song `target` directly follows another song, `source`, in a listener's session."""
-    session, order = ["user_id", "session_id"], ["start_time", "songplay_id"]
     return (
-        over_sequences(_in_sessions(songplays), session, order, target=following("song_id"))
+        along_sessions(songplays, target=following("song_id"))
         .where(F.col("song_id") != F.col("target"))
         .groupBy(F.col("song_id").alias("source"), "target")
         .agg(F.count("*").alias("weight"))

@@ -1,20 +1,15 @@
 """Parquet tables in the Spark catalog, with loads that take effect wholly or not at all.
 
-A load never writes over stored files. It writes each table's new rows to a fresh folder, leaves a marker once all
-are complete, and then points the catalog at them with `ALTER TABLE ... LOCATION`:
-
-    <name>.db/<table>/<number>-<load id>-<attempt>/...
-    <name>.db/_commits/<number>-<load id>-<attempt>
-
-Folders without a marker are never read. A table has one writer at a time.
+Spark's own overwrite deletes a table's files before it writes the new ones, and covers one table only. A load here
+writes each table's new rows to a fresh folder, leaves a marker once all are complete (see `versions`), and then
+points the catalog at them with `ALTER TABLE ... LOCATION`. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
+import atexit
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict
 from functools import partial
 from urllib.parse import unquote
 
@@ -24,12 +19,9 @@ from pyspark.sql import functions as F
 from starmart.schemas import LOAD_ID, Table, casts, ddl
 from starmart.session import run_together
 from starmart.sources import storage
-from starmart.sources.folders import in_partitions, list_partitions, partitions_of
+from starmart.sources.folders import in_partitions, partitions_of
 from starmart.sources.scratch import scratch_path, unique_token
-
-# The load ids of the markers that start some tables, or the whole database, afresh.
-_CREATED, _RESET = "created", "reset"
-_DEFINITION_FILE = "_table.json"
+from starmart.sources.versions import CREATED, RESET, Versions, load_id_of
 
 
 def _quoted(text: str) -> str:
@@ -41,15 +33,6 @@ def _partition_clause(partition: str) -> str:
     return "PARTITION (" + ", ".join(f"`{column}` = {_quoted(unquote(value))}" for column, value in pairs) + ")"
 
 
-def _load_id(version: str) -> str:
-    return version.split("-")[1]
-
-
-def _since_last(load_id: str, versions: Sequence[str]) -> Sequence[str]:
-    start = max((index for index, version in enumerate(versions) if _load_id(version) == load_id), default=0)
-    return versions[start:]
-
-
 def _require_word(text: str, what: str) -> None:
     if not re.fullmatch(r"\w+", text, re.ASCII):
         raise ValueError(f"{what} may hold only letters, digits and underscores: {text!r}")
@@ -77,6 +60,7 @@ class Database:
         self.spark = spark
         self.name = name
         self.folder = _database_folder(spark, name, parent)
+        self.versions = Versions(spark, self.folder)
         self._made_in_this_run = not storage.exists(spark, self.folder)
         self._create()
 
@@ -84,7 +68,7 @@ class Database:
     def existing(cls, spark: SparkSession, name: str, parent: str | None = None) -> Database:
         """A database that an earlier load wrote, with all its tables open; fail if there is none."""
         folder = _database_folder(spark, name, parent)
-        if not storage.exists(spark, f"{folder}/_commits"):
+        if not Versions(spark, folder).committed():
             raise FileNotFoundError(f"nothing has been loaded into {folder}")
         database = cls(spark, name, parent)
         database.open_tables(*database.stored_tables())
@@ -92,8 +76,9 @@ class Database:
 
     @classmethod
     def scratch(cls, spark: SparkSession, contents: Mapping[Table, DataFrame] | None = None) -> Database:
-        """A new database in this run's scratch space, holding copies of the given tables."""
+        """A new database in this run's scratch space, holding copies of the given tables. It goes with the run."""
         database = cls(spark, f"starmart_{unique_token()}", scratch_path(spark, "database"))
+        atexit.register(database._leave_catalog)
         if contents:
             database.open_tables(*contents)
             database.commit(contents, cls.INITIAL_LOAD)
@@ -103,20 +88,20 @@ class Database:
         """Drop the database with every table and stream checkpoint in it, and start it again with these empty tables.
 
         Files are deleted only if this run made the database. Those of earlier runs are never read again, and
-        `retired_folders` lists them.
+        `versions.retired_folders` lists them.
         """
         if self._made_in_this_run:
-            self.spark.sql(f"DROP DATABASE IF EXISTS `{self.name}` CASCADE")
+            self._drop()
             self._create()
         else:
-            self._drop(self.table_names())
-        self._mark_committed(self._next_version(_RESET))
-        self._start_empty(tables)
+            self._drop_tables(self.table_names())
+        self.versions.complete(self.versions.begin(RESET))
+        self._create_tables(tables)
 
     def recreate_tables(self, *tables: Table) -> None:
         """Drop these tables if they exist and create them empty; other tables stay."""
-        self._drop(table.name for table in tables)
-        self._start_empty(tables)
+        self._drop_tables([table.name for table in tables])
+        self._create_tables(tables)
 
     def open_tables(self, *tables: Table) -> None:
         """Make tables ready for a load, creating those that are missing.
@@ -124,20 +109,22 @@ class Database:
         A load that stopped between its marker and the catalog update is finished here. Tables that the catalog has
         forgotten, as an in-memory one does between processes, are registered again from their folders.
         """
-        registered, commits = self.table_names(), self._commits()
-        versions = {table: self._versions(table.name, commits) for table in tables}
-        for table in filter(versions.get, tables):
-            stored = self._definition(table.name, versions[table][0])
-            if stored.columns != table.columns:
-                raise ValueError(f"{self.name}.{table.name} exists with other columns: {ddl(stored.columns)}")
-            self._catch_up(stored, versions[table], table.name in registered)
-        self._start_empty([table for table in tables if not versions[table]])
+        registered, missing = self.table_names(), {table.name: table for table in tables}
+        for stored, history in self.versions.histories(missing).items():
+            if missing.pop(stored.name).columns != stored.columns:
+                raise ValueError(f"{self.name}.{stored.name} exists with other columns: {ddl(stored.columns)}")
+            if stored.name not in registered:
+                self._register(stored, history[0])
+                self._publish(stored, history)
+            elif len(history) > 1:
+                self._publish(stored, history[-1:])
+        if foreign := [name for name in registered if name in missing]:
+            raise ValueError(f"{self.name} holds tables that these loads did not create: {', '.join(foreign)}")
+        self._create_tables(list(missing.values()))
 
     def stored_tables(self) -> list[Table]:
         """The definitions of the tables in the database's folder, whichever process created them."""
-        commits = self._commits()
-        versions = {name: self._versions(name, commits) for name in self._table_folders()}
-        return [self._definition(name, found[0]) for name, found in versions.items() if found]
+        return list(self.versions.histories())
 
     def table_names(self) -> list[str]:
         """The names of the database's tables in the catalog."""
@@ -161,11 +148,12 @@ class Database:
 
     def location(self, table: Table) -> str:
         """The folder that holds all files of an unpartitioned table."""
-        return self._version_folder(table.name, self._versions(table.name, self._commits())[-1])
+        (history,) = self.versions.histories([table.name]).values()
+        return self.versions.folder(table.name, history[-1])
 
     def checkpoint_folder(self, job: str) -> str:
         """Where a stream into this database keeps its progress. After a reset it starts over in another folder."""
-        resets = [version for version in self._commits() if _load_id(version) == _RESET]
+        resets = [version for version in self.versions.committed() if load_id_of(version) == RESET]
         return "/".join([self.folder, "_checkpoints", *resets, job])
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -203,89 +191,54 @@ class Database:
         `emptied` names partitions, as in `day=2020-01-31`, that are replaced even if no row falls in them.
         A second commit under the same `load_id` does nothing.
         """
+        load_id = load_id or f"load_{unique_token()}"
+        _require_word(load_id, "a load id")
+        if load_id in (CREATED, RESET):
+            raise ValueError(f"the load id {load_id!r} is reserved")
         if any(table.bucket_by for table in changes):
             raise ValueError("bucketed tables are loaded by recreating them and appending")
-        if load_id in (_CREATED, _RESET):
-            raise ValueError(f"the load id {load_id!r} is reserved")
-        if load_id and self.has_load(load_id):
+        if self.has_load(load_id):
             return
-        version = self._next_version(load_id or f"load_{unique_token()}")
+        version = self.versions.begin(load_id)
         run_together(self.spark, *(partial(self._write, table, rows, version) for table, rows in changes.items()))
         for table, partitions in (emptied or {}).items():
             for partition in partitions:
-                storage.make_folder(self.spark, f"{self._version_folder(table.name, version)}/{partition}")
-        self._mark_committed(version)
+                storage.make_folder(self.spark, f"{self.versions.folder(table.name, version)}/{partition}")
+        self.versions.complete(version)
         for table in changes:
             self._publish(table, [version])
 
     def has_load(self, load_id: str) -> bool:
         """Whether a load with this id has been committed."""
-        return any(_load_id(version) == load_id for version in self._commits())
-
-    def retired_folders(self) -> list[str]:
-        """The folders of replaced, dropped and unfinished loads, which may be removed while no job is running."""
-        commits = self._commits()
-        in_use = set()
-        for table in self.stored_tables():
-            versions = self._versions(table.name, commits)
-            current = self._newest_per_partition(table, versions).values() if table.partition_by else versions[-1:]
-            in_use.update((table.name, version) for version in (versions[0], *current))
-        return [
-            self._version_folder(name, version)
-            for name in self._table_folders()
-            for version in storage.list_names(self.spark, f"{self.folder}/{name}")
-            if (name, version) not in in_use and re.fullmatch(r"\d+-\w+-\w+", version)
-        ]
-
-    def _create(self) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {_quoted(self.folder)}")
-
-    def _drop(self, table_names: Iterable[str]) -> None:
-        for name in table_names:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
+        return load_id in map(load_id_of, self.versions.committed())
 
     def _qualified(self, table_name: str) -> str:
         return f"`{self.name}`.`{table_name}`"
 
-    def _table_folders(self) -> list[str]:
-        return [name for name in storage.list_names(self.spark, self.folder) if not name.startswith("_")]
-
-    def _version_folder(self, table_name: str, version: str) -> str:
-        return f"{self.folder}/{table_name}/{version}"
-
-    def _commits(self) -> Sequence[str]:
-        return _since_last(_RESET, storage.list_names(self.spark, f"{self.folder}/_commits"))
-
-    def _mark_committed(self, version: str) -> None:
-        storage.make_folder(self.spark, f"{self.folder}/_commits/{version}")
+    def _create(self) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {_quoted(self.folder)}")
 
-    def _next_version(self, load_id: str) -> str:
-        _require_word(load_id, "a load id")
-        number = max((int(version.split("-")[0]) for version in self._commits()), default=0) + 1
-        return f"{number:08d}-{load_id}-{unique_token()}"
+    def _drop(self) -> None:
+        self.spark.sql(f"DROP DATABASE IF EXISTS `{self.name}` CASCADE")
 
-    def _versions(self, table_name: str, commits: Iterable[str]) -> Sequence[str]:
-        """The table's committed folders, from the one it was last created in."""
-        folders = storage.list_names(self.spark, f"{self.folder}/{table_name}")
-        return _since_last(_CREATED, sorted(set(commits).intersection(folders)))
+    def _leave_catalog(self) -> None:
+        """Drop a scratch database from a catalog that outlives the process, unless the session has stopped."""
+        if self.spark.sparkContext._jsc and self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            self._drop()
 
-    def _definition(self, table_name: str, version: str) -> Table:
-        text = storage.read_text(self.spark, f"{self._version_folder(table_name, version)}/{_DEFINITION_FILE}")
-        parts = json.loads(text)
-        return Table(**{name: tuple(part) if isinstance(part, list) else part for name, part in parts.items()})
+    def _create_tables(self, tables: Sequence[Table]) -> None:
+        if tables:
+            version = self.versions.create(tables)
+            for table in tables:
+                self._register(table, version)
 
-    def _start_empty(self, tables: Sequence[Table]) -> None:
-        if not tables:
-            return
-        if foreign := sorted({table.name for table in tables}.intersection(self.table_names())):
-            raise ValueError(f"{self.name} holds tables that these loads did not create: {', '.join(foreign)}")
-        version = self._next_version(_CREATED)
-        for table in tables:
-            folder = self._version_folder(table.name, version)
-            storage.write_text(self.spark, f"{folder}/{_DEFINITION_FILE}", json.dumps(asdict(table)))
-        self._mark_committed(version)
-        for table in tables:
-            self._register(table, version)
+    def _drop_tables(self, table_names: Sequence[str]) -> None:
+        """Take tables out of the catalog. That would delete a managed table's files, so its owner must do it."""
+        present = [self._qualified(name) for name in self.table_names() if name in table_names]
+        if managed := [name for name in present if self.spark.catalog.getTable(name).tableType == "MANAGED"]:
+            raise ValueError(f"drop the managed tables first, which deletes their files: {', '.join(managed)}")
+        for name in present:
+            self.spark.sql(f"DROP TABLE {name}")
 
     def _register(self, table: Table, version: str) -> None:
         clauses = [f"CREATE TABLE {self._qualified(table.name)} ({ddl(table.columns)}) USING parquet"]
@@ -294,40 +247,25 @@ class Database:
         if table.bucket_by:
             clauses.append(f"CLUSTERED BY ({table.bucket_by}) SORTED BY ({table.bucket_by})")
             clauses.append(f"INTO {table.buckets} BUCKETS")
-        clauses.append(f"LOCATION {_quoted(self._version_folder(table.name, version))}")
+        clauses.append(f"LOCATION {_quoted(self.versions.folder(table.name, version))}")
         self.spark.sql(" ".join(clauses))
 
-    def _catch_up(self, table: Table, versions: Sequence[str], is_registered: bool) -> None:
-        if not is_registered:
-            self._register(table, versions[0])
-            self._publish(table, versions)
-        elif len(versions) > 1:
-            self._publish(table, versions[-1:])
-
     def _write(self, table: Table, rows: DataFrame, version: str) -> None:
         if LOAD_ID in table.partition_by and LOAD_ID not in rows.columns:
-            rows = rows.withColumn(LOAD_ID, F.lit(_load_id(version)))
-        folder = self._version_folder(table.name, version)
-        _by_name(rows, table).write.partitionBy(*table.partition_by).parquet(folder)
+            rows = rows.withColumn(LOAD_ID, F.lit(load_id_of(version)))
+        _by_name(rows, table).write.partitionBy(*table.partition_by).parquet(self.versions.folder(table.name, version))
 
     def _partitions(self, table: Table) -> set[str]:
         return {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self._qualified(table.name)}").collect()}
 
-    def _newest_per_partition(self, table: Table, versions: Iterable[str]) -> dict[str, str]:
-        return {
-            partition: version
-            for version in versions
-            for partition in list_partitions(self.spark, self._version_folder(table.name, version), table.partition_by)
-        }
-
-    def _publish(self, table: Table, versions: Sequence[str]) -> None:
+    def _publish(self, table: Table, history: Sequence[str]) -> None:
         alter = f"ALTER TABLE {self._qualified(table.name)}"
         if not table.partition_by:
-            self.spark.sql(f"{alter} SET LOCATION {_quoted(self._version_folder(table.name, versions[-1]))}")
+            self.spark.sql(f"{alter} SET LOCATION {_quoted(self.versions.folder(table.name, history[-1]))}")
             return
         known, additions = self._partitions(table), []
-        for partition, version in self._newest_per_partition(table, versions).items():
-            location = "LOCATION " + _quoted(f"{self._version_folder(table.name, version)}/{partition}")
+        for partition, version in self.versions.newest_per_partition(table, history).items():
+            location = "LOCATION " + _quoted(f"{self.versions.folder(table.name, version)}/{partition}")
             if partition in known:
                 self.spark.sql(f"{alter} {_partition_clause(partition)} SET {location}")
             else:

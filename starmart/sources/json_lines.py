@@ -88,11 +88,14 @@ def parse_lines(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     `reason` is null if the line fits, else `blank`, `not_object` or `wrong_type`. For the last, `field` names the
     numeric field at fault, the first by code point. `line` is kept only where there is a reason.
     """
+    others = [column for column in lines.columns if column != "line"]
+    names = [*others, "reason", "field", "line", *map(str.lower, fields)]
+    if clashes := sorted({name for name in names if names.count(name) > 1}):
+        raise ValueError(f"these fields would not get a column of their own: {', '.join(clashes)}")
     verdict = _once(
         json_object(F.col("line"), fields),
         lambda record: F.when(record.isNotNull(), _verdict(record)).otherwise(_diagnosis(fields)),
     )
-    others = [column for column in lines.columns if column != "line"]
     # Filters are never pushed through a generator, so a line is judged once however often the verdict is used.
     judged = lines.select(*others, F.inline_outer(F.array(verdict)))
     values = (f"_record.`{name}` AS `{name.lower()}`" for name in fields)

@@ -46,7 +46,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = SparkSession.builder.master("local[*]").config(map=SETTINGS | folders).getOrCreate()
+    # A failed task is tried a second time, as on a cluster.
+    session = SparkSession.builder.master("local[*,2]").config(map=SETTINGS | folders).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -104,14 +104,14 @@ def test_a_reset_retires_the_files_of_earlier_runs_without_deleting_them(spark):
     assert not database.has_load(Database.INITIAL_LOAD)
     assert database.checkpoint_folder("job") != old_checkpoint
     assert storage.exists(spark, old_folder)
-    assert old_folder in database.retired_folders()
+    assert old_folder in database.versions.retired_folders()
 
 
 def test_only_folders_that_nothing_reads_are_retired(spark):
     database = Database.scratch(spark, {PLAIN: spark.range(1), BY_DAY: on_days(spark, mon=1, tue=2)})
     replaced = database.location(PLAIN)
     database.commit({PLAIN: spark.range(2), BY_DAY: on_days(spark, mon=3)})
-    assert database.retired_folders() == [replaced]
+    assert database.versions.retired_folders() == [replaced]
 
 
 def test_tables_of_another_shape_or_owner_are_refused(spark):
@@ -121,6 +121,9 @@ def test_tables_of_another_shape_or_owner_are_refused(spark):
     spark.sql(f"CREATE TABLE {database.name}.growing (id bigint) USING parquet")
     with pytest.raises(ValueError, match="did not create: growing"):
         database.open_tables(GROWING)
+    with pytest.raises(ValueError, match="managed tables"):
+        Database(spark, database.name).reset(PLAIN)
+    assert (database.table_names(), ids(database, PLAIN)) == (["growing", "plain"], [0])
 
 
 def test_names_are_checked(spark, tmp_path):

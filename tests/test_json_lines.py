@@ -106,3 +106,8 @@ def test_observed_types(spark):
             ("list", "array", 1, 0, False),
         ],
     )
+
+
+def test_fields_that_would_share_a_column_are_refused(spark):
+    with pytest.raises(ValueError, match="reason, userid"):
+        parse_lines(spark.sql("SELECT '{}' AS line"), {**FIELDS, "USERID": "string", "reason": "string"})

@@ -12,9 +12,9 @@ from starmart.layout.colocation import song_totals, store_colocated
 from starmart.layout.partitions import MONTHLY_PLAYS, compact, partition_sizes, read_latest_month, with_month
 from starmart.layout.slices import disk_usage
 from starmart.schemas import SONGPLAYS, SONGS
-from starmart.sources.database import Database
 from starmart.sources.datasets import read_datasets
-from starmart.sources.folders import write_folder
+from starmart.sources.folders import read_folder, write_folder
+from starmart.sources.versions import Versions
 from tests.compare import assert_rows, plan_of
 from tests.samples import at, frame, record
 
@@ -45,6 +45,7 @@ def test_the_latest_month_is_read_from_its_own_folder(spark, monthly, tmp_path):
     latest = read_latest_month(spark, str(tmp_path), MONTHLY_PLAYS)
     assert_rows(latest.groupBy("year", "month").count(), [(2020, 10, 30)])
     assert all("month=10" in path for path in latest.inputFiles())
+    assert read_folder(spark, str(tmp_path), MONTHLY_PLAYS, "year=1999/*/*.parquet").isEmpty()
 
 
 def test_compaction_keeps_the_rows_and_sizes_the_files(fragmented, monthly):
@@ -59,7 +60,7 @@ def test_a_stopped_compaction_loses_and_doubles_nothing(fragmented, monthly, mon
     def stop(*_):
         raise OSError("made-up stop")
 
-    monkeypatch.setattr(Database, "_mark_committed", stop)
+    monkeypatch.setattr(Versions, "complete", stop)
     with pytest.raises(OSError, match="made-up stop"):
         compact(fragmented, MONTHLY_PLAYS)
     fragmented.open_tables(MONTHLY_PLAYS)

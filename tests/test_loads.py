@@ -1,6 +1,7 @@
 """What loads of single tables do when they are repeated or fail, and which files they leave alone."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starmart.matching import rematch
@@ -57,6 +58,19 @@ def test_serial_ids_start_at_one_and_continue(spark, database):
     assert_rows(database.read(SONGPLAYS).select("songplay_id", "song_id"), [(1, "S1"), (2, None), (3, "S1")])
 
 
+def test_a_load_is_unharmed_by_tasks_that_die_halfway(spark, database):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of a task")
+
+    events = log(spark, *(event(sessionId=number) for number in range(1, 41))).coalesce(2)
+    catalog = tracks(spark, record())
+    database.open_tables(SONGPLAYS)
+    loads.append_plays(database, events.mapInArrow(die_once, events.schema), LOG_ORDER, catalog, catalog)
+    assert_rows(database.read(SONGPLAYS).select("songplay_id", "session_id"), [(n, n) for n in range(1, 41)])
+
+
 def test_late_plays_touch_only_the_days_that_gain_an_event(spark, database):
     def files():
         return {row[0] for row in database.read_stored(loads.PLAY_EVENTS).select("_metadata.file_path").collect()}

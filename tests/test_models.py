@@ -7,6 +7,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from numpy.random import default_rng
 from pyspark.sql import functions as F
 
 from starmart.models import queries
@@ -15,6 +16,7 @@ from starmart.models.embeddings import song_vectors
 from starmart.models.lapse import lapse_risk
 from starmart.models.segments import DAY_PARTS
 from starmart.operators.plays import listener_plays
+from starmart.reports.flow import transitions
 from starmart.sources.datasets import read_dataset
 from starmart.sql_files import load_sql
 from tests.compare import assert_rows, connect
@@ -28,6 +30,10 @@ def large_dir(data_root):
     return str(data_root / "sf0.1")
 
 
+def area_under_curve(higher, lower):
+    return (np.sign(higher[:, None] - lower).mean() + 1) / 2
+
+
 def plays_of(data_dir, columns):
     with connect(data_dir) as connection:
         return connection.sql(f"SELECT {columns} FROM ({load_sql('starmart.operators', 'listener_plays')})").fetchall()
@@ -84,8 +90,7 @@ class TestLapse:
         scored = queries.lapse_prediction(spark, large_dir).collect()
         assert {row.user_id: row.lapsed for row in scored} == self.outcomes(large_dir, cutoff)
         lapsed, stayed = (np.array([row.risk for row in scored if row.lapsed is side]) for side in (True, False))
-        area_under_curve = (np.sign(lapsed[:, None] - stayed).mean() + 1) / 2
-        assert area_under_curve >= 0.65
+        assert area_under_curve(lapsed, stayed) >= 0.65
 
         past = listener_plays(read_dataset(spark, large_dir, "log_events")).where(F.col("play_date") < cutoff)
         assert_rows(lapse_risk(past, cutoff).select("user_id", "risk"), [(row.user_id, row.risk) for row in scored])
@@ -127,6 +132,14 @@ class TestEmbeddings:
         nearest = (vectors @ vectors.T - 2 * np.eye(len(learned))).argmax(axis=1)
         assert [learned[index].song_id[0] for index in nearest] == [row.song_id[0] for row in learned]
 
+    def test_songs_that_follow_each_other_in_unseen_sessions_are_closer_than_others(self, spark, large_dir):
+        plays, is_unseen = read_dataset(spark, large_dir, "stored_plays"), F.col("session_id") % 5 == 0
+        vectors = {row.song_id: row.embedding for row in song_vectors(plays.where(~is_unseen)).collect()}
+        steps = sorted(row for row in transitions(plays.where(is_unseen)).collect() if set(row[:2]) <= vectors.keys())
+        sources, targets = (np.array([vectors[step[end]] for step in steps]) for end in ("source", "target"))
+        real, shuffled = ((sources * ends).sum(axis=1) for ends in (targets, default_rng(0).permutation(targets)))
+        assert area_under_curve(real, shuffled) >= 0.63
+
     def test_every_played_song_gets_a_unit_vector(self, spark, odd_dir):
         learned = queries.song_embeddings(spark, odd_dir).collect()
         songs = read_dataset(spark, odd_dir, "stored_plays").where("song_id IS NOT NULL").groupBy("song_id").count()
