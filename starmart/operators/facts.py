@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.operators.frames import filled
 from starmart.operators.joins import lookup_join
 from starmart.operators.serial import with_serial
+from starmart.operators.skew import has_crowded_key
 from starmart.sources.scratch import materialize
 
 # What a play says about its song, and the catalogue columns that say the same.
@@ -23,11 +24,20 @@ def as_lookup(catalog: DataFrame) -> DataFrame:
     return catalog.withColumnsRenamed(CATALOG_NAMES)
 
 
+def distinct_title_pairs(plays: DataFrame, titles: DataFrame) -> DataFrame:
+    """The distinct rows, without the title, of pairing plays with the distinct rows that have their `song`.
+
+    Copies of a play are removed beforehand only if a title has so many rows that multiplying them would cost more.
+    """
+    titled = plays.where(filled("song"))
+    reduced = titled.distinct() if has_crowded_key(titles, "song") else titled
+    return lookup_join(reduced, titles, ["song"], "inner", profile=titled).drop("song").distinct()
+
+
 def facts_by_title(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """The distinct fact rows of pairing each play with every song of its title; unmatched plays vanish."""
     titles = as_lookup(songs).select("song", "song_id", "artist_id").where(filled("song")).distinct()
-    titled = plays.select("song", *PLAY_COLUMNS).where(filled("song"))
-    return lookup_join(titled, titles, ["song"], "inner").drop("song").distinct()
+    return distinct_title_pairs(plays.select("song", *PLAY_COLUMNS), titles)
 
 
 def with_every_match(plays: DataFrame, records: DataFrame) -> DataFrame:

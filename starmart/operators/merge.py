@@ -4,7 +4,7 @@
 reduced before the shuffle, so a key with many rows costs no more than any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,21 @@ def new_keys(target: DataFrame, batch: DataFrame, key: str, order: Sequence[str]
     return first.join(target.select(key).distinct(), key, "left_anti").select(*target.columns)
 
 
+def merge_changes(
+    target: DataFrame, changes: DataFrame, key: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """The result of `merge(target, changes)`, a function that works key by key.
+
+    Of a large target it gets only the rows whose keys change. If those are few, the others pass by unshuffled.
+    """
+    if not is_small(target):
+        changes = materialize(changes, "changes")
+        if is_small(changed_keys := changes.select(key)):
+            touched, untouched = (target.join(changed_keys, key, how) for how in ("left_semi", "left_anti"))
+            return merge(touched, changes).unionByName(untouched)
+    return merge(target, changes)
+
+
 def upsert(target: DataFrame, batch: DataFrame, key: str, order: Sequence[str], updated: Sequence[str]) -> DataFrame:
     """The target, unique in `key`, after applying the batch row by row.
 
@@ -43,8 +58,11 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, order: Sequence[str],
     stored, first, last = F.col("_stored"), F.col("_first"), F.col("_last")
     merged = {column: F.when(stored, F.col(column)).otherwise(first[column]) for column in kept}
     merged |= {column: F.when(last.isNotNull(), last[column]).otherwise(F.col(column)) for column in updated}
-    both = target.withColumn("_stored", F.lit(True)).join(changes, key, "full")
-    return both.withColumns(merged).select(*target.columns)
+
+    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.withColumn("_stored", F.lit(True)).join(new, key, "full").withColumns(merged).select(*target.columns)
+
+    return merge_changes(target, changes, key, merge)
 
 
 def unseen_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:

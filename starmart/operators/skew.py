@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # Only this many keys are reported, which bounds their list. Any other key holds under 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
 
+# A join may multiply a row by up to this many partners before it is worth a pass to avoid that.
+USUAL_FAN_OUT = 100
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within the session's broadcast threshold."""
@@ -27,3 +30,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], pieces: int) -> dict[int, int
 def is_hot(keys: Sequence[str], hot: Collection[int]) -> Column:
     """Whether a row's key is one of the `hot_keys`."""
     return F.xxhash64(*keys).isin(list(hot))
+
+
+def has_crowded_key(lookup: DataFrame, key: str) -> bool:
+    """Whether joining to the lookup would multiply the rows of some key by more than the usual fan-out."""
+    return not lookup.groupBy(key).count().where(F.col("count") > USUAL_FAN_OUT).isEmpty()

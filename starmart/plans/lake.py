@@ -15,7 +15,7 @@ from starmart.operators.plays import is_play, plays
 from starmart.schemas import LOG_FIELDS, SONG_FIELDS, Table
 from starmart.session import run_together
 from starmart.sources.folders import read_folder, refuse_existing, require_written, write_folder
-from starmart.sources.landing import LOG_FOLDER, SONG_FOLDER, read_once, read_records
+from starmart.sources.landing import LOG_FOLDER, SONG_FOLDER, many_small_files, read_once, read_records
 from starmart.sources.scratch import transient_scratch
 
 SONGS = schemas.SONGS.partitioned(year="int")
@@ -63,19 +63,30 @@ def load_log(events: DataFrame, output_dir: str) -> None:
     )
 
 
+def _logged_plays(spark: SparkSession, log_dir: str) -> DataFrame:
+    return read_records(spark, log_dir, LOG_FIELDS).where(is_play()).drop("path")
+
+
 @transient_scratch()
 def load_log_folder(spark: SparkSession, log_dir: str, output_dir: str) -> None:
     """Run the log stage on log files. They are parsed only once the output folders are known to be in order."""
     require_written(spark, output_dir, SONGS)
     refuse_existing(spark, output_dir, LOG_TABLES)
-    load_log(read_once(read_records(spark, log_dir, LOG_FIELDS).where(is_play()).drop("path")), output_dir)
+    load_log(read_once(_logged_plays(spark, log_dir)), output_dir)
 
 
+@transient_scratch()
 def build_lake(spark: SparkSession, input_dir: str, output_dir: str, folder_per_artist: bool = False) -> None:
     """Build the whole lake from a landing folder; fail, writing nothing, if one of its folders exists."""
     refuse_existing(spark, output_dir, SONG_TABLES + LOG_TABLES)
-    load_song_folder(spark, f"{input_dir}/{SONG_FOLDER}", output_dir, folder_per_artist)
-    load_log_folder(spark, f"{input_dir}/{LOG_FOLDER}", output_dir)
+    logged = _logged_plays(spark, f"{input_dir}/{LOG_FOLDER}")
+    with many_small_files(spark):
+        events, _ = run_together(
+            spark,
+            lambda: read_once(logged),
+            lambda: load_song_folder(spark, f"{input_dir}/{SONG_FOLDER}", output_dir, folder_per_artist),
+        )
+    load_log(events, output_dir)
 
 
 def read_lake(spark: SparkSession, lake_dir: str) -> dict[Table, DataFrame]:

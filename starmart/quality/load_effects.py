@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.identifiers import hash_key
 from starmart.functions.numbers import nearest_whole, total, truncate_whole
 from starmart.functions.times import whole_second
-from starmart.operators.facts import as_lookup
+from starmart.operators.facts import as_lookup, distinct_title_pairs
 from starmart.operators.frames import filled, stack
 from starmart.operators.joins import lookup_join
 from starmart.operators.plays import is_play
@@ -75,8 +75,8 @@ def reconcile_title_match(events: DataFrame, records: DataFrame, file_column: st
         (F.col("plays") * F.col("records")).alias("pairs"),
         (F.col("distinct_plays") * F.col("own")).alias("fact_rows"),
     )
-    shared = lookup_join(played, entries.where("is_shared"), ["song"], "inner")
-    paired = shared.select(file_column, *FACT_FIELDS, "ids").distinct().select(file_column, F.lit(1).alias("fact_rows"))
+    shared = distinct_title_pairs(played, entries.where("is_shared").select("song", "ids"))
+    paired = shared.select(file_column, F.lit(1).alias("fact_rows"))
     read = events.select(file_column, F.lit(1).alias("rows_read"))
     return (
         stack([read, counted, paired])

@@ -9,19 +9,37 @@ from starmart.operators.frames import filled
 from starmart.operators.joins import join_dimensions, lookup_join
 from starmart.operators.plays import plays
 from starmart.operators.ranking import top_per_group
+from starmart.operators.skew import has_crowded_key
 from starmart.sources.scratch import materialize
 
 
+def _contenders(played: DataFrame, credits: DataFrame, count: int) -> DataFrame:
+    """The played songs whose title could reach what `count` titles are sure to reach under one of their names."""
+    played = materialize(played, "played")
+    listened = F.col("plays") * F.col("copies")
+    bounds = materialize(
+        played.join(credits.groupBy("artist_id").agg(F.max("copies").alias("copies")), "artist_id")
+        .groupBy(F.col("title").alias("contender"))
+        .agg(F.max(listened).alias("at_least"), F.sum(listened).alias("at_most")),
+        "bounds",
+    )
+    bar = bounds.orderBy(F.desc("at_least")).limit(count).agg(F.min("at_least")).first()[0]
+    return played.join(bounds.where(F.col("at_most") >= bar), F.expr("title <=> contender"), "left_semi")
+
+
 def most_played(songplays: DataFrame, songs: DataFrame, artists: DataFrame, count: int = 10) -> DataFrame:
     """The artist names and titles with the most rows in the join of the fact with songs and artists.
 
-    Plays and artist rows are counted first and the counts multiplied, so a hit song is one row in both joins.
+    Plays and artist rows are counted first and the counts multiplied, so a hit song is one row in both joins. If an
+    artist has a great many names, titles that cannot make the list are ruled out before they meet those.
     """
-    played = songplays.groupBy("song_id", "artist_id").agg(F.count("*").alias("plays"))
+    counts = songplays.groupBy("song_id", "artist_id").agg(F.count("*").alias("plays"))
+    played = counts.join(songs.select("song_id", "title"), "song_id")
     credits = artists.groupBy("artist_id", "artist_name").agg(F.count("*").alias("copies"))
+    if has_crowded_key(artists, "artist_id"):
+        played = _contenders(played, credits, count)
     return (
-        played.join(songs.select("song_id", "title"), "song_id")
-        .join(credits, "artist_id")
+        played.join(credits, "artist_id")
         .groupBy("artist_name", "title")
         .agg(F.sum(F.col("plays") * F.col("copies")).alias("times_listened"))
         .orderBy(F.desc("times_listened"), F.asc_nulls_last("artist_name"), F.asc_nulls_last("title"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.times import instant
 from starmart.operators.frames import stack
+from starmart.operators.merge import merge_changes
 from starmart.operators.plays import listener_plays
 from starmart.schemas import USERS
 from starmart.sources.database import Database
@@ -26,6 +27,12 @@ def as_current_users(users: DataFrame) -> DataFrame:
     return users.withColumns({name: F.lit(None).cast(sql_type) for name, sql_type in _TRACKING.items()})
 
 
+def _one_per_user(*rivals: DataFrame) -> DataFrame:
+    names, level = F.min(F.struct("names_from", *_NAMES)), F.max(F.struct("level_from", "level"))
+    winners = stack(rivals).groupBy("user_id").agg(names.alias("first"), level.alias("last"))
+    return winners.select("user_id", "first.*", "last.*", instant(F.col("last.level_from.ts")).alias("level_time"))
+
+
 def track_users(database: Database, events: DataFrame) -> None:
     """Give each user the names of their earliest play, unless stored, and the level of their latest play.
 
@@ -33,10 +40,8 @@ def track_users(database: Database, events: DataFrame) -> None:
     """
 
     def load(batch: DataFrame, load_id: str) -> None:
-        names, level = F.min(F.struct("names_from", *_NAMES)), F.max(F.struct("level_from", "level"))
-        merged = stack([database.read(CURRENT_USERS), batch]).groupBy("user_id")
-        users = merged.agg(names.alias("first"), level.alias("last")).select("user_id", "first.*", "last.*")
-        database.commit({CURRENT_USERS: users.withColumn("level_time", instant(F.col("level_from.ts")))}, load_id)
+        users = merge_changes(database.read(CURRENT_USERS), _one_per_user(batch), "user_id", _one_per_user)
+        database.commit({CURRENT_USERS: users}, load_id)
 
     position = F.struct("ts", "file_date", "line_no")
     stream = listener_plays(events).select(*USERS.columns, position.alias("names_from"), position.alias("level_from"))

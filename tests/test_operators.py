@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import sequences
+from starmart.operators.facts import PLAY_COLUMNS, facts_by_title
 from starmart.operators.frames import constant_rows
 from starmart.operators.graphs import connected_components
 from starmart.operators.joins import lookup_join
@@ -15,6 +16,7 @@ from starmart.operators.merge import first_per_key, new_keys, unseen_rows, upser
 from starmart.operators.ranking import top_per_group
 from starmart.operators.serial import with_serial
 from starmart.operators.skew import hot_keys
+from starmart.sources.scratch import materialize
 from tests.compare import assert_rows, plan_of
 from tests.fixtures import session_settings
 
@@ -119,6 +121,13 @@ class TestMerge:
         assert_rows(once, expected)
         assert_rows(upsert(once, batch, "id", ["line"], ["level"]), expected)
 
+    def test_a_small_batch_does_not_shuffle_a_large_table(self, spark, batch):
+        target = spark.range(2, 2_000_000).selectExpr("int(id) AS id", "'Cy' AS name", "'free' AS level")
+        merged = upsert(target, batch, "id", ["line"], ["level"])
+        assert "BroadcastHashJoin LeftAnti" in plan_of(merged)
+        expected = [("Ava", None, 1), ("Cy", "paid", 1), ("Cy", "free", 1_999_997)]
+        assert_rows(merged.groupBy("name", "level").count(), expected)
+
     @pytest.mark.usefixtures("nothing_is_small")
     def test_unseen_rows_are_told_by_value_not_by_fingerprint(self, spark, target):
         same_fingerprint = (1, "paid", None)
@@ -126,6 +135,12 @@ class TestMerge:
         assert_rows(unseen_rows(batch, target), [same_fingerprint])
 
 
+def test_copies_of_a_play_do_not_multiply_the_songs_of_a_crowded_title(spark):
+    copies = spark.range(200_000).select(F.lit("Tide").alias("song"), *(F.lit(1).alias(name) for name in PLAY_COLUMNS))
+    songs = spark.range(50_000).selectExpr("'Tide' AS title", "string(id) AS song_id", "'A1' AS artist_id")
+    assert facts_by_title(materialize(copies, "copies"), materialize(songs, "songs")).count() == 50_000
+
+
 def test_leading_rows_are_cut_before_the_shuffle(spark):
     leaders = top_per_group(skewed(spark, 7), ["key"], [F.desc("id")], 2)
     assert_rows(leaders.where("key = 7"), [(7, 5997, 1), (7, 5994, 2)])

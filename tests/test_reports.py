@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.matching.queries import fuzzy_song_match
+from starmart.operators import skew
 from starmart.quality.constraints import QualityError, enforce
 from starmart.quality.queries import quality_gate, table_preview
 from starmart.reports import queries, sketches
+from starmart.reports.charts import most_played
 from starmart.reports.related import artist_partners
-from starmart.sources.datasets import read_dataset, read_stored_star
+from starmart.sources.datasets import read_dataset, read_datasets, read_stored_star
 from starmart.sql_files import load_sql
 from tests.compare import assert_matches_sql, assert_rows, connect, plan_of
 from tests.samples import event, frame, in_file, ms, record, write_parquet
@@ -47,6 +49,14 @@ def test_long_sessions_count_in_full_for_related_artists(spark, short_session, m
     assert_rows(artist_partners(plays, 2, min_shared, short_session), brute_force_partners(sessions, 2, min_shared))
 
 
+@pytest.mark.parametrize("count", [2, 10])
+def test_ruling_out_titles_leaves_the_most_played_songs_as_they_are(spark, data_root, odd_dir, monkeypatch, count):
+    monkeypatch.setattr(skew, "USUAL_FAN_OUT", 0)
+    for data_dir in (odd_dir, str(data_root / "sf0.01")):
+        star = read_datasets(spark, data_dir, "stored_plays", "stored_songs", "stored_artists")
+        assert_rows(most_played(*star, count), exact(data_dir, load_sql("starmart.reports", "top_songs"))[:count])
+
+
 def test_fuzzy_matching_misses_no_title_within_two_edits(spark, tmp_path):
     words = ["".join(letters) for size in range(8) for letters in product("ab", repeat=size)]
     titles = random.Random(5).sample(words, 20) + ["", "a", "ba"]
