@@ -46,7 +46,7 @@ def _quotient(number: Column, divisor: int) -> Column:
 
 def period_number(ms: Column, period_ms: int) -> Column:
     """How many whole periods lie between the epoch and the instant; negative before 1970."""
-    return _quotient(ms - F.pmod(ms, F.lit(period_ms)), period_ms)
+    return _quotient(_in_range(ms) - F.pmod(ms, F.lit(period_ms)), period_ms)
 
 
 def instant(ms: Column) -> Column:
@@ -71,7 +71,7 @@ def hour_of_day(ms: Column) -> Column:
 
 def utc_date(ms: Column) -> Column:
     """The UTC date."""
-    return F.date_from_unix_date(period_number(_in_range(ms), DAY_MS).cast("int"))
+    return F.date_from_unix_date(period_number(ms, DAY_MS).cast("int"))
 
 
 def week_start(day: Column) -> Column:

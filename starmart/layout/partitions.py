@@ -1,16 +1,15 @@
 """The fact table in month folders: finding the latest month, and compacting small files."""
 
-import math
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.times import year_and_month
 from starmart.operators.frames import constant_rows
 from starmart.schemas import SONGPLAYS, Table
 from starmart.sources.database import Database
-from starmart.sources.folders import NULL_PARTITION, in_partitions, list_partitions, read_folder
+from starmart.sources.folders import NULL_PARTITION, in_partitions, list_partitions, partition_of, read_folder
 from starmart.sources.scratch import materialize
 
 MONTHLY_PLAYS = SONGPLAYS.partitioned(year="int", month="int")
@@ -48,23 +47,21 @@ def compact(database: Database, table: Table, rows_per_file: int = ROWS_PER_FILE
     rows are dealt to files by hash.
     """
     database.open_tables(table)
-    keys = list(table.partition_by)
-    sizes = partition_sizes(database, table).collect()
-    crowded = [size for size in sizes if size.files > math.ceil(size.rows / rows_per_file)]
+    partition = partition_of(*table.partition_by)
+    needed = F.ceil(F.col("rows") / rows_per_file)
+    crowded = dict(partition_sizes(database, table).where(F.col("files") > needed).select(partition, needed).collect())
     if not crowded:
         return 0
-    file_counts = [math.ceil(size.rows / rows_per_file) for size in crowded]
-    first_tasks = accumulate(file_counts, initial=0)
+    first_tasks = accumulate(crowded.values(), initial=0)
     tasks = constant_rows(
         database.spark,
-        [(*size[: len(keys)], *share) for size, *share in zip(crowded, file_counts, first_tasks, strict=False)],
-        {**{key: table.columns[key] for key in keys}, "_files": "int", "_first_task": "int"},
-    ).select(F.struct(*keys).alias("_partition"), "_files", "_first_task")
-    partitions = [Row(**{key: size[key] for key in keys}) for size in crowded]
-    rows = database.read_stored(table).where(in_partitions(partitions))
+        [(*values, files, first) for (values, files), first in zip(crowded.items(), first_tasks, strict=False)],
+        {**dict.fromkeys(table.partition_by, "string"), "_files": "int", "_first_task": "int"},
+    ).select(partition.alias("_partition"), "_files", "_first_task")
+    rows = database.read_stored(table).where(in_partitions(list(crowded)))
     task = F.col("_first_task") + F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.col("_files"))
-    dealt = rows.join(F.broadcast(tasks), F.struct(*keys) == F.col("_partition")).withColumn("_task", task)
-    database.commit({table: dealt.repartitionById(sum(file_counts), "_task")})
+    dealt = rows.join(F.broadcast(tasks), partition == F.col("_partition")).withColumn("_task", task)
+    database.commit({table: dealt.repartitionById(sum(crowded.values()), "_task")})
     return len(crowded)
 
 

@@ -41,8 +41,10 @@ def following(column: str) -> Measure:
 
 def next_larger(column: str) -> Measure:
     """The smallest strictly larger value of the integer column that the sequence is ordered by."""
+    # The frame's edge lies one beyond the value, which must not overflow.
+    descending = F.least(column, F.lit(2**63 - 2)).desc()
     return Measure(
-        lambda rows: F.min(column).over(rows.orderBy(F.desc(column)).rangeBetween(Window.unboundedPreceding, -1)),
+        lambda rows: F.min(column).over(rows.orderBy(descending).rangeBetween(Window.unboundedPreceding, -1)),
         F.min(column),
         lambda first, blocks: F.lead(first).over(blocks),
     )

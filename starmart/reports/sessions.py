@@ -58,7 +58,8 @@ def hourly_peaks(events: DataFrame) -> DataFrame:
     Starts and ends are netted per millisecond and swept hour by hour. What an hour inherits is a running sum over
     one row per hour, so that last step grows with the calendar and not with the plays.
     """
-    distinct = plays(events, "ts").where(F.col("length") >= 1).select("userid", "session_id", "ts", "length").distinct()
+    timed = plays(events).where(F.col("ts").between(-MAX_EPOCH_MS, MAX_EPOCH_MS) & (F.col("length") >= 1))
+    distinct = timed.select("userid", "session_id", "ts", "length").distinct()
     seconds = F.floor(F.least("length", F.lit(2 * MAX_EPOCH_MS / SECOND_MS)))
     edges = F.array(
         F.struct(F.col("ts").alias("at"), F.lit(1).alias("change")),

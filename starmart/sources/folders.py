@@ -62,9 +62,14 @@ def list_partitions(spark: SparkSession, folder: str, columns: Iterable[str]) ->
     return [path.rstrip("/") for path in found]
 
 
+def partition_of(*columns: str) -> Column:
+    """A row's values in partition columns as a struct of texts, which unlike a date of any year suit Python."""
+    return F.struct(*(F.col(column).cast("string").alias(column) for column in columns))
+
+
 def partitions_of(rows: DataFrame, *columns: str) -> list[Row]:
-    """The distinct values of partition columns, which are as few as a table's folders."""
-    return rows.select(*columns).distinct().collect()
+    """The distinct `partition_of` the rows, which are as few as a table's folders."""
+    return [row[0] for row in rows.select(*columns).distinct().select(partition_of(*columns)).collect()]
 
 
 def in_partitions(partitions: Sequence[Row]) -> Column:

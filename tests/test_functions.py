@@ -37,7 +37,7 @@ def test_whole_seconds_are_cut_toward_the_epoch_but_dates_and_hours_downward(eva
         datetime(1970, 1, 1, 0, 0, 1),
     ]
     assert evaluate(times.utc_date, "bigint", [-1, 0]) == [date(1969, 12, 31), date(1970, 1, 1)]
-    assert evaluate(times.hour_start, "bigint", [-1]) == [datetime(1969, 12, 31, 23)]
+    assert evaluate(times.hour_start, "bigint", [-1, -(2**63)]) == [datetime(1969, 12, 31, 23), None]
     assert evaluate(times.hour_of_day, "bigint", [-1, ms()]) == [23, 10]
 
 

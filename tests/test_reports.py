@@ -16,10 +16,11 @@ from starmart.quality.queries import quality_gate, table_preview
 from starmart.reports import queries, sketches
 from starmart.reports.charts import most_played
 from starmart.reports.related import artist_partners
+from starmart.reports.sessions import hourly_peaks, skip_rates
 from starmart.sources.datasets import read_dataset, read_datasets, read_stored_star
 from starmart.sql_files import load_sql
 from tests.compare import assert_matches_sql, assert_rows, connect, plan_of
-from tests.samples import event, frame, in_file, ms, record, write_parquet
+from tests.samples import at, event, frame, in_file, ms, record, write_parquet
 
 PLAYS = load_sql("starmart.operators", "plays")
 
@@ -94,6 +95,12 @@ def test_flow_rank_is_even_without_transitions(spark, tmp_path):
     assert_rows(queries.song_flow_rank(spark, str(tmp_path)), [("S1", 0.5), ("S2", 0.5)])
 
 
+def test_absurd_clocks_and_lengths_fail_no_session_report(spark):
+    events = frame(spark, "log_events", in_file([event(ts=-(2**63)), event(length=1e308), event(ts=2**63 - 1)]))
+    assert_rows(hourly_peaks(events), [(at(), 1, 1, at())])
+    assert_rows(skip_rates(events).select("plays", "skipped"), [(3, 1)])
+
+
 class TestSketches:
     def test_small_audiences_are_exact(self, spark, odd_dir):
         known = f"(SELECT * FROM ({PLAYS}) WHERE user_id IS NOT NULL)"

@@ -88,11 +88,11 @@ def test_a_late_event_gives_new_users_their_name_but_never_the_level(spark, deli
 
 
 def test_copies_of_events_are_dropped_however_late(database, deliver):
-    originals = [event(), event(ts=None), event(ts=-1, location=None)]
+    originals = [event(), event(ts=None), event(ts=-1, location=None), event(ts=1000 * ms())]
     dedup.stage_unique_events(database, deliver(*originals, event(ts=ms(days=400))))
     dedup.stage_unique_events(database, deliver(*originals, event(ts=-1)))
     staged = database.read(dedup.UNIQUE_EVENTS).select("ts")
-    assert_rows(staged, [(ms(),), (None,), (-1,), (-1,), (ms(days=400),)])
+    assert_rows(staged, [(ms(),), (None,), (-1,), (-1,), (1000 * ms(),), (ms(days=400),)])
 
 
 def test_plays_and_tracks_match_whichever_comes_first(spark, database, deliver, tmp_path):
