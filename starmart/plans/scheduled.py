@@ -58,7 +58,7 @@ def with_play_key(plays: DataFrame) -> DataFrame:
 
 @dataclass
 class ScheduledLoad:
-    """The tasks of one run. A log file is expected not to change once it has landed."""
+    """The tasks of one run. A log file is known by its full path, and must not change or move once it has landed."""
 
     database: Database
     retries: int = 3

@@ -67,6 +67,7 @@ def hourly_peaks(events: DataFrame) -> DataFrame:
     )
     instants = (
         distinct.select(F.inline(edges))
+        .where(F.col("at") <= MAX_EPOCH_MS)
         .groupBy("at")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("started"))
         .withColumn("hour", period_number(F.col("at"), HOUR_MS))

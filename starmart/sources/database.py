@@ -61,7 +61,7 @@ class Database:
         self.name = name
         self.folder = _database_folder(spark, name, parent)
         self.versions = Versions(spark, self.folder)
-        self._made_in_this_run = not storage.exists(spark, self.folder)
+        self._made_in_this_run = not (spark.catalog.databaseExists(name) or storage.exists(spark, self.folder))
         self._create()
 
     @classmethod

@@ -63,7 +63,7 @@ def list_partitions(spark: SparkSession, folder: str, columns: Iterable[str]) ->
 
 
 def partition_of(*columns: str) -> Column:
-    """A row's values in partition columns as a struct of texts, which unlike a date of any year suit Python."""
+    """A row's values in partition columns as a struct of texts; Python's dates would end at the year 9999."""
     return F.struct(*(F.col(column).cast("string").alias(column) for column in columns))
 
 

@@ -1,6 +1,7 @@
 """Landing folders: trees of JSON-lines files as the app and the catalogue deliver them.
 
 A location is a folder, which is read at any depth, a single file, or a glob such as `song_data/A/*/*/*.json`.
+As everywhere in Spark, names that start with `.` or `_` are hidden.
 """
 
 import re
@@ -68,6 +69,16 @@ def _whole_files(spark: SparkSession, location: str) -> DataFrame:
         return _data_files(spark.read.format("binaryFile").options(**_FILE_OPTIONS).load(location))
 
 
+def _open(spark: SparkSession, location: str) -> tuple[DataFrame, Column]:
+    """A scan of a location, and its lines. Tiny files are read in one piece; if any is large, files are split."""
+    files = _whole_files(spark, location)
+    if files.where(F.col("_metadata.file_size") > TINY_FILE_BYTES).isEmpty():
+        text = F.regexp_replace(F.col("content").cast("string"), r"\A\uFEFF|\n\z", "")
+        return files, F.explode(F.split(text, "\n"))
+    with many_small_files(spark):
+        return _data_files(spark.read.options(**_TEXT_OPTIONS).text(location)), F.col("value")
+
+
 def _lines(files: DataFrame, location: str, line: Column) -> DataFrame:
     split = F.col("_metadata.file_block_start").alias("split")
     return files.select(_relative_path(files.sparkSession, location), split, line.alias("line"))
@@ -86,17 +97,9 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
 def scan_lines(spark: SparkSession, location: str, from_path: str | None = None) -> DataFrame:
     """Every `line` of the data files at a location, with the columns of the reading order.
 
-    If all files are tiny, as song files are, each is read in one piece; otherwise large ones are split over tasks.
-    Files that sort before `from_path` are not opened. As everywhere in Spark, names that start with `.` or `_` are
-    hidden.
+    Files that sort before `from_path` are not opened.
     """
-    files = _whole_files(spark, location)
-    if files.where(F.col("_metadata.file_size") > TINY_FILE_BYTES).isEmpty():
-        text = F.regexp_replace(F.col("content").cast("string"), r"\A\uFEFF|\n\z", "")
-        line = F.explode(F.split(text, "\n"))
-    else:
-        with many_small_files(spark):
-            files, line = _data_files(spark.read.options(**_TEXT_OPTIONS).text(location)), F.col("value")
+    files, line = _open(spark, location)
     if from_path:
         files = files.where(_relative_path(spark, location) >= from_path)
     return with_position(_lines(files, location, line))
@@ -142,8 +145,9 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
 
 
 def read_records(spark: SparkSession, location: str, fields: Mapping[str, str]) -> DataFrame:
-    """The records at a location that fit the declared fields, each with its `path`."""
-    return accepted(parse_lines(scan_lines(spark, location).select("path", "line"), fields))
+    """The records at a location that fit the declared fields, each with the full URI of its file as `path`."""
+    files, line = _open(spark, location)
+    return accepted(parse_lines(files.select("_metadata.file_path", line).toDF("path", "line"), fields))
 
 
 def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:

@@ -168,6 +168,10 @@ class TestScheduled:
         assert_rows(facts(), [*expected, fact(at(), None)])
         assert [database.read(table).count() for table in (*STAGING_TABLES, scheduled.TIME)] == [7, 5, 8]
 
+        load.stage_events(sources._replace(log_dir=f"{sources.log_dir}/2020/01"))
+        load.load_fact()
+        assert facts().count() == 8
+
     def test_an_empty_table_fails_the_run_after_three_retries(self, database, tmp_path, caplog):
         land(tmp_path, {"song_data/1.json": [record()], "log_data/1.json": [event(page="Home")]})
         with pytest.raises(QualityError, match=r"songplays.*time.*users"):
