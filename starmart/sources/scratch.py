@@ -44,15 +44,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(spark)}/{label}-{unique_token()}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to scratch space and read them back.
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
+    """Write rows to scratch space, with the session's Parquet codec unless another is named, and read them back.
 
     This computes them once, cuts their lineage in a way that survives lost executors, and tells the optimizer
     their true size.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     if cleanup := _cleanup.get():
         filesystem, written = storage.resolve(spark, path)
         cleanup.callback(filesystem.delete, written, True)

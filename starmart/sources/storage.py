@@ -42,21 +42,31 @@ def absolute(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(target).toString()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file, such as a table definition or a field mapping."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     filesystem, target = resolve(spark, path)
     stream = filesystem.open(target)
     try:
-        return stream.readAllBytes().decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new UTF-8 file, creating its folder; fail if the file exists."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file, creating its folder; fail if the file exists."""
     filesystem, target = resolve(spark, path)
     stream = filesystem.create(target, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file, such as a table definition or a field mapping."""
+    return read_bytes(spark, path).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new UTF-8 file, creating its folder; fail if the file exists."""
+    write_bytes(spark, path, text.encode())
