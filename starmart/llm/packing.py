@@ -66,7 +66,7 @@ def pack_documents(
     end_id: int,
     capacity: int = 1024,
     n_groups: int = 256,
-    small_share: float = 1 / 8,
+    small_share: float = 0.25,
     keep_ids: bool = False,
     doc_id: str = "doc_id",
     text: str = "text",

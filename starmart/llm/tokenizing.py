@@ -7,14 +7,18 @@ import json
 import os
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from starmart.llm.ragged import from_binary, to_binary
+from starmart.llm.batches import slices
+from starmart.llm.ragged import from_binary, offsets_of, to_binary
 
 ID_TYPE = np.dtype("<u4")
 
@@ -22,8 +26,9 @@ ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 750_000
 REMEMBERED_BYTES = 48
 
-# Words or texts per call of the library, whose results take about a kilobyte each.
-CALL_SIZE = 4096
+# The library's results take some hundred bytes per token, and each string has a fixed cost.
+CALL_BYTES = 256 << 10
+WORDS_PER_STRING = 64
 
 # The bytes that begin a character which is certainly not white space. Unicode spaces begin with C2, E1, E2 or E3.
 _BEGINS_VISIBLE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
@@ -44,29 +49,39 @@ def id_count(tokenizer_file: str) -> int:
     return max(Tokenizer.from_file(tokenizer_file).get_vocab().values()) + 1
 
 
-def _encodes_word_by_word(definition: dict) -> bool:
-    """Whether the tokenizer is a plain byte-level BPE, in which no token reaches over the start of a word."""
-    splitter = definition["pre_tokenizer"] or {}
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether every token stands for as many bytes as it has characters, and none reaches over the edge of a word."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not definition["normalizer"]
+        and not any(model.get(option) for option in ("continuing_subword_prefix", "end_of_word_suffix", "dropout"))
+        and all(character in model["vocab"] for character in ByteLevel.alphabet())
         and all(token["special"] for token in definition["added_tokens"])
     )
 
 
-def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The edges of the texts, and every space or line feed that stands right before a visible character."""
-    cuts = np.zeros(len(data) + 1, bool)
-    gaps = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A))
-    cuts[gaps] = _BEGINS_VISIBLE[data[gaps + 1]]
-    cuts[offsets] = True
-    return np.flatnonzero(cuts)
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Mark each space or line feed right before a visible character. Whatever precedes it, a token begins there."""
+    starts = np.zeros(len(data) + 1, bool)
+    gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    starts[gaps] = _BEGINS_VISIBLE[data[gaps + 1]]
+    return starts
+
+
+def _word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The edges of the texts, the starts of words, and the commas and full stops that follow a small letter."""
+    edges = _word_starts(data)
+    before = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    edges[before + 1] = (data[before] >= ord("a")) & (data[before] <= ord("z"))
+    edges[offsets] = True
+    return np.flatnonzero(edges)
 
 
 class TextEncoder:
-    """Gives the library's ids for whole texts. Where that is exact, it encodes each distinct word only once."""
+    """Hands whole texts to the library, which works for any tokenizer."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -74,36 +89,57 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _encodes_word_by_word(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's."""
+        encoded = []
+        for part in slices(texts, CALL_BYTES):
+            strings = texts[part].cast(pa.large_string()).to_pylist()
+            results = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            encoded += [np.array(result.ids, ID_TYPE) for result in results]
+        return np.concatenate([np.empty(0, ID_TYPE), *encoded]), offsets_of(list(map(len, encoded)))
+
+
+class WordEncoder(TextEncoder):
+    """Gives the same ids for a plain byte-level tokenizer, but hands the library only the words it has not seen."""
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = from_binary(texts)
-        cuts = _word_cuts(data, offsets) if self._by_word else np.unique(offsets)
-        pieces = to_binary(data, cuts).dictionary_encode()
-        distinct = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False))
-        ids, piece_offsets = from_binary(pa.array(distinct, pa.large_binary()).take(pieces.indices), ID_TYPE)
-        return ids, piece_offsets[np.searchsorted(cuts, offsets)]
+        edges = _word_edges(data, offsets)
+        words = to_binary(data, edges).dictionary_encode()
+        ids, word_offsets = from_binary(self._ids_of(words.dictionary).take(words.indices), ID_TYPE)
+        return ids, word_offsets[np.searchsorted(edges, offsets)]
 
-    def _ids_of(self, pieces: np.ndarray) -> list[bytes]:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
         if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, pieces))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), CALL_SIZE):
-            indexes = missing[first : first + CALL_SIZE]
-            texts = [pieces[index].decode() for index in indexes]
-            for index, encoded in zip(indexes, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                found[index] = np.array(encoded.ids, ID_TYPE).tobytes()
-                if len(pieces[index]) <= REMEMBERED_BYTES:
-                    self._known[pieces[index]] = found[index]
-        return found
+            # Frequent words turn up early, so the oldest entries are the ones worth keeping.
+            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS // 2))
+        found = pa.array(list(map(self._known.get, words.to_numpy(zero_copy_only=False))), pa.large_binary())
+        new_words = words.filter(found.is_null())
+        new_ids = self._encode_words(new_words)
+        short = pc.less_equal(pc.binary_length(new_words), REMEMBERED_BYTES)
+        self._known.update(zip(*(new.filter(short).to_numpy(zero_copy_only=False) for new in (new_words, new_ids))))
+        return pc.replace_with_mask(found, found.is_null(), new_ids)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Words are strung together for the library and told apart by their bytes."""
+        data, offsets = from_binary(words)
+        follows = _word_starts(data)[offsets] & (np.diff(offsets, append=0) > 1)
+        follows[::WORDS_PER_STRING] = False
+        ids, _ = super().encode(to_binary(data, offsets[~follows]))
+        return to_binary(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
 
 @lru_cache(maxsize=1)
 def _worker_encoder(definition: str) -> TextEncoder:
-    return TextEncoder(definition)
+    return (WordEncoder if _is_plain_byte_level(json.loads(definition)) else TextEncoder)(definition)
 
 
 def document_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Encode:
