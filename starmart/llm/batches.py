@@ -61,14 +61,16 @@ def _batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     return lambda columns: pa.record_batch([typed(columns[field.name], field.type) for field in fields], fields)
 
 
-def with_computed(rows: DataFrame, source: Column, schema: str, compute: Callable[[pa.Array], Columns]) -> DataFrame:
+def with_computed(
+    rows: DataFrame, source: Column, schema: str, compute: Callable[[pa.Array], Columns], limit: int = SLICE_BYTES
+) -> DataFrame:
     """Append the columns that `compute` makes of each slice of `source`. No other column leaves the JVM."""
     ship_library(rows.sparkSession)
     to_batch = _batch_maker(schema)
 
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            for part in slices(values):
+            for part in slices(values, limit):
                 yield to_batch(compute(values[part])).to_struct_array()
 
     # Otherwise the optimizer repeats the call below every filter on its result.
@@ -76,7 +78,9 @@ def with_computed(rows: DataFrame, source: Column, schema: str, compute: Callabl
     return with_fields(rows, once(source))
 
 
-def map_batches(rows: DataFrame, schema: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]):
+def map_batches(
+    rows: DataFrame, schema: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
+) -> DataFrame:
     """The rows that `compute` yields, as named columns, for the batches of each partition."""
     ship_library(rows.sparkSession)
     to_batch = _batch_maker(schema)

@@ -1,10 +1,14 @@
 """Ready-made jobs over the `documents`, `labels` and `pages` of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.byte_bpe import decode_ids, encode_texts
+from starmart.llm.html_extraction import train_block_labeller, with_main_text
+from starmart.llm.jaccard_join import JoinSettings, similar_components
+from starmart.llm.language_id import train_language_model, with_languages
 from starmart.llm.packing import pack_documents
+from starmart.llm.quality_classifier import train_quality_model, with_quality_scores
 from starmart.llm.quality_rules import with_base_rules, with_host_verdicts
 from starmart.llm.tables import read_table
 from starmart.llm.token_files import read_token_files, write_token_files
@@ -15,11 +19,28 @@ TOKENIZER = "byte_bpe_50k.json"
 RANKS = "byte_bpe_50k.tiktoken"
 
 
+def _in_fold(fold: int, n_folds: int) -> Column:
+    """Whether a row's `doc_id` falls into a fold that is held out; false for a null id."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 1024 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"), vocabulary_path(TOKENIZER), end_id=2)
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: chains of pairs that share 85% of their four-word shingles."""
+    return similar_components(read_table(spark, data_dir, "documents"), JoinSettings(shingle_words=4, threshold=0.85))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good text, from a model that has not seen a fifth of the labels."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
+    model = train_quality_model(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return with_quality_scores(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to token files, and list each one's place and checksum as read back from them."""
     folder = scratch_path(spark, "token-files")
@@ -27,6 +48,14 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language and its number of languages, from a model that has not seen a third of them."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, 3)
+    identified = with_languages(documents, train_language_model(documents.where(~held_out)))
+    n_languages = F.size("languages").alias("n_languages")
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", n_languages)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule measures, and whether it is kept once its source's record is taken into account."""
     checked = with_base_rules(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
@@ -34,6 +63,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*checked.drop("source", "text").columns, "kept", "source", "host_failure_rate")
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the menus, adverts and other furniture around it."""
+    pages = read_table(spark, data_dir, "pages")
+    return with_main_text(pages, train_block_labeller(pages)).drop("html")
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes they decode to."""
     ranks = vocabulary_path(RANKS)
