@@ -29,3 +29,16 @@ def constant_rows(spark: SparkSession, rows: Sequence[Sequence], columns: Mappin
 def filled(*columns: str) -> Column:
     """Whether none of the columns is null; unlike `dropna`, this reaches the Parquet scan as a filter."""
     return reduce(lambda left, right: left & right, (F.col(column).isNotNull() for column in columns))
+
+
+def quoted(name: str) -> str:
+    """A column name as SQL and `F.col` read it, whatever dots or backticks it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A column name like `name` that none of the frames has."""
+    taken = {column.lower() for rows in frames for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

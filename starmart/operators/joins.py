@@ -1,12 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import constant_rows
+from starmart.operators.frames import constant_rows, quoted, unused_name
 from starmart.operators.skew import hot_keys, is_small
 from starmart.session import shuffle_partitions
 
@@ -32,12 +33,14 @@ class SkewedSide:
             raise ValueError(f"a lookup cannot be joined {how!r}")
         if is_small(lookup) or not self._hot:
             return self.rows.join(lookup, self.on, how)
-        ways = F.coalesce("_ways", F.lit(1))
+        hashable = [quoted(name) for name, kind in self.rows.dtypes if not re.search(r"\bmap<|\bvariant\b", kind)]
         # The input partition is part of the salt, so that identical rows spread too; a retried task salts alike.
-        salted = self._with_salt(self.rows, F.pmod(F.hash(*self.rows.columns, F.spark_partition_id()), ways))
+        scattered = F.hash(*hashable, F.spark_partition_id())
+        salt = unused_name("_salt", self.rows, lookup)
+        salted = self._with_salt(self.rows, salt, lambda ways: F.pmod(scattered, ways))
         alike = lookup.withColumns({key: F.col(key).cast(self.rows.schema[key].dataType) for key in self.on})
-        copies = self._with_salt(alike, F.explode(F.sequence(F.lit(0), ways - 1)))
-        return salted.join(copies, [*self.on, "_salt"], how).drop("_salt")
+        copies = self._with_salt(alike, salt, lambda ways: F.explode(F.sequence(F.lit(0), ways - 1)))
+        return salted.join(copies, [*self.on, salt], how).drop(salt)
 
     @cached_property
     def _hot(self) -> dict[int, int]:
@@ -45,10 +48,11 @@ class SkewedSide:
             return {}
         return hot_keys(self.profile, self.on, PIECES_PER_TASK * shuffle_partitions(self.rows.sparkSession))
 
-    def _with_salt(self, side: DataFrame, salt: Column) -> DataFrame:
-        ways = constant_rows(side.sparkSession, list(self._hot.items()), {"_key": "bigint", "_ways": "int"})
-        marked = side.join(F.broadcast(ways), F.xxhash64(*self.on) == F.col("_key"), "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+    def _with_salt(self, side: DataFrame, name: str, salt: Callable[[Column], Column]) -> DataFrame:
+        key, ways = unused_name("_key", side), unused_name("_ways", side)
+        hot = constant_rows(side.sparkSession, list(self._hot.items()), {key: "bigint", ways: "int"})
+        marked = side.join(F.broadcast(hot), F.xxhash64(*self.on) == F.col(key), "left")
+        return marked.withColumn(name, salt(F.coalesce(ways, F.lit(1)))).drop(key, ways)
 
 
 def lookup_join(

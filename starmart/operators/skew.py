@@ -6,12 +6,18 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import shuffle_partitions
+
 # Only this many keys are reported, which bounds their list. Any other key holds under 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
 
 # A join may multiply a row by up to this many partners before it is worth a pass to avoid that.
 USUAL_FAN_OUT = 100
 
+# A frequent-items sketch has so many counters per key to be found. One in so many shuffle tasks merges sketches.
+_COUNTERS_PER_KEY = 16
+_TASKS_PER_MERGER = 8
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within the session's broadcast threshold."""
@@ -19,12 +25,28 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def hot_values(rows: DataFrame, value: Column, pieces: int) -> dict:
+    """For each value, which must not be null, with more than 1 / `pieces` of the rows, how many such pieces it fills.
+
+    Each task sends on a frequent-items sketch instead of its distinct values, so near-unique keys cost no shuffle.
+    The counts are estimates: a value close to the limit may be missed, which costs balance but never a row.
+    """
+    wanted = min(pieces, MAX_HOT_KEYS)
+    sketch = F.call_function("approx_top_k", value, F.lit(2 * wanted), F.lit(_COUNTERS_PER_KEY * wanted))
+    mergers = math.ceil(shuffle_partitions(rows.sparkSession) / _TASKS_PER_MERGER)
+    all_rows = F.struct(F.lit(None).alias("item"), F.count("*").alias("count"))
+    merged = rows.groupBy(F.spark_partition_id() % mergers).agg(F.concat(sketch, F.array(all_rows)).alias("counts"))
+    counts = merged.select(F.inline("counts"))
+    if mergers > 1:
+        counts = counts.groupBy("item").agg(F.sum("count").alias("count"))
+    largest = dict(counts.orderBy(F.desc("count"), "item").limit(wanted + 1).collect())
+    total = largest.pop(None, 0)
+    return {key: math.ceil(count * pieces / total) for key, count in largest.items() if count * pieces > total}
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], pieces: int) -> dict[int, int]:
-    """For the `xxhash64` of each key with more than 1 / `pieces` of the rows, how many such pieces it fills."""
-    counts = rows.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count"), "key").limit(min(pieces, MAX_HOT_KEYS) + 1).collect())
-    all_rows = largest.pop(None, 0)
-    return {key: math.ceil(count * pieces / all_rows) for key, count in largest.items() if count * pieces > all_rows}
+    """The `hot_values` of the `xxhash64` of a key, which may have several columns and nulls."""
+    return hot_values(rows, F.xxhash64(*keys), pieces)
 
 
 def is_hot(keys: Sequence[str], hot: Collection[int]) -> Column:
