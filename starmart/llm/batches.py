@@ -1,45 +1,24 @@
 """Running numpy code over a text column, a few megabytes at a time."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmart.llm.columns import text_or_empty, with_fields
 from starmart.llm.ragged import offsets_of, spans
-from starmart.sources import storage
-from starmart.sources.scratch import scratch_path
+from starmart.sources.shipping import ship_library
 
 # Working arrays take some tens of bytes per byte of text, so this sets a Python worker's memory.
 SLICE_BYTES = 2 << 20
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
-_supplied_applications: set[str] = set()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make a source checkout of this library importable on the executors, once per application."""
-    context, package = spark.sparkContext, Path(__file__).parents[1]
-    if context.applicationId in _supplied_applications or not package.is_dir():
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as modules:
-        for module in package.rglob("*.py"):
-            modules.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    path = storage.absolute(spark, f"{scratch_path(spark, 'library')}.zip")
-    storage.write_bytes(spark, path, archive.getvalue())
-    context.addPyFile(path)
-    _supplied_applications.add(context.applicationId)
-
 
 def readable(text: Column | str) -> Column:
     """A text as Python code expects it: null is empty, and bytes that are not UTF-8 become U+FFFD."""

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.columns import unused_name
+from starmart.operators.frames import unused_name
 from starmart.sources.scratch import materialize
 
 BITS_PER_KEY = 16
@@ -47,7 +47,7 @@ class BlockedBloomFilter:
 
     def probe(self, rows: DataFrame, key: str, result: str) -> DataFrame:
         """Add `result`: true for every key in the filter and for a few others, false for the rest and for null."""
-        block, words = unused_name(rows, "block"), unused_name(rows, "words")
+        block, words = unused_name("block", rows), unused_name("words", rows)
         blocks = F.broadcast(self.blocks.toDF(block, words))
         found = rows.join(blocks, _block(F.col(key), self.n_blocks) == F.col(block), "left")
         bits = (F.col(words)[word].bitwiseAND(mask) != 0 for word, mask in enumerate(_masks(F.col(key))))

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.frames import unused_name
+
 # The characters that separate words: space, tab, line feed, vertical tab, form feed and carriage return.
 SPACE = r"\x20\x09-\x0D"
 
@@ -31,16 +33,8 @@ def window_hashes(items: Column, width: int) -> Column:
     return F.when(F.size(items) > 0, hashes).otherwise(F.array().cast("array<bigint>"))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A column name like `name` that the rows do not have."""
-    taken = {column.lower() for column in rows.columns}
-    while name.lower() in taken:
-        name = f"_{name}"
-    return name
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Append the fields of a struct as columns, in place of any columns of the same names."""
-    name = unused_name(rows, "fields")
+    name = unused_name("fields", rows)
     nested = rows.select("*", struct.alias(name))
     return nested.drop(*nested.schema[name].dataType.names).select("*", f"{name}.*").drop(name)

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import total
 from starmart.llm.batches import readable
-from starmart.llm.columns import unused_name
 from starmart.llm.jaccard_candidates import hub_pairs, remaining_pairs
 from starmart.llm.shingle_sets import common_shingles, linkable_sets, profile
+from starmart.operators.frames import unused_name
 from starmart.operators.graphs import connected_components
 from starmart.operators.joins import lookup_join
 from starmart.session import default_settings, shuffle_partitions
@@ -158,7 +158,7 @@ def drop_near_duplicates(
     """Keep the row with the smallest id of each component, with all its columns; of rows equal in id and text, one."""
     with _prepared(documents, doc_id, text, settings) as corpus:
         classified = corpus.components()
-    key = unused_name(documents, "document")
+    key = unused_name("document", documents)
     later = classified.where(F.col("document") != F.col("first")).select(F.col("document").alias(key)).distinct()
     keyed = documents.withColumn(key, _identity(doc_id, text))
     return keyed.dropDuplicates([key]).join(later, key, "left_anti").drop(key)

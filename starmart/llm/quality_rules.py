@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.columns import SPACE, let, text_or_empty, unused_name, window_hashes, with_fields, words
+from starmart.llm.columns import SPACE, let, text_or_empty, window_hashes, with_fields, words
+from starmart.operators.frames import unused_name
 from starmart.operators.joins import lookup_join
 from starmart.sources.scratch import materialize
 
@@ -123,7 +124,7 @@ def with_host_verdicts(
     The rows are written to scratch space so that the rules run once; drop the text first if it is not needed.
     """
     rows = materialize(checked.drop("host_failure_rate", "kept"), "checked")
-    key = unused_name(rows, "host")
+    key = unused_name("host", rows)
     rates = host_failure_rates(rows, host, failed).select(F.col("host").alias(key), "host_failure_rate")
     rated = lookup_join(rows.withColumn(key, F.col(host)), rates, [key]).drop(key)
     bad_host = F.zeroifnull("host_failure_rate") > max_failure_rate

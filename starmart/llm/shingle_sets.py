@@ -33,7 +33,9 @@ _SERIAL_BITS = 48
 _TOP_CLASS = 2**15 - 1
 
 _PARCEL = "part long, keys binary, sizes binary, counts binary, items binary"
-_LINKABLE = "node long, key long, size int, n_shared int, parity binary, prefix array<long>, segments array<array<long>>"
+_LINKABLE = (
+    "node long, key long, size int, n_shared int, parity binary, prefix array<long>, segments array<array<long>>"
+)
 
 
 class Sets(NamedTuple):

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.bloom import BITS_PER_KEY, MAX_BYTES, BlockedBloomFilter
-from starmart.llm.columns import text_or_empty, unused_name, with_fields
+from starmart.llm.columns import text_or_empty, with_fields
+from starmart.operators.frames import unused_name
 from starmart.operators.joins import lookup_join
 from starmart.operators.skew import is_small
 from starmart.sources.scratch import materialize
@@ -72,7 +73,11 @@ def _longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def with_listed(
-    rows: DataFrame, blocklist: DataFrame, url: str = "url", bits_per_key: int = BITS_PER_KEY, max_bytes: int = MAX_BYTES
+    rows: DataFrame,
+    blocklist: DataFrame,
+    url: str = "url",
+    bits_per_key: int = BITS_PER_KEY,
+    max_bytes: int = MAX_BYTES,
 ) -> DataFrame:
     """Append `canonical_url`, and whether it is `listed`: that of a URL in the blocklist's first column.
 
@@ -83,7 +88,7 @@ def with_listed(
     keyed = with_fields(rows.drop("listed"), F.struct(canonical_url(url).alias("canonical_url")))
     probed = BlockedBloomFilter.of(entries, bits_per_key, max_bytes).probe(keyed, "canonical_url", "listed")
 
-    key = unused_name(probed, "key")
+    key = unused_name("key", probed)
     suspects = probed.where("listed").drop("listed").withColumn(key, F.col("canonical_url"))
     exact = entries.select(F.col("canonical_url").alias(key), F.lit(True).alias("listed"))
     checked = lookup_join(suspects, exact if is_small(exact) else exact.hint("shuffle_hash"), [key]).drop(key)
