@@ -117,12 +117,11 @@ def _fit_network(inputs: np.ndarray, labels: np.ndarray, steps: int = 1500, deca
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of the logits that makes the labels likeliest (Guo et al., 2017); 1 unless both labels occur.
 
-    Platt's smoothed targets keep it from going to 0 when the rows happen to be separated perfectly.
+    Slightly smoothed targets keep it from going to 0 when the rows happen to be separated perfectly.
     """
-    positives, negatives = labels.sum(), len(labels) - labels.sum()
-    if not positives or not negatives:
+    if labels.all() or not labels.any():
         return 1.0
-    targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
+    targets = (labels * len(labels) + 1) / (len(labels) + 2)
     candidates = np.geomspace(0.1, 10, 201)
     losses = [np.mean(np.logaddexp(0, logits / candidate) - targets * logits / candidate) for candidate in candidates]
     return float(candidates[np.argmin(losses)])
@@ -172,6 +171,8 @@ def train_quality_model(
     features = from_lists(sample["features"].combine_chunks())[0].reshape(-1, _N_FEATURES)
     marks = sample["label"].to_numpy().astype(float)
     scale = np.sqrt((np.square(features).sum(axis=0) + 1e-3) / (len(features) + 1))
+    # The mean vector as a whole then weighs as much as each other feature, so few labels do not overfit its axes.
+    scale[:DIMENSIONS] *= np.sqrt(DIMENSIONS)
     aside = np.where(marks == 1, np.cumsum(marks), np.cumsum(1 - marks)) % 5 == 0
     weights = _fit_network(features[~aside] / scale, marks[~aside])
     _, logits = _forward(weights, features[aside] / scale)
