@@ -1,12 +1,12 @@
 """A page as a sequence of leaf blocks: the text between block-level tags, with what is known of its tag path."""
 
 import re
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # HTML elements by how they are parsed and laid out.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_INVISIBLE = frozenset("title script style noscript template svg canvas iframe object video audio".split())
+_INVISIBLE = frozenset("title noscript template svg canvas iframe object video audio".split())
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _BLOCK = frozenset(
     """html head body main article section nav header footer aside form fieldset legend menu dialog div center p pre
@@ -47,6 +47,15 @@ _SETS_APART = BIT["named_furniture"] | BIT["hidden"]
 # Some sites wrap the whole page in a form, or name the wrapper after its sidebar. These elements override that.
 _CLEARS = {"main": BIT["form"] | BIT["named_furniture"], "article": BIT["form"]}
 
+# A comment, a script or style with its content, a tag, or a declaration. Each may be cut off by the end of the page.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    | <(?P<raw>script|style)(?=[\s/>]).*?(?:</(?P=raw)[^>]*+>?|\Z)
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+    | <[!?/][^>]*+>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_NUMBER = re.compile(r"&#([0-9]{16,})")
@@ -60,9 +69,9 @@ class Block(NamedTuple):
     link_share: float
 
 
-def _attribute_bits(attributes: dict[str, str | None]) -> int:
-    bits = 0
-    for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
+def _attribute_bits(written: str) -> int:
+    attributes, bits = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}, 0
+    for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
         name_words = {word.lower() for word in _NAME_WORD.findall(name)}
         if name_words & _MODIFIERS:
             continue
@@ -70,15 +79,14 @@ def _attribute_bits(attributes: dict[str, str | None]) -> int:
             bits |= BIT["named_furniture"]
         elif not name_words.isdisjoint(CONTENT_NAMES):
             bits |= BIT["named_content"]
-    hidden = "hidden" in attributes or _NOT_SHOWN.search(attributes.get("style") or "")
+    hidden = "hidden" in attributes or _NOT_SHOWN.search(attributes.get("style", ""))
     return bits | BIT["hidden"] if hidden else bits
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     """Takes constant time per tag, however deep the nesting and whichever end tags are missing."""
 
     def __init__(self):
-        super().__init__()
         self.blocks: list[Block] = []
         self._open: list[tuple[str, int]] = [("", 0)]
         self._depths: dict[str, list[int]] = {}
@@ -105,8 +113,9 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(text, self._open[-1][1], min(1.0, self._linked / len(text))))
         self._parts, self._linked = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        named = _attribute_bits(dict(attrs)) if attrs and tag not in ("html", "body") else 0
+    def open(self, tag: str, attributes: str) -> None:
+        """Begin an element, ending those that it implies the end of."""
+        named = _attribute_bits(attributes) if attributes and tag not in ("html", "body") else 0
         if not self._invisible:
             if tag in _BLOCK or (named & ~self._open[-1][1] & _SETS_APART and tag not in _VOID):
                 self.end_block()
@@ -115,26 +124,39 @@ class _BlockReader(HTMLParser):
             ended, shield = _IMPLIED_ENDS.get(tag, ((), ()))
             if ended and self._innermost(ended) > self._innermost(shield):
                 self._close_from(self._innermost(ended))
-        if tag not in _VOID:
+        if tag not in _VOID and not (tag in _INVISIBLE and attributes.endswith("/")):
             self._depths.setdefault(tag, []).append(len(self._open))
             self._open.append((tag, self._open[-1][1] & ~_CLEARS.get(tag, 0) | _TAG_BITS.get(tag, 0) | named))
             self._invisible += tag in _INVISIBLE
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
+        """End the innermost open element of a kind, and all inside it."""
         if tag not in ("html", "body"):
             self._close_from(self._innermost(_HEADINGS if tag in _HEADINGS else (tag,)))
 
-    def handle_data(self, data: str) -> None:
-        if not self._invisible:
-            self._parts.append(data)
-            self._linked += len(data.strip()) if self._depths.get("a") else 0
+    def add_text(self, written: str) -> None:
+        """Add what stands between two tags, with its character references decoded."""
+        if written and not self._invisible:
+            # Python refuses to read numbers of thousands of digits; eight are already beyond every code point.
+            text = unescape(_ENDLESS_NUMBER.sub(lambda number: f"&#0{number[1].lstrip('0')[:8]}", written))
+            self._parts.append(text)
+            self._linked += len(text.strip()) if self._depths.get("a") else 0
 
 
 def leaf_blocks(html: str) -> list[Block]:
-    """The blocks of a page in order, with character references decoded. Scripts, styles and comments give none."""
-    reader = _BlockReader()
-    # Python refuses to read numbers of thousands of digits; eight are already beyond every code point.
-    reader.feed(_ENDLESS_NUMBER.sub(lambda number: f"&#0{number[1].lstrip('0')[:8]}", html))
-    reader.close()
+    """The blocks of a page in order. Scripts, styles and comments give none.
+
+    The standard library's parser is not used: in many Python releases it raises or takes quadratic time on broken
+    pages, and one such page would stop a whole job.
+    """
+    reader, position = _BlockReader(), 0
+    for markup in _MARKUP.finditer(html):
+        reader.add_text(html[position : markup.start()])
+        position = markup.end()
+        if markup["end"]:
+            reader.close(markup["tag"].lower())
+        elif markup["tag"]:
+            reader.open(markup["tag"].lower(), markup["attributes"])
+    reader.add_text(html[position:])
     reader.end_block()
     return reader.blocks

@@ -45,7 +45,7 @@ def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
     return np.column_stack([paths, counts / (lengths + 1), lengths / (lengths + 20), link_shares])
 
 
-def fit_block_labeller(labelled_pages: Iterable[Lesson], steps: int = 400, max_blocks: int = 40) -> Weights:
+def fit_block_labeller(labelled_pages: Iterable[Lesson], steps: int = 700, max_blocks: int = 40) -> Weights:
     """Train on pages whose blocks are labelled as main text or not. Of a longer page, the two ends are learned."""
     blocks, labels, lengths = [], [], []
     for page_blocks, page_labels in labelled_pages:
@@ -70,7 +70,7 @@ def train_block_labeller(
     html: str = "html",
     max_pages: int = MAX_TRAINING_PAGES,
     max_chars: int = MAX_TRAINING_CHARS,
-    n_composed: int = 800,
+    n_composed: int = 3000,
 ) -> Weights:
     """Train without hand labels, on at most `max_pages` pages of at most `max_chars`, picked by hash.
 

@@ -74,7 +74,8 @@ class _Composer:
         for _ in range(self._random.randint(0, most)):
             tag, name = self._random.choice(_FURNITURE_TAGS), self._random.choice(FURNITURE_NAMES)
             frames = [*[f"<{tag}>{{}}</{tag}>"] * 4, *[f'<div class="{name}">{{}}</div>'] * 2, "<div hidden>{}</div>"]
-            frames += [f'<section id="{name}"><article>{{}}</article></section>', *["<div>{}</div>"] * unmarked]
+            frames += [f'<section id="{name}"><article>{{}}</article></section>']
+            frames += ["<div>{}</div>", "<div>{}</div>", "{}"] * 3 if unmarked else []
             inner = self._links() if self._random.random() < 0.3 else self._prose(2)
             pieces.append(self._random.choice(frames).format(inner))
         return "".join(pieces) + (self._links() if self._random.random() < 0.2 else "")
@@ -83,8 +84,9 @@ class _Composer:
         """A page with furniture around and inside its content, which may be unmarked or missing."""
         named = f'<div id="{self._random.choice(CONTENT_NAMES)}">{{}}</div>'
         marked = ("<article>{}</article>", "<main>{}</main>", "<main><article>{}</article></main>", named)
-        frame = self._random.choice((*marked, *marked, "<div>{}</div>", "{}", ""))
-        content = frame.format(self._prose(4) + self._furniture(2) + self._prose(3))
+        frame = self._random.choice((*marked, named, "<div>{}</div>", "<div>{}</div>", "{}", ""))
+        second_part = self._furniture(2) + self._prose(3) if self._random.random() < 0.5 else ""
+        content = frame.format(self._prose(4) + second_part)
         before, after = (self._furniture(self._random.choice((0, 2, 3)), frame in marked) for _ in range(2))
         return self._random.choice(("{}", "<div>{}</div>")).format(before + content + after)
 
