@@ -9,7 +9,7 @@ from starmart.operators.frames import labelled, stack
 from starmart.quality.constraints import QualityError
 from starmart.schemas import LOG_FIELDS, REJECTED_LINES, SONG_FIELDS
 from starmart.sources.folders import read_folder, write_folder
-from starmart.sources.json_lines import BLANK, json_object, parse_lines, rejected
+from starmart.sources.json_lines import BLANK, enclosed, only_object, parse_lines, rejected
 from starmart.sources.landing import is_data_file
 
 SOURCE_FIELDS = {"log": LOG_FIELDS, "song": SONG_FIELDS}
@@ -58,7 +58,8 @@ def observed_schema(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Each top-level field that the JSON objects of a delivery hold, with its type and whether it is declared."""
     # Parsed as text, "12" and 12 look alike. An apostrophe put at the start of every JSON string keeps them apart.
     marked = F.regexp_replace("line", _JSON_STRING, "\"'$1\"")
-    objects = _data_lines(lines).select(F.explode(F.array(json_object(marked))).alias("_object"))
+    parsed = _data_lines(lines).select(enclosed(marked).alias("_parsed"))
+    objects = parsed.select(F.explode(F.array(only_object("_parsed"))).alias("_object"))
     names, values = F.col("names"), F.col("values")
     entries = objects.select(
         F.map_keys("_object").alias("names"),

@@ -17,6 +17,13 @@ FITTING = {
     '{"status": null, "length": 1e3, "ts": 9223372036854775807}': (None, None, 2**63 - 1, 1000.0),
     r'{"userId": "\"a\/bé🎵 "}': ('"a/bé\U0001f3b5 ', None, None, None),
     '{"userId": 8}': ("8", None, None, None),
+    '{"userId": 1.50}': ("1.50", None, None, None),
+    '{"ts": 1, "userId": 1e2}': ("1e2", None, 1, None),
+    '{"userId":-0}': ("-0", None, None, None),
+    '{"userId": 1E999}': ("1E999", None, None, None),
+    '{"userId": 0.12345678901234567890123}': ("0.12345678901234567890123", None, None, None),
+    '{"userId": {"a": [1.50, "2.50"]}}': ('{"a":[1.50,"2.50"]}', None, None, None),
+    '{"userId": "1.50 \\" 2"}': ('1.50 " 2', None, None, None),
     '{"userId": true}': ("true", None, None, None),
     '{"userId": [1,"a"]}': ('[1,"a"]', None, None, None),
     '{"status": 1, "status": 2, "userId": "a", "userId": null}': (None, 2, None, None),
@@ -48,6 +55,9 @@ NO_OBJECTS = [
     '{"status": 200},null]}',
     '{"status": 200},"ts": 1',
     '{"status": 200},{}],"more": [1',
+    '{"status": 200},null],"more": [1',
+    '{"ts":1},null],"_ended":true} junk',
+    '],"_items":[{"ts":2}',
     '[{"status": 200}]',
     "{'status': 200}",
     '{"length": NaN}',
