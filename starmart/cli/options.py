@@ -6,9 +6,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.lake import read_lake
-from starmart.schemas import Table
+from starmart.schemas import STAGING_EVENTS, Table
 from starmart.sources.database import Database
-from starmart.sources.staging import Sources, read_json_paths
+from starmart.sources.json_paths import read_json_paths
+from starmart.sources.staging import Sources
 
 
 def add_command(
@@ -62,7 +63,9 @@ def output_arguments(parser: ArgumentParser) -> None:
 def sources(spark: SparkSession, options: Namespace) -> Sources:
     """The sources that the arguments name."""
     usual = Sources.below(options.landing_dir)
-    mapping = read_json_paths(spark, options.json_paths) if options.json_paths else usual.event_mapping
+    mapping = usual.event_mapping
+    if options.json_paths:
+        mapping = read_json_paths(spark, options.json_paths, STAGING_EVENTS.columns)
     return Sources(options.log_data or usual.log_dir, options.song_data or usual.song_dir, mapping)
 
 

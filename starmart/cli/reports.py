@@ -73,9 +73,9 @@ def _usage(spark: SparkSession, options: Namespace) -> None:
 
 
 def _retired(spark: SparkSession, options: Namespace) -> None:
-    """Print the folders that a database no longer reads."""
-    for folder in loaded_database(spark, options).versions.retired_folders():
-        print(folder)
+    """Print the folders and files that a database no longer reads."""
+    for path in loaded_database(spark, options).versions.retired_paths():
+        print(path)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:

@@ -13,6 +13,7 @@ from starmart.operators.joins import lookup_join
 from starmart.operators.plays import plays
 from starmart.schemas import Table
 from starmart.sources.database import Database
+from starmart.sources.folders import in_partitions, partitions_of
 from starmart.sources.scratch import transient_scratch, unique_token
 
 WAITING = "waiting"
@@ -50,9 +51,12 @@ def _store(database: Database, rows: DataFrame, matched_by: str) -> None:
 
 @transient_scratch()
 def load_plays(database: Database, events: DataFrame, songs: DataFrame, artists: DataFrame) -> None:
-    """Add the plays of new log files, matched against the stored songs where that is possible."""
-    matched = with_one_match(plays(events).select(*_PLAY), songs, artists).distinct()
-    _store(database, matched.unionByName(_waiting(database), allowMissingColumns=True), "stored")
+    """Add the plays that are not stored yet, matched against the stored songs where that is possible."""
+    waiting, played = _waiting(database), plays(events).select(*_PLAY)
+    same_files = database.read(PLAY_SONGS).where(in_partitions(partitions_of(played, "file_date")))
+    fresh = played.distinct().join(same_files, ["file_date", "line_no"], "left_anti")
+    matched = with_one_match(fresh, songs, artists, profile=played)
+    _store(database, matched.unionByName(waiting, allowMissingColumns=True), "stored")
 
 
 def rematch(database: Database, records: DataFrame) -> None:

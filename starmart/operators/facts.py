@@ -52,21 +52,25 @@ def best_per_match_key(candidates: DataFrame) -> DataFrame:
     return best.select(*MATCH_KEY, "best.song_id", "best.artist_id")
 
 
-def with_one_match(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+def with_one_match(
+    plays: DataFrame, songs: DataFrame, artists: DataFrame, profile: DataFrame | None = None
+) -> DataFrame:
     """Add the ids of at most one song to each play; any stored name of the song's artist counts.
 
     The dimensions are searched once per distinct thing played. Songs are never multiplied by their artist's names,
-    and the lookup that the plays are joined to is no larger than what they ask for.
+    and the lookup that the plays are joined to is no larger than what they ask for. What is played is read from
+    `profile` if that is a cheaper source of it.
     """
-    played = plays.select(*MATCH_KEY).where(filled(*MATCH_KEY)).distinct()
+    profile = plays if profile is None else profile
+    played = profile.select(*MATCH_KEY).where(filled(*MATCH_KEY)).distinct()
     alike = played.join(as_lookup(songs.select("song_id", "artist_id", "title", "duration")), ["song", "length"])
     names = as_lookup(artists.select("artist_id", "artist_name")).distinct()
     credited = alike.join(names, ["artist_id", "artist"], "left_semi")
-    return lookup_join(plays, materialize(best_per_match_key(credited), "song-lookup"), MATCH_KEY)
+    return lookup_join(plays, materialize(best_per_match_key(credited), "song-lookup"), MATCH_KEY, profile=profile)
 
 
 def numbered_facts(plays: DataFrame, stored: DataFrame, order: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    """The plays with a `songplay_id` that continues the stored ones along `order`, cut to what a fact load needs."""
+    """Matched plays with a `songplay_id` that continues the stored ones along `order`, cut to the fact's columns."""
     last_id = stored.agg(F.max("songplay_id")).first()[0]
-    columns = dict.fromkeys([*order, *PLAY_COLUMNS, *MATCH_KEY, *carry])
+    columns = dict.fromkeys([*order, *PLAY_COLUMNS, "song_id", "artist_id", *carry])
     return with_serial(plays.select(*columns), "songplay_id", 1 if last_id is None else last_id + 1, order)

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from starmart.operators.skew import is_small
 from starmart.sources.scratch import materialize
 
+# Up to this many values are worth handing to a scan as a filter.
+MAX_PUSHED_VALUES = 200
+
 
 def _ordered(order: Sequence[str], columns: Sequence[str]) -> Column:
     return F.struct(*order, *(column for column in columns if column not in order))
@@ -65,17 +68,31 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, order: Sequence[str],
     return merge_changes(target, changes, key, merge)
 
 
+def narrowed(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """Stored rows that include all with one of the batch's non-null values in a column.
+
+    If those values are few they become a filter, by which a scan skips most of a file that is sorted by the column.
+    """
+    values = [row[0] for row in batch.select(column).distinct().limit(MAX_PUSHED_VALUES + 1).collect()]
+    return stored.where(F.col(column).isin(values)) if len(values) <= MAX_PUSHED_VALUES else stored
+
+
+def rows_not_in(batch: DataFrame, others: DataFrame) -> DataFrame:
+    """The distinct batch rows that equal none of the others, nulls counting as equal, in a single shuffle."""
+    both = batch.withColumn("_new", F.lit(True)).union(others.select(*batch.columns, F.lit(False)))
+    return both.groupBy(*batch.columns).agg(F.bool_and("_new").alias("_new")).where("_new").drop("_new")
+
+
 def unseen_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct batch rows that equal no stored row in the batch's columns, nulls counting as equal.
 
-    A large table is first narrowed to the rows whose fingerprint the batch has too, so that its other rows are not
-    shuffled whole. The final comparison is on the values themselves, in the shuffle that makes the batch distinct.
+    A large table of several columns is first narrowed to the rows whose fingerprint the batch has too, so that its
+    other rows are not shuffled whole. The final comparison is on the values themselves.
     """
     stored = stored.select(*batch.columns)
-    if not is_small(stored):
+    if len(batch.columns) > 1 and not is_small(stored):
         fingerprint = F.xxhash64(*batch.columns)
         arrived, kept = (side.select(fingerprint.alias("_fingerprint")).distinct() for side in (batch, stored))
         common = materialize(arrived.join(kept, "_fingerprint"), "fingerprints")
         stored = stored.join(common, fingerprint == F.col("_fingerprint"), "left_semi")
-    both = batch.withColumn("_new", F.lit(True)).unionByName(stored.withColumn("_new", F.lit(False)))
-    return both.groupBy(*batch.columns).agg(F.bool_and("_new").alias("_new")).where("_new").drop("_new")
+    return rows_not_in(batch, stored)

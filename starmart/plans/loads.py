@@ -70,8 +70,8 @@ def append_plays(
     database: Database, events: DataFrame, order: Sequence[str], songs: DataFrame, artists: DataFrame
 ) -> None:
     """Append one fact row per play, with at most one song each and ids that continue the stored ones."""
-    numbered = numbered_facts(listener_plays(events), database.read(SONGPLAYS), order)
-    database.append(SONGPLAYS, with_one_match(numbered, songs, artists))
+    matched = with_one_match(listener_plays(events).select(*order, *PLAY_COLUMNS, *MATCH_KEY), songs, artists)
+    database.append(SONGPLAYS, numbered_facts(matched, database.read(SONGPLAYS), order))
 
 
 def dated_plays(events: DataFrame) -> DataFrame:

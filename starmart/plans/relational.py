@@ -2,7 +2,8 @@
 
 Songs and artists keep the first record of a key. Users keep their first names and take the last loaded level. Time
 is keyed by date. A play matches at most one song, on title, artist name and duration, and stays if it matches none.
-Each load is one commit, and the files it finished are part of that commit, so a restart skips them.
+Each load is one commit, and the files it finished are part of that commit, so a restart skips them. A file is known
+by its full path, whichever folder above it a load is given.
 """
 
 import logging
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.operators.dimensions import daily_time_dimension
-from starmart.operators.facts import numbered_facts, with_one_match
+from starmart.operators.facts import MATCH_KEY, PLAY_COLUMNS, numbered_facts, with_one_match
 from starmart.operators.frames import filled, stack
 from starmart.operators.joins import lookup_join
 from starmart.operators.merge import new_keys, upsert
@@ -82,13 +83,11 @@ def load_songs(database: Database, records: DataFrame, order: Sequence[str], lin
     database.commit(changes | _bad_lines(database, lines))
 
 
-def _file_counts(
-    database: Database, events: DataFrame, loaded: DataFrame, facts: DataFrame, lines: DataFrame | None
-) -> DataFrame:
+def _file_counts(database: Database, events: DataFrame, facts: DataFrame, lines: DataFrame | None) -> DataFrame:
     """The record of each file of a load, also of one whose `lines` gave no event."""
 
     def first_seen(column: str, known: DataFrame, name: str) -> DataFrame:
-        first = loaded.select(column, "path").distinct().groupBy(column).agg(F.min("path").alias("path"))
+        first = facts.groupBy(column).agg(F.min("path").alias("path"))
         return first.join(known.toDF(column), column, "left_anti").select("path", F.lit(True).alias(name))
 
     complete = filled(*PLAY_REQUIRED)
@@ -112,20 +111,24 @@ def _file_counts(
 def _load_files(database: Database, events: DataFrame, order: Sequence[str], lines: DataFrame | None = None) -> None:
     events = with_star_columns(events)
     played, complete = events.where(is_play()), filled(*PLAY_REQUIRED)
-    loaded = numbered_facts(played.where(complete), database.read(SONGPLAYS), order, ["play_date", *USERS.columns])
-    facts = with_one_match(loaded, database.read(SONGS), database.read(ARTISTS))
-    days = daily_time_dimension(loaded, ["songplay_id"])
+    carried = ["play_date", *USERS.columns]
+    needed = played.where(complete).select(*dict.fromkeys([*order, *PLAY_COLUMNS, *MATCH_KEY, *carried]))
+    matched = with_one_match(needed, database.read(SONGS), database.read(ARTISTS))
+    facts = numbered_facts(matched, database.read(SONGPLAYS), order, carried)
+    days = daily_time_dimension(facts, ["songplay_id"])
     changes = {
         SONGPLAYS: facts,
-        USERS: upsert(database.read(USERS), loaded, "user_id", ["songplay_id"], ["level"]),
+        USERS: upsert(database.read(USERS), facts, "user_id", ["songplay_id"], ["level"]),
         TIME: days.join(database.read(TIME), "start_time", "left_anti"),
         REJECTED_PLAYS: played.where(~complete),
-        LOADED_FILES: _file_counts(database, events, loaded, facts, lines),
+        LOADED_FILES: _file_counts(database, events, facts, lines),
     }
     database.commit(changes | _bad_lines(database, lines))
 
 
 def _unfinished(database: Database, rows: DataFrame) -> DataFrame:
+    if not database.partitions(LOADED_FILES.name):
+        return rows
     return lookup_join(rows, database.read(LOADED_FILES).select("path"), ["path"], "left_anti")
 
 
@@ -148,38 +151,44 @@ def load_log(database: Database, events: DataFrame, files_per_commit: int | None
         _load_files(database, portion, ["path", "line_no"])
 
 
-def _report(folder: str, scan: DataFrame, lines: DataFrame) -> FolderReport:
-    report = FolderReport(folder, landing.count_files(scan), lines.select("path").distinct().count())
-    log.info("%s: %d files found, %d processed", folder, report.found, report.processed)
-    return report
+def _report(folder: str, found: int, processed: int) -> FolderReport:
+    log.info("%s: %d files found, %d processed", folder, found, processed)
+    return FolderReport(folder, found, processed)
+
+
+def _count_paths(lines: DataFrame) -> int:
+    return lines.select("path").distinct().count()
 
 
 @transient_scratch()
 def load_song_folder(database: Database, folder: str) -> FolderReport:
     """Load the song files below a folder."""
-    scan = landing.scan_lines(database.spark, folder)
-    lines = landing.read_once(parse_lines(scan, SONG_FIELDS))
+    delivery = landing.Delivery(database.spark, folder, full_paths=True)
+    lines = landing.read_once(parse_lines(delivery.lines(), SONG_FIELDS))
     load_songs(database, accepted(lines), READING_ORDER, lines)
-    return _report(folder, scan, lines)
+    return _report(folder, delivery.count_files(), _count_paths(lines))
 
 
-def _resume_from(database: Database, folder: str) -> str | None:
+def _resume_from(database: Database, delivery: landing.Delivery) -> str | None:
     """A path before which every log file is finished, so that a restart need not open those again."""
-    if database.read(LOADED_FILES).isEmpty():
+    if not database.partitions(LOADED_FILES.name):
         return None
-    files = landing.list_files(database.spark, folder)
+    files = delivery.filled_paths()
     return _unfinished(database, files).agg(F.min("path")).first()[0] or files.agg(F.max("path")).first()[0]
 
 
 @transient_scratch()
 def load_log_folder(database: Database, folder: str, files_per_commit: int | None = None) -> FolderReport:
-    """Load the log files below a folder that no earlier load finished; see `load_log`."""
+    """Load the log files below a folder that no earlier load finished, and log the progress after each commit."""
     database.open_tables(*TABLES)
-    scan = landing.scan_lines(database.spark, folder, _resume_from(database, folder))
+    delivery = landing.Delivery(database.spark, folder, full_paths=True)
+    report = _report(folder, delivery.count_files(), 0)
+    scan = delivery.lines(_resume_from(database, delivery))
     lines = landing.read_once(parse_lines(_unfinished(database, scan), LOG_FIELDS))
     for portion in _portions(database, lines, files_per_commit) if files_per_commit else [lines]:
         _load_files(database, accepted(portion), READING_ORDER, portion)
-    return _report(folder, scan, lines)
+        report = _report(folder, report.found, report.processed + _count_paths(portion))
+    return report
 
 
 def update_relational(database: Database, input_dir: str, files_per_commit: int | None = None) -> list[FolderReport]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 # The fields of one event log line, under their JSON names.
@@ -47,6 +47,10 @@ EVENT_COLUMNS = {name.lower(): sql_type for name, sql_type in LOG_FIELDS.items()
 # The partition column of tables that grow by one partition per load.
 LOAD_ID = "load_id"
 
+# The partition column of tables that are laid out by a hash of their key, and the usual number of its values.
+SHARD = "shard"
+DEFAULT_SHARDS = 8
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Spell a mapping from column names to SQL types as a Spark schema string."""
@@ -73,6 +77,9 @@ class Table:
     partition_by: tuple[str, ...] = ()
     bucket_by: str | None = None
     buckets: int = 0
+    shard_by: tuple[str, ...] = ()
+    shards: int = 0
+    sort_by: tuple[str, ...] = ()
 
     def with_columns(self, **columns: str) -> Table:
         """The same table with columns added or given another type."""
@@ -92,6 +99,14 @@ class Table:
         """The same table with one partition per load, so that a commit adds rows and replaces none."""
         return self.partitioned(**{LOAD_ID: "string"})
 
+    def sharded(self, columns: Sequence[str], shards: int = DEFAULT_SHARDS) -> Table:
+        """The same table in folders by a hash of the columns, and sorted by them, so that a few keys touch little."""
+        return replace(self.partitioned(**{SHARD: "int"}), shard_by=tuple(columns), shards=shards).sorted(*columns)
+
+    def sorted(self, *columns: str) -> Table:
+        """The same partitioned table with each load's part of a partition in few files, sorted by the columns."""
+        return replace(self, sort_by=columns)
+
     def bucketed(self, column: str, buckets: int) -> Table:
         """The same table distributed over `buckets` slices by `column`, and sorted by it."""
         return replace(self, bucket_by=column, buckets=buckets)

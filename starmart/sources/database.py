@@ -8,6 +8,7 @@ points the catalog at them with `ALTER TABLE ... LOCATION`. A table has one writ
 from __future__ import annotations
 
 import atexit
+import logging
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
@@ -16,13 +17,15 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.schemas import LOAD_ID, Table, casts, ddl
+from starmart.schemas import LOAD_ID, SHARD, Table, casts, ddl
 from starmart.session import run_together
 from starmart.sources import storage
 from starmart.sources.folders import in_partitions, partitions_of
 from starmart.sources.scratch import scratch_path, unique_token
 from starmart.sources.versions import CREATED, RESET, Versions, load_id_of
 
+log = logging.getLogger(__name__)
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -38,10 +41,22 @@ def _require_word(text: str, what: str) -> None:
         raise ValueError(f"{what} may hold only letters, digits and underscores: {text!r}")
 
 
+def with_shard(rows: DataFrame, table: Table) -> DataFrame:
+    """Add the `shard` that each row belongs to, if the table has shards."""
+    if not table.shard_by:
+        return rows
+    key = F.xxhash64(*(F.col(name).cast(table.columns[name]) for name in table.shard_by))
+    return rows.withColumn(SHARD, F.pmod(key, F.lit(table.shards)).cast("int"))
+
+
+def _layout(table: Table) -> tuple:
+    return table.partition_by, table.shard_by, table.shards
+
+
 def _by_name(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns, picked by name, in stored order and with the declared types."""
     order = [name for name in table.columns if name not in table.partition_by] + list(table.partition_by)
-    return rows.selectExpr(*casts({name: table.columns[name] for name in order}))
+    return with_shard(rows, table).selectExpr(*casts({name: table.columns[name] for name in order}))
 
 
 def _database_folder(spark: SparkSession, name: str, parent: str | None) -> str:
@@ -61,7 +76,6 @@ class Database:
         self.name = name
         self.folder = _database_folder(spark, name, parent)
         self.versions = Versions(spark, self.folder)
-        self._made_in_this_run = not (spark.catalog.databaseExists(name) or storage.exists(spark, self.folder))
         self._create()
 
     @classmethod
@@ -85,17 +99,15 @@ class Database:
         return database
 
     def reset(self, *tables: Table) -> None:
-        """Drop the database with every table and stream checkpoint in it, and start it again with these empty tables.
+        """Drop everything in the database, make its streams start over, and create these empty tables.
 
-        Files are deleted only if this run made the database. Those of earlier runs are never read again, and
-        `versions.retired_folders` lists them.
+        The dropped tables' files are deleted as far as this run wrote them. The library never deletes any others:
+        nothing reads them again, and `versions.retired_paths` lists them for their owner to remove.
         """
-        if self._made_in_this_run:
-            self._drop()
-            self._create()
-        else:
-            self._drop_tables(self.table_names())
+        self._drop_tables(self.table_names())
         self.versions.complete(self.versions.begin(RESET))
+        if kept := self.versions.free_retired():
+            log.warning("%d paths of earlier runs stay in %s; `starmart retired` lists them", len(kept), self.folder)
         self._create_tables(tables)
 
     def recreate_tables(self, *tables: Table) -> None:
@@ -111,8 +123,11 @@ class Database:
         """
         registered, missing = self.table_names(), {table.name: table for table in tables}
         for stored, history in self.versions.histories(missing).items():
-            if missing.pop(stored.name).columns != stored.columns:
+            declared = missing.pop(stored.name)
+            if declared.columns != stored.columns:
                 raise ValueError(f"{self.name}.{stored.name} exists with other columns: {ddl(stored.columns)}")
+            if _layout(declared) != _layout(stored):
+                raise ValueError(f"{self.name}.{stored.name} exists with other partitions or shards: {_layout(stored)}")
             if stored.name not in registered:
                 self._register(stored, history[0])
                 self._publish(stored, history)
@@ -133,18 +148,24 @@ class Database:
 
     def read(self, table: Table | str) -> DataFrame:
         """A table's rows."""
-        return self.read_stored(table).drop(LOAD_ID)
+        return self.read_stored(table).drop(LOAD_ID, SHARD)
 
     def read_stored(self, table: Table | str) -> DataFrame:
-        """A table's rows as SQL sees them: those of a growing table with the `load_id` that added them."""
+        """A table's rows as SQL sees them, with the `load_id` that added them or the `shard` they lie in, if any."""
         rows = self.spark.table(self._qualified(table if isinstance(table, str) else table.name))
         # Spark takes a partitioned table for huge unless a partition filter makes it look at the files.
-        return rows.where(F.col(LOAD_ID).isNotNull()) if LOAD_ID in rows.columns else rows
+        layout = [column for column in (LOAD_ID, SHARD) if column in rows.columns]
+        return rows.where(F.col(layout[0]).isNotNull()) if layout else rows
 
     def read_matching(self, table: Table, batch: DataFrame) -> DataFrame:
-        """A partitioned table's rows, pruned to the partition values that occur in the batch."""
+        """A partitioned table's rows, pruned to the partitions that the rows of the batch belong in."""
         columns = [column for column in table.partition_by if column != LOAD_ID]
-        return self.read(table).where(in_partitions(partitions_of(batch, *columns) if self._partitions(table) else []))
+        partitions = partitions_of(with_shard(batch, table), *columns) if self.partitions(table.name) else []
+        return self.read_stored(table).where(in_partitions(partitions)).drop(LOAD_ID, SHARD)
+
+    def partitions(self, table_name: str) -> set[str]:
+        """The partitions of a partitioned table, as in `day=2020-01-31`."""
+        return {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self._qualified(table_name)}").collect()}
 
     def location(self, table: Table) -> str:
         """The folder that holds all files of an unpartitioned table."""
@@ -173,10 +194,12 @@ class Database:
         run_together(self.spark, *(partial(self.append, table, rows) for table, rows in contents.items()))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Swap an unpartitioned table's content for `rows`, which may be computed from that content."""
-        if table.partition_by:
-            raise ValueError(f"{table.name} is partitioned; commit the partitions to replace")
-        self.commit({table: rows})
+        """Swap a table's whole content for `rows`, which may be computed from that content."""
+        self.replace_all({table: rows})
+
+    def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
+        """Swap the whole contents of several tables as one step."""
+        self.commit(contents, emptied={table: self.partitions(table.name) for table in contents if table.partition_by})
 
     def commit(
         self,
@@ -195,11 +218,10 @@ class Database:
         _require_word(load_id, "a load id")
         if load_id in (CREATED, RESET):
             raise ValueError(f"the load id {load_id!r} is reserved")
-        if any(table.bucket_by for table in changes):
-            raise ValueError("bucketed tables are loaded by recreating them and appending")
-        if self.has_load(load_id):
+        committed = self.versions.committed()
+        if load_id in map(load_id_of, committed):
             return
-        version = self.versions.begin(load_id)
+        version = self.versions.begin(load_id, committed)
         run_together(self.spark, *(partial(self._write, table, rows, version) for table, rows in changes.items()))
         for table, partitions in (emptied or {}).items():
             for partition in partitions:
@@ -218,13 +240,10 @@ class Database:
     def _create(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {_quoted(self.folder)}")
 
-    def _drop(self) -> None:
-        self.spark.sql(f"DROP DATABASE IF EXISTS `{self.name}` CASCADE")
-
     def _leave_catalog(self) -> None:
         """Drop a scratch database from a catalog that outlives the process, unless the session has stopped."""
         if self.spark.sparkContext._jsc and self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
-            self._drop()
+            self.spark.sql(f"DROP DATABASE IF EXISTS `{self.name}` CASCADE")
 
     def _create_tables(self, tables: Sequence[Table]) -> None:
         if tables:
@@ -233,12 +252,22 @@ class Database:
                 self._register(table, version)
 
     def _drop_tables(self, table_names: Sequence[str]) -> None:
-        """Take tables out of the catalog. That would delete a managed table's files, so its owner must do it."""
-        present = [self._qualified(name) for name in self.table_names() if name in table_names]
-        if managed := [name for name in present if self.spark.catalog.getTable(name).tableType == "MANAGED"]:
-            raise ValueError(f"drop the managed tables first, which deletes their files: {', '.join(managed)}")
-        for name in present:
-            self.spark.sql(f"DROP TABLE {name}")
+        """Take tables and views out of the catalog without deleting a file."""
+        for name in (name for name in self.table_names() if name in table_names):
+            kind = self.spark.catalog.getTable(self._qualified(name)).tableType
+            if kind == "MANAGED":
+                self._detach(name)
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self._qualified(name)}")
+
+    def _detach(self, table_name: str) -> None:
+        """Point someone else's managed table at an unused scratch path, because Spark deletes what it points at."""
+        qualified = self._qualified(table_name)
+        nowhere = _quoted(storage.absolute(self.spark, scratch_path(self.spark, "detached")))
+        is_partitioned = any(column.isPartition for column in self.spark.catalog.listColumns(qualified))
+        for partition in self.partitions(table_name) if is_partitioned else ():
+            self.spark.sql(f"ALTER TABLE {qualified} {_partition_clause(partition)} SET LOCATION {nowhere}")
+        self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION {nowhere}")
+        log.warning("%s is dropped, but its files are left in %s", qualified, self.folder)
 
     def _register(self, table: Table, version: str) -> None:
         clauses = [f"CREATE TABLE {self._qualified(table.name)} ({ddl(table.columns)}) USING parquet"]
@@ -253,17 +282,24 @@ class Database:
     def _write(self, table: Table, rows: DataFrame, version: str) -> None:
         if LOAD_ID in table.partition_by and LOAD_ID not in rows.columns:
             rows = rows.withColumn(LOAD_ID, F.lit(load_id_of(version)))
-        _by_name(rows, table).write.partitionBy(*table.partition_by).parquet(self.versions.folder(table.name, version))
-
-    def _partitions(self, table: Table) -> set[str]:
-        return {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self._qualified(table.name)}").collect()}
+        rows, folder = _by_name(rows, table), self.versions.folder(table.name, version)
+        if table.bucket_by:
+            # Spark writes buckets only through the catalog, so the new folder is briefly a table of its own.
+            passing = self._qualified(f"{table.name}_{unique_token()}")
+            writer = rows.hint("rebalance", table.buckets, table.bucket_by).write.sortBy(table.bucket_by)
+            writer.bucketBy(table.buckets, table.bucket_by).saveAsTable(passing, "parquet", path=folder)
+            self.spark.sql(f"DROP TABLE {passing}")
+            return
+        if table.sort_by:
+            rows = rows.hint("rebalance", *table.partition_by).sortWithinPartitions(*table.partition_by, *table.sort_by)
+        rows.write.partitionBy(*table.partition_by).parquet(folder)
 
     def _publish(self, table: Table, history: Sequence[str]) -> None:
         alter = f"ALTER TABLE {self._qualified(table.name)}"
         if not table.partition_by:
             self.spark.sql(f"{alter} SET LOCATION {_quoted(self.versions.folder(table.name, history[-1]))}")
             return
-        known, additions = self._partitions(table), []
+        known, additions = self.partitions(table.name), []
         for partition, version in self.versions.newest_per_partition(table, history).items():
             location = "LOCATION " + _quoted(f"{self.versions.folder(table.name, version)}/{partition}")
             if partition in known:

@@ -1,8 +1,8 @@
-"""Write-once Parquet folders, as the lake keeps them."""
+"""Parquet folders whose files are written once, as the lake keeps them."""
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.schemas import Table, ddl
@@ -25,18 +25,28 @@ def require_written(spark: SparkSession, root: str, table: Table) -> None:
         raise FileNotFoundError(f"{root}/{table.name} has not been written")
 
 
+def _writer(rows: DataFrame, table: Table, cluster_by: Iterable[str] = ()) -> DataFrameWriter:
+    rows = rows.select(*table.columns)
+    if cluster_by:
+        rows = rows.orderBy(*table.partition_by, *cluster_by)
+    elif table.partition_by:
+        rows = rows.hint("rebalance", *table.partition_by)
+    return rows.write.partitionBy(*table.partition_by)
+
+
 def write_folder(rows: DataFrame, root: str, table: Table, cluster_by: Iterable[str] = ()) -> None:
     """Write `<root>/<table name>`; fail if it exists.
 
     Rows are brought together by partition first, so that a partition gets few files, while a large one is still
     split over many tasks. With `cluster_by`, each file holds one sorted range of those columns.
     """
-    rows = rows.select(*table.columns)
-    if cluster_by:
-        rows = rows.orderBy(*table.partition_by, *cluster_by)
-    elif table.partition_by:
-        rows = rows.hint("rebalance", *table.partition_by)
-    rows.write.partitionBy(*table.partition_by).parquet(f"{root}/{table.name}", mode="errorifexists")
+    _writer(rows, table, cluster_by).parquet(f"{root}/{table.name}", mode="errorifexists")
+
+
+def add_to_folder(rows: DataFrame, root: str, table: Table) -> None:
+    """Add files to the partitions of a written folder that the rows fall in. Stored files are not touched."""
+    require_written(rows.sparkSession, root, table)
+    _writer(rows, table).parquet(f"{root}/{table.name}", mode="append")
 
 
 def read_folder(spark: SparkSession, root: str, table: Table, pattern: str = "") -> DataFrame:
@@ -73,10 +83,15 @@ def partitions_of(rows: DataFrame, *columns: str) -> list[Row]:
 
 
 def in_partitions(partitions: Sequence[Row]) -> Column:
-    """A filter that prunes a scan to the values, null included, that each column has in these partitions."""
-    wanted = F.lit(bool(partitions))
-    for column in partitions[0].asDict() if partitions else ():
+    """A filter that prunes a scan to these partitions, in which values may be null."""
+    columns, wanted = list(partitions[0].asDict()) if partitions else [], F.lit(bool(partitions))
+    for column in columns:
         values = {partition[column] for partition in partitions}
         listed = F.col(column).isin(sorted(values - {None}))
         wanted &= listed | F.col(column).isNull() if None in values else listed
-    return wanted
+    if len(columns) < 2:
+        return wanted
+    # A metastore can use only the lists per column; Spark then narrows them to the combinations that occur.
+    name = F.concat_ws("/", *(F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION)) for column in columns))
+    names = ["/".join(NULL_PARTITION if value is None else value for value in partition) for partition in partitions]
+    return wanted & name.isin(names)

@@ -1,21 +1,26 @@
 """Landing folders: trees of JSON-lines files as the app and the catalogue deliver them.
 
 A location is a folder, which is read at any depth, a single file, or a glob such as `song_data/A/*/*/*.json`.
-As everywhere in Spark, names that start with `.` or `_` are hidden.
+Names that start with `.` or `_`, which Spark hides, are read like any other; see `file_tree`.
 """
 
+import logging
 import re
 from collections.abc import Mapping
 from contextlib import AbstractContextManager
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.frames import constant_rows
 from starmart.session import default_settings
-from starmart.sources import storage
+from starmart.sources import file_tree, storage, task_files
 from starmart.sources.json_lines import accepted, parse_lines
 from starmart.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # The folders of the two sources inside a landing folder.
 LOG_FOLDER = "log_data"
 SONG_FOLDER = "song_data"
@@ -31,7 +36,6 @@ READING_ORDER = ("path", "split", "position")
 TINY_FILE_BYTES = 64 * 1024
 
 _FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{DATA_SUFFIX}"}
-_TEXT_OPTIONS = {**_FILE_OPTIONS, "lineSep": "\n"}
 _SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?"
 
 
@@ -52,36 +56,19 @@ def is_data_file(path: Column) -> Column:
     return path.endswith(DATA_SUFFIX) & ~path.contains(EDITOR_COPIES)
 
 
-def _relative_path(spark: SparkSession, location: str) -> Column:
-    """The path of a scanned file, starting at the location's last name before any pattern."""
-    named_part = re.sub(r"/[^/]*[*?\[{].*", "", storage.absolute(spark, location))
-    levels_above = max(re.sub(_SCHEME_AND_HOST, "", named_part).count("/") - 1, 0)
-    relative = F.regexp_extract("_metadata.file_path", rf"{_SCHEME_AND_HOST}(?:/[^/]+){{{levels_above}}}/(.*)", 1)
-    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("path")
-
-
-def _data_files(files: DataFrame) -> DataFrame:
-    return files.where(is_data_file(F.col("_metadata.file_path")))
-
-
-def _whole_files(spark: SparkSession, location: str) -> DataFrame:
-    with many_small_files(spark):
-        return _data_files(spark.read.format("binaryFile").options(**_FILE_OPTIONS).load(location))
+def _is_data_name(path: str) -> bool:
+    return path.endswith(DATA_SUFFIX) and EDITOR_COPIES not in path
 
 
-def _open(spark: SparkSession, location: str) -> tuple[DataFrame, Column]:
-    """A scan of a location, and its lines. Tiny files are read in one piece; if any is large, files are split."""
-    files = _whole_files(spark, location)
-    if files.where(F.col("_metadata.file_size") > TINY_FILE_BYTES).isEmpty():
-        text = F.regexp_replace(F.col("content").cast("string"), r"\A\uFEFF|\n\z", "")
-        return files, F.explode(F.split(text, "\n"))
-    with many_small_files(spark):
-        return _data_files(spark.read.options(**_TEXT_OPTIONS).text(location)), F.col("value")
+def _decoded(uri: Column | str) -> Column:
+    """A file's URI as `storage.absolute` spells it."""
+    return F.url_decode(F.replace(F.regexp_replace(uri, "^([^/]*)///", "$1/"), F.lit("+"), F.lit("%2B")))
 
 
-def _lines(files: DataFrame, location: str, line: Column) -> DataFrame:
-    split = F.col("_metadata.file_block_start").alias("split")
-    return files.select(_relative_path(files.sparkSession, location), split, line.alias("line"))
+def _relative_to(location: str, full_path: Column) -> Column:
+    """A path from the last name on that an absolute location has before any pattern."""
+    levels_above = max(re.sub(_SCHEME_AND_HOST, "", file_tree.fixed_part(location)).count("/") - 1, 0)
+    return F.regexp_extract(full_path, rf"(?s){_SCHEME_AND_HOST}(?:/[^/]+){{{levels_above}}}/(.*)", 1)
 
 
 def with_position(lines: DataFrame) -> DataFrame:
@@ -89,20 +76,101 @@ def with_position(lines: DataFrame) -> DataFrame:
     return lines.withColumn("position", F.monotonically_increasing_id())
 
 
-def list_files(spark: SparkSession, location: str) -> DataFrame:
-    """The `path` of each data file at a location that is not empty. No file is opened."""
-    return _whole_files(spark, location).select(_relative_path(spark, location))
+class Delivery:
+    """The data files at a location, listed once however often they are read.
 
-
-def scan_lines(spark: SparkSession, location: str, from_path: str | None = None) -> DataFrame:
-    """Every `line` of the data files at a location, with the columns of the reading order.
-
-    Files that sort before `from_path` are not opened.
+    A file's `path` starts at the location's last name before any pattern, or with `full_paths` at its scheme. With
+    `by_pattern`, the location is a glob that alone chooses the files by their whole paths, and may match none.
     """
-    files, line = _open(spark, location)
-    if from_path:
-        files = files.where(_relative_path(spark, location) >= from_path)
-    return with_position(_lines(files, location, line))
+
+    def __init__(self, spark: SparkSession, location: str, full_paths: bool = False, by_pattern: bool = False):
+        self._spark, self._location = spark, storage.absolute(spark, location)
+        self._full_paths, self._by_pattern = full_paths, by_pattern
+
+    def count_files(self) -> int:
+        """How many files there are, empty ones included. The names that Spark listed stay in the JVM."""
+        return len(self._whole_files._jdf.inputFiles()) + len(self._hidden)
+
+    def all_paths(self) -> DataFrame:
+        """The `path` of each file, empty ones included, from a new listing."""
+        files = file_tree.list_tree(self._spark, self._location, lambda file: _is_data_name(file.path))
+        return files.select(self._path(F.col("path")))
+
+    def filled_paths(self) -> DataFrame:
+        """The `path` of each file that is not empty. No file is opened."""
+        return self._whole_files.select(self._path(_decoded("_metadata.file_path"))).union(self.hidden_paths())
+
+    def hidden_paths(self) -> DataFrame:
+        """The `path` of each file that is not empty and that Spark's own sources, such as a stream, skip."""
+        return self._hidden_listing().select("path")
+
+    def lines(self, from_path: str | None = None, to_path: str | None = None) -> DataFrame:
+        """Every `line` with the columns of the reading order. Files outside the range of paths are not opened."""
+        path, wanted = self._path(_decoded("file_path")), F.lit(True)
+        if from_path:
+            wanted &= F.col("path") >= from_path
+        if to_path:
+            wanted &= F.col("path") <= to_path
+        lines = self._visible_lines.select(path, "split", "line").where(wanted)
+        if self._hidden:
+            lines = lines.union(self._lines_of(self._hidden_listing().where(wanted)))
+        return with_position(lines)
+
+    def hidden_lines(self, paths: DataFrame) -> DataFrame:
+        """The `lines` of some of the `hidden_paths`."""
+        return with_position(self._lines_of(self._hidden_listing().join(paths, "path", "left_semi")))
+
+    def records(self, fields: Mapping[str, str]) -> DataFrame:
+        """The records that fit the declared fields, each with the full URI of its file as `path`."""
+        lines = self._visible_lines
+        if self._hidden:
+            lines = lines.union(file_tree.read_lines(self._spark, self._hidden))
+        return accepted(parse_lines(lines.select(F.col("file_path").alias("path"), "line"), fields))
+
+    def _path(self, full_path: Column) -> Column:
+        return (full_path if self._full_paths else _relative_to(self._location, full_path)).alias("path")
+
+    def _scan(self, file_format: str) -> DataFrame:
+        uri, reader = F.col("_metadata.file_path"), self._spark.read.format(file_format).option("lineSep", "\n")
+        with many_small_files(self._spark):
+            if not self._by_pattern:
+                return reader.options(**_FILE_OPTIONS).load(self._location).where(is_data_file(uri))
+            files = reader.load([self._location] if storage.any_match(self._spark, self._location) else [])
+        return files.where(_decoded(uri).rlike(rf"\A{file_tree.glob_regex(self._location)}\z"))
+
+    @cached_property
+    def _whole_files(self) -> DataFrame:
+        return self._scan("binaryFile")
+
+    @cached_property
+    def _visible_lines(self) -> DataFrame:
+        """Tiny files are read in one piece; if any is large, files are split."""
+        files = self._whole_files
+        if files.where(F.col("_metadata.file_size") > TINY_FILE_BYTES).isEmpty():
+            line = F.explode(F.split(F.regexp_replace(F.col("content").cast("string"), r"\A\uFEFF|\n\z", ""), "\n"))
+        else:
+            files, line = self._scan("text"), F.col("value")
+        lines = files.select("_metadata.file_path", "_metadata.file_block_start", line)
+        return lines.toDF("file_path", "split", "line")
+
+    @cached_property
+    def _hidden(self) -> list[file_tree.File]:
+        if not task_files.can_reach(self._location):
+            log.warning("PyArrow cannot open %s, so names that start with '.' or '_' are not read", self._location)
+            return []
+        pattern = self._by_pattern and re.compile(file_tree.glob_regex(self._location), re.DOTALL)
+        is_chosen = pattern.fullmatch if pattern else _is_data_name
+        found = file_tree.list_tree(self._spark, self._location, lambda file: file.is_hidden and is_chosen(file.path))
+        return sorted(map(file_tree.File._make, found.collect()))
+
+    def _hidden_listing(self) -> DataFrame:
+        files = [(file.path, file.size) for file in self._hidden if file.size]
+        listing = constant_rows(self._spark, files, {"location": "string", "size": "bigint"})
+        return listing.select(self._path(F.col("location")), "location", "size")
+
+    def _lines_of(self, listing: DataFrame) -> DataFrame:
+        files = [file_tree.File(row.location, row.size, True) for row in listing.collect()]
+        return file_tree.read_lines(self._spark, files).select(self._path(_decoded("file_path")), "split", "line")
 
 
 def arrival_options(files_per_batch: int | None) -> dict[str, object]:
@@ -112,14 +180,12 @@ def arrival_options(files_per_batch: int | None) -> dict[str, object]:
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The stream of lines of the data files that arrive below a folder."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS | arrival_options(files_per_batch))
-    return _lines(_data_files(reader.text(folder)), folder, F.col("value"))
-
-
-def count_files(scan: DataFrame) -> int:
-    """How many files a scan found, empty ones included. The names stay in the JVM."""
-    return len(scan._jdf.inputFiles())
+    """The stream of lines of the data files that arrive below a folder, other than `Delivery.hidden_paths`."""
+    uri = F.col("_metadata.file_path")
+    files = spark.readStream.options(**_FILE_OPTIONS | arrival_options(files_per_batch)).text(folder, lineSep="\n")
+    path = _relative_to(storage.absolute(spark, folder), _decoded(uri))
+    lines = files.where(is_data_file(uri)).select(path, "_metadata.file_block_start", "value")
+    return lines.toDF("path", "split", "line")
 
 
 def read_once(scanned: DataFrame) -> DataFrame:
@@ -146,10 +212,9 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
 
 def read_records(spark: SparkSession, location: str, fields: Mapping[str, str]) -> DataFrame:
     """The records at a location that fit the declared fields, each with the full URI of its file as `path`."""
-    files, line = _open(spark, location)
-    return accepted(parse_lines(files.select("_metadata.file_path", line).toDF("path", "line"), fields))
+    return Delivery(spark, location).records(fields)
 
 
 def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
     """The `path`, `line_no` and `line` of every line of the data files at a location."""
-    return with_line_numbers(read_once(scan_lines(spark, location))).select("path", "line_no", "line")
+    return with_line_numbers(read_once(Delivery(spark, location).lines())).select("path", "line_no", "line")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -13,10 +12,11 @@ from pyspark.sql import functions as F
 from starmart.functions.identifiers import digits_as_id
 from starmart.functions.numbers import WHOLE_NUMBER, truncate_whole
 from starmart.functions.times import instant
-from starmart.schemas import LOG_FIELDS, SONG_FIELDS, STAGING_EVENTS, STAGING_SONGS, Table
-from starmart.sources import storage
+from starmart.schemas import LOAD_ID, LOG_FIELDS, SONG_FIELDS, STAGING_EVENTS, STAGING_SONGS, Table
 from starmart.sources.database import Database
-from starmart.sources.landing import LOG_FOLDER, SONG_FOLDER, many_small_files, read_records
+from starmart.sources.json_paths import map_lines, read_json_paths
+from starmart.sources.landing import LOG_FOLDER, SONG_FOLDER, many_small_files, read_numbered_lines, read_records
+from starmart.sources.scratch import transient_scratch
 
 # The staged event columns whose JSON field has another name.
 EVENT_MAPPING = {
@@ -35,6 +35,9 @@ CONVERSIONS = {
     ("double", WHOLE_NUMBER): truncate_whole,
 }
 
+# The columns in which a table that is staged through JSON paths may keep the origin of each row.
+ORIGIN = {"path": "string", "line_no": "bigint"}
+
 _JSON_PATH = re.compile(r"\$(?:\.(\w+)|\['(\w+)'\])(.*)")
 
 
@@ -51,14 +54,6 @@ class Sources(NamedTuple):
         return cls(f"{landing_dir}/{LOG_FOLDER}", f"{landing_dir}/{SONG_FOLDER}")
 
 
-def read_json_paths(spark: SparkSession, path: str, table: Table = STAGING_EVENTS) -> dict[str, str]:
-    """The mapping in a JSONPaths file, `{"jsonpaths": ["$['artist']", ...]}`, which has one path per column."""
-    json_paths = json.loads(storage.read_text(spark, path))["jsonpaths"]
-    if len(json_paths) != len(table.columns):
-        raise ValueError(f"{path} has {len(json_paths)} paths, but {table.name} has {len(table.columns)} columns")
-    return dict(zip(table.columns, json_paths, strict=True))
-
-
 def _split_source(source: str) -> tuple[str, str]:
     """A field name or JSON path as its top-level field and the rest of the path."""
     path = _JSON_PATH.fullmatch(source)
@@ -79,7 +74,12 @@ def to_staging(records: DataFrame, table: Table, mapping: Mapping[str, str] | No
         convert = CONVERSIONS.get((types[field.lower()], column_type))
         return (convert(value) if convert else value.try_cast(column_type)).alias(column)
 
-    return records.select(*(staged(column, column_type) for column, column_type in table.columns.items()))
+    return records.select(*(staged(name, sql_type) for name, sql_type in table.columns.items() if name != LOAD_ID))
+
+
+def mapped_fields(fields: Mapping[str, str], mapping: Mapping[str, str] | None) -> dict[str, str]:
+    """The declared fields, and as text any other field that a mapping names."""
+    return dict.fromkeys((_split_source(source)[0] for source in (mapping or {}).values()), "string") | dict(fields)
 
 
 def read_staging(
@@ -89,12 +89,8 @@ def read_staging(
     fields: Mapping[str, str],
     mapping: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The rows of a staging table from the files at a location; lines that do not fit `fields` are skipped.
-
-    A mapped field that is not among the declared `fields` is read as text.
-    """
-    mapped = dict.fromkeys((_split_source(source)[0] for source in (mapping or {}).values()), "string")
-    return to_staging(read_records(spark, location, {**mapped, **fields}), table, mapping)
+    """The rows of a staging table from the files at a location; lines that do not fit `fields` are skipped."""
+    return to_staging(read_records(spark, location, mapped_fields(fields, mapping)), table, mapping)
 
 
 def stage(database: Database, table: Table, rows: DataFrame) -> None:
@@ -112,3 +108,13 @@ def stage_events(database: Database, folder: str, mapping: Mapping[str, str] = E
 def stage_songs(database: Database, folder: str) -> None:
     """Replace `staging_songs` with the song files below a folder, matching fields to columns by name."""
     stage(database, STAGING_SONGS, read_staging(database.spark, STAGING_SONGS, folder, SONG_FIELDS))
+
+
+@transient_scratch()
+def stage_through_paths(database: Database, table: Table, location: str, paths_file: str) -> None:
+    """Replace a staging table of any shape with the JSON lines at a location; see `json_paths.map_lines`.
+
+    The JSONPaths file has one expression for each column other than those of `ORIGIN`, or nothing is loaded.
+    """
+    paths = read_json_paths(database.spark, paths_file, [column for column in table.columns if column not in ORIGIN])
+    stage(database, table, map_lines(read_numbered_lines(database.spark, location), table.columns, paths))

@@ -33,7 +33,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, target = resolve(spark, folder)
     if not filesystem.exists(target):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(target))
+    # The names cross from the JVM in one piece, since a call per entry takes seconds for a year of hourly loads.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(target))
+    if not len(paths):
+        return []
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    parent = paths[0].toString().rpartition("/")[0]
+    return sorted(f",{listed}".split(f",{parent}/")[1:])
 
 
 def absolute(spark: SparkSession, path: str) -> str:

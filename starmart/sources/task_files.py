@@ -8,7 +8,7 @@ import re
 import uuid
 from urllib.parse import quote
 
-from pyarrow import fs
+from pyarrow import ArrowException, fs
 
 _LOCATION = re.compile(r"(?P<scheme>[a-z0-9]+):(?://(?P<authority>[^/]*))?(?P<path>/.*)", re.DOTALL)
 
@@ -27,6 +27,15 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(arrow_uri(location))
 
 
+def can_reach(location: str) -> bool:
+    """Whether PyArrow has a client for an absolute location's file system."""
+    try:
+        resolve(location)
+    except (ArrowException, OSError):
+        return False
+    return True
+
+
 def read(location: str) -> bytes:
     """The content of a file."""
     filesystem, path = resolve(location)

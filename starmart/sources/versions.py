@@ -8,7 +8,7 @@ Folders without a marker are never read. The folder in which a table was created
 
 import json
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
@@ -24,6 +24,9 @@ CREATED, RESET = "created", "reset"
 _DEFINITION_FILE = "_table.json"
 _VERSION_NAME = re.compile(r"\d+-\w+-\w+", re.ASCII)
 
+# The versions that this process began. Only their files may be deleted.
+_begun_in_this_run: set[str] = set()
+
 
 def load_id_of(version: str) -> str:
     """The id of the load that wrote a version."""
@@ -50,10 +53,13 @@ class Versions:
         """The complete versions since the last reset, which is the first of them."""
         return _since_last(RESET, self._below("_commits"))
 
-    def begin(self, load_id: str) -> str:
-        """The name of the next version."""
-        number = max((int(version.split("-")[0]) for version in self.committed()), default=0) + 1
-        return f"{number:08d}-{load_id}-{unique_token()}"
+    def begin(self, load_id: str, committed: Sequence[str] | None = None) -> str:
+        """The name of the version after the `committed` ones, which are listed unless given."""
+        committed = self.committed() if committed is None else committed
+        number = max((int(version.split("-")[0]) for version in committed), default=0) + 1
+        version = f"{number:08d}-{load_id}-{unique_token()}"
+        _begun_in_this_run.add(version)
+        return version
 
     def complete(self, version: str) -> None:
         """Leave the marker from which on a version counts."""
@@ -83,15 +89,33 @@ class Versions:
             for partition in list_partitions(self.spark, self.folder(table.name, version), table.partition_by)
         }
 
-    def retired_folders(self) -> list[str]:
-        """The folders of replaced, dropped and unfinished loads, which may be removed while no job is running."""
-        in_use = {
-            self.folder(table.name, version)
-            for table, history in self.histories().items()
-            for version in (history[0], *self.newest_per_partition(table, history).values())
-        }
-        folders = (self.folder(name, version) for name in self._table_names() for version in self._below(name))
-        return [folder for folder in folders if folder not in in_use]
+    def retired_paths(self) -> list[str]:
+        """What replaced, dropped and unfinished loads left, which may be removed while no job is running."""
+        return [path for _, path in self._retired(self._table_names())]
+
+    def free_retired(self, table_names: Sequence[str] | None = None) -> list[str]:
+        """Delete the retired paths of some or all tables that this run wrote, and return those of earlier runs."""
+        kept = []
+        for version, path in list(self._retired(self._table_names() if table_names is None else table_names)):
+            if version in _begun_in_this_run:
+                filesystem, written = storage.resolve(self.spark, path)
+                filesystem.delete(written, True)
+            else:
+                kept.append(path)
+        return kept
+
+    def _retired(self, table_names: Sequence[str]) -> Iterator[tuple[str, str]]:
+        histories = {table.name: (table, history) for table, history in self.histories(table_names).items()}
+        for name in table_names:
+            table, history = histories.get(name, (None, [None]))
+            in_use = set(self.newest_per_partition(table, history).values()) if table else set()
+            for version in (version for version in self._below(name) if version not in in_use):
+                folder = self.folder(name, version)
+                if version != history[0]:
+                    yield version, folder
+                else:
+                    appended = set(storage.list_names(self.spark, folder)) - {_DEFINITION_FILE}
+                    yield from ((version, f"{folder}/{entry}") for entry in sorted(appended))
 
     def _below(self, name: str) -> list[str]:
         return list(filter(_VERSION_NAME.fullmatch, storage.list_names(self.spark, f"{self.root}/{name}")))

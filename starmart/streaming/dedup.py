@@ -3,25 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.times import utc_date, week_start
-from starmart.operators.merge import unseen_rows
+from starmart.functions.times import utc_date
+from starmart.operators.merge import narrowed, rows_not_in
 from starmart.schemas import EVENT_COLUMNS, Table
 from starmart.sources.database import Database
+from starmart.sources.scratch import materialize
 from starmart.streaming.runner import run_available
 
-UNIQUE_EVENTS = Table("unique_events", EVENT_COLUMNS).partitioned(event_week="date").growing()
+_EVENTS = Table("unique_events", {**EVENT_COLUMNS, "fingerprint": "bigint"})
+UNIQUE_EVENTS = _EVENTS.partitioned(event_day="date").growing().sorted("fingerprint")
+
+
+def _possible_originals(database: Database, batch: DataFrame) -> DataFrame:
+    """The staged events that share a fingerprint with the batch. Of all others, only that column is read."""
+    if not database.partitions(UNIQUE_EVENTS.name):
+        return batch.limit(0)
+    known = database.read_matching(UNIQUE_EVENTS, batch).select("event_day", "fingerprint")
+    common = materialize(known.join(batch.select("fingerprint").distinct(), "fingerprint"), "fingerprints")
+    same_days = narrowed(database.read_matching(UNIQUE_EVENTS, common), common, "fingerprint")
+    return same_days.join(common, "fingerprint", "left_semi")
 
 
 def stage_unique_events(database: Database, events: DataFrame) -> None:
     """Append the events that are not staged yet.
 
     A copy may come arbitrarily late, which rules out a watermark. The staged table is the memory instead: copies
-    share their time, so a batch is compared only with the weeks that its own events fall in.
+    share their time, so a batch is compared only with the days that its own events fall in.
     """
 
     def load(batch: DataFrame, load_id: str) -> None:
-        fresh = unseen_rows(batch, database.read_matching(UNIQUE_EVENTS, batch))
-        database.commit({UNIQUE_EVENTS: fresh.hint("rebalance", "event_week")}, load_id)
+        database.commit({UNIQUE_EVENTS: rows_not_in(batch, _possible_originals(database, batch))}, load_id)
 
-    stream = events.select(*EVENT_COLUMNS, week_start(utc_date(F.col("ts"))).alias("event_week"))
+    fingerprint, day = F.xxhash64(*EVENT_COLUMNS).alias("fingerprint"), utc_date(F.col("ts")).alias("event_day")
+    stream = events.select(*EVENT_COLUMNS, fingerprint, day)
     run_available(stream, database, "stage_unique_events", [UNIQUE_EVENTS], load)

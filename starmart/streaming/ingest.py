@@ -1,6 +1,7 @@
 """Watching the landing folders and loading each new file into the star."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,24 +16,55 @@ from starmart.operators.joins import lookup_join
 from starmart.operators.merge import first_per_key, unseen_rows, upsert
 from starmart.operators.plays import listener_plays
 from starmart.plans.relational import SONG_REQUIRED
-from starmart.schemas import LOAD_ID, LOG_FIELDS, SONG_FIELDS, USERS, Table
+from starmart.schemas import DEFAULT_SHARDS, LOAD_ID, LOG_FIELDS, SONG_FIELDS, Table
 from starmart.session import run_together
 from starmart.sources import landing
 from starmart.sources.database import Database
 from starmart.sources.folders import in_partitions, partitions_of
 from starmart.sources.json_lines import accepted, parse_lines
 from starmart.sources.landing import READING_ORDER
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, transient_scratch, unique_token
 from starmart.streaming.runner import run_available
 
 SONGS = schemas.SONGS.with_columns(path="string").growing()
 ARTISTS = schemas.ARTISTS.with_columns(path="string").growing()
 SONGPLAYS = schemas.SONGPLAYS.without_key().with_columns(path="string", line_no="bigint").growing()
-TIME = schemas.TIME.partitioned(year="int", month="int").growing()
+USERS = schemas.USERS.sharded(["user_id"])
+TIME = schemas.TIME.partitioned(year="int", month="int", day="int").growing().sorted("start_time")
 
+# The files that a job has loaded although their names hide them from Spark's stream, and so from its checkpoint.
+HIDDEN_FILES = Table("ingested_hidden_files", {"job": "string", "path": "string"}).growing()
 
-def _parsed(batch: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    return landing.read_once(parse_lines(landing.with_position(batch), fields))
+Changes = Callable[[DataFrame, str], dict[Table, DataFrame]]
+
+
+def _follow(
+    database: Database,
+    job: str,
+    folder: str,
+    fields: Mapping[str, str],
+    tables: Sequence[Table],
+    changes: Changes,
+    files_per_batch: int | None,
+) -> None:
+    """Commit the `changes` that the parsed lines of each batch of new files make; hidden files are the last batch."""
+    spark = database.spark
+
+    def changes_by(lines: DataFrame, load_id: str) -> dict[Table, DataFrame]:
+        return changes(landing.read_once(parse_lines(lines, fields)), load_id)
+
+    def load(batch: DataFrame, load_id: str) -> None:
+        database.commit(changes_by(landing.with_position(batch), load_id), load_id)
+
+    with landing.many_small_files(spark):
+        run_available(landing.watch_lines(spark, folder, files_per_batch), database, job, [*tables, HIDDEN_FILES], load)
+    delivery = landing.Delivery(spark, folder)
+    hidden = delivery.hidden_paths().withColumn("job", F.lit(job))
+    unread = hidden.join(database.read(HIDDEN_FILES), ["job", "path"], "left_anti")
+    if not unread.isEmpty():
+        with transient_scratch():
+            load_id = f"{job}_hidden_{unique_token()}"
+            database.commit(changes_by(delivery.hidden_lines(unread), load_id) | {HIDDEN_FILES: unread}, load_id)
 
 
 def _catalog_change(database: Database, table: Table, records: DataFrame, load_id: str) -> DataFrame:
@@ -57,14 +89,12 @@ def ingest_catalog(database: Database, song_dir: str, files_per_batch: int | Non
     """
     tables = (SONGS, ARTISTS)
 
-    def load(batch: DataFrame, load_id: str) -> None:
-        records = accepted(_parsed(batch, SONG_FIELDS)).where(filled(*SONG_REQUIRED))
-        changes = (partial(_catalog_change, database, table, records, load_id) for table in tables)
-        database.commit(dict(zip(tables, run_together(database.spark, *changes), strict=True)), load_id)
+    def changes(lines: DataFrame, load_id: str) -> dict[Table, DataFrame]:
+        records = accepted(lines).where(filled(*SONG_REQUIRED))
+        merges = (partial(_catalog_change, database, table, records, load_id) for table in tables)
+        return dict(zip(tables, run_together(database.spark, *merges), strict=True))
 
-    with landing.many_small_files(database.spark):
-        stream = landing.watch_lines(database.spark, song_dir, files_per_batch)
-        run_available(stream, database, "ingest_catalog", tables, load)
+    _follow(database, "ingest_catalog", song_dir, SONG_FIELDS, tables, changes, files_per_batch)
 
 
 def named_songs(database: Database) -> DataFrame:
@@ -74,22 +104,35 @@ def named_songs(database: Database) -> DataFrame:
 
 
 def ingest_plays(
-    database: Database, log_dir: str, songs: DataFrame, artists: DataFrame, files_per_batch: int | None = None
+    database: Database,
+    log_dir: str,
+    songs: DataFrame,
+    artists: DataFrame,
+    files_per_batch: int | None = None,
+    shards: int = DEFAULT_SHARDS,
 ) -> None:
-    """Append the plays of new log files to the fact, upsert their users, and add their start times to time."""
+    """Append the plays of new log files to the fact, upsert their users, and add their start times to time.
 
-    def load(batch: DataFrame, load_id: str) -> None:
-        lines = _parsed(batch, LOG_FIELDS)
+    A batch rewrites only those of the `shards` of users that it has a listener of, and reads only its own days of time.
+    """
+    users = replace(USERS, shards=shards)
+
+    def changes(lines: DataFrame, load_id: str) -> dict[Table, DataFrame]:
         played = listener_plays(accepted(lines))
-        numbered = listener_plays(accepted(landing.with_line_numbers(lines)))
-        times = with_calendar(played.where(filled("start_time")), Weekday.MONDAY_0)
-        changes = {
-            SONGPLAYS: with_one_match(numbered.select("path", "line_no", *PLAY_COLUMNS, *MATCH_KEY), songs, artists),
-            USERS: upsert(database.read(USERS), played, "user_id", READING_ORDER, ["level"]),
-            TIME: unseen_rows(times, database.read_matching(TIME, times)).hint("rebalance", "year", "month"),
-        }
-        database.commit(changes, load_id)
-
-    with landing.many_small_files(database.spark):
-        stream = landing.watch_lines(database.spark, log_dir, files_per_batch)
-        run_available(stream, database, "ingest_plays", (SONGPLAYS, USERS, TIME), load)
+        starts = played.where(filled("start_time")).select("start_time")
+
+        def facts() -> DataFrame:
+            numbered = listener_plays(accepted(landing.with_line_numbers(lines)))
+            return with_one_match(numbered.select("path", "line_no", *PLAY_COLUMNS, *MATCH_KEY), songs, artists, played)
+
+        def upserted() -> DataFrame:
+            return upsert(database.read_matching(users, played), played, "user_id", READING_ORDER, ["level"])
+
+        def new_times() -> DataFrame:
+            same_days = database.read_matching(TIME, with_calendar(starts, Weekday.MONDAY_0))
+            return with_calendar(unseen_rows(starts, same_days), Weekday.MONDAY_0)
+
+        return dict(zip(tables, run_together(database.spark, facts, upserted, new_times), strict=True))
+
+    tables = (SONGPLAYS, users, TIME)
+    _follow(database, "ingest_plays", log_dir, LOG_FIELDS, tables, changes, files_per_batch)

@@ -1,13 +1,16 @@
 """Matching a stream of plays with a stream of catalogue records, whichever side arrives first."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from starmart.operators.facts import MATCH_KEY, as_lookup
 from starmart.operators.frames import filled, stack
 from starmart.operators.joins import lookup_join
-from starmart.operators.merge import unseen_rows
+from starmart.operators.merge import narrowed, unseen_rows
 from starmart.operators.plays import plays
-from starmart.schemas import Table
+from starmart.schemas import DEFAULT_SHARDS, Table
 from starmart.session import run_together
 from starmart.sources.database import Database
 from starmart.sources.folders import in_partitions, partitions_of
@@ -18,35 +21,37 @@ _PLAY = {"file_date": "date", "line_no": "bigint"}
 _TRACK = {"track_id": "string", "song_id": "string", "artist_id": "string"}
 _KEY = {"song": "string", "artist": "string", "length": "double"}
 
-SEEN_PLAYS = Table("seen_plays", _PLAY | _KEY).growing()
-SEEN_TRACKS = Table("seen_tracks", _TRACK | _KEY).growing()
+SEEN_PLAYS = Table("seen_plays", _PLAY | _KEY).sharded(MATCH_KEY).growing()
+SEEN_TRACKS = Table("seen_tracks", _TRACK | _KEY).sharded(MATCH_KEY).growing()
 PLAY_MATCHES = Table("play_matches", _PLAY | _TRACK).growing()
 
 
-def match_streams(database: Database, events: DataFrame, records: DataFrame) -> None:
+def match_streams(database: Database, events: DataFrame, records: DataFrame, shards: int = DEFAULT_SHARDS) -> None:
     """Write each pair of a play and a track with its title, artist and length once both have arrived.
 
     The two sides may be any time apart, so a stream-stream join could never drop its state, and would keep all plays
-    of a hit song in one task. Both sides are kept in tables instead. A batch adds its new plays against all tracks,
-    and the earlier plays against its new tracks.
+    of a hit song in one task. Both sides are kept in tables instead, in `shards` by what they match on. A batch adds
+    its new plays against the tracks of their shards, and its new tracks against the earlier plays of theirs.
     """
+    seen_plays, seen_tracks = (replace(table, shards=shards) for table in (SEEN_PLAYS, SEEN_TRACKS))
+
+    def new_plays(batch: DataFrame) -> DataFrame:
+        played = batch.where(filled("line_no")).select(*_PLAY, *_KEY)
+        same_files = database.read_matching(seen_plays, played).where(in_partitions(partitions_of(played, "file_date")))
+        return materialize(unseen_rows(played, same_files), "new-plays")
+
+    def new_tracks(batch: DataFrame) -> DataFrame:
+        tracks = batch.where(filled("track_id")).select(*_TRACK, *_KEY)
+        return materialize(unseen_rows(tracks, database.read_matching(seen_tracks, tracks)), "new-tracks")
 
     def load(batch: DataFrame, load_id: str) -> None:
-        old_plays, old_tracks = database.read(SEEN_PLAYS), database.read(SEEN_TRACKS)
-        played = batch.where(filled("line_no")).select(*old_plays.columns)
-        tracks = batch.where(filled("track_id")).select(*old_tracks.columns)
-        same_files = old_plays.where(in_partitions(partitions_of(played, "file_date")))
-        new_plays, new_tracks = run_together(
-            database.spark,
-            lambda: materialize(unseen_rows(played, same_files), "new-plays"),
-            lambda: materialize(unseen_rows(tracks, old_tracks), "new-tracks"),
-        )
-        matches = [
-            lookup_join(new_plays, old_tracks.unionByName(new_tracks), MATCH_KEY, "inner"),
-            lookup_join(old_plays, new_tracks, MATCH_KEY, "inner"),
-        ]
-        database.commit({SEEN_PLAYS: new_plays, SEEN_TRACKS: new_tracks, PLAY_MATCHES: stack(matches)}, load_id)
+        played, tracks = run_together(database.spark, partial(new_plays, batch), partial(new_tracks, batch))
+        all_tracks = database.read_matching(seen_tracks, played).unionByName(tracks)
+        earlier_plays = narrowed(database.read_matching(seen_plays, tracks), tracks, "song")
+        pairings = ((played, all_tracks), (earlier_plays, tracks))
+        matches = stack(lookup_join(rows, lookup, MATCH_KEY, "inner") for rows, lookup in pairings)
+        database.commit({seen_plays: played, seen_tracks: tracks, PLAY_MATCHES: matches}, load_id)
 
     both = stack([plays(events).select(*_PLAY, *_KEY), as_lookup(records).select(*_TRACK, *_KEY)])
-    tables = (SEEN_PLAYS, SEEN_TRACKS, PLAY_MATCHES)
+    tables = (seen_plays, seen_tracks, PLAY_MATCHES)
     run_available(both.where(filled(*MATCH_KEY)), database, "match_streams", tables, load)

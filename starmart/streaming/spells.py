@@ -1,17 +1,20 @@
 """Spells of continuous listening, regardless of the app's session ids."""
 
-from pyspark.sql import DataFrame, Row, Window
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import total
 from starmart.functions.times import MINUTE_MS, period_number, week_start
 from starmart.operators.plays import listener_plays
-from starmart.schemas import Table
-from starmart.sources.database import Database
+from starmart.schemas import DEFAULT_SHARDS, SHARD, Table
+from starmart.sources.database import Database, with_shard
+from starmart.sources.folders import in_partitions, partitions_of
 from starmart.sources.scratch import materialize
 from starmart.streaming.runner import run_available
 
-SPELLS = Table(
+_SPELLS = Table(
     "listening_spells",
     {
         "user_id": "bigint",
@@ -20,7 +23,14 @@ SPELLS = Table(
         "plays": "bigint",
         "seconds": "double",
     },
-).partitioned(end_week="date")
+)
+SPELLS = _SPELLS.partitioned(end_week="date").sharded(["user_id"])
+
+# For each partition of the spells, a span of time that holds all of them.
+SPELL_SPANS = Table(
+    "listening_spell_spans",
+    {"end_week": "date", "spell_shard": "int", "started_at": "timestamp_ntz", "last_play_at": "timestamp_ntz"},
+)
 
 
 def _with_end_week(spells: DataFrame) -> DataFrame:
@@ -62,40 +72,44 @@ def _joined_up(pieces: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
-def _affected_weeks(stored: DataFrame, fragments: DataFrame, gap_minutes: int) -> list[str]:
-    """The weeks in which a fragment ends, or a stored spell that may lie within the gap of one."""
+def _spans(pieces: DataFrame) -> DataFrame:
+    """The span of the spells, or of the spans, in each partition."""
+    first, last = F.min("started_at").alias("started_at"), F.max("last_play_at").alias("last_play_at")
+    return pieces.groupBy("end_week", SHARD).agg(first, last)
 
-    def spans(pieces: DataFrame, margin: int) -> list[Row]:
-        first = F.timestamp_add("MINUTE", F.lit(-margin), F.min("started_at"))
-        last = F.timestamp_add("MINUTE", F.lit(margin), F.max("last_play_at"))
-        days = (F.unix_date(time.cast("date")) for time in (first, last))
-        return pieces.groupBy(F.col("end_week").cast("string")).agg(*days).collect()
 
-    arrived = spans(fragments, gap_minutes)
-    near = (
-        week
-        for week, first_day, last_day in [*arrived, *spans(stored, 0)]
-        if any(first_day <= until and since <= last_day for _, since, until in arrived)
-    )
-    return sorted(set(near))
+def _affected_partitions(known: DataFrame, arrived: DataFrame, gap_minutes: int) -> list[Row]:
+    """The partitions of the arrived spans, and those of the known spans that lie within the gap of one."""
+
+    def reaches(earlier: str, later: str) -> Column:
+        reach = F.timestamp_add("MINUTE", F.lit(gap_minutes), F.col(f"{earlier}.last_play_at"))
+        return F.col(f"{later}.started_at") <= reach
+
+    same_shard = F.col(f"known.{SHARD}") == F.col(f"arrived.{SHARD}")
+    close = same_shard & reaches("known", "arrived") & reaches("arrived", "known")
+    near = known.alias("known").join(arrived.alias("arrived"), close, "left_semi")
+    return partitions_of(near.unionByName(arrived), "end_week", SHARD)
 
 
-def track_spells(database: Database, events: DataFrame, gap_minutes: int = 30) -> None:
+def track_spells(database: Database, events: DataFrame, gap_minutes: int = 30, shards: int = DEFAULT_SHARDS) -> None:
     """Keep each listener's spells: runs of plays that start at most `gap_minutes` apart.
 
-    A late play can extend a stored spell or join two into one. A batch therefore rewrites the weeks that its plays
-    come near, and in those puts the spells of its own listeners together again.
+    A late play can extend a stored spell or join two into one. Spells lie by the week they end in and by `shards` of
+    listeners. A batch rewrites only the partitions that its plays come near, which a table of their spans tells.
     """
+    table = replace(SPELLS, shards=shards)
 
     def load(batch: DataFrame, load_id: str) -> None:
         fragments = materialize(_fragments(batch, gap_minutes), "fragments")
-        weeks = _affected_weeks(database.read(SPELLS), fragments, gap_minutes)
-        stored = database.read(SPELLS).where(F.col("end_week").isin(weeks))
+        known = database.read(SPELL_SPANS).withColumnRenamed("spell_shard", SHARD)
+        affected = _affected_partitions(known, _spans(with_shard(fragments, table)), gap_minutes)
+        stored = database.read_stored(table).where(in_partitions(affected)).drop(SHARD)
         listeners = fragments.select("user_id").distinct()
         reopened, untouched = (stored.join(listeners, "user_id", how) for how in ("left_semi", "left_anti"))
-        spells = untouched.unionByName(_joined_up(reopened.unionByName(fragments), gap_minutes))
-        emptied = {SPELLS: [f"end_week={week}" for week in weeks]}
-        database.commit({SPELLS: spells.hint("rebalance", "end_week")}, load_id, emptied)
+        joined = materialize(_joined_up(reopened.unionByName(fragments), gap_minutes), "spells")
+        spans = _spans(known.unionByName(_spans(with_shard(joined, table)))).withColumnRenamed(SHARD, "spell_shard")
+        emptied = {table: [f"end_week={week}/{SHARD}={shard}" for week, shard in affected]}
+        database.commit({table: untouched.unionByName(joined), SPELL_SPANS: spans}, load_id, emptied)
 
     stream = listener_plays(events, "start_time").select("user_id", "ts", "start_time", "length")
-    run_available(stream, database, "track_spells", [SPELLS], load)
+    run_available(stream, database, "track_spells", [table, SPELL_SPANS], load)

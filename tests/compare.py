@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from starmart.sources.database import Database
 from starmart.sources.datasets import DATASETS
 
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -58,3 +59,8 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
+
+
+def data_files(database: Database, table_name: str = "") -> set[Path]:
+    """The Parquet files below the folder of a database or of one of its tables, whether or not they are in use."""
+    return set(Path(database.folder.removeprefix("file:"), table_name).rglob("*.parquet"))

@@ -23,7 +23,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
-    "spark.sql.codegen.wholeStage": "false",
     "spark.sql.ui.explainMode": "simple",
 }
 
@@ -55,6 +54,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the data folders sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -72,8 +73,8 @@ def landing_dir(tmp_path: Path) -> str:
 
 @pytest.fixture
 def nothing_is_small(spark: SparkSession) -> Iterator[None]:
-    """Make jobs take the paths that they take on large inputs: shuffled, salted and split."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    """Make jobs take the paths of large inputs: shuffled, salted and split. Their many tiny stages are not compiled."""
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.codegen.wholeStage": False}):
         yield
 
 

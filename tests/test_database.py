@@ -10,8 +10,9 @@ from starmart.operators.frames import constant_rows
 from starmart.operators.skew import is_small
 from starmart.schemas import Table
 from starmart.session import run_together
-from starmart.sources import scratch, storage
+from starmart.sources import scratch, storage, versions
 from starmart.sources.database import Database
+from tests.compare import data_files, plan_of
 
 PLAIN = Table("plain", {"id": "bigint"})
 GROWING = Table("growing", {"id": "bigint"}).growing()
@@ -35,6 +36,7 @@ def in_new_process(database):
     """The database as a later process finds it: on disk, with a catalog that has forgotten its tables."""
     for name in database.table_names():
         database.spark.sql(f"DROP TABLE {database.name}.{name}")
+    versions._begun_in_this_run.clear()
     return Database.existing(database.spark, database.name)
 
 
@@ -90,9 +92,28 @@ def test_the_size_of_a_growing_table_is_known(spark):
 def test_a_reset_drops_everything_that_this_run_stored(spark):
     database = Database.scratch(spark, {PLAIN: spark.range(2), GROWING: spark.range(2)})
     old_folder = database.location(PLAIN)
-    database.reset(PLAIN)
+    Database(spark, database.name).reset(PLAIN)
     assert (database.table_names(), ids(database, PLAIN)) == (["plain"], [])
     assert not storage.exists(spark, old_folder)
+    assert not data_files(database)
+
+
+def test_a_reset_drops_the_tables_and_views_of_others_but_not_their_files(spark):
+    database = in_new_process(Database.scratch(spark, {PLAIN: spark.range(2)}))
+    spark.sql(f"CREATE TABLE {database.name}.managed USING parquet AS SELECT 1 AS id")
+    spark.sql(f"CREATE TABLE {database.name}.split USING parquet PARTITIONED BY (day) AS SELECT 1 AS id, 2 AS day")
+    spark.sql(f"CREATE VIEW {database.name}.seen AS SELECT 1 AS id")
+    files = data_files(database)
+    database.reset(GROWING)
+    assert (database.table_names(), data_files(database)) == (["growing"], files)
+
+
+def test_a_bucketed_table_is_replaced_in_one_step(spark):
+    table = PLAIN.bucketed("id", 3)
+    database = Database.scratch(spark, {table: spark.range(9)})
+    database.replace(table, database.read(table).where("id < 4"))
+    assert (database.table_names(), ids(database, table)) == (["plain"], [0, 1, 2, 3])
+    assert "Exchange" not in plan_of(database.read(table).distinct())
 
 
 def test_a_reset_retires_the_files_of_earlier_runs_without_deleting_them(spark):
@@ -104,25 +125,25 @@ def test_a_reset_retires_the_files_of_earlier_runs_without_deleting_them(spark):
     assert not database.has_load(Database.INITIAL_LOAD)
     assert database.checkpoint_folder("job") != old_checkpoint
     assert storage.exists(spark, old_folder)
-    assert old_folder in database.versions.retired_folders()
+    assert old_folder in database.versions.retired_paths()
 
 
 def test_only_folders_that_nothing_reads_are_retired(spark):
     database = Database.scratch(spark, {PLAIN: spark.range(1), BY_DAY: on_days(spark, mon=1, tue=2)})
     replaced = database.location(PLAIN)
     database.commit({PLAIN: spark.range(2), BY_DAY: on_days(spark, mon=3)})
-    assert database.versions.retired_folders() == [replaced]
+    assert database.versions.retired_paths() == [replaced]
 
 
 def test_tables_of_another_shape_or_owner_are_refused(spark):
     database = Database.scratch(spark, {PLAIN: spark.range(1)})
     with pytest.raises(ValueError, match="other columns"):
         database.open_tables(PLAIN.with_columns(id="string"))
+    with pytest.raises(ValueError, match="other partitions"):
+        database.open_tables(PLAIN.partitioned(id="bigint"))
     spark.sql(f"CREATE TABLE {database.name}.growing (id bigint) USING parquet")
     with pytest.raises(ValueError, match="did not create: growing"):
         database.open_tables(GROWING)
-    with pytest.raises(ValueError, match="managed tables"):
-        Database(spark, database.name).reset(PLAIN)
     assert (database.table_names(), ids(database, PLAIN)) == (["growing", "plain"], [0])
 
 

@@ -3,11 +3,13 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.quality.constraints import QualityError
-from starmart.quality.deliveries import quarantine
-from starmart.schemas import STAGING_EVENTS, STAGING_SONGS
-from starmart.sources import landing, staging
+from starmart.quality.deliveries import file_manifest, quarantine
+from starmart.schemas import LOG_FIELDS, STAGING_EVENTS, STAGING_SONGS, Table
+from starmart.sources import file_tree, landing, staging
+from starmart.sources.json_paths import read_json_paths
 from tests.compare import assert_rows
 from tests.fixtures import session_settings
 from tests.samples import at, event, land, ms, record
@@ -39,13 +41,13 @@ def test_data_files_are_found_at_any_depth(spark, tree):
     expected = [("data/top.json", 1, "1"), ("data/A/C/deep.json", 1, "4")]
     expected += [(odd_name, 1, "2"), (odd_name, 2, ""), (odd_name, 3, "3")]
     assert_rows(landing.read_numbered_lines(spark, f"{tree}/"), expected)
-    assert_rows(landing.list_files(spark, tree), {(path,) for path, _, _ in expected})
-    assert landing.count_files(landing.scan_lines(spark, tree)) == 4
+    assert_rows(landing.Delivery(spark, tree).filled_paths(), {(path,) for path, _, _ in expected})
+    assert landing.Delivery(spark, tree).count_files() == 4
 
 
 def test_a_glob_or_a_file_narrows_the_scan(spark, tree):
-    assert_rows(landing.scan_lines(spark, f"{tree}/*/C/*.json").select("path", "line"), [("data/A/C/deep.json", "4")])
-    assert_rows(landing.scan_lines(spark, f"{tree}/top.json").select("path", "line"), [("top.json", "1")])
+    for location, expected in (("*/C/*.json", ("data/A/C/deep.json", "4")), ("top.json", ("top.json", "1"))):
+        assert_rows(landing.Delivery(spark, f"{tree}/{location}").lines().select("path", "line"), [expected])
 
 
 @pytest.mark.usefixtures("either_reader")
@@ -58,7 +60,7 @@ def test_only_line_feeds_end_a_line(spark, tmp_path):
 @pytest.mark.usefixtures("either_reader")
 def test_files_before_the_starting_path_are_not_opened(spark, tmp_path):
     folder = land(tmp_path / "data", {"1.json": ["old"], "2.json": ["new"]})
-    scan = landing.scan_lines(spark, folder, from_path="data/2.json")
+    scan = landing.Delivery(spark, folder).lines(from_path="data/2.json")
     (tmp_path / "data" / "1.json").unlink()
     assert_rows(scan.select("line"), [("new",)])
 
@@ -67,7 +69,7 @@ def test_files_before_the_starting_path_are_not_opened(spark, tmp_path):
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
     folder = land(tmp_path / "data", {"large.json": [f"line {number}" for number in range(1, 20_001)]})
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 15_000}):
-        assert landing.scan_lines(spark, folder).select("split").distinct().count() > 10
+        assert landing.Delivery(spark, folder).lines().select("split").distinct().count() > 10
         numbered = landing.read_numbered_lines(spark, folder).select("line_no", "line")
     assert_rows(numbered, [(number, f"line {number}") for number in range(1, 20_001)])
 
@@ -95,12 +97,12 @@ def test_a_json_paths_file_maps_fields_by_position(spark, database, tmp_path):
     land(tmp_path, {"paths.txt": [{"jsonpaths": list(paths.values())}], "short.txt": [{"jsonpaths": ["$.artist"]}]})
     folder = land(tmp_path, {"log.json": [event(title="Renamed", device={"names": ["a", "b"]})]})
 
-    staging.stage_events(database, folder, staging.read_json_paths(spark, f"{tmp_path}/paths.txt"))
+    staging.stage_events(database, folder, read_json_paths(spark, f"{tmp_path}/paths.txt", STAGING_EVENTS.columns))
 
     staged = database.read(STAGING_EVENTS).select("song", "user_agent", "location", "session_id")
     assert_rows(staged, [("Renamed", "b", None, 5)])
     with pytest.raises(ValueError, match="18 columns"):
-        staging.read_json_paths(spark, f"{tmp_path}/short.txt")
+        read_json_paths(spark, f"{tmp_path}/short.txt", STAGING_EVENTS.columns)
 
 
 def test_a_strict_quarantine_fails_only_on_bad_lines(spark, tmp_path):
@@ -111,3 +113,57 @@ def test_a_strict_quarantine_fails_only_on_bad_lines(spark, tmp_path):
         quarantine({"log": bad}, f"{tmp_path}/second", strict=True)
     written = spark.read.parquet(f"{tmp_path}/second/rejected_lines")
     assert_rows(written.select("source", "path", "line_no", "reason"), [("log", "bad/1.json", 2, "not_object")])
+
+
+class TestNamesThatSparkHides:
+    NAMES = ("a.json", "_b.json", ".d.json", "_late/c.json", "x/_k=1/e f+.json", "x/.y/_g%41.json", "_metadata/h.json")
+
+    @pytest.fixture
+    def folder(self, tmp_path):
+        files = {name: [event(song=name)] for name in (*self.NAMES, "_late/.ipynb_checkpoints/c.json", "_b.json.tmp")}
+        return land(tmp_path / "_in box", files | {"_empty.json": []})
+
+    @pytest.mark.parametrize("wide_level", [file_tree.WIDE_LEVEL, 1], ids=["narrow tree", "wide tree"])
+    def test_each_is_staged_once_as_the_manifest_says(self, spark, database, folder, monkeypatch, wide_level):
+        monkeypatch.setattr(file_tree, "WIDE_LEVEL", wide_level)
+        staging.stage_events(database, folder)
+        assert_rows(database.read(STAGING_EVENTS).select("song"), [(name,) for name in self.NAMES])
+        manifest = file_manifest(landing.read_numbered_lines(spark, folder), LOG_FIELDS)
+        assert_rows(manifest.select("path", "records"), [(f"_in box/{name}", 1) for name in self.NAMES])
+        assert landing.Delivery(spark, folder).count_files() == len(self.NAMES) + 1
+
+    @pytest.mark.parametrize(
+        ("pattern", "by_pattern", "expected"),
+        [("*", False, NAMES), ("{_l,x}*/[a-c].json", False, NAMES[3:4]), ("*n", True, NAMES[:3]), ("none/*", True, ())],
+    )
+    def test_patterns_reach_them(self, spark, folder, pattern, by_pattern, expected):
+        records = landing.Delivery(spark, f"{folder}/{pattern}", by_pattern=by_pattern).records({"song": "string"})
+        assert_rows(records.select("song"), [(name,) for name in expected])
+
+    def test_a_large_one_is_read_in_splits(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(file_tree, "SPLIT_BYTES", 7)
+        lines = ["a" * (number % 17) for number in range(1, 60)]
+        (tmp_path / "_1.json").write_text("\ufeff" + "\n".join(lines))
+        assert_rows(landing.read_numbered_lines(spark, str(tmp_path)).select("line_no", "line"), enumerate(lines, 1))
+
+
+def test_json_paths_reach_into_nested_values_strictly(database, tmp_path):
+    table = Table("mapped", {"line_no": "bigint", "at": "timestamp_ntz", "kind": "string", "n": "int", "tag": "string"})
+    fitting = {
+        '{"ts": -1, "device": {"kind": "a\\"b", "n": 7}, "tags": [0, 1.50], "status": "x"}': (-1, 'a"b', 7, "1.50"),
+        '{"device": "{\\"kind\\": \\"text\\"}", "tags": {"1": "object"}, "TS": "x"}': (None, None, None, None),
+        '{"device": [{"kind": "list"}], "tags": "[1, 2]"}': (None, None, None, None),
+        '{"device": {"n": "bad"}, "device": 5, "tags": [null, {"a": [1e2]}]}': (None, None, None, '{"a":[1e2]}'),
+        '{"device": {"kind": 1, "kind": true, "n": "bad", "n": -0}, "ts": "x", "ts": null}': (None, "true", 0, None),
+    }
+    misfits = ['{"device": {"n": "7"}}', '{"device": {"n": 7.0}}', '{"device": {"n": 2147483648}}', '{"ts": [1]}']
+    folder = land(tmp_path / "in", {"1.json": [*fitting, *misfits, "{} {}", "{1: 2}", '{"ts": 01}', ""]})
+    paths = ["$['ts']", "$.device.kind", "$['device']['n']", "$.tags[1]"]
+    land(tmp_path, {"paths": [{"jsonpaths": paths}], "short": [{"jsonpaths": paths[1:]}]})
+
+    staging.stage_through_paths(database, table, folder, f"{tmp_path}/paths")
+    with pytest.raises(ValueError, match="3 paths for 4 columns"):
+        staging.stage_through_paths(database, table, folder, f"{tmp_path}/short")
+
+    staged = database.read(table).withColumn("at", F.expr("timestampdiff(MILLISECOND, TIMESTAMP_NTZ '1970-01-01', at)"))
+    assert_rows(staged, [(number, *values) for number, values in enumerate(fitting.values(), 1)])

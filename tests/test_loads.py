@@ -87,6 +87,7 @@ def test_late_plays_touch_only_the_days_that_gain_an_event(spark, database):
 
 def test_a_rematch_fills_in_waiting_plays_and_never_changes_a_match(spark, database):
     stored = tracks(spark, record(song_id="S5"))
+    rematch.load_plays(database, log(spark, event(), event(song="New")), stored, stored)
     rematch.load_plays(database, log(spark, event(), event(song="New"), event(song="Newer")), stored, stored)
     rematch.rematch(database, tracks(spark, record(), record(song_id="S6", title="New")))
     rematch.rematch(database, tracks(spark, record(song_id="S0", title="New"), record(song_id="S7", title="Newer")))

@@ -1,16 +1,18 @@
 """Streams resume where they stopped, count late rows, and load nothing twice."""
 
+from contextlib import contextmanager
 from datetime import date
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from starmart.schemas import USERS
-from starmart.sources.database import Database
+from starmart.schemas import SHARD, USERS
+from starmart.sources.database import Database, with_shard
 from starmart.streaming import dedup, ingest, matches, spells, totals, users
 from starmart.streaming.runner import watch_dataset
-from tests.compare import assert_rows
+from tests.compare import assert_rows, data_files
 from tests.samples import at, event, frame, in_file, land, ms, record, write_parquet
 
 
@@ -135,3 +137,78 @@ def test_a_late_play_joins_two_spells_across_the_end_of_a_week(database, deliver
         database.read(spells.SPELLS).drop("end_week"),
         [(1, at(**sunday), at(**monday), 6, 802.0), (1, at(**apart), at(**apart), 2, 401.0)],
     )
+
+
+def test_files_with_hidden_names_enter_a_stream_once(spark, database, tmp_path):
+    names = ["a.json", "_b.json", ".d.json", "_late/c.json"]
+    folder = land(tmp_path / "log", {name: [event()] for name in names})
+    catalog = frame(spark, "song_records", [record()])
+    for _ in range(2):
+        ingest.ingest_plays(database, folder, catalog, catalog)
+    assert_rows(database.read(ingest.SONGPLAYS).select("path", "line_no"), [(f"log/{name}", 1) for name in names])
+    assert database.read(ingest.TIME).count() == 1
+
+
+class TestSmallBatchAfterLongHistory:
+    """The stored files that a batch has no business with are made unreadable, and must still be in use after it."""
+
+    HISTORY = [event(ts=ms(days=9 * n), userId=str(n), song=f"Song {n}") for n in range(8)]
+
+    @staticmethod
+    @contextmanager
+    def only_open(database, table, folder):
+        files = data_files(database, table.name)
+        fenced = {path: path.read_bytes() for path in files if f"/{folder}/" not in str(path)}
+        assert len(fenced) >= 3
+        for path, content in fenced.items():
+            path.write_bytes(bytes(len(content)))
+        yield
+        for path, content in fenced.items():
+            path.write_bytes(content)
+        in_use = database.read_stored(table).select("_metadata.file_path").collect()
+        assert {Path(row.file_path.removeprefix("file:")) for row in in_use} >= set(fenced)
+
+    @staticmethod
+    def shard_of(spark, table, key):
+        row = with_shard(spark.sql(f"SELECT {key}"), table).first()
+        return f"{SHARD}={row[SHARD]}"
+
+    def test_deduplication_reads_only_the_days_of_the_batch(self, database, deliver):
+        dedup.stage_unique_events(database, deliver(*self.HISTORY, *(event(status=code) for code in range(9))))
+        with self.only_open(database, dedup.UNIQUE_EVENTS, "event_day=2020-01-06"):
+            dedup.stage_unique_events(database, deliver(self.HISTORY[0], event()))
+        assert database.read(dedup.UNIQUE_EVENTS).count() == 18
+        for path in data_files(database):
+            fingerprints = pq.ParquetFile(path).read()["fingerprint"].to_pylist()
+            assert fingerprints == sorted(fingerprints)
+
+    def test_spells_rewrite_only_the_week_and_shard_of_the_listener(self, spark, database, deliver):
+        spells.track_spells(database, deliver(*self.HISTORY, *(event(userId=str(n)) for n in range(1, 9))))
+        folder = f"end_week=2020-01-06/{self.shard_of(spark, spells.SPELLS, '0 AS user_id')}"
+        with self.only_open(database, spells.SPELLS, folder):
+            spells.track_spells(database, deliver(event(userId="0", ts=ms(minutes=5))))
+        assert_rows(database.read(spells.SPELLS).groupBy("plays").count(), [(2, 15), (4, 1)])
+
+    def test_a_new_track_meets_only_the_plays_of_its_shard(self, spark, database, deliver, tmp_path):
+        def match(*events, **track):
+            write_parquet(tmp_path / "tracks" / f"{track['track_id']}.parquet", "song_records", [record(**track)])
+            tracks = watch_dataset(spark, f"{tmp_path}/tracks", "song_records")
+            matches.match_streams(database, deliver(*events), tracks)
+
+        match(*self.HISTORY, track_id="T1")
+        shard = self.shard_of(spark, matches.SEEN_PLAYS, "'Song 3' AS song, 'Lumen' AS artist, 200.5 AS length")
+        with self.only_open(database, matches.SEEN_PLAYS, shard):
+            match(track_id="T2", title="Song 3")
+        assert_rows(database.read(matches.PLAY_MATCHES).select("line_no", "track_id"), [(4, "T2")])
+
+    def test_ingestion_touches_only_its_days_of_time_and_shards_of_users(self, spark, database, tmp_path):
+        catalog = frame(spark, "song_records", [record()])
+        ingest.ingest_plays(database, land(tmp_path, {"1.json": self.HISTORY}), catalog, catalog)
+        batch = {"2.json": [event(userId="0", level="paid"), event(userId="0", level="paid", ts=ms(hours=1))]}
+        with (
+            self.only_open(database, ingest.TIME, "month=1/day=6"),
+            self.only_open(database, ingest.USERS, self.shard_of(spark, ingest.USERS, "0 AS user_id")),
+        ):
+            ingest.ingest_plays(database, land(tmp_path, batch), catalog, catalog)
+        assert_rows(database.read(USERS).groupBy("level").count(), [("free", 7), ("paid", 1)])
+        assert database.read(ingest.TIME).count() == 9
