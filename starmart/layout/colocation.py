@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import filled
-from starmart.operators.skew import hot_keys, is_hot
+from starmart.operators.skew import hot_values
 from starmart.schemas import SONGPLAYS, SONGS, ddl
 from starmart.sources.database import Database
 
@@ -28,12 +28,13 @@ def song_totals(database: Database, slices: int) -> DataFrame:
     """Plays, listeners and seconds per song, from the co-located tables.
 
     One task totals and joins each slice, with no shuffle. A song with more plays than an average slice would hold
-    that task up, so such songs are read as plain splittable files and totalled across tasks.
+    that task up, so such songs are read as plain splittable files and totalled across tasks. The files are sorted
+    by song, so that scan skips the rows of all others.
     """
     songplays, songs = database.read(SONGPLAYS).where(filled("song_id")), database.read(SONGS)
-    hits = hot_keys(songplays, ["song_id"], slices)
+    hits = hot_values(songplays, F.col("song_id"), slices)
     if not hits:
         return _totals(songplays, songs)
-    is_hit = is_hot(["song_id"], hits)
+    is_hit = F.col("song_id").isin(list(hits))
     unsliced = database.spark.read.schema(ddl(SONGPLAYS.columns)).parquet(database.location(SONGPLAYS))
     return _totals(songplays.where(~is_hit), songs).unionByName(_totals(unsliced.where(is_hit), songs))

@@ -86,6 +86,14 @@ def test_colocated_tables_are_sorted_and_totalled_without_a_shuffle(spark, datab
     assert_rows(disk_usage(database, [SONGPLAYS]), expected)
 
 
+def test_a_hit_song_is_totalled_from_a_scan_that_is_filtered_to_it(spark, database):
+    plays = frame(spark, "stored_plays", [{"song_id": f"S{max(number, 30)}", "user_id": 1} for number in range(40)])
+    store_colocated(database, plays, frame(spark, "stored_songs", [record(song_id="S30")]), slices=4)
+    totals = song_totals(database, slices=4)
+    assert plan_of(totals).count("PushedFilters: [IsNotNull(song_id), EqualTo(song_id,S30)]") == 2
+    assert_rows(totals.select("song_id", "plays"), [("S30", 31)])
+
+
 def test_disk_usage_accounts_for_every_row(spark, odd_dir):
     counted = Counter()
     for row in queries.slice_disk_usage(spark, odd_dir).collect():
