@@ -1,64 +1,46 @@
 """A vector per song, close for songs that are played near each other.
 
-Sessions are cut into passages of consecutive plays. Songs start from random vectors; a passage then takes the sum
-of its songs' vectors, and a song the sum of its passages', a few times over. This is iterated random projection
-(Chen et al., "Fast and Accurate Network Embeddings via Very Sparse Random Projection", 2019). It needs only joins
-and sums, pairs no songs, and, unlike Spark's Word2Vec, never holds all vectors in one process.
+Every play is tied to the plays around it in its session, the more strongly the nearer they are. Vectors are then
+projected over those ties; see `projection`.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.models.projection import Projection, random_vector
 from starmart.operators.frames import filled
-from starmart.operators.joins import SkewedSide
 from starmart.operators.sequences import running_total
 from starmart.reports.flow import along_sessions
 from starmart.sources.scratch import materialize
 
-PASSAGE_PLAYS = 16
+# A play's tie to itself, which keeps two songs that only follow each other from swapping vectors for ever.
+OWN_WEIGHT = 0.5
 
 
-def _unit_length(vector: Column) -> Column:
-    """The vector scaled to length 1; null if it has no length."""
-    norm = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda squares, value: squares + value * value))
-    scaled = F.zip_with(vector, F.array_repeat(norm, F.size(vector)), lambda value, by: (value / by).cast("float"))
-    return F.when(norm > 0, scaled)
+def neighbour_ties(songplays: DataFrame, reach: int) -> DataFrame:
+    """`source`, `target` and `weight`, both ways: each two plays up to `reach` places apart add 1 / their distance."""
+    session = ["user_id", "session_id"]
+    placed = along_sessions(songplays, place=running_total(F.lit(1))).select(*session, "place", "song_id")
+    reaching = placed.withColumn("distance", F.explode(F.sequence(F.lit(0), F.lit(reach)))).select(
+        *session, (F.col("place") + F.col("distance")).alias("place"), "distance", F.col("song_id").alias("earlier")
+    )
+    weight = F.coalesce(F.try_divide(F.lit(1.0), "distance"), F.lit(OWN_WEIGHT / 2))
+    ends = (("earlier", "song_id"), ("song_id", "earlier"))
+    both_ways = F.array(*(F.struct(F.col(one).alias("source"), F.col(other).alias("target")) for one, other in ends))
+    ties = reaching.join(placed, [*session, "place"]).select(F.inline(both_ways), weight.alias("weight"))
+    return ties.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
-def _random_vector(size: int, seed: int) -> Column:
-    """A direction that depends only on the song's id and the seed."""
-    axes = F.sequence(F.lit(1), F.lit(size))
-    return _unit_length(F.transform(axes, lambda axis: F.xxhash64("song_id", axis, F.lit(seed)).cast("double")))
-
-
-def _passages(songplays: DataFrame) -> DataFrame:
-    """The `plays` of each song in each `passage`."""
-    passage = F.xxhash64("user_id", "session_id", F.ceil(F.col("place") / PASSAGE_PLAYS)).alias("passage")
-    placed = along_sessions(songplays, place=running_total(F.lit(1)))
-    return placed.groupBy(passage, "song_id").agg(F.count("*").alias("plays"))
-
-
-def song_vectors(songplays: DataFrame, size: int = 32, iterations: int = 4, seed: int = 7) -> DataFrame:
+def song_vectors(songplays: DataFrame, size: int = 32, iterations: int = 5, reach: int = 8, seed: int = 7) -> DataFrame:
     """Each played song with its `plays` and an `embedding` of unit length, so a dot product is a cosine.
 
-    The vector of a song with very few plays says little.
+    `reach` is the width of the sliding context on either side of a play. The vector of a song with very few plays
+    says little.
     """
-    start = _random_vector(size, seed)
-    summed = F.expr(f"array({', '.join(f'sum(plays * vector[{axis}])' for axis in range(size))})").alias("vector")
-    passages = materialize(_passages(songplays), "passages")
-    by_song = SkewedSide(passages, ["song_id"])
-    vectors = passages.groupBy("song_id").agg(F.sum("plays").alias("plays")).withColumn("vector", start)
-    vectors = materialize(vectors, "vectors")
+    projection = Projection(materialize(neighbour_ties(songplays, reach), "ties"), size, seed)
+    vectors = projection.start()
     for _ in range(iterations):
-        weight, total = vectors.agg(F.sum("plays"), summed).first()
-        if weight is None:
-            break
-        # Without taking the average play's vector out, all songs would drift toward the hits.
-        average = F.lit([part / weight for part in total])
-        centred = vectors.select("song_id", F.zip_with("vector", average, lambda own, mean: own - mean).alias("vector"))
-        contexts = by_song.join(centred, "inner").groupBy("passage").agg(summed)
-        sums = passages.join(contexts, "passage").groupBy("song_id").agg(F.sum("plays").alias("plays"), summed)
-        vectors = materialize(sums.withColumn("vector", F.coalesce(_unit_length(F.col("vector")), start)), "vectors")
+        vectors = projection.step(vectors)
     played = songplays.where(filled("song_id")).groupBy("song_id").agg(F.count("*").alias("plays"))
-    embedding = F.coalesce("vector", start).alias("embedding")
-    return played.join(vectors.drop("plays"), "song_id", "left").select("song_id", "plays", embedding)
+    embedding = F.coalesce("vector", random_vector("song_id", size, seed)).alias("embedding")
+    return played.join(vectors, F.col("song_id") == F.col("node"), "left").select("song_id", "plays", embedding)

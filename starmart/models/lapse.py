@@ -1,7 +1,7 @@
 """The risk that an active listener is about to stop playing.
 
-The question is put to the past: at earlier cutoffs the outcome is already known without looking beyond the real
-one. A logistic regression learns from those, and then scores the listeners who are active at the real cutoff.
+The question is put to the whole past: at earlier cutoffs the outcome is already known without looking beyond the
+real one. A logistic regression learns from those, and then scores the listeners active at the real cutoff.
 """
 
 from datetime import date
@@ -15,16 +15,22 @@ from starmart.functions.numbers import total
 from starmart.operators.plays import PAID
 from starmart.sources.scratch import materialize
 
-# How many days before the latest cutoff with a known outcome each training cutoff lies.
-TRAINING_STEPS = (0, 7, 14)
+# Training cutoffs lie this many days apart, from the latest with a known outcome back to the start of the log.
+CUTOFF_STEP_DAYS = 7
 
 
-def _snapshots(played: DataFrame, cutoff: date, active_days: int, horizon_days: int) -> DataFrame:
+def _shifts(active_days: int, horizon_days: int) -> Column:
+    """How many days before the real cutoff those cutoffs lie whose features or outcome a day's plays may count in."""
+    first = F.greatest(F.floor((F.col("days_ago") - active_days - horizon_days) / CUTOFF_STEP_DAYS), F.lit(0))
+    steps = F.sequence(first, F.floor(F.col("days_ago") / CUTOFF_STEP_DAYS))
+    return F.array_prepend(F.transform(steps, lambda step: (horizon_days + step * CUTOFF_STEP_DAYS).cast("int")), 0)
+
+
+def snapshots(played: DataFrame, cutoff: date, active_days: int, horizon_days: int) -> DataFrame:
     """Features and outcome of the listeners active at each cutoff, which lies `shift` days before the real one."""
-    shifts = [0, *(horizon_days + step for step in TRAINING_STEPS)]
     days = (
         played.withColumn("days_ago", F.datediff(F.lit(cutoff), "play_date"))
-        .where(F.col("days_ago").between(1, max(shifts) + active_days))
+        .where(F.col("days_ago") >= 1)
         .groupBy("user_id", "days_ago")
         .agg(F.count("*").alias("plays"), F.count_if(F.col("level") == PAID).alias("paid_plays"))
     )
@@ -41,7 +47,7 @@ def _snapshots(played: DataFrame, cutoff: date, active_days: int, horizon_days:
     )
     lapsed = F.count_if(age.between(1 - horizon_days, 0)) == 0
     return (
-        days.withColumn("shift", F.explode(F.lit(shifts)))
+        days.withColumn("shift", F.explode(_shifts(active_days, horizon_days)))
         .groupBy("user_id", "shift")
         .agg(features.alias("features"), lapsed.cast("double").alias("label"), recent_plays.alias("recent_plays"))
         .where(F.col("recent_plays") > 0)
@@ -65,12 +71,12 @@ def lapse_risk(played: DataFrame, cutoff: date, active_days: int = 28, horizon_d
 
     The risk uses only plays before the cutoff. `lapsed` tells what then happened, as far as the plays reach.
     """
-    snapshots = materialize(_snapshots(played, cutoff, active_days, horizon_days), "snapshots")
-    risk = _learn_risk(snapshots.where(F.col("shift") > 0))
+    examples = materialize(snapshots(played, cutoff, active_days, horizon_days), "snapshots")
+    risk = _learn_risk(examples.where(F.col("shift") > 0))
     in_horizon = F.datediff("play_date", F.lit(cutoff)).between(0, horizon_days - 1)
     returned = played.where(in_horizon).select("user_id").distinct().withColumn("returned", F.lit(True))
     return (
-        snapshots.where(F.col("shift") == 0)
+        examples.where(F.col("shift") == 0)
         .join(returned, "user_id", "left")
         .select("user_id", F.col("returned").isNull().alias("lapsed"), risk.alias("risk"))
     )

@@ -1,71 +1,78 @@
-"""Artist recommendations from what the fans of a listener's favourite artists play.
+"""Artist recommendations from what listeners of the same taste play.
 
-Only a listener's few favourites are paired with the other artists they play, and only an artist's strongest links
-are followed, so the work grows in step with the plays. No listener is scored against all artists.
+Every pair of a listener and an artist shapes a vector per listener (see `projection`), and k-means groups those into
+tastes. An artist's score is the share of the listener's taste who play it; artists that none of them play follow by
+overall popularity. Scores are ranked once per taste, so each listener's best unheard artists are found exactly,
+in work that grows in step with the plays. No listener is scored against all artists.
 """
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.models.projection import Projection
 from starmart.operators.joins import lookup_join
 from starmart.operators.ranking import top_per_group
 from starmart.operators.serial import with_serial
-from starmart.session import run_together
 from starmart.sources.scratch import materialize
 
-FAVOURITES = 10
-LINKS_PER_ARTIST = 40
-
-# Imaginary fans who play nothing else; they weaken the links of artists with few real ones.
-PRIOR_FANS = 10
+# The taste that all listeners belong to besides their own.
+_EVERYONE = -1
 
 _RANKS_PER_CHUNK = 4096
 
 
-def _learn_links(heard: DataFrame, favourites: DataFrame) -> DataFrame:
-    """The `strength` with which the fans of a `favourite` also play an `artist`."""
-    fans = favourites.groupBy("favourite").agg(F.count("*").alias("fans"))
-    together = (
-        lookup_join(heard, favourites, ["user_id"], "inner")
-        .where(F.col("artist") != F.col("favourite"))
-        .groupBy("favourite", "artist")
-        .count()
+def learn_tastes(heard: DataFrame, tastes: int, size: int = 32, iterations: int = 2, seed: int = 7) -> DataFrame:
+    """The `taste` of each `user_id`, from written rows of a listener's `plays` of an `artist`."""
+    liking = F.log1p("plays").alias("weight")
+    to_listeners, to_artists = (
+        Projection(heard.select(F.col(source).alias("source"), F.col(target).alias("target"), liking), size, seed)
+        for source, target in (("artist", "user_id"), ("user_id", "artist"))
     )
-    strongest = top_per_group(together, ["favourite"], [F.desc("count"), "artist"], LINKS_PER_ARTIST)
-    strength = (F.col("count") / (F.col("fans") + PRIOR_FANS)).alias("strength")
-    return materialize(strongest.join(fans, "favourite").select("favourite", "artist", strength), "links")
+    listeners = to_listeners.step(to_listeners.start())
+    for _ in range(iterations - 1):
+        listeners = to_listeners.step(to_artists.step(listeners))
+    points = listeners.select(F.col("node").alias("user_id"), array_to_vector(F.col("vector")).alias("features"))
+    if points.isEmpty():
+        return points.select("user_id", F.lit(0).alias("taste"))
+    model = KMeans(k=tastes, seed=seed, maxIter=15, predictionCol="taste").fit(points)
+    return materialize(model.transform(points).drop("features"), "tastes")
+
+
+def _charts(members: DataFrame, heard: DataFrame) -> DataFrame:
+    """The `rank` from 1 and the `score` of each artist in each taste; in that of everyone, scores are negative."""
+    fans = lookup_join(heard, members, ["user_id"], "inner").groupBy("taste", "artist").count()
+    ordered = with_serial(fans.withColumn("obscurity", -F.col("count")), "serial", 1, ["taste", "obscurity", "artist"])
+    firsts = ordered.groupBy("taste").agg(F.min("serial").alias("first"))
+    sizes = members.groupBy("taste").agg(F.count("*").alias("listeners"))
+    score = F.col("count") / F.col("listeners") - (F.col("taste") == _EVERYONE).cast("int")
+    # There is one row per taste.
+    charted = ordered.join(F.broadcast(firsts.join(sizes, "taste")), "taste")
+    return charted.select("taste", (F.col("serial") - F.col("first") + 1).alias("rank"), "artist", score.alias("score"))
 
 
-def _popular_fallbacks(heard: DataFrame, count: int) -> DataFrame:
-    """For each listener enough of the most popular artists to hold `count` unheard ones, scored below zero."""
-    audiences = heard.groupBy("artist").agg((-F.count("*")).alias("obscurity"))
-    ranked = with_serial(audiences, "rank", 1, ["obscurity", "artist"])
+def _ranks_to_read(members: DataFrame, heard: DataFrame, count: int) -> DataFrame:
+    """For each listener and taste of theirs, so many leading ranks that `count` of them must be unheard."""
     last, first = F.col("last_rank"), F.col("first_rank")
-    wanted = (
-        heard.groupBy("user_id")
-        .agg((F.count("*") + count).alias("last_rank"))
-        .withColumn("first_rank", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_CHUNK))))
-        .select("user_id", F.explode(F.sequence(first, F.least(first + _RANKS_PER_CHUNK - 1, last))).alias("rank"))
-    )
-    score = (1 / F.col("rank") - 1).alias("score")
-    return lookup_join(wanted, ranked, ["rank"], "inner").select("user_id", "artist", score)
+    depths = heard.groupBy("user_id").agg((F.count("*") + count).alias("last_rank")).join(members, "user_id")
+    chunks = depths.withColumn("first_rank", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_CHUNK))))
+    ranks = F.sequence(first, F.least(first + _RANKS_PER_CHUNK - 1, last))
+    return chunks.select("user_id", "taste", F.explode(ranks).alias("rank"))
+
 
+def recommend_artists(played: DataFrame, count: int = 10, tastes: int = 32) -> DataFrame:
+    """For each `user_id` of the plays, the `count` best of their `artist` values that the user has not played.
 
-def recommend_artists(played: DataFrame, count: int = 10) -> DataFrame:
-    """For each `user_id` of the plays, the `count` best of their `artist` values that the user has not played."""
+    More `tastes` make the lists more personal, and need more listeners to learn from.
+    """
     heard = materialize(played.groupBy("user_id", "artist").agg(F.count("*").alias("plays")), "heard")
-    favourites = top_per_group(heard, ["user_id"], [F.desc("plays"), F.xxhash64("user_id", "artist")], FAVOURITES)
-    favourites = favourites.select("user_id", F.col("artist").alias("favourite"), F.log1p("plays").alias("liking"))
-    favourites = materialize(favourites, "favourites")
-    links, fallbacks = run_together(
-        played.sparkSession, lambda: _learn_links(heard, favourites), lambda: _popular_fallbacks(heard, count)
-    )
+    members = learn_tastes(heard, tastes).withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYONE))))
+    charts = materialize(_charts(members, heard), "charts")
     scores = (
-        lookup_join(favourites, links, ["favourite"], "inner")
-        .select("user_id", "artist", (F.col("liking") * F.col("strength")).alias("evidence"))
-        .unionByName(fallbacks, allowMissingColumns=True)
+        lookup_join(_ranks_to_read(members, heard, count), charts, ["taste", "rank"], "inner")
         .groupBy("user_id", "artist")
-        .agg(F.coalesce(F.sum("evidence"), F.max("score")).alias("score"))
+        .agg(F.max("score").alias("score"))
         .join(heard, ["user_id", "artist"], "left_anti")
     )
     best = top_per_group(scores, ["user_id"], [F.desc("score"), "artist"], count)

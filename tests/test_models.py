@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starmart.models import queries
 from starmart.models.anomalies import score_accounts
 from starmart.models.embeddings import song_vectors
-from starmart.models.lapse import lapse_risk
+from starmart.models.lapse import lapse_risk, snapshots
 from starmart.models.segments import DAY_PARTS
 from starmart.operators.plays import listener_plays
 from starmart.reports.flow import transitions
@@ -95,6 +95,11 @@ class TestLapse:
         past = listener_plays(read_dataset(spark, large_dir, "log_events")).where(F.col("play_date") < cutoff)
         assert_rows(lapse_risk(past, cutoff).select("user_id", "risk"), [(row.user_id, row.risk) for row in scored])
 
+    def test_plays_of_any_age_become_examples(self, spark):
+        events = [event(ts=ms(days=-400)), event(ts=ms(days=-390))]
+        found = snapshots(listener_plays(frame(spark, "log_events", in_file(events))), at().date(), 7, 21)
+        assert_rows(found.select("shift", "label"), [(399, 0.0), (385, 1.0)])
+
     def test_a_history_with_one_outcome_still_gives_a_risk(self, spark, odd_dir):
         scored = queries.lapse_prediction(spark, odd_dir, ODD_CUTOFF).collect()
         assert {row.user_id: row.lapsed for row in scored} == self.outcomes(odd_dir, ODD_CUTOFF)
@@ -132,6 +137,18 @@ class TestEmbeddings:
         nearest = (vectors @ vectors.T - 2 * np.eye(len(learned))).argmax(axis=1)
         assert [learned[index].song_id[0] for index in nearest] == [row.song_id[0] for row in learned]
 
+    def test_order_alone_tells_neighbours_when_all_sessions_hold_the_same_songs(self, spark):
+        chance, albums = random.Random(3), [[f"{album}-{track}" for track in range(4)] for album in range(4)]
+        played = [song for _ in range(40) for album in chance.sample(albums, 4) for song in chance.sample(album, 4)]
+        rows = [
+            {"songplay_id": n, "start_time": at(minutes=n), "user_id": 1, "session_id": n // 16, "song_id": song}
+            for n, song in enumerate(played)
+        ]
+        learned = song_vectors(frame(spark, "stored_plays", rows), size=16, iterations=3).collect()
+        vectors = np.array([row.embedding for row in learned])
+        nearest = (vectors @ vectors.T - 2 * np.eye(len(learned))).argmax(axis=1)
+        assert [learned[index].song_id[0] for index in nearest] == [row.song_id[0] for row in learned]
+
     def test_songs_that_follow_each_other_in_unseen_sessions_are_closer_than_others(self, spark, large_dir):
         plays, is_unseen = read_dataset(spark, large_dir, "stored_plays"), F.col("session_id") % 5 == 0
         vectors = {row.song_id: row.embedding for row in song_vectors(plays.where(~is_unseen)).collect()}
