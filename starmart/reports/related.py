@@ -1,17 +1,21 @@
 """The artists most often heard in the same sessions, by exact Jaccard similarity.
 
-Pairing everyone in a session is quadratic in its length, so only short sessions are paired. A long session counts
-in full all the same. Long sessions fall into tiers by the doubling of their length, and artists who stand in exactly
-the same sessions from some tier up form a class. Whoever meets members of a class in no shorter session shares
-equally many sessions with each of them, so the best of those partners are the members with the fewest sessions.
-Pairing with these few leaders of each class therefore finds every partner that can make the list. One giant session
-is a single class, and costs no more than its rows.
+Pairing everyone in a session is quadratic in its length, so only short sessions are paired in full. Long sessions fall
+into tiers by the doubling of their length, and there an artist who `seeks` partners meets only those who `lead`:
+
+- Artists who stand in exactly the same sessions from some tier up form a class. Whoever meets its members in no
+  shorter session shares equally many with each, so only the few with the fewest sessions can make a list. They lead.
+- An artist stops seeking at the tier from which too few of its sessions are left to beat the last partner on the list
+  that the short sessions gave it.
+
+Neither rule loses a partner. A pair is formed at most once per session and counted there; only the sessions in which
+it was not formed are looked up afterwards. One giant session costs no more than its rows. Many long sessions that
+overlap at random still cost their pairs, as any exact answer must.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import total
 from starmart.operators.frames import filled, stack
 from starmart.operators.joins import SkewedSide, lookup_join
 from starmart.operators.ranking import top_per_group
@@ -25,24 +29,44 @@ SHORT_SESSION = 128
 
 
 def _as_partner(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({"artist_id": "related_id", "sessions": "related_sessions"})
+    names = {name: f"related_{name}" for name in rows.columns if name not in SESSION}
+    return rows.withColumnsRenamed(names | {"artist_id": "related_id"})
 
 
 def _pair(first: Column | str, second: Column | str) -> Column:
     return F.named_struct(F.lit("artist_id"), first, F.lit("related_id"), second)
 
 
+def _both_ways() -> Column:
+    return F.inline(F.array(_pair(*PAIR), _pair(*PAIR[::-1])))
+
+
+def _counted(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy(F.least(*PAIR).alias("artist_id"), F.greatest(*PAIR).alias("related_id")).count()
+
+
 def _sessions_per_artist(members: DataFrame) -> DataFrame:
-    return members.groupBy("artist_id").agg(F.count("*").alias("sessions"))
+    return materialize(members.groupBy("artist_id").agg(F.count("*").alias("sessions")), "artist-sessions")
+
+
+def _with_sessions(pairs: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The written pairs of which both artists have `sessions`, with those numbers."""
+    own = lookup_join(pairs, sessions, ["artist_id"], "inner")
+    return lookup_join(own, _as_partner(sessions), ["related_id"], "inner", profile=pairs)
 
 
-def _with_sessions(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    sessions = _sessions_per_artist(members)
-    return pairs.join(_as_partner(sessions), "related_id").join(sessions, "artist_id")
+def _best_partners(pairs: DataFrame, sessions: DataFrame, count: int, min_shared: int) -> DataFrame:
+    shared = F.col("count")
+    scored = _with_sessions(materialize(pairs.where(shared >= min_shared), "pairs"), sessions).select(
+        _both_ways(),
+        shared.alias("shared_sessions"),
+        (shared / (F.col("sessions") + F.col("related_sessions") - shared)).alias("similarity"),
+    )
+    return top_per_group(scored, ["artist_id"], [F.desc("similarity"), "related_id"], count)
 
 
-def _pairs_with_leaders(long: DataFrame, members: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """Each long session's artists with its class leaders. Two independent 64-bit digests identify a class."""
+def _with_roles(long: DataFrame, sessions: DataFrame, bars: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """Add whether an artist `seeks` and `leads` in a long session. Two independent 64-bit digests identify a class."""
     digests = {f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), *SESSION)) for seed in range(2)}
     from_tier_up = Window.partitionBy("artist_id").orderBy(F.desc("tier"))
     classes = (
@@ -51,43 +75,42 @@ def _pairs_with_leaders(long: DataFrame, members: DataFrame, count: int, min_sha
         .withColumn("class", F.array(*(F.bit_xor(name).over(from_tier_up) for name in digests)))
         .withColumn("visits", F.sum("visits").over(from_tier_up))
         .where(F.col("visits") >= min_shared)
-        .join(_sessions_per_artist(members), "artist_id")
+        .join(sessions.join(bars, "artist_id", "left"), "artist_id")
+        .withColumn("seeks", F.col("visits") / F.col("sessions") >= F.zeroifnull("bar"))
     )
-    classes = materialize(classes, "classes")
+    classes, key = materialize(classes, "classes"), ["artist_id", "tier"]
     # An artist may be a leader of its own class, so one more leader is needed than partners are wanted.
     leaders = top_per_group(classes, ["class"], ["sessions", "artist_id"], count + 1)
-    everyone, leading = (long.join(artists, ["artist_id", "tier"], "left_semi") for artists in (classes, leaders))
-    met = lookup_join(everyone.drop("tier"), _as_partner(leading), SESSION, "inner").where("artist_id != related_id")
-    return met.select(F.least(*PAIR).alias("artist_id"), F.greatest(*PAIR).alias("related_id"))
+    roles = classes.select(*key, "seeks").join(leaders.select(*key, F.lit(True).alias("leads")), key, "left")
+    return materialize(lookup_join(long, roles, key).drop("tier").fillna(False), "long-session-roles")
 
 
-def _shared_long_sessions(candidates: DataFrame, long: DataFrame, min_shared: int) -> DataFrame:
-    """Count the long sessions of each pair, by looking for one artist in those of the other, who has fewer."""
-    rarer_first = F.when(F.col("sessions") <= F.col("related_sessions"), _pair(*PAIR)).otherwise(_pair(*PAIR[::-1]))
-    hopeful = _with_sessions(candidates, long).where(
-        F.col("count") + F.least("sessions", "related_sessions") >= min_shared
-    )
-    visits = hopeful.select(rarer_first.alias("pair")).select("pair.*").join(long, "artist_id")
-    together = visits.join(_as_partner(long), ["related_id", *SESSION], "left_semi")
-    return together.groupBy(F.least(*PAIR).alias("artist_id"), F.greatest(*PAIR).alias("related_id")).count()
+def _is_formed() -> Column:
+    return F.expr("(seeks AND related_leads) OR (related_seeks AND leads)")
 
 
-def _count_pairs(members: DataFrame, count: int, min_shared: int, short_session: int) -> DataFrame:
-    """The exact `count` of shared sessions of every pair that can make a list, the smaller id first."""
-    sizes = members.groupBy(*SESSION).count().where(F.col("count") > short_session)
-    long_sessions = materialize(sizes.select(*SESSION, F.floor(F.log2("count")).alias("tier")), "long-sessions")
-    by_session = SkewedSide(members, SESSION)
-    short = by_session.join(long_sessions, "left_anti").repartition(*SESSION)
-    pairs = short.join(_as_partner(short), SESSION).where("artist_id < related_id").groupBy(*PAIR).count()
-    if long_sessions.isEmpty():
-        return pairs
+def long_session_meetings(cast: DataFrame) -> DataFrame:
+    """A row for each long session and pair of which one artist seeks and the other leads there."""
+    met = lookup_join(cast.where("seeks"), _as_partner(cast.where("leads")), SESSION, "inner")
+    return met.where("artist_id < related_id OR NOT (related_seeks AND leads)")
+
+
+def _unformed_meetings(pairs: DataFrame, cast: DataFrame) -> DataFrame:
+    """The other long sessions that the pairs share: those where neither has both roles, or one has none."""
+    has_both = F.col("seeks") & F.col("leads")
+    quiet, idle, busy = cast.where(~has_both), cast.where("NOT seeks AND NOT leads"), cast.where(has_both)
 
-    def added_up(*parts: DataFrame) -> DataFrame:
-        return stack(parts).groupBy(*PAIR).agg(total("count").alias("count"))
+    def together(oriented: DataFrame, own: DataFrame, partners: DataFrame) -> DataFrame:
+        visits = lookup_join(oriented, own, ["artist_id"], "inner")
+        return visits.join(_as_partner(partners), ["related_id", *SESSION]).where(~_is_formed()).select(*PAIR)
+
+    rarer_first = F.when(F.col("sessions") <= F.col("related_sessions"), _pair(*PAIR)).otherwise(_pair(*PAIR[::-1]))
+    quiet_pairs = _with_sessions(pairs, _sessions_per_artist(quiet)).select(F.inline(F.array(rarer_first)))
+    return together(quiet_pairs, quiet, quiet).union(together(pairs.select(_both_ways()), idle, busy))
 
-    long = materialize(by_session.join(long_sessions, "inner"), "long-session-artists")
-    candidates = materialize(added_up(pairs, _pairs_with_leaders(long, members, count, min_shared)), "candidates")
-    return added_up(candidates, _shared_long_sessions(candidates, long, min_shared))
+
+def _added_up(*counts: DataFrame) -> DataFrame:
+    return stack(counts).groupBy(*PAIR).agg(F.sum("count").alias("count"))
 
 
 def artist_partners(
@@ -96,12 +119,17 @@ def artist_partners(
     """Each artist's `count` most similar artists among those with at least `min_shared` sessions in common."""
     members = songplays.where(filled(*SESSION, "artist_id")).select(*SESSION, "artist_id").distinct()
     members = materialize(members, "session-artists")
-    shared = F.col("count")
-    pairs = _count_pairs(members, count, min_shared, short_session).where(shared >= min_shared)
-    scored = _with_sessions(pairs, members).select(
-        F.inline(F.array(_pair(*PAIR), _pair(*PAIR[::-1]))),
-        shared.alias("shared_sessions"),
-        (shared / (F.col("sessions") + F.col("related_sessions") - shared)).alias("similarity"),
-    )
-    best = top_per_group(scored, ["artist_id"], [F.desc("similarity"), "related_id"], count)
+    sessions, by_session = _sessions_per_artist(members), SkewedSide(members, SESSION)
+    sizes = members.groupBy(*SESSION).count().where(F.col("count") > short_session)
+    long_sessions = materialize(sizes.select(*SESSION, F.floor(F.log2("count")).alias("tier")), "long-sessions")
+    short = by_session.join(long_sessions, "left_anti").repartition(*SESSION)
+    pairs = short.join(_as_partner(short), SESSION).where("artist_id < related_id").groupBy(*PAIR).count()
+    if not long_sessions.isEmpty():
+        pairs = materialize(pairs, "short-pairs")
+        last_places = _best_partners(pairs, sessions, count, min_shared).where(F.col("position") == count)
+        bars = last_places.select("artist_id", F.col("similarity").alias("bar"))
+        cast = _with_roles(by_session.join(long_sessions, "inner"), sessions, bars, count, min_shared)
+        pairs = materialize(_added_up(pairs, _counted(long_session_meetings(cast))), "candidates")
+        pairs = _added_up(pairs, _counted(_unformed_meetings(pairs, cast)))
+    best = _best_partners(pairs, sessions, count, min_shared)
     return best.select("artist_id", "position", "related_id", "shared_sessions", "similarity")

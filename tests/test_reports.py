@@ -15,7 +15,7 @@ from starmart.quality.constraints import QualityError, enforce
 from starmart.quality.queries import quality_gate, table_preview
 from starmart.reports import queries, sketches
 from starmart.reports.charts import most_played
-from starmart.reports.related import artist_partners
+from starmart.reports.related import artist_partners, long_session_meetings
 from starmart.reports.sessions import hourly_peaks, skip_rates
 from starmart.sources.datasets import read_dataset, read_datasets, read_stored_star
 from starmart.sql_files import load_sql
@@ -50,6 +50,22 @@ def test_long_sessions_count_in_full_for_related_artists(spark, short_session, m
     assert_rows(artist_partners(plays, 2, min_shared, short_session), brute_force_partners(sessions, 2, min_shared))
 
 
+def test_overlapping_long_sessions_give_the_partners_of_brute_force(spark):
+    chance, artists = random.Random(9), [f"A{number}" for number in range(60)]
+    sessions = [chance.sample(artists, chance.choice([12, 20, 40])) for _ in range(8)]
+    sessions += [chance.sample(artists[:12], 4) for _ in range(150)]
+    rows = [{"user_id": 1, "session_id": n, "artist_id": name} for n, names in enumerate(sessions) for name in names]
+    assert_rows(artist_partners(frame(spark, "stored_plays", rows), 2, 2, 4), brute_force_partners(sessions, 2, 2))
+
+
+def test_no_pair_is_formed_twice_in_a_long_session(spark):
+    roles = {"a": (True, True), "b": (True, True), "c": (True, False), "d": (False, True), "e": (False, False)}
+    rows = [(1, 1, artist, *role) for artist, role in roles.items()]
+    cast = spark.createDataFrame(rows, "user_id long, session_id long, artist_id string, seeks boolean, leads boolean")
+    pairs = sorted("".join(sorted(row.artist_id + row.related_id)) for row in long_session_meetings(cast).collect())
+    assert pairs == ["ab", "ac", "ad", "bc", "bd", "cd"]
+
+
 @pytest.mark.parametrize("count", [2, 10])
 def test_ruling_out_titles_leaves_the_most_played_songs_as_they_are(spark, data_root, odd_dir, monkeypatch, count):
     monkeypatch.setattr(skew, "USUAL_FAN_OUT", 0)
