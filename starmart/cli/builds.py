@@ -16,8 +16,10 @@ from starmart.cli.options import (
     tables_by_name,
 )
 from starmart.layout.partitions import ROWS_PER_FILE, compact
-from starmart.plans import lake, relational, snapshot, warehouse
+from starmart.plans import lake, progress, relational, snapshot, upkeep, warehouse
 from starmart.plans.scheduled import ScheduledLoad
+from starmart.plans.sql_loads import load_select
+from starmart.schemas import DEFAULT_SHARDS, STAR_TABLES
 from starmart.sources.staging import Sources
 from starmart.streaming import dedup, ingest, matches, spells, totals, users
 from starmart.streaming.runner import watch_dataset
@@ -50,6 +52,37 @@ def _lake(spark: SparkSession, options: Namespace) -> None:
         lake.build_lake(spark, options.landing_dir, options.lake_dir, options.folder_per_artist)
 
 
+def _extend_lake(spark: SparkSession, options: Namespace) -> None:
+    """Add to a lake the rows it lacks of the log files that match a pattern."""
+    lake.extend_lake(spark, options.log_pattern, options.lake_dir)
+
+
+def _stage(spark: SparkSession, options: Namespace) -> None:
+    """Stage both sources in several commits, and report the progress after each."""
+    progress.stage_in_commits(database(spark, options), sources(spark, options), options.files_per_commit)
+
+
+def _load(spark: SparkSession, options: Namespace) -> None:
+    """Replace a table with the rows of a SELECT over the database's tables, or append them."""
+    loaded = loaded_database(spark, options)
+    tables = {table.name: table for table in (*STAR_TABLES, *loaded.stored_tables())}
+    if options.table not in tables:
+        raise ValueError(f"there is no table {options.table!r}; choose from {', '.join(sorted(tables))}")
+    load_select(loaded, tables[options.table], options.statement, options.append, enforce_constraints=options.enforce)
+
+
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    """Erase listeners from all tables, and print the paths of older versions that you must still remove."""
+    for path in upkeep.erase_listeners(loaded_database(spark, options), spark.read.parquet(options.listeners)):
+        print(path)
+
+
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Make a star's plays and keys unique and its references resolve."""
+    for key, added in upkeep.repair_star(loaded_database(spark, options)).items():
+        print(f"{key}: {added.count()} placeholders added")
+
+
 def _relational(spark: SparkSession, options: Namespace) -> None:
     """Build the keyed star, or bring it up to date."""
     load = relational.update_relational if options.resume else relational.build_relational
@@ -82,20 +115,21 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     target, landed = database(spark, options), Sources.below(options.landing_dir)
     ingest.ingest_catalog(target, landed.song_dir, options.files_per_batch)
     songs, artists = target.read(ingest.SONGS), target.read(ingest.ARTISTS)
-    ingest.ingest_plays(target, landed.log_dir, songs, artists, options.files_per_batch)
+    ingest.ingest_plays(target, landed.log_dir, songs, artists, options.files_per_batch, options.shards)
 
 
 def _track(spark: SparkSession, options: Namespace) -> None:
     """Update a table from the Parquet files of events that arrived since the last run."""
     events = watch_dataset(spark, options.events_dir, "log_events", options.files_per_batch)
-    EVENT_STREAMS[options.table](database(spark, options), events)
+    layout = {"shards": options.shards} if options.table == "spells" else {}
+    EVENT_STREAMS[options.table](database(spark, options), events, **layout)
 
 
 def _match(spark: SparkSession, options: Namespace) -> None:
     """Match the Parquet files of events and song records that arrived, whichever side came first."""
     events = watch_dataset(spark, options.events_dir, "log_events", options.files_per_batch)
     records = watch_dataset(spark, options.records_dir, "song_records", options.files_per_batch)
-    matches.match_streams(database(spark, options), events, records)
+    matches.match_streams(database(spark, options), events, records, options.shards)
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
@@ -119,6 +153,19 @@ def _add_builds(commands: Action) -> None:
     parser.add_argument("--only", choices=["songs", "log"], help="run one of the two stages")
     parser.add_argument("--folder-per-artist", action="store_true", help="partition songs by artist within each year")
 
+    parser = add_command(commands, "extend-lake", _extend_lake)
+    parser.add_argument("log_pattern", help="a glob for the whole paths of the log files")
+    parser.add_argument("lake_dir", help="the lake's folder")
+
+    parser = add_command(commands, "stage", _stage, source_arguments, database_arguments)
+    parser.add_argument("--files-per-commit", type=int, default=progress.FILES_PER_COMMIT, metavar="N")
+
+    parser = add_command(commands, "load", _load, database_arguments)
+    parser.add_argument("table", help="a table of the database, or a star table that it lacks")
+    parser.add_argument("statement", help="a SELECT whose columns fill the table by position")
+    parser.add_argument("--append", action="store_true", help="keep the stored rows")
+    parser.add_argument("--enforce", action="store_true", help="load nothing if a row breaks one of the constraints")
+
     parser = add_command(commands, "relational", _relational, landing_argument, database_arguments)
     parser.add_argument("--resume", action="store_true", help="keep the tables and skip finished log files")
     parser.add_argument("--files-per-commit", type=int, metavar="N", help="commit after every N log files")
@@ -142,10 +189,15 @@ def _add_streams(commands: Action) -> None:
     matching.add_argument("records_dir", help="a folder of files with the columns of song_records")
     for parser in (ingesting, tracking, matching):
         parser.add_argument("--files-per-batch", type=int, metavar="N", help="commit after every N files")
+        parser.add_argument("--shards", type=int, default=DEFAULT_SHARDS, metavar="N", help="folders of keyed tables")
 
 
 def _add_upkeep(commands: Action) -> None:
     add_command(commands, "reset", _reset, database_arguments)
+    add_command(commands, "repair", _repair, database_arguments)
+
+    parser = add_command(commands, "erase", _erase, database_arguments)
+    parser.add_argument("listeners", help="Parquet with the user_id of each listener to erase")
 
     parser = add_command(commands, "compact", _compact, database_arguments)
     parser.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, metavar="N")

@@ -1,9 +1,11 @@
-"""The data lake: song and log files in, five write-once Parquet folders out.
+"""The data lake: song and log files in, five Parquet folders out, whose files are never changed.
 
 Dimensions hold distinct rows, plays are matched to songs by title alone, and unmatched plays are left out.
 `user_id` stays the text that the app logged.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +13,22 @@ from starmart import schemas
 from starmart.functions.times import Weekday, year_and_month
 from starmart.operators.dimensions import distinct_dimension, with_calendar
 from starmart.operators.facts import facts_by_title
+from starmart.operators.frames import labelled, stack
+from starmart.operators.merge import unseen_rows
 from starmart.operators.plays import is_play, plays
 from starmart.schemas import LOG_FIELDS, SONG_FIELDS, Table
 from starmart.session import run_together
-from starmart.sources.folders import read_folder, refuse_existing, require_written, write_folder
-from starmart.sources.landing import LOG_FOLDER, SONG_FOLDER, many_small_files, read_once, read_records
-from starmart.sources.scratch import transient_scratch
+from starmart.sources.folders import (
+    add_to_folder,
+    in_partitions,
+    partitions_of,
+    read_folder,
+    refuse_existing,
+    require_written,
+    write_folder,
+)
+from starmart.sources.landing import LOG_FOLDER, SONG_FOLDER, Delivery, many_small_files, read_once, read_records
+from starmart.sources.scratch import materialize, transient_scratch
 
 SONGS = schemas.SONGS.partitioned(year="int")
 ARTISTS = schemas.ARTISTS
@@ -29,6 +41,16 @@ SONG_TABLES = (SONGS, ARTISTS)
 LOG_TABLES = (USERS, TIME, SONGPLAYS)
 
 
+def _write_catalog(records: DataFrame, output_dir: str, folder_per_artist: bool = False) -> None:
+    records = read_once(records.drop("path"))
+    songs = SONGS.partitioned(artist_id="string") if folder_per_artist else SONGS
+    run_together(
+        records.sparkSession,
+        lambda: write_folder(distinct_dimension(records, songs), output_dir, songs, SONG_ORDER),
+        lambda: write_folder(distinct_dimension(records, ARTISTS), output_dir, ARTISTS),
+    )
+
+
 @transient_scratch()
 def load_song_folder(spark: SparkSession, song_dir: str, output_dir: str, folder_per_artist: bool = False) -> None:
     """Write the songs and artists folders from song files.
@@ -38,33 +60,31 @@ def load_song_folder(spark: SparkSession, song_dir: str, output_dir: str, folder
     empty artist id then reads back as null.
     """
     refuse_existing(spark, output_dir, SONG_TABLES)
-    records = read_once(read_records(spark, song_dir, SONG_FIELDS).drop("path"))
-    songs = SONGS.partitioned(artist_id="string") if folder_per_artist else SONGS
-    run_together(
-        spark,
-        lambda: write_folder(distinct_dimension(records, songs), output_dir, songs, SONG_ORDER),
-        lambda: write_folder(distinct_dimension(records, ARTISTS), output_dir, ARTISTS),
-    )
+    _write_catalog(read_records(spark, song_dir, SONG_FIELDS), output_dir, folder_per_artist)
+
+
+def _log_rows(events: DataFrame, output_dir: str) -> dict[Table, DataFrame]:
+    """What log events give each of the three tables, against the songs folder."""
+    songs = read_folder(events.sparkSession, output_dir, SONGS)
+    played = plays(events).withColumn("user_id", F.col("userid"))
+    return {
+        SONGPLAYS: facts_by_title(played, songs).withColumns(year_and_month(F.col("start_time"))),
+        TIME: with_calendar(played.select("start_time").distinct(), Weekday.SUNDAY_1),
+        USERS: distinct_dimension(played, USERS),
+    }
 
 
 def load_log(events: DataFrame, output_dir: str) -> None:
     """Write the users, time and songplays folders from log events, against the songs folder already there."""
     spark = events.sparkSession
-    songs = read_folder(spark, output_dir, SONGS)
+    require_written(spark, output_dir, SONGS)
     refuse_existing(spark, output_dir, LOG_TABLES)
-    played = plays(events).withColumn("user_id", F.col("userid"))
-    time = with_calendar(played.select("start_time").distinct(), Weekday.SUNDAY_1)
-    facts = facts_by_title(played, songs).withColumns(year_and_month(F.col("start_time")))
-    run_together(
-        spark,
-        lambda: write_folder(facts, output_dir, SONGPLAYS),
-        lambda: write_folder(time, output_dir, TIME),
-        lambda: write_folder(distinct_dimension(played, USERS), output_dir, USERS),
-    )
+    writes = (partial(write_folder, rows, output_dir, table) for table, rows in _log_rows(events, output_dir).items())
+    run_together(spark, *writes)
 
 
-def _logged_plays(spark: SparkSession, log_dir: str) -> DataFrame:
-    return read_records(spark, log_dir, LOG_FIELDS).where(is_play()).drop("path")
+def _logged_plays(spark: SparkSession, location: str, by_pattern: bool = False) -> DataFrame:
+    return Delivery(spark, location, by_pattern=by_pattern).records(LOG_FIELDS).where(is_play()).drop("path")
 
 
 @transient_scratch()
@@ -89,6 +109,40 @@ def build_lake(spark: SparkSession, input_dir: str, output_dir: str, folder_per_
     load_log(events, output_dir)
 
 
+@transient_scratch()
+def build_lake_from(spark: SparkSession, song_pattern: str, log_pattern: str, output_dir: str) -> None:
+    """Build the whole lake from exactly the files whose whole paths match two glob patterns."""
+    refuse_existing(spark, output_dir, SONG_TABLES + LOG_TABLES)
+    _write_catalog(Delivery(spark, song_pattern, by_pattern=True).records(SONG_FIELDS), output_dir)
+    load_log(read_once(_logged_plays(spark, log_pattern, by_pattern=True)), output_dir)
+
+
+@transient_scratch()
+def extend_lake(spark: SparkSession, log_pattern: str, lake_dir: str) -> None:
+    """Add to users, time and songplays the rows that they lack of the log files that match a glob pattern.
+
+    Only the months of those plays are read, and only those that gain a row get a new file. Files that are loaded
+    already add nothing, so a run that stopped can simply be repeated.
+    """
+
+    def add_missing(table: Table, rows: DataFrame) -> None:
+        offered, stored = materialize(rows, "offered"), read_folder(spark, lake_dir, table)
+        if table.partition_by:
+            stored = stored.where(in_partitions(partitions_of(offered, *table.partition_by)))
+        missing = materialize(unseen_rows(offered, stored), "missing")
+        if not missing.isEmpty():
+            add_to_folder(missing, lake_dir, table)
+
+    events = read_once(_logged_plays(spark, log_pattern, by_pattern=True))
+    run_together(spark, *(partial(add_missing, table, rows) for table, rows in _log_rows(events, lake_dir).items()))
+
+
+def monthly_rows(spark: SparkSession, lake_dir: str, name: str) -> DataFrame:
+    """The rows that users, time and songplays hold now, as `name`, per `table_name`, `year` and `month`."""
+    tables = stack(labelled(read_folder(spark, lake_dir, table), table_name=table.name) for table in LOG_TABLES)
+    return materialize(tables.groupBy("table_name", "year", "month").agg(F.count("*").alias(name)), "monthly-rows")
+
+
 def read_lake(spark: SparkSession, lake_dir: str) -> dict[Table, DataFrame]:
     """The five tables of a lake."""
     return {table: read_folder(spark, lake_dir, table) for table in SONG_TABLES + LOG_TABLES}

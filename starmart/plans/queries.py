@@ -3,18 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.identifiers import digits_as_id
 from starmart.functions.times import Weekday
-from starmart.operators.dimensions import daily_time_dimension, time_dimension
-from starmart.operators.joins import lookup_join
+from starmart.operators.dimensions import daily_time_dimension, distinct_dimension, time_dimension
+from starmart.operators.frames import constant_rows, filled
+from starmart.operators.joins import join_dimensions, lookup_join
 from starmart.operators.plays import plays
-from starmart.plans import lake, loads, relational
+from starmart.plans import lake, loads, relational, upkeep
 from starmart.plans.history import level_history
-from starmart.schemas import ARTISTS, LOAD_ID, SONGPLAYS, TIME, USERS
+from starmart.plans.sql_loads import load_select
+from starmart.quality.gate import append_what_fits
+from starmart.schemas import ARTISTS, LOAD_ID, SONGPLAYS, SONGS, TIME, USERS
 from starmart.sources.database import Database
-from starmart.sources.datasets import LOG_ORDER, TRACK_ORDER, read_dataset, read_datasets
+from starmart.sources.datasets import LOG_ORDER, STORED_STAR, TRACK_ORDER, read_dataset, read_datasets
 from starmart.sources.folders import read_folder, write_folder
 from starmart.sources.scratch import materialize, scratch_path
 
+SELECT_SONGS = "SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_records WHERE song_id IS NOT NULL"
+
+SELECT_PLAYS = r"""
+    SELECT DISTINCT timestampadd(MILLISECOND, if(ts BETWEEN -9e15 AND 9e15, ts, NULL), TIMESTAMP_NTZ '1970-01-01'),
+           try_cast(userid AS bigint), song_id, artist_id, level, sessionid, location, useragent
+    FROM log_events JOIN songs ON song = title
+    WHERE page = 'NextSong' AND ts IS NOT NULL AND userid RLIKE r'\A[0-9]{1,18}\z'
+"""
+
+SELECT_TIME = """
+    SELECT t, hour(t), day(t), weekofyear(t), month(t), year(t), dayofweek(t) - 1
+    FROM (SELECT DISTINCT start_time AS t FROM songplays WHERE start_time IS NOT NULL)
+"""
+
+_ATTEMPT_COUNTS = ("offered", "null_rows", "key_rows", "orphan_rows")
+
 
 def lake_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the lake's log stage against the stored songs; return the written plays with their written time."""
@@ -126,3 +146,53 @@ def plays_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's subscription level as numbered versions with the times they held from and to."""
     return level_history(read_dataset(spark, data_dir, "log_events"), LOG_ORDER)
+
+
+def sql_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace songs, append to the fact and replace time, each from a SELECT; return the fact with its times."""
+    sources = {name: read_dataset(spark, data_dir, name) for name in ("log_events", "song_records")}
+    songs, songplays = read_datasets(spark, data_dir, "stored_songs", "stored_plays")
+    database = Database.scratch(spark, {SONGS: songs, SONGPLAYS: songplays})
+    load_select(database, SONGS, SELECT_SONGS, sources=sources)
+    load_select(database, SONGPLAYS, SELECT_PLAYS, append=True, sources=sources)
+    load_select(database, TIME, SELECT_TIME)
+    timed = lookup_join(database.read(SONGPLAYS), database.read(TIME), ["start_time"])
+    return timed.select(*SONGPLAYS.columns, "hour", "weekday")
+
+
+def constraint_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each attempt to append the delivered songs and the stored plays to tables that enforce their constraints."""
+    records, songplays, users, songs, artists = read_datasets(spark, data_dir, "song_records", *STORED_STAR)
+    database = Database.scratch(spark, {USERS: users, SONGS: songs, ARTISTS: artists})
+    attempts = []
+    for table, rows in ((SONGS, distinct_dimension(records, SONGS)), (SONGPLAYS, songplays)):
+        for number, found in enumerate(append_what_fits(database, table, rows), 1):
+            counts = (getattr(found, name) for name in _ATTEMPT_COUNTS)
+            attempts.append((table.name, number, *counts, not found.broken, database.read(table).count()))
+    columns = {"table_name": "string", "attempt": "int", **dict.fromkeys(_ATTEMPT_COUNTS, "bigint")}
+    return constant_rows(spark, attempts, columns | {"accepted": "boolean", "rows_after": "bigint"})
+
+
+def listener_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the stored listeners whom the log never shows, and count each listener's rows before and after."""
+    events, users, songplays = read_datasets(spark, data_dir, "log_events", "stored_users", "stored_plays")
+    database = Database.scratch(spark, {USERS: users, SONGPLAYS: songplays})
+    before = materialize(upkeep.rows_per_listener(users_before=users, plays_before=songplays), "listeners")
+    returned = events.select("userid").distinct().select(digits_as_id(F.col("userid")).alias("user_id"))
+    upkeep.erase_listeners(database, before.join(returned, "user_id", "left_anti"))
+    after = upkeep.rows_per_listener(users_after=database.read(USERS), plays_after=database.read(SONGPLAYS))
+    counts = (F.zeroifnull(name).alias(name) for name in ("users_before", "users_after", "plays_before", "plays_after"))
+    both = before.join(after, before.user_id.eqNullSafe(after.user_id), "left")
+    return both.select(before.user_id, (~filled("users_after")).alias("erased"), *counts)
+
+
+def star_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plays of the repaired star, with their artists and how many of their references needed a placeholder."""
+    star = {table: read_dataset(spark, data_dir, name) for name, table in STORED_STAR.items()}
+    database = Database.scratch(spark, star)
+    added = {key: keys.withColumn(f"added_{key}", F.lit(1)) for key, keys in upkeep.repair_star(database).items()}
+    artists = database.read(ARTISTS).join(added["artist_id"], "artist_id", "left")
+    facts = database.read(SONGPLAYS).select("songplay_id", *added)
+    placeholders = sum(F.zeroifnull(f"added_{key}") for key in added).alias("placeholders")
+    described = join_dimensions(facts, added | {"artist_id": artists})
+    return described.select(*facts.columns, "artist_name", "artist_location", placeholders)

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from starmart.plans import lake, relational, scheduled, warehouse
+from starmart.plans import lake, progress, relational, scheduled, warehouse
 from starmart.quality.constraints import QualityError, constraint_report, enforce
 from starmart.schemas import STAGING_TABLES, STAR_TABLES, USERS
 from starmart.sources.database import Database
@@ -44,6 +44,23 @@ class TestLake:
             lake.build_lake(spark, landing_dir, lake_dir)
         assert sorted(Path(lake_dir).rglob("*")) == files
 
+    def test_an_extension_adds_only_missing_rows_and_leaves_other_months_alone(self, spark, tmp_path):
+        old, late, new = event(ts=ms(days=-30)), event(ts=ms(hours=1)), event(ts=ms(days=30), level="paid")
+        land(tmp_path, {"s.json": [record()], "a/1.json": [old, event()], "a/2.json": [old, late, new]})
+        land(tmp_path, {"a/deeper.json/3.json": [event(userId="9")]})
+        lake_dir = tmp_path / "lake"
+        lake.build_lake_from(spark, f"{tmp_path}/*.json", f"{tmp_path}/a/1.json", str(lake_dir))
+        built = set(lake_dir.rglob("*.parquet"))
+        lake.extend_lake(spark, f"{tmp_path}/a/*.json", str(lake_dir))
+        extended = set(lake_dir.rglob("*.parquet"))
+        lake.extend_lake(spark, f"{tmp_path}/a/*.json", str(lake_dir))
+
+        assert built < extended == set(lake_dir.rglob("*.parquet"))
+        assert {path.parent.name for path in extended - built} == {"users", "month=1", "month=2"}
+        months = [(2019, 12, 1), (2020, 1, 2), (2020, 2, 1)]
+        expected = [("users", None, None, 2), *((name, *month) for name in ("time", "songplays") for month in months)]
+        assert_rows(lake.monthly_rows(spark, str(lake_dir), "rows"), expected)
+
     def test_songs_can_get_a_folder_per_artist(self, spark, tmp_path):
         song_dir = land(tmp_path / "in", {"1.json": [record(artist_id="007"), record(artist_id="8", year=1999)]})
         lake.load_song_folder(spark, song_dir, str(tmp_path), folder_per_artist=True)
@@ -82,7 +99,10 @@ class TestRelational:
         assert_rows(database.read(relational.REJECTED_PLAYS).select("userid"), [("x",)])
         assert_rows(
             database.read(relational.REJECTED_LINES).select("path", "line_no", "field"),
-            [("song_data/B/B/T5.json", 2, None), ("log_data/2020/01/2020-01-06-events.json", 5, "sessionId")],
+            [
+                (f"file:{landing_dir}/song_data/B/B/T5.json", 2, None),
+                (f"file:{landing_dir}/log_data/2020/01/2020-01-06-events.json", 5, "sessionId"),
+            ],
         )
 
     def test_a_stopped_load_resumes_and_later_takes_only_new_files(self, database, landing_dir, monkeypatch):
@@ -109,6 +129,11 @@ class TestRelational:
         assert_rows(database.read(relational.SONGPLAYS).select("songplay_id"), [(number,) for number in range(1, 6)])
         assert database.read(relational.REJECTED_LINES).count() == 2
 
+    def test_a_file_is_known_from_whichever_folder_it_is_reached(self, database, landing_dir):
+        assert relational.load_log_folder(database, f"{landing_dir}/log_data").processed == 2
+        assert relational.load_log_folder(database, f"file://{landing_dir}/log_data/2020/01/").processed == 0
+        assert database.read(relational.SONGPLAYS).count() == 4
+
     def test_loading_songs_again_adds_nothing(self, database, landing_dir):
         for _ in range(2):
             relational.load_song_folder(database, f"{landing_dir}/song_data")
@@ -177,3 +202,17 @@ class TestScheduled:
         with pytest.raises(QualityError, match=r"songplays.*time.*users"):
             scheduled.ScheduledLoad(database, retry_delay_seconds=0).run(Sources.below(str(tmp_path)))
         assert caplog.text.count("check_quality failed") == 3
+
+
+def test_progress_is_reported_after_each_commit_and_never_ahead_of_the_tables(database, tmp_path):
+    land(tmp_path, {"song_data/1.json": [record(), record()]})
+    land(tmp_path / "log_data", {"_a.json": [event()], "b.json": [], "c.json": [event(), "broken", event()]})
+    tables, heard = {"song": progress.STAGING_SONGS, "log": progress.STAGING_EVENTS}, []
+
+    def listen(step):
+        assert database.read(tables[step.source]).count() == step.records_done
+        heard.append(step)
+
+    progress.stage_in_commits(database, Sources.below(str(tmp_path)), report=listen)
+    assert heard[:2] == [("song", 1, 0, 0, 0), ("song", 1, 1, 2, 1)]
+    assert heard[2:] == [("log", 3, 0, 0, 0), ("log", 3, 2, 1, 1), ("log", 3, 3, 3, 2)]
