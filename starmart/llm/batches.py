@@ -66,11 +66,12 @@ def map_batches(
     return rows.mapInArrow(lambda batches: map(to_batch, compute(batches)), schema)
 
 
-def map_groups(rows: DataFrame, key: str, schema: str, compute: Callable[[pa.Table], Columns]) -> DataFrame:
-    """The rows that `compute` makes of each group. The caller bounds the size of the groups."""
+def map_parts(rows: DataFrame, n_parts: int, schema: str, compute: Callable[[pa.Table], Columns]) -> DataFrame:
+    """What `compute` makes of the rows of each `part`, in a task of its own. The caller bounds the size of a part."""
     ship_library(rows.sparkSession)
     to_batch = _batch_maker(schema)
-    return rows.groupBy(key).applyInArrow(lambda group: pa.Table.from_batches([to_batch(compute(group))]), schema)
+    parts = rows.withColumn("part", F.col("part").cast("int")).repartitionById(n_parts, "part").groupBy("part")
+    return parts.applyInArrow(lambda part: pa.Table.from_batches([to_batch(compute(part))]), schema)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import total
-from starmart.llm.batches import Columns, map_groups
+from starmart.llm.batches import Columns, map_parts
 from starmart.llm.ragged import from_binary, offsets_of, ranges, spans
 from starmart.session import shuffle_partitions
 from starmart.sources.scratch import materialize
@@ -100,5 +100,5 @@ def remaining_pairs(labelled: DataFrame, threshold: Fraction) -> DataFrame:
     seated = entries.join(mixed, "token").select(
         *described, is_core.alias("is_core"), (F.col("n_shared") - F.col("position")).alias("n_left"), F.inline(seats)
     )
-    dealt = seated.withColumn("task", F.pmod("tile", F.lit(n_tasks)))
-    return map_groups(dealt, "task", "left long, right long", lambda tiles: _bounded_pairs(tiles, threshold)).distinct()
+    dealt = seated.withColumn("part", F.pmod("tile", F.lit(n_tasks)))
+    return map_parts(dealt, n_tasks, "left long, right long", lambda tiles: _bounded_pairs(tiles, threshold)).distinct()

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from starmart.llm.batches import Columns, map_batches, map_groups, text_slices
+from starmart.llm.batches import Columns, map_batches, map_parts, text_slices
 from starmart.llm.ragged import from_binary, offsets_of, owners, ranges, runs, to_binary, to_lists
 from starmart.llm.words import mix, split_words
 
@@ -204,5 +204,5 @@ def linkable_sets(
             yield _to_fragments(shingle_sets(batch["text"], width).without_copies(), known.value, n_parts)
 
     fragments = map_batches(texts.select("text"), _PARCEL, cut)
-    shared = map_groups(fragments, "part", _PARCEL, lambda parcels: _shared_tokens(parcels, known.value, n_parts))
-    return map_groups(shared, "part", _LINKABLE, lambda parcels: _linkable(parcels, threshold, n_parts, n_segments))
+    shared = map_parts(fragments, n_parts, _PARCEL, lambda parcels: _shared_tokens(parcels, known.value, n_parts))
+    return map_parts(shared, n_parts, _LINKABLE, lambda parcels: _linkable(parcels, threshold, n_parts, n_segments))
