@@ -58,6 +58,7 @@ class _Corpus:
     members: DataFrame
     sets: DataFrame
     threshold: Fraction
+    n_segments: int
 
     def links_among(self, pairs: DataFrame) -> DataFrame:
         """The pairs that reach the threshold, with their `overlap` and `union`."""
@@ -66,7 +67,9 @@ class _Corpus:
             cut = F.posexplode("segments").alias("fragment", f"{side}_segment")
             return self.sets.select(F.col("node").alias(side), F.col("size").alias(f"{side}_size"), cut)
 
-        met = pairs.join(segments("right"), "right").join(segments("left"), ["left", "fragment"])
+        # Both joins have the same kind of key, so the segments are shuffled once for the two.
+        by_fragment = pairs.withColumn("fragment", F.explode(F.lit(list(range(self.n_segments)))))
+        met = by_fragment.join(segments("right"), ["right", "fragment"]).join(segments("left"), ["left", "fragment"])
         partial_overlap = F.size(F.array_intersect("left_segment", "right_segment"))
         summed = met.groupBy("left", "right", "left_size", "right_size").agg(F.sum(partial_overlap).alias("overlap"))
         union = F.col("left_size") - F.col("overlap") + F.col("right_size")
@@ -121,7 +124,7 @@ def _prepared(documents: DataFrame, doc_id: str, text: str, settings: JoinSettin
         profiled = materialize(profile(texts, width).observe(sizes, total("size").alias("n")), "profile")
         n_parts = max(shuffle_partitions(spark), -(-sizes.get["n"] // settings.fragment_shingles))
         sets = linkable_sets(texts, common_shingles(profiled), width, threshold, n_parts, settings.n_segments)
-        yield _Corpus(profiled.drop("common"), materialize(sets, "sets"), threshold)
+        yield _Corpus(profiled.drop("common"), materialize(sets, "sets"), threshold, settings.n_segments)
 
 
 def similar_components(
