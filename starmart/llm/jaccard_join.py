@@ -43,7 +43,7 @@ class JoinSettings:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    fragment_shingles: int = 1_500_000
+    fragment_shingles: int = 3_000_000
     n_segments: int = 4
 
     def __post_init__(self):
