@@ -36,7 +36,8 @@ def learn_tastes(heard: DataFrame, tastes: int, size: int = 32, iterations: int
     points = listeners.select(F.col("node").alias("user_id"), array_to_vector(F.col("vector")).alias("features"))
     if points.isEmpty():
         return points.select("user_id", F.lit(0).alias("taste"))
-    model = KMeans(k=tastes, seed=seed, maxIter=15, predictionCol="taste").fit(points)
+    # Unlike the default, the row solver copes with fewer distinct listeners than tastes.
+    model = KMeans(k=tastes, seed=seed, maxIter=15, solver="row", predictionCol="taste").fit(points)
     return materialize(model.transform(points).drop("features"), "tastes")
 
 

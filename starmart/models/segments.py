@@ -25,7 +25,8 @@ def segment_listeners(played: DataFrame, segments: int = 4, seed: int = 7) -> Da
     if shares.isEmpty():
         return shares.withColumn("segment", F.lit(0))
     points = shares.withColumn("features", array_to_vector(F.array(*DAY_PARTS)))
-    model = KMeans(k=segments, seed=seed, maxIter=50).fit(points)
+    # Unlike the default, the row solver copes with fewer distinct listeners than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=50, solver="row").fit(points)
     centres = sorted(model.clusterCenters(), key=lambda centre: centre @ range(len(DAY_PARTS)))
     distances = F.array(
         *(

@@ -14,7 +14,7 @@ from starmart.models import queries
 from starmart.models.anomalies import score_accounts
 from starmart.models.embeddings import song_vectors
 from starmart.models.lapse import lapse_risk, snapshots
-from starmart.models.segments import DAY_PARTS
+from starmart.models.segments import DAY_PARTS, segment_listeners
 from starmart.operators.plays import listener_plays
 from starmart.reports.flow import transitions
 from starmart.sources.datasets import read_dataset
@@ -26,7 +26,7 @@ ODD_CUTOFF = date(2020, 1, 20)
 
 
 @pytest.fixture
-def large_dir(data_root):
+def large_dir(data_root, compiled_stages):
     return str(data_root / "sf0.1")
 
 
@@ -116,6 +116,11 @@ class TestSegments:
         assert (distances.argmin(axis=1) == segments).mean() >= 0.95
         assert ((shares - means[segments]) ** 2).sum() <= 0.35 * ((shares - shares.mean(axis=0)) ** 2).sum()
 
+    def test_fewer_listeners_than_segments(self, spark):
+        events = [event(), event(userId="2", ts=ms(hours=9))]
+        segmented = segment_listeners(listener_plays(frame(spark, "log_events", in_file(events))))
+        assert_rows(segmented.select("user_id", "segment"), [(1, 0), (2, 1)])
+
     def test_shares_of_odd_rows(self, spark, odd_dir):
         parts = defaultdict(Counter)
         for user, part in plays_of(odd_dir, "user_id, hour(start_time) // 6"):
