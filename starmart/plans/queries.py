@@ -1,5 +1,7 @@
 """Loads over a data folder. Each works on a scratch copy of its target and returns the outcome."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from starmart.operators.plays import plays
 from starmart.plans import lake, loads, relational, upkeep
 from starmart.plans.history import level_history
 from starmart.plans.sql_loads import load_select
-from starmart.quality.gate import append_what_fits
-from starmart.schemas import ARTISTS, LOAD_ID, SONGPLAYS, SONGS, TIME, USERS
+from starmart.quality.gate import Inspection, append_what_fits
+from starmart.schemas import ARTISTS, LOAD_ID, SONGPLAYS, SONGS, TIME, USERS, Table
 from starmart.sources.database import Database
 from starmart.sources.datasets import LOG_ORDER, STORED_STAR, TRACK_ORDER, read_dataset, read_datasets
 from starmart.sources.folders import read_folder, write_folder
@@ -165,10 +167,13 @@ def constraint_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     records, songplays, users, songs, artists = read_datasets(spark, data_dir, "song_records", *STORED_STAR)
     database = Database.scratch(spark, {USERS: users, SONGS: songs, ARTISTS: artists})
     attempts = []
-    for table, rows in ((SONGS, distinct_dimension(records, SONGS)), (SONGPLAYS, songplays)):
-        for number, found in enumerate(append_what_fits(database, table, rows), 1):
-            counts = (getattr(found, name) for name in _ATTEMPT_COUNTS)
-            attempts.append((table.name, number, *counts, not found.broken, database.read(table).count()))
+
+    def note(table: Table, attempt: int, found: Inspection) -> None:
+        counts = (getattr(found, name) for name in _ATTEMPT_COUNTS)
+        attempts.append((table.name, attempt, *counts, not found.broken, database.read(table).count()))
+
+    append_what_fits(database, SONGS, distinct_dimension(records, SONGS), partial(note, SONGS))
+    append_what_fits(database, SONGPLAYS, songplays, partial(note, SONGPLAYS))
     columns = {"table_name": "string", "attempt": "int", **dict.fromkeys(_ATTEMPT_COUNTS, "bigint")}
     return constant_rows(spark, attempts, columns | {"accepted": "boolean", "rows_after": "bigint"})
 

@@ -1,6 +1,6 @@
 """Loads that take effect only if every offered row keeps the constraints that its table declares."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import or_
@@ -97,9 +97,12 @@ def gated_load(database: Database, table: Table, rows: DataFrame, append: bool =
     return inspection
 
 
-def append_what_fits(database: Database, table: Table, rows: DataFrame) -> list[Inspection]:
-    """Offer the rows, and if they are refused, those of them that broke nothing. Return each attempt's inspection."""
+def append_what_fits(
+    database: Database, table: Table, rows: DataFrame, report: Callable[[int, Inspection], None]
+) -> None:
+    """Offer the rows, and if they are refused, those that broke nothing. `report` hears of each attempt as it ends."""
     try:
-        return [gated_load(database, table, rows)]
+        report(1, gated_load(database, table, rows))
     except LoadRefused as refusal:
-        return [refusal.inspection, gated_load(database, table, refusal.inspection.sound_rows)]
+        report(1, refusal.inspection)
+        report(2, gated_load(database, table, refusal.inspection.sound_rows))

@@ -59,6 +59,16 @@ def test_a_stream_is_tracked_and_compacted(run, target, tmp_path):
     assert "|1|" in run("sql", "SELECT count(*) FROM unique_events", target)
 
 
+def test_a_warehouse_is_loaded_from_sql_repaired_and_cleared_of_a_listener(run, landing_dir, target, tmp_path):
+    run("warehouse", landing_dir, target, "--slices", 2)
+    assert "unique(song_id)" in run("load", "songs", "SELECT * FROM songs", "--append", "--enforce", target, status=1)
+    run("load", "songs", "SELECT * FROM songs WHERE song_id != 'S3'", target)
+    assert "song_id:1placeholders" in run("repair", target)
+    write_parquet(tmp_path / "listeners.parquet", "stored_users", [{"user_id": 1}])
+    run("erase", tmp_path / "listeners.parquet", target)
+    assert "|0|" in run("sql", "SELECT count(*) FROM songplays", target)
+
+
 def test_validation_sums_up_the_bad_lines(run, landing_dir, tmp_path):
     assert "|log|wrong_type|sessionId|1|" in run("validate", landing_dir, tmp_path / "quarantine")
 

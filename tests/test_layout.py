@@ -1,5 +1,6 @@
 """Month folders, compaction and co-location, checked on the files that they leave."""
 
+import re
 from collections import Counter
 from pathlib import Path
 from urllib.parse import urlsplit
@@ -90,7 +91,7 @@ def test_a_hit_song_is_totalled_from_a_scan_that_is_filtered_to_it(spark, databa
     plays = frame(spark, "stored_plays", [{"song_id": f"S{max(number, 30)}", "user_id": 1} for number in range(40)])
     store_colocated(database, plays, frame(spark, "stored_songs", [record(song_id="S30")]), slices=4)
     totals = song_totals(database, slices=4)
-    assert plan_of(totals).count("PushedFilters: [IsNotNull(song_id), EqualTo(song_id,S30)]") == 2
+    assert re.search(r"PushedFilters: .* EqualTo\(song_id,S30\).*\nReadSchema: struct<user_id", plan_of(totals))
     assert_rows(totals.select("song_id", "plays"), [("S30", 31)])
 
 
