@@ -1,3 +1,3 @@
-from tests.fixtures import data_root, database, landing_dir, nothing_is_small, odd_dir, spark
+from tests.fixtures import compiled_stages, data_root, database, landing_dir, nothing_is_small, odd_dir, spark
 
-__all__ = ["data_root", "database", "landing_dir", "nothing_is_small", "odd_dir", "spark"]
+__all__ = ["compiled_stages", "data_root", "database", "landing_dir", "nothing_is_small", "odd_dir", "spark"]

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from starmart.sources.database import Database
 from tests.samples import land_sample, write_odd_datasets
 
-# The session's zone is deliberately not UTC. The rest only shortens the many tiny jobs.
+# The session's zone is deliberately not UTC. The rest only shortens the many tiny jobs; see `compiled_stages`.
 SETTINGS = {
     "spark.sql.session.timeZone": "Pacific/Chatham",
     "spark.ui.enabled": "false",
@@ -23,20 +23,25 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.wholeStage": "false",
     "spark.sql.ui.explainMode": "simple",
 }
 
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply settings that are otherwise unset, for the length of a block."""
+    """Apply settings for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in settings:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @pytest.fixture(scope="session")
@@ -73,8 +78,15 @@ def landing_dir(tmp_path: Path) -> str:
 
 @pytest.fixture
 def nothing_is_small(spark: SparkSession) -> Iterator[None]:
-    """Make jobs take the paths of large inputs: shuffled, salted and split. Their many tiny stages are not compiled."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.codegen.wholeStage": False}):
+    """Make jobs take the paths that they take on large inputs: shuffled, salted and split."""
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
+@pytest.fixture
+def compiled_stages(spark: SparkSession) -> Iterator[None]:
+    """Generate code for whole stages, as in production. The tests on sample data run this way."""
+    with session_settings(spark, {"spark.sql.codegen.wholeStage": True}):
         yield
 
 

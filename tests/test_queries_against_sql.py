@@ -19,6 +19,7 @@ def stated_queries():
 pytestmark = pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
 
 
+@pytest.mark.usefixtures("compiled_stages")
 def test_on_sample_data(spark, data_root, query, sql):
     data_dir = str(data_root / "sf0.001")
     assert_matches_sql(query(spark, data_dir), sql, data_dir)

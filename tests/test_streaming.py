@@ -152,7 +152,7 @@ def test_files_with_hidden_names_enter_a_stream_once(spark, database, tmp_path):
 class TestSmallBatchAfterLongHistory:
     """The stored files that a batch has no business with are made unreadable, and must still be in use after it."""
 
-    HISTORY = [event(ts=ms(days=9 * n), userId=str(n), song=f"Song {n}") for n in range(8)]
+    HISTORY = [event(ts=ms(days=9 * n), userId=str(n)) for n in range(8)]
 
     @staticmethod
     @contextmanager
@@ -195,7 +195,7 @@ class TestSmallBatchAfterLongHistory:
             tracks = watch_dataset(spark, f"{tmp_path}/tracks", "song_records")
             matches.match_streams(database, deliver(*events), tracks)
 
-        match(*self.HISTORY, track_id="T1")
+        match(*(event(song=f"Song {n}") for n in range(30)), track_id="T1")
         shard = self.shard_of(spark, matches.SEEN_PLAYS, "'Song 3' AS song, 'Lumen' AS artist, 200.5 AS length")
         with self.only_open(database, matches.SEEN_PLAYS, shard):
             match(track_id="T2", title="Song 3")
