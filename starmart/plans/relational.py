@@ -10,10 +10,11 @@ import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.functions.numbers import total
 from starmart.operators.dimensions import daily_time_dimension
 from starmart.operators.facts import MATCH_KEY, PLAY_COLUMNS, numbered_facts, with_one_match
 from starmart.operators.frames import filled, stack
@@ -84,31 +85,32 @@ def load_songs(database: Database, records: DataFrame, order: Sequence[str], lin
 
 
 def _file_counts(database: Database, events: DataFrame, facts: DataFrame, lines: DataFrame | None) -> DataFrame:
-    """The record of each file of a load, also of one whose `lines` gave no event."""
-
-    def first_seen(column: str, known: DataFrame, name: str) -> DataFrame:
-        first = facts.groupBy(column).agg(F.min("path").alias("path"))
-        return first.join(known.toDF(column), column, "left_anti").select("path", F.lit(True).alias(name))
-
+    """The record of each file of a load, also of one whose `lines` gave no event. One pass reads each input."""
+    source, is_event = (events, F.lit(True)) if lines is None else (with_star_columns(lines), F.col("reason").isNull())
     complete = filled(*PLAY_REQUIRED)
-    flags = [
-        events.select(
-            "path",
-            F.lit(True).alias("rows_read"),
-            (is_play() & complete).alias("plays_loaded"),
-            (is_play() & ~complete).alias("plays_rejected"),
-        ),
-        facts.select("path", filled("song_id").alias("plays_matched")),
-        first_seen("user_id", database.read(USERS).select("user_id"), "new_users"),
-        first_seen("play_date", database.read(TIME).select("start_time"), "new_days"),
-    ]
-    if lines is not None:
-        flags.append(lines.select("path"))
-    return stack(flags).groupBy("path").agg(*(F.count_if(name).alias(name) for name in FILE_COUNTS))
+    read = source.select(
+        "path",
+        is_event.cast("long").alias("rows_read"),
+        (is_play() & complete).cast("long").alias("plays_loaded"),
+        (is_play() & ~complete).cast("long").alias("plays_rejected"),
+    )
+    keys = ("path", "user_id", "play_date")
+    by_each_key = facts.withColumn("file", F.col("path")).groupingSets([[key] for key in keys], *keys)
+    firsts = by_each_key.agg(F.min("file").alias("file"), F.count("song_id").alias("matched"))
+    known_days = database.read(TIME).select(F.col("start_time").alias("play_date"))
+    new = firsts.join(known_days, "play_date", "left_anti").join(database.read(USERS), "user_id", "left_anti")
+    loaded = new.select(
+        F.when(filled("path"), F.col("matched")).alias("plays_matched"),
+        filled("user_id").cast("long").alias("new_users"),
+        filled("play_date").cast("long").alias("new_days"),
+        F.col("file").alias("path"),
+    )
+    return stack([read, loaded]).groupBy("path").agg(*(total(name).alias(name) for name in FILE_COUNTS))
 
 
 @transient_scratch()
-def _load_files(database: Database, events: DataFrame, order: Sequence[str], lines: DataFrame | None = None) -> None:
+def _load_files(database: Database, events: DataFrame, order: Sequence[str], lines: DataFrame | None = None) -> int:
+    """Commit the events of some whole files, and return the number of those files."""
     events = with_star_columns(events)
     played, complete = events.where(is_play()), filled(*PLAY_REQUIRED)
     carried = ["play_date", *USERS.columns]
@@ -116,14 +118,16 @@ def _load_files(database: Database, events: DataFrame, order: Sequence[str], lin
     matched = with_one_match(needed, database.read(SONGS), database.read(ARTISTS))
     facts = numbered_facts(matched, database.read(SONGPLAYS), order, carried)
     days = daily_time_dimension(facts, ["songplay_id"])
+    finished = Observation()
     changes = {
         SONGPLAYS: facts,
         USERS: upsert(database.read(USERS), facts, "user_id", ["songplay_id"], ["level"]),
         TIME: days.join(database.read(TIME), "start_time", "left_anti"),
         REJECTED_PLAYS: played.where(~complete),
-        LOADED_FILES: _file_counts(database, events, facts, lines),
+        LOADED_FILES: _file_counts(database, events, facts, lines).observe(finished, F.count("*").alias("files")),
     }
     database.commit(changes | _bad_lines(database, lines))
+    return finished.get["files"]
 
 
 def _unfinished(database: Database, rows: DataFrame) -> DataFrame:
@@ -156,17 +160,13 @@ def _report(folder: str, found: int, processed: int) -> FolderReport:
     return FolderReport(folder, found, processed)
 
 
-def _count_paths(lines: DataFrame) -> int:
-    return lines.select("path").distinct().count()
-
-
 @transient_scratch()
 def load_song_folder(database: Database, folder: str) -> FolderReport:
     """Load the song files below a folder."""
     delivery = landing.Delivery(database.spark, folder, full_paths=True)
     lines = landing.read_once(parse_lines(delivery.lines(), SONG_FIELDS))
     load_songs(database, accepted(lines), READING_ORDER, lines)
-    return _report(folder, delivery.count_files(), _count_paths(lines))
+    return _report(folder, delivery.count_files(), lines.select("path").distinct().count())
 
 
 def _resume_from(database: Database, delivery: landing.Delivery) -> str | None:
@@ -186,8 +186,8 @@ def load_log_folder(database: Database, folder: str, files_per_commit: int | Non
     scan = delivery.lines(_resume_from(database, delivery))
     lines = landing.read_once(parse_lines(_unfinished(database, scan), LOG_FIELDS))
     for portion in _portions(database, lines, files_per_commit) if files_per_commit else [lines]:
-        _load_files(database, accepted(portion), READING_ORDER, portion)
-        report = _report(folder, report.found, report.processed + _count_paths(portion))
+        files = _load_files(database, accepted(portion), READING_ORDER, portion)
+        report = _report(folder, report.found, report.processed + files)
     return report
 
 

@@ -152,10 +152,15 @@ class Database:
 
     def read_stored(self, table: Table | str) -> DataFrame:
         """A table's rows as SQL sees them, with the `load_id` that added them or the `shard` they lie in, if any."""
-        rows = self.spark.table(self._qualified(table if isinstance(table, str) else table.name))
+        name = table if isinstance(table, str) else table.name
+        rows = self.spark.table(self._qualified(name))
+        if not (layout := [column for column in (LOAD_ID, SHARD) if column in rows.columns]):
+            return rows
+        if not isinstance(table, str) and table.partition_by and not self.partitions(name):
+            # Known to be empty, the table drops out of every join of a first load.
+            return rows.where(F.lit(False))
         # Spark takes a partitioned table for huge unless a partition filter makes it look at the files.
-        layout = [column for column in (LOAD_ID, SHARD) if column in rows.columns]
-        return rows.where(F.col(layout[0]).isNotNull()) if layout else rows
+        return rows.where(F.col(layout[0]).isNotNull())
 
     def read_matching(self, table: Table, batch: DataFrame) -> DataFrame:
         """A partitioned table's rows, pruned to the partitions that the rows of the batch belong in."""
