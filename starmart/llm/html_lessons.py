@@ -1,7 +1,7 @@
 """Labelled pages for the block labeller when nobody has labelled any.
 
 Sampled pages are labelled by their own landmarks, such as `article`, `nav` or a class named `sidebar`. A sample shows
-only a few sites' layouts, so its texts are also set into randomly composed layouts, where every label is known.
+only a few sites' layouts, so its texts are also set into randomly composed layouts with every kind of furniture.
 """
 
 from collections.abc import Iterator, Sequence
