@@ -3,8 +3,12 @@
 A corpus folder holds `documents.parquet` and `labels.parquet`. Each stage takes a session, the documents that the
 stage before it kept, and that folder. The first three return the columns they were given, extra ones included,
 whatever their names. An empty table passes through all four.
+
+    python corpus_pipeline.py CORPUS_DIR OUTPUT_DIR
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from starmart.llm.quality_classifier import train_quality_model, with_quality_sc
 from starmart.llm.quality_rules import with_base_rules, with_host_verdicts
 from starmart.llm.tables import read_table
 from starmart.llm.tokenizing import vocabulary_path
+from starmart.session import build_session
 from starmart.sources.scratch import materialize
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -67,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folder named on the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="the new Parquet folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus_pipeline"), options.corpus_dir).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
