@@ -31,7 +31,7 @@ def neighbour_ties(songplays: DataFrame, reach: int) -> DataFrame:
     return ties.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
-def song_vectors(songplays: DataFrame, size: int = 32, iterations: int = 5, reach: int = 8, seed: int = 7) -> DataFrame:
+def song_vectors(songplays: DataFrame, size: int = 32, iterations: int = 6, reach: int = 8, seed: int = 7) -> DataFrame:
     """Each played song with its `plays` and an `embedding` of unit length, so a dot product is a cosine.
 
     `reach` is the width of the sliding context on either side of a play. The vector of a song with very few plays
