@@ -6,7 +6,7 @@ verdict. An ordinary line is parsed once; only the others are parsed again.
 """
 
 import secrets
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,17 +32,24 @@ _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_CONTENT}")*+)(-?(?>0|[1-9]\d*)(?>\.\d+)?+(?>[eE][+-]?\d+)?+)(?!\s*:)'
 
 
-def enclosed(text: Column, fields: Mapping[str, str] | None = None) -> Column:
-    """The text parsed as the first item of a list: a struct of `fields`, or else a map of texts."""
-    item = "map<string, string>" if fields is None else f"struct<{ddl({**fields, _END: 'string'})}>"
-    listed = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END}":""}}]}}'))
-    return F.from_json(listed, f"{_ITEMS} array<{item}>, {_UNPARSED} string", _STANDARD_JSON)
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
-def only_object(column: str) -> Column:
-    """The object in an `enclosed` column; null unless the list's own end follows it directly and all values fit."""
-    items = f"{column}.{_ITEMS}"
-    return F.expr(f"if({column}.{_UNPARSED} IS NULL AND get({items}, 1)['{_END}'] = '', get({items}, 0), NULL)")
+def json_object(text: Column, fields: Mapping[str, str] | None = None) -> Column:
+    """The text as a struct with `fields`, or else as a map of texts; null unless it is exactly one object that fits.
+
+    The text is parsed as the first item of a list, whose own last item must follow it directly.
+    """
+    item_type = "map<string, string>" if fields is None else f"struct<{ddl({**fields, _END: 'string'})}>"
+    enclosed = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+
+    def only_item(parsed: Column) -> Column:
+        items = parsed[_ITEMS]
+        return F.when(parsed[_UNPARSED].isNull() & F.get(items, 1)[_END].isNotNull(), F.get(items, 0))
+
+    return _once(F.from_json(enclosed, f"{_ITEMS} array<{item_type}>, {_UNPARSED} string", _STANDARD_JSON), only_item)
 
 
 def marked(text: Column | str) -> Column:
@@ -54,46 +61,58 @@ def marked(text: Column | str) -> Column:
     return F.regexp_replace(strings, _NEXT_NUMBER, f'$1"{NUMBER_MARK}$2{NUMBER_MARK}"')
 
 
-def marked_fields(names: Iterable[str]) -> dict[str, str]:
+def _marked_fields(names: Iterable[str]) -> dict[str, str]:
     """The schema that reads these fields of a `marked` object as texts."""
     return {f"{STRING_MARK}{name}": "string" for name in names}
 
 
-def unmarked_sql(value: str) -> str:
-    """SQL for what a text field takes from a value of `marked` JSON: a string itself, or else the JSON text."""
-    return f"""replace(regexp_replace({value}, '"?{NUMBER_MARK}(.+?){NUMBER_MARK}"?', '$1'), '{STRING_MARK}')"""
+def unmarked(value: Column) -> Column:
+    """What a text field takes from a value of `marked` JSON: a string itself, or else the JSON text."""
+    return F.regexp_replace(value, f'"?{NUMBER_MARK}(.+?){NUMBER_MARK}"?|{STRING_MARK}', "$1")
 
 
-def _misfit_sql(name: str, sql_type: str) -> str:
-    value = f"_loose.{quoted(name)}"
-    is_number = f"substring_index(schema_of_variant({value}), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
-    is_whole = f"schema_of_variant({value}) = 'BIGINT' AND try_cast({value} AS {sql_type}) IS NOT NULL"
-    fits = is_number if sql_type == "double" else is_whole
-    return f"{value} IS NOT NULL AND NOT is_variant_null({value}) AND NOT ({fits})"
+def _misfits(value: Column, sql_type: str) -> Column:
+    kind = F.schema_of_variant(value)
+    is_number = F.substring_index(kind, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+    fits = is_number if sql_type == "double" else (kind == "BIGINT") & value.try_cast(sql_type).isNotNull()
+    return value.isNotNull() & ~F.is_variant_null(value) & ~fits
 
 
-def _maybe_respelled_sql(name: str) -> str:
+def _maybe_respelled(value: Column) -> Column:
     """A cheap test that holds wherever the parser may have written a number in a text field in its own way."""
-    value = f"_record.{quoted(name)}"
-    fraction = f"ascii({value}) BETWEEN ascii('-') AND ascii('9') AND contains({value}, '.')"
-    nested = f"ascii({value}) IN (ascii('['), ascii('{{'))"
-    return f"""{value} = '0' OR {fraction} OR {nested} OR endswith({value}, 'Infinity"')"""
+    is_fraction = value.contains(".") & (value > "-") & (value < ":")
+    return (value == "0") | is_fraction | value.endswith('Infinity"') | value.startswith("[") | value.startswith("{")
 
 
-def _judged(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """Add `_record` and the `field` at fault. A line that fails to parse still fits if a later name overrides that."""
+def _verdict(record: Column | None = None, reason: str | None = None, field: Column | None = None) -> Column:
+    parts = {"_record": record, "reason": reason, "field": field, "line": F.col("line") if reason else None}
+    return F.struct(*(F.lit(value).alias(name) for name, value in parts.items()))
+
+
+def _diagnosis(fields: Mapping[str, str]) -> Column:
+    """The verdict on an unusual line. One that did not parse still fits if a repeated name overrides its bad value."""
     numeric = {name: sql_type for name, sql_type in sorted(fields.items()) if sql_type != "string"}
-    any_values = enclosed(F.col("line"), {**fields, **dict.fromkeys(numeric, "variant")})
-    faults = (F.when(F.expr(_misfit_sql(name, sql_type)), name) for name, sql_type in numeric.items())
-    retyped = F.col("_loose").try_cast(f"struct<{ddl({**fields, _END: 'string'})}>")
-    return (
-        lines.withColumn("_strict", enclosed(F.col("line"), fields))
-        .withColumn("_strict", only_object("_strict"))
-        .withColumn("_loose", F.when(F.col("_strict").isNull(), any_values))
-        .withColumn("_loose", only_object("_loose"))
-        .withColumn("field", F.when(F.col("_loose").isNotNull(), F.coalesce(*faults, F.lit(None).cast("string"))))
-        .withColumn("_record", F.coalesce("_strict", F.when(F.col("field").isNull(), retyped)))
-    )
+    is_blank = ~F.coalesce(F.col("line").rlike(r"[^ \t\r\n]"), F.lit(False))
+    columns = {**fields, _END: "string"}
+
+    def as_written(texts: Column) -> Column:
+        values = (unmarked(texts[STRING_MARK + name]).try_cast(kind).alias(name) for name, kind in columns.items())
+        return F.struct(*values)
+
+    def judge(written: Column) -> Column:
+        faults = [F.when(_misfits(written[name], sql_type), name) for name, sql_type in numeric.items()]
+
+        def given(fault: Column) -> Column:
+            return (
+                F.when(is_blank, _verdict(reason=BLANK))
+                .when(written.isNull(), _verdict(reason=NOT_OBJECT))
+                .when(fault.isNotNull(), _verdict(reason=WRONG_TYPE, field=fault))
+                .otherwise(_verdict(_once(F.from_json(marked("line"), ddl(_marked_fields(columns))), as_written)))
+            )
+
+        return _once(F.coalesce(*faults, F.lit(None).cast("string")), given)
+
+    return _once(json_object(F.col("line"), dict.fromkeys(numeric, "variant")), judge)
 
 
 def parse_lines(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
@@ -110,22 +129,16 @@ def parse_lines(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     names = [*others, "reason", "field", "line", *map(str.lower, fields)]
     if clashes := sorted({name for name in names if names.count(name) > 1}):
         raise ValueError(f"these fields would not get a column of their own: {', '.join(clashes)}")
-    texts = [name for name, sql_type in fields.items() if sql_type == "string"]
-    suspect = F.expr(" OR ".join(["false", *map(_maybe_respelled_sql, texts)]))
-    literals = F.when(suspect, F.from_json(marked("line"), ddl(marked_fields([*texts, _END]))))
-    reason = rf"""CASE WHEN _record IS NOT NULL THEN NULL WHEN field IS NOT NULL THEN '{WRONG_TYPE}'
-        WHEN line RLIKE '[^ \t\r\n]' THEN '{NOT_OBJECT}' ELSE '{BLANK}' END"""
-    verdict = f"struct({reason} AS reason, field, if(_record IS NULL, line, NULL) AS line, _record, _literals)"
-    judged = _judged(lines, fields).withColumn("_literals", literals)
-    # Filters are never pushed through a generator, so a line is judged once however often the verdict is used.
-    judged = judged.selectExpr(*map(quoted, others), f"inline_outer(array({verdict}))")
 
-    def value(name: str) -> str:
-        parsed, literal = f"_record.{quoted(name)}", unmarked_sql(f"_literals.{quoted(STRING_MARK + name)}")
-        as_written = f"if(_literals IS NULL, {parsed}, {literal})" if name in texts else parsed
-        return f"{as_written} AS {quoted(name.lower())}"
+    def verdict(record: Column) -> Column:
+        texts = F.array(F.lit(""), *(record[name] for name, sql_type in fields.items() if sql_type == "string"))
+        is_unusual = record.isNull() | F.exists(texts, _maybe_respelled)
+        return F.when(is_unusual, _diagnosis(fields)).otherwise(_verdict(record))
 
-    return judged.selectExpr(*map(quoted, others), "reason", "field", "line", *map(value, fields))
+    # Filters are never pushed through a generator, so a line is judged once however often the verdict is used.
+    judged = lines.select(*others, F.inline_outer(F.array(_once(json_object(F.col("line"), fields), verdict))))
+    values = (f"_record.{quoted(name)} AS {quoted(name.lower())}" for name in fields)
+    return judged.selectExpr(*map(quoted, others), "reason", "field", "line", *values)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

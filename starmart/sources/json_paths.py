@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.times import instant
 from starmart.operators.frames import quoted
 from starmart.sources import storage
-from starmart.sources.json_lines import NUMBER_MARK, STRING_MARK, enclosed, marked, only_object, unmarked_sql
+from starmart.sources.json_lines import NUMBER_MARK, STRING_MARK, json_object, marked, unmarked
 
 _STEP = re.compile(r"""\.(\w+)|\['([^']+)'\]|\["([^"]+)"\]|\[(\d+)\]""")
 
@@ -59,7 +59,7 @@ def map_lines(lines: DataFrame, columns: Mapping[str, str], paths: Mapping[str,
     if unknown := [name for name in paths if columns[name] not in (*_NUMBER_TYPES, "string")]:
         raise ValueError(f"JSON paths cannot fill columns of the types of: {', '.join(unknown)}")
     others = [quoted(column) for column in lines.columns if column != "line"]
-    objects = lines.withColumn("_object", enclosed(marked("line"))).withColumn("_object", only_object("_object"))
+    objects = lines.withColumn("_object", json_object(marked("line")))
     found = F.struct(*(_value_at(F.col("_object"), expression).alias(name) for name, expression in paths.items()))
     # Filters are never pushed through a generator, so each line is parsed once.
     rows = objects.select(*others, F.inline(F.when(F.col("_object").isNotNull(), F.array(found))))
@@ -67,7 +67,7 @@ def map_lines(lines: DataFrame, columns: Mapping[str, str], paths: Mapping[str,
     for name in paths:
         value = F.col(quoted(name))
         if columns[name] == "string":
-            typed[name] = F.expr(unmarked_sql(quoted(name)))
+            typed[name] = unmarked(value)
             continue
         number = _number(value, _NUMBER_TYPES[columns[name]])
         rows = rows.where(value.isNull() | number.isNotNull())
