@@ -29,10 +29,10 @@ class TestSelect:
         assert len(set(ids)) == len(ids) > len(old)
 
     def test_columns_go_by_position_and_a_missing_key_is_numbered(self, spark):
-        database = Database.scratch(spark, {USERS: listeners(spark, 7)})
+        database, views = Database.scratch(spark, {USERS: listeners(spark, 7)}), spark.sql("SHOW VIEWS").collect()
         load_select(database, USERS, "SELECT last_name, first_name, '{x}' AS a, 'paid' AS a FROM users;", append=True)
         assert_rows(database.read(USERS), [(7, "Cy", "Roe", None, None), (8, "Roe", "Cy", "{x}", "paid")])
-        assert not spark.catalog.tableExists("users")
+        assert spark.sql("SHOW VIEWS").collect() == views
 
     @pytest.mark.parametrize("append", [False, True])
     def test_a_failing_statement_leaves_the_old_content(self, spark, append):
