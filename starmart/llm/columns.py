@@ -11,7 +11,7 @@ from starmart.operators.frames import unused_name
 SPACE = r"\x20\x09-\x0D"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: Column | str, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with the value computed once per row, even where the body uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 

@@ -4,6 +4,9 @@ A sketch is the ascending array of every distinct shingle hash in the lowest `1
 with its text, and two texts keep a shingle they share either both or neither. So a paragraph can be found inside a
 book, which sketches of a fixed size cannot do, and the union of sketches is exactly the sketch of all their shingles.
 Only sketches of the same width and scale can be compared; `downscale` brings one to a larger scale.
+
+A text so short that none of its hashes is that low keeps its smallest one. Otherwise all such texts would share the
+empty fingerprint and pass for copies of each other.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,16 +21,21 @@ SCALE = 8
 
 
 def downscale(hashes: Column | str, scale: int) -> Column:
-    """The signed 64-bit hashes that lie in the lowest `1 / scale` of their range."""
+    """The signed 64-bit hashes that lie in the lowest `1 / scale` of their range, or else the smallest of all."""
     if scale < 1:
         raise ValueError("scale must be at least 1")
-    return F.filter(hashes, lambda value: value <= 2**64 // scale - 2**63 - 1)
+
+    def lowest(values: Column) -> Column:
+        limit = F.greatest(F.array_min(values), F.lit(2**64 // scale - 2**63 - 1))
+        return let(limit, lambda highest: F.filter(values, lambda value: value <= highest))
+
+    return let(hashes, lowest)
 
 
 def sketch(text: Column | str, scale: int = SCALE, width: int = SHINGLE_WORDS) -> Column:
     """The sketch of a whole text's lower-cased shingles of `width` words; a shorter text is a single shingle.
 
-    A null or wordless text has an empty sketch, and by chance so may one with few more than `scale` shingles.
+    Only a null or wordless text has an empty sketch.
     """
     shingles = let(words(F.lower(text)), lambda all_words: window_hashes(all_words, width))
     return F.sort_array(F.array_distinct(downscale(shingles, scale)))
@@ -38,9 +46,9 @@ def to_text(hashes: Column | str) -> Column:
     return F.array_join(F.transform(hashes, lambda value: F.lpad(F.hex(value), 16, "0")), "")
 
 
-def merge(left: Column | str, right: Column | str) -> Column:
-    """The sketch of the shingles of both."""
-    return F.sort_array(F.array_union(left, right))
+def merge(left: Column | str, right: Column | str, scale: int = SCALE) -> Column:
+    """The sketch of the shingles of both, which were sketched at this `scale`."""
+    return F.sort_array(downscale(F.array_union(left, right), scale))
 
 
 def _shared_share(left: Column | str, right: Column | str, whole: Column) -> Column:
@@ -49,7 +57,10 @@ def _shared_share(left: Column | str, right: Column | str, whole: Column) -> Col
 
 
 def containment(part: Column | str, whole: Column | str) -> Column:
-    """The estimated share of the first text's shingles that the second has. An empty sketch is only in an empty one."""
+    """The estimated share of the first text's shingles that the second has. An empty sketch is only in an empty one.
+
+    To be found in a much longer text, the first needs several times `scale` shingles.
+    """
     return _shared_share(part, whole, F.size(part))
 
 

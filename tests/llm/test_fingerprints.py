@@ -47,6 +47,19 @@ def test_an_empty_sketch_is_like_only_an_empty_one(spark):
     assert_rows(likeness, [(1, 1.0, 1.0), (2, 0.0, 0.0), (3, 0.0, 0.0)])
 
 
+def test_short_texts_are_told_apart_and_still_merge_exactly(spark):
+    pairs = documents(spark, [(n, f"one{n} two{n}", f"three{n}") for n in range(200)], other="string")
+    first, second = sketch("text", width=1), sketch("other", width=1)
+    rows = pairs.select(
+        fingerprints.to_text(first).alias("fingerprint"),
+        resemblance(first, second).alias("alike"),
+        fingerprints.merge(first, second).alias("merged"),
+        sketch(F.concat_ws(" ", "text", "other"), width=1).alias("together"),
+    ).collect()
+    assert len({row.fingerprint for row in rows}) == 200
+    assert all(row.alike == 0 and row.merged == row.together for row in rows)
+
+
 def test_containment_in_a_merged_corpus(spark):
     sketched = with_fingerprints(documents(spark, enumerate(["a b", "c d", "a c x y", None])), scale=1, width=1)
     corpus = fingerprints.merge_all(sketched.where(F.col("doc_id") < 2))
