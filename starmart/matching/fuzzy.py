@@ -3,8 +3,14 @@
 Titles are never compared pairwise within an artist. A catalogue title is cut into one more segment than the edits
 allowed, so any title close enough contains one segment unchanged and near its place (Li et al., "Pass-Join",
 2011). Candidates come from an equi-join on artist, segment and a band of seconds, which misses no match.
+
+Where very many titles share a segment, as numbered takes or episodes do, it tells nothing apart. Those titles and
+their plays meet instead on what is left after deleting up to as many characters as edits are allowed (Bocek et al.,
+"FastSS", 2007), which misses no match either and pairs only titles that are nearly the same.
 """
 
+from math import factorial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +18,7 @@ from starmart.functions.text import normalised
 from starmart.operators.facts import as_lookup
 from starmart.operators.frames import filled
 from starmart.operators.plays import plays
+from starmart.operators.skew import USUAL_FAN_OUT
 from starmart.sources.scratch import materialize
 
 PLAYED = ["artist", "song", "length"]
@@ -41,19 +48,61 @@ def _probes(max_edits: int) -> Column:
     )
 
 
-def fuzzy_match(events: DataFrame, records: DataFrame, max_edits: int = 2, max_seconds: float = 2.0) -> DataFrame:
-    """For each distinct artist, title and length played, the closest song by that artist, or nulls.
+def _crowded_signatures(indexed: DataFrame, max_edits: int) -> DataFrame:
+    """The signatures with so many titles that listing the deletions of a play's title costs less than meeting them."""
+    deletions = F.pow(F.max(F.length("title")), max_edits) / factorial(max_edits)
+    is_crowded = F.count_distinct("title") > F.greatest(deletions, F.lit(USUAL_FAN_OUT))
+    judged = indexed.groupBy("signature").agg(is_crowded.alias("is_crowded"))
+    return materialize(judged.where("is_crowded").select("signature"), "crowded")
 
-    Closest means the fewest edits between the normalised titles, then the nearest duration, then the smallest id.
+
+def _refined(signed: DataFrame, text: str, crowded: DataFrame, max_edits: int) -> DataFrame:
+    """The rows with their crowded signatures replaced by one for each way of deleting from their `text`."""
+    rest, cut = F.col("rest"), F.col("cut")
+    shortened = signed.join(crowded, "signature", "left_semi").drop("signature").distinct()
+    shortened = shortened.withColumns({"rest": F.col(text), "cut": F.lit(0)})
+    for _ in range(max_edits):
+        # Cuts go from left to right, and one at the very end deletes nothing.
+        shortened = shortened.withColumn("cut", F.explode(F.sequence(cut, F.length(rest))))
+        shortened = shortened.withColumn("rest", F.concat(F.left(rest, cut), F.substr(rest, cut + 2)))
+    finer = shortened.withColumn("signature", F.xxhash64("name", "band", rest)).select(*signed.columns)
+    return signed.join(crowded, "signature", "left_anti").unionByName(finer)
+
+
+def candidates(played: DataFrame, catalog: DataFrame, max_edits: int, max_seconds: float) -> DataFrame:
+    """Pairs of a played `name`, `text` and `length` and a catalogue's `name`, `title` and `duration`.
+
+    Every pair within both limits is among them, once or more.
     """
-    segments, band_seconds = max_edits + 1, 4 * max_seconds + 1
+    segments, band_seconds, reach = max_edits + 1, 4 * max_seconds + 1, max_seconds + 0.25
+    duration, number = F.col("duration"), F.col("number")
 
     def band(seconds: Column) -> Column:
         return F.floor(seconds / band_seconds)
 
-    def signature(title_size: Column, segment: Column, seconds_band: Column) -> Column:
-        return F.xxhash64("name", title_size, "number", segment, seconds_band).alias("signature")
+    def signature(text: str, title_size: Column, shift: Column | int = 0) -> Column:
+        segment = _segment(F.col(text), title_size, number, segments, shift)
+        return F.xxhash64("name", "band", title_size, number, segment).alias("signature")
+
+    indexed = (
+        catalog.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
+        .withColumn("band", F.explode(F.array_distinct(F.array(band(duration - reach), band(duration + reach)))))
+        .select(*catalog.columns, "band", signature("title", F.length("title")))
+    )
+    probing = played.select("*", band(F.col("length")).alias("band"), F.inline(_probes(max_edits))).select(
+        *played.columns, "band", signature("text", F.length("text") - F.col("longer"), F.col("shift"))
+    )
+    crowded = _crowded_signatures(indexed, max_edits)
+    if not crowded.isEmpty():
+        probing, indexed = _refined(probing, "text", crowded, max_edits), _refined(indexed, "title", crowded, max_edits)
+    return probing.join(indexed, ["signature", "name", "band"]).drop("signature", "band")
 
+
+def fuzzy_match(events: DataFrame, records: DataFrame, max_edits: int = 2, max_seconds: float = 2.0) -> DataFrame:
+    """For each distinct artist, title and length played, the closest song by that artist, or nulls.
+
+    Closest means the fewest edits between the normalised titles, then the nearest duration, then the smallest id.
+    """
     comparable = {"name": normalised(F.col("artist")), "text": normalised(F.col("song"))}
     played = materialize(plays(events, *PLAYED).select(*PLAYED).distinct().withColumns(comparable), "played")
     catalog = (
@@ -63,30 +112,11 @@ def fuzzy_match(events: DataFrame, records: DataFrame, max_edits: int = 2, max_s
         .groupBy("name", F.col("text").alias("title"), F.col("length").alias("duration"))
         .agg(F.min("song_id").alias("song_id"))
     )
-
-    title, duration, number = F.col("title"), F.col("duration"), F.col("number")
-    reach = max_seconds + 0.25
-    indexed = (
-        catalog.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
-        .withColumn("band", F.explode(F.array_distinct(F.array(band(duration - reach), band(duration + reach)))))
-        .select(
-            *catalog.columns,
-            signature(F.length(title), _segment(title, F.length(title), number, segments), F.col("band")),
-        )
-    )
-    title_size = F.length("text") - F.col("longer")
-    probing = played.select("*", F.inline(_probes(max_edits))).select(
-        *played.columns,
-        signature(
-            title_size, _segment(F.col("text"), title_size, number, segments, F.col("shift")), band(F.col("length"))
-        ),
-    )
-
-    seconds_apart = F.abs(duration - F.col("length"))
+    seconds_apart = F.abs(F.col("duration") - F.col("length"))
     closest = (
-        probing.join(indexed, ["signature", "name"])
+        candidates(played, materialize(catalog, "catalog"), max_edits, max_seconds)
         .where(seconds_apart <= max_seconds)
-        .withColumn("title_distance", F.levenshtein("text", title, max_edits))
+        .withColumn("title_distance", F.levenshtein("text", "title", max_edits))
         .where(F.col("title_distance") >= 0)
         .groupBy(*PLAYED)
         .agg(F.min(F.struct("title_distance", seconds_apart.alias("apart"), "song_id")).alias("best"))

@@ -9,6 +9,7 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.matching.fuzzy import candidates
 from starmart.matching.queries import fuzzy_song_match
 from starmart.operators import skew
 from starmart.quality.constraints import QualityError, enforce
@@ -86,6 +87,31 @@ def test_fuzzy_matching_misses_no_title_within_two_edits(spark, tmp_path):
     assert_matches_sql(fuzzy_song_match(spark, str(tmp_path)), brute_force, str(tmp_path))
 
 
+def test_fuzzy_matching_misses_none_among_numbered_episodes(spark, tmp_path):
+    draw = random.Random(7)
+
+    def mistyped(title, typos):
+        for _ in range(typos):
+            place = draw.randrange(len(title) + 1)
+            title = title[:place] + draw.choice(["", "7", "\U0001f3b5"]) + title[place + draw.randrange(2) :]
+        return title
+
+    titles = [f"episode {number}" for number in draw.sample(range(1000, 10_000), 300)]
+    records = [record(track_id=title, song_id=title, artist_name="Host", title=title, duration=9.0) for title in titles]
+    events = [event(artist="Host", song=mistyped(title, n), length=7.0 + n) for title in titles for n in range(5)]
+    write_parquet(tmp_path / "song_records.parquet", "song_records", records)
+    write_parquet(tmp_path / "log_events.parquet", "log_events", in_file(events))
+    brute_force = load_sql("starmart.matching", "fuzzy_song_match")
+    assert_matches_sql(fuzzy_song_match(spark, str(tmp_path)), brute_force, str(tmp_path))
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_fuzzy_matching_does_not_pair_all_titles_that_begin_alike(spark):
+    episodes = spark.range(2000).selectExpr("'host'", "'the daily show ' || left(md5(string(id)), 8)", "9D")
+    played, catalog = episodes.toDF("name", "text", "length"), episodes.toDF("name", "title", "duration")
+    assert 2000 <= candidates(played, catalog, 2, 2.0).distinct().count() < 4000
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_flow_rank_is_ten_steps_of_weighted_page_rank(spark, odd_dir):
     columns = ["user_id", "session_id", "start_time", "songplay_id", "song_id"]
