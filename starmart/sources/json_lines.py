@@ -7,6 +7,7 @@ verdict. An ordinary line is parsed once; only the others are parsed again.
 
 import secrets
 from collections.abc import Callable, Iterable, Mapping
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -115,6 +116,19 @@ def _diagnosis(fields: Mapping[str, str]) -> Column:
     return _once(json_object(F.col("line"), dict.fromkeys(numeric, "variant")), judge)
 
 
+@lru_cache(maxsize=16)
+def _line_verdict(declared: tuple[tuple[str, str], ...]) -> Column:
+    """The verdict on `line`. Building it takes thousands of calls to the JVM, so loads and batches share it."""
+    fields = dict(declared)
+
+    def verdict(record: Column) -> Column:
+        texts = F.array(F.lit(""), *(record[name] for name, sql_type in declared if sql_type == "string"))
+        is_unusual = record.isNull() | F.exists(texts, _maybe_respelled)
+        return F.when(is_unusual, _diagnosis(fields)).otherwise(_verdict(record))
+
+    return _once(json_object(F.col("line"), fields), verdict)
+
+
 def parse_lines(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Parse the `line` column, keeping one row per line and all other columns.
 
@@ -130,13 +144,8 @@ def parse_lines(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     if clashes := sorted({name for name in names if names.count(name) > 1}):
         raise ValueError(f"these fields would not get a column of their own: {', '.join(clashes)}")
 
-    def verdict(record: Column) -> Column:
-        texts = F.array(F.lit(""), *(record[name] for name, sql_type in fields.items() if sql_type == "string"))
-        is_unusual = record.isNull() | F.exists(texts, _maybe_respelled)
-        return F.when(is_unusual, _diagnosis(fields)).otherwise(_verdict(record))
-
     # Filters are never pushed through a generator, so a line is judged once however often the verdict is used.
-    judged = lines.select(*others, F.inline_outer(F.array(_once(json_object(F.col("line"), fields), verdict))))
+    judged = lines.select(*others, F.inline_outer(F.array(_line_verdict(tuple(fields.items())))))
     values = (f"_record.{quoted(name)} AS {quoted(name.lower())}" for name in fields)
     return judged.selectExpr(*map(quoted, others), "reason", "field", "line", *values)
 
