@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starmart.schemas import LOAD_ID, SHARD, Table, casts, ddl
 from starmart.session import run_together
 from starmart.sources import storage
-from starmart.sources.folders import in_partitions, partitions_of
+from starmart.sources.folders import by_partition, in_partitions, partitions_of
 from starmart.sources.scratch import scratch_path, unique_token
 from starmart.sources.versions import CREATED, RESET, Versions, load_id_of
 
@@ -191,7 +191,7 @@ class Database:
         if table.bucket_by:
             rows = rows.hint("rebalance", table.buckets, table.bucket_by)
         elif table.partition_by:
-            rows = rows.hint("rebalance", *table.partition_by)
+            rows = by_partition(rows, table.partition_by)
         rows.write.insertInto(self._qualified(table.name))
 
     def append_all(self, contents: Mapping[Table, DataFrame]) -> None:
@@ -296,7 +296,7 @@ class Database:
             self.spark.sql(f"DROP TABLE {passing}")
             return
         if table.sort_by:
-            rows = rows.hint("rebalance", *table.partition_by).sortWithinPartitions(*table.partition_by, *table.sort_by)
+            rows = by_partition(rows, table.partition_by).sortWithinPartitions(*table.partition_by, *table.sort_by)
         rows.write.partitionBy(*table.partition_by).parquet(folder)
 
     def _publish(self, table: Table, history: Sequence[str]) -> None:

@@ -5,12 +5,16 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.skew import is_small
 from starmart.schemas import Table, ddl
 from starmart.sources import storage
 
 # How Spark spells a null in the name of a partition folder.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A small load writes the files of its partitions in up to this many tasks.
+MAX_SMALL_WRITERS = 32
+
 
 def refuse_existing(spark: SparkSession, root: str, tables: Iterable[Table]) -> None:
     """Fail before anything is written if the folder of one of the tables is already there."""
@@ -25,12 +29,22 @@ def require_written(spark: SparkSession, root: str, table: Table) -> None:
         raise FileNotFoundError(f"{root}/{table.name} has not been written")
 
 
+def by_partition(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring the rows of each partition together, so that it gets few files. A large one is split over many tasks.
+
+    Adaptive execution would give all of a small load to one task, which then opens one file after the other.
+    """
+    if columns and is_small(rows):
+        return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, MAX_SMALL_WRITERS), *columns)
+    return rows.hint("rebalance", *columns)
+
+
 def _writer(rows: DataFrame, table: Table, cluster_by: Iterable[str] = ()) -> DataFrameWriter:
     rows = rows.select(*table.columns)
     if cluster_by:
         rows = rows.orderBy(*table.partition_by, *cluster_by)
     elif table.partition_by:
-        rows = rows.hint("rebalance", *table.partition_by)
+        rows = by_partition(rows, table.partition_by)
     return rows.write.partitionBy(*table.partition_by)
 
 
