@@ -99,11 +99,10 @@ def load_log_folder(spark: SparkSession, log_dir: str, output_dir: str) -> None:
 def build_lake(spark: SparkSession, input_dir: str, output_dir: str, folder_per_artist: bool = False) -> None:
     """Build the whole lake from a landing folder; fail, writing nothing, if one of its folders exists."""
     refuse_existing(spark, output_dir, SONG_TABLES + LOG_TABLES)
-    logged = _logged_plays(spark, f"{input_dir}/{LOG_FOLDER}")
     with many_small_files(spark):
         events, _ = run_together(
             spark,
-            lambda: read_once(logged),
+            lambda: read_once(_logged_plays(spark, f"{input_dir}/{LOG_FOLDER}")),
             lambda: load_song_folder(spark, f"{input_dir}/{SONG_FOLDER}", output_dir, folder_per_artist),
         )
     load_log(events, output_dir)

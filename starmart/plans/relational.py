@@ -9,6 +9,7 @@ by its full path, whichever folder above it a load is given.
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from starmart.operators.joins import lookup_join
 from starmart.operators.merge import new_keys, upsert
 from starmart.operators.plays import STAR_NAMES, is_play, with_star_columns
 from starmart.schemas import EVENT_COLUMNS, LOG_FIELDS, SONG_FIELDS, USERS, Table
+from starmart.session import run_together
 from starmart.sources import landing
 from starmart.sources.database import Database
 from starmart.sources.json_lines import accepted, parse_lines, rejected
@@ -51,6 +53,8 @@ LOADED_FILES = Table("loaded_files", {"path": "string", **dict.fromkeys(FILE_COU
 CATALOG_TABLES = (SONGS, ARTISTS, REJECTED_SONGS, REJECTED_LINES)
 TABLES = (*CATALOG_TABLES, USERS, TIME, SONGPLAYS, REJECTED_PLAYS, LOADED_FILES)
 
+Changes = dict[Table, DataFrame]
+
 
 @dataclass(frozen=True)
 class FolderReport:
@@ -61,18 +65,18 @@ class FolderReport:
     processed: int
 
 
-def _bad_lines(database: Database, lines: DataFrame | None) -> dict[Table, DataFrame]:
-    """The change that sets aside those of the parsed lines that do not fit, unless an earlier load did."""
+def _bad_lines(database: Database, lines: DataFrame | None) -> Changes:
+    """The change that sets aside those of the parsed, numbered lines that do not fit, unless an earlier load did."""
     if lines is None:
         return {}
-    bad = rejected(landing.with_line_numbers(lines)).select(*schemas.REJECTED_LINES.columns)
+    bad = rejected(lines).select(*schemas.REJECTED_LINES.columns)
     return {REJECTED_LINES: bad.subtract(database.read(REJECTED_LINES))}
 
 
 def load_songs(database: Database, records: DataFrame, order: Sequence[str], lines: DataFrame | None = None) -> None:
     """Add the songs and artists whose keys are new, each from its first complete record in `order`.
 
-    Incomplete records are set aside, and so are the bad ones of the parsed `lines` behind the records, if given.
+    Incomplete records are set aside, and so are the bad ones of the numbered `lines` behind the records, if given.
     Loading a delivery again adds nothing to any table.
     """
     database.open_tables(*CATALOG_TABLES)
@@ -84,16 +88,31 @@ def load_songs(database: Database, records: DataFrame, order: Sequence[str], lin
     database.commit(changes | _bad_lines(database, lines))
 
 
-def _file_counts(database: Database, events: DataFrame, facts: DataFrame, lines: DataFrame | None) -> DataFrame:
-    """The record of each file of a load, also of one whose `lines` gave no event. One pass reads each input."""
-    source, is_event = (events, F.lit(True)) if lines is None else (with_star_columns(lines), F.col("reason").isNull())
+def _take_stock(database: Database, events: DataFrame, lines: DataFrame | None) -> tuple[DataFrame, Changes]:
+    """Partial counts of what each file gave, even if its `lines` gave no event, and the change for the bad lines."""
     complete = filled(*PLAY_REQUIRED)
-    read = source.select(
-        "path",
-        is_event.cast("long").alias("rows_read"),
-        (is_play() & complete).cast("long").alias("plays_loaded"),
-        (is_play() & ~complete).cast("long").alias("plays_rejected"),
-    )
+    counted = {
+        "rows_read": F.lit(True) if lines is None else F.col("reason").isNull(),
+        "plays_loaded": is_play() & complete,
+        "plays_rejected": is_play() & ~complete,
+    }
+    counts = {name: condition.cast("long") for name, condition in counted.items()}
+    if lines is None:
+        return events.withColumns(counts).select("path", *counts), {}
+    splits = landing.Splits(with_star_columns(lines), **counts)
+    return splits.summary.select("path", *counts), _bad_lines(database, splits.numbered(lines))
+
+
+def _new_facts(database: Database, plays: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Complete plays, matched and numbered, with what users and time need of them."""
+    carried = ["play_date", *USERS.columns]
+    needed = plays.select(*dict.fromkeys([*order, *PLAY_COLUMNS, *MATCH_KEY, *carried]))
+    matched = with_one_match(needed, database.read(SONGS), database.read(ARTISTS))
+    return numbered_facts(matched, database.read(SONGPLAYS), order, carried)
+
+
+def _file_counts(database: Database, read: DataFrame, facts: DataFrame) -> DataFrame:
+    """The record of each file of a load, from the counts of what was `read` and one pass over its facts."""
     keys = ("path", "user_id", "play_date")
     by_each_key = facts.withColumn("file", F.col("path")).groupingSets([[key] for key in keys], *keys)
     firsts = by_each_key.agg(F.min("file").alias("file"), F.count("song_id").alias("matched"))
@@ -113,10 +132,11 @@ def _load_files(database: Database, events: DataFrame, order: Sequence[str], lin
     """Commit the events of some whole files, and return the number of those files."""
     events = with_star_columns(events)
     played, complete = events.where(is_play()), filled(*PLAY_REQUIRED)
-    carried = ["play_date", *USERS.columns]
-    needed = played.where(complete).select(*dict.fromkeys([*order, *PLAY_COLUMNS, *MATCH_KEY, *carried]))
-    matched = with_one_match(needed, database.read(SONGS), database.read(ARTISTS))
-    facts = numbered_facts(matched, database.read(SONGPLAYS), order, carried)
+    facts, (read, bad_lines) = run_together(
+        database.spark,
+        partial(_new_facts, database, played.where(complete), order),
+        partial(_take_stock, database, events, lines),
+    )
     days = daily_time_dimension(facts, ["songplay_id"])
     finished = Observation()
     changes = {
@@ -124,9 +144,9 @@ def _load_files(database: Database, events: DataFrame, order: Sequence[str], lin
         USERS: upsert(database.read(USERS), facts, "user_id", ["songplay_id"], ["level"]),
         TIME: days.join(database.read(TIME), "start_time", "left_anti"),
         REJECTED_PLAYS: played.where(~complete),
-        LOADED_FILES: _file_counts(database, events, facts, lines).observe(finished, F.count("*").alias("files")),
+        LOADED_FILES: _file_counts(database, read, facts).observe(finished, F.count("*").alias("files")),
     }
-    database.commit(changes | _bad_lines(database, lines))
+    database.commit(changes | bad_lines)
     return finished.get["files"]
 
 
@@ -165,8 +185,9 @@ def load_song_folder(database: Database, folder: str) -> FolderReport:
     """Load the song files below a folder."""
     delivery = landing.Delivery(database.spark, folder, full_paths=True)
     lines = landing.read_once(parse_lines(delivery.lines(), SONG_FIELDS))
-    load_songs(database, accepted(lines), READING_ORDER, lines)
-    return _report(folder, delivery.count_files(), lines.select("path").distinct().count())
+    splits = landing.Splits(lines)
+    load_songs(database, accepted(lines), READING_ORDER, splits.numbered(lines))
+    return _report(folder, delivery.count_files(), splits.n_files)
 
 
 def _resume_from(database: Database, delivery: landing.Delivery) -> str | None:
@@ -177,26 +198,44 @@ def _resume_from(database: Database, delivery: landing.Delivery) -> str | None:
     return _unfinished(database, files).agg(F.min("path")).first()[0] or files.agg(F.max("path")).first()[0]
 
 
-@transient_scratch()
-def load_log_folder(database: Database, folder: str, files_per_commit: int | None = None) -> FolderReport:
-    """Load the log files below a folder that no earlier load finished, and log the progress after each commit."""
-    database.open_tables(*TABLES)
+def _read_log_folder(database: Database, folder: str) -> tuple[DataFrame, FolderReport]:
+    """The parsed lines of the unfinished log files below a folder, and the report before any is loaded."""
     delivery = landing.Delivery(database.spark, folder, full_paths=True)
     report = _report(folder, delivery.count_files(), 0)
     scan = delivery.lines(_resume_from(database, delivery))
-    lines = landing.read_once(parse_lines(_unfinished(database, scan), LOG_FIELDS))
+    return landing.read_once(parse_lines(_unfinished(database, scan), LOG_FIELDS)), report
+
+
+def _load_lines(
+    database: Database, lines: DataFrame, report: FolderReport, files_per_commit: int | None
+) -> FolderReport:
     for portion in _portions(database, lines, files_per_commit) if files_per_commit else [lines]:
         files = _load_files(database, accepted(portion), READING_ORDER, portion)
-        report = _report(folder, report.found, report.processed + files)
+        report = _report(report.folder, report.found, report.processed + files)
     return report
 
 
+@transient_scratch()
+def load_log_folder(database: Database, folder: str, files_per_commit: int | None = None) -> FolderReport:
+    """Load the log files below a folder that no earlier load finished, and log the progress after each commit."""
+    database.open_tables(*TABLES)
+    return _load_lines(database, *_read_log_folder(database, folder), files_per_commit)
+
+
+@transient_scratch()
 def update_relational(database: Database, input_dir: str, files_per_commit: int | None = None) -> list[FolderReport]:
-    """Bring the star up to date with a landing folder: songs first, so that plays can find them."""
-    return [
-        load_song_folder(database, f"{input_dir}/{landing.SONG_FOLDER}"),
-        load_log_folder(database, f"{input_dir}/{landing.LOG_FOLDER}", files_per_commit),
-    ]
+    """Bring the star up to date with a landing folder.
+
+    The log is parsed while the songs load, and loaded after them, so that its plays can find them.
+    """
+    database.open_tables(*TABLES)
+    with landing.many_small_files(database.spark):
+        song_report, (lines, log_report) = run_together(
+            database.spark,
+            partial(load_song_folder, database, f"{input_dir}/{landing.SONG_FOLDER}"),
+            partial(_read_log_folder, database, f"{input_dir}/{landing.LOG_FOLDER}"),
+        )
+    return [song_report, _load_lines(database, lines, log_report, files_per_commit)]
 
 
 def build_relational(database: Database, input_dir: str, files_per_commit: int | None = None) -> list[FolderReport]:

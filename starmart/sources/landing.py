@@ -10,9 +10,10 @@ from collections.abc import Mapping
 from contextlib import AbstractContextManager
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.numbers import total
 from starmart.operators.frames import constant_rows
 from starmart.session import default_settings
 from starmart.sources import file_tree, storage, task_files
@@ -194,20 +195,26 @@ def read_once(scanned: DataFrame) -> DataFrame:
         return materialize(scanned, "scanned")
 
 
-def with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Add `line_no`, the place in the file from 1, to the lines of whole files, parsed or not, that were read once.
+class Splits:
+    """What one pass tells about the lines of whole files, parsed or not, that were read once.
 
     Each split of a file is counted on its own and shifted by the splits before it, so no task sees a whole file.
+    `summary` has a row per `path` and `split` with the `totals` of the given columns, and `n_files` counts the paths.
     """
-    earlier_splits = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    lines_before = F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0))
-    shifts = (
-        lines.groupBy("path", "split")
-        .agg(F.count("*").alias("lines"), F.min("position").alias("first"))
-        .select("path", "split", (lines_before + 1 - F.col("first")).alias("shift"))
-    )
-    shifted = lines.join(materialize(shifts, "line-shifts"), ["path", "split"])
-    return shifted.withColumn("line_no", F.col("position") + F.col("shift")).drop("shift")
+
+    def __init__(self, lines: DataFrame, **totals: Column):
+        sums = (total(value).alias(name) for name, value in totals.items())
+        sizes = lines.groupBy("path", "split").agg(F.count("*").alias("lines"), F.min("position").alias("first"), *sums)
+        earlier_splits = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+        placed, files = sizes.withColumn("before", F.zeroifnull(F.sum("lines").over(earlier_splits))), Observation()
+        self.summary = materialize(placed.observe(files, F.count_if(F.col("before") == 0).alias("n")), "splits")
+        self.n_files: int = files.get["n"]
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Add `line_no`, the place in the file from 1, to rows that kept the `READING_ORDER` of their lines."""
+        shifts = self.summary.select("path", "split", (F.col("before") + 1 - F.col("first")).alias("shift"))
+        shifted = rows.join(shifts, ["path", "split"])
+        return shifted.withColumn("line_no", F.col("position") + F.col("shift")).drop("shift")
 
 
 def read_records(spark: SparkSession, location: str, fields: Mapping[str, str]) -> DataFrame:
@@ -217,4 +224,5 @@ def read_records(spark: SparkSession, location: str, fields: Mapping[str, str])
 
 def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
     """The `path`, `line_no` and `line` of every line of the data files at a location."""
-    return with_line_numbers(read_once(Delivery(spark, location).lines())).select("path", "line_no", "line")
+    lines = read_once(Delivery(spark, location).lines())
+    return Splits(lines).numbered(lines).select("path", "line_no", "line")

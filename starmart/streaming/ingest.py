@@ -121,9 +121,8 @@ def ingest_plays(
         played = listener_plays(accepted(lines))
         starts = played.where(filled("start_time")).select("start_time")
 
-        def facts() -> DataFrame:
-            numbered = listener_plays(accepted(landing.with_line_numbers(lines)))
-            return with_one_match(numbered.select("path", "line_no", *PLAY_COLUMNS, *MATCH_KEY), songs, artists, played)
+        def matched() -> DataFrame:
+            return with_one_match(played.select(*READING_ORDER, *PLAY_COLUMNS, *MATCH_KEY), songs, artists)
 
         def upserted() -> DataFrame:
             return upsert(database.read_matching(users, played), played, "user_id", READING_ORDER, ["level"])
@@ -132,7 +131,9 @@ def ingest_plays(
             same_days = database.read_matching(TIME, with_calendar(starts, Weekday.MONDAY_0))
             return with_calendar(unseen_rows(starts, same_days), Weekday.MONDAY_0)
 
-        return dict(zip(tables, run_together(database.spark, facts, upserted, new_times), strict=True))
+        splits, facts, listeners, times = run_together(
+            database.spark, partial(landing.Splits, lines), matched, upserted, new_times
+        )
+        return {SONGPLAYS: splits.numbered(facts), users: listeners, TIME: times}
 
-    tables = (SONGPLAYS, users, TIME)
-    _follow(database, "ingest_plays", log_dir, LOG_FIELDS, tables, changes, files_per_batch)
+    _follow(database, "ingest_plays", log_dir, LOG_FIELDS, (SONGPLAYS, users, TIME), changes, files_per_batch)
