@@ -76,6 +76,7 @@ class Database:
         self.name = name
         self.folder = _database_folder(spark, name, parent)
         self.versions = Versions(spark, self.folder)
+        self._published: dict[str, str] = {}
         self._create()
 
     @classmethod
@@ -131,7 +132,7 @@ class Database:
             if stored.name not in registered:
                 self._register(stored, history[0])
                 self._publish(stored, history)
-            elif len(history) > 1:
+            elif len(history) > 1 and self._published.get(stored.name) != history[-1]:
                 self._publish(stored, history[-1:])
         if foreign := [name for name in registered if name in missing]:
             raise ValueError(f"{self.name} holds tables that these loads did not create: {', '.join(foreign)}")
@@ -300,10 +301,16 @@ class Database:
         rows.write.partitionBy(*table.partition_by).parquet(folder)
 
     def _publish(self, table: Table, history: Sequence[str]) -> None:
+        """Point the catalog at these versions, and note the last, since repeating it costs a call per partition."""
+        if table.partition_by:
+            self._publish_partitions(table, history)
+        else:
+            location = _quoted(self.versions.folder(table.name, history[-1]))
+            self.spark.sql(f"ALTER TABLE {self._qualified(table.name)} SET LOCATION {location}")
+        self._published[table.name] = history[-1]
+
+    def _publish_partitions(self, table: Table, history: Sequence[str]) -> None:
         alter = f"ALTER TABLE {self._qualified(table.name)}"
-        if not table.partition_by:
-            self.spark.sql(f"{alter} SET LOCATION {_quoted(self.versions.folder(table.name, history[-1]))}")
-            return
         known, additions = self.partitions(table.name), []
         for partition, version in self.versions.newest_per_partition(table, history).items():
             location = "LOCATION " + _quoted(f"{self.versions.folder(table.name, version)}/{partition}")

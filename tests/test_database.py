@@ -67,6 +67,17 @@ def test_a_commit_that_stopped_after_its_marker_is_finished_on_opening(spark, mo
     assert (ids(database, PLAIN), ids(database, GROWING)) == ([7], [0, 5])
 
 
+def test_opening_repeats_no_finished_catalog_update_but_completes_that_of_another_writer(spark, monkeypatch):
+    database, published = Database.scratch(spark, {BY_DAY: on_days(spark, mon=1, tue=2)}), []
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Database, "_publish", lambda *call: published.append(call))
+        database.open_tables(BY_DAY)
+        assert not published
+        Database(spark, database.name).commit({BY_DAY: on_days(spark, tue=20)})
+    database.open_tables(BY_DAY)
+    assert ids(database, BY_DAY) == [1, 20]
+
+
 def test_partitions_are_replaced_emptied_and_appended_to_one_by_one(spark):
     database = Database.scratch(spark, {BY_DAY: on_days(spark, mon=1, tue=2, wed=3, unknown=4)})
     database.commit({BY_DAY: on_days(spark, tue=20, unknown=40)}, emptied={BY_DAY: ["day=wed"]})
