@@ -1,6 +1,11 @@
-"""A page as a sequence of leaf blocks: the text between block-level tags, with what is known of its tag path."""
+"""A page as a sequence of leaf blocks: the text between block-level tags, with what is known of its tag path.
+
+Blocks whose paths part only below the same container form a group, such as the paragraphs of an article or the name
+and text of one comment. Groups show the build of a page even where no tag or class names its parts.
+"""
 
 import re
+from bisect import bisect_left
 from html import unescape
 from typing import NamedTuple
 
@@ -13,6 +18,8 @@ _BLOCK = frozenset(
     blockquote address figure figcaption details summary hgroup ul ol li dl dt dd table caption thead tbody tfoot tr
     td th button select textarea label br hr""".split()
 ).union(_HEADINGS)
+_CONTAINERS = frozenset("main article section nav footer aside form div center td".split())
+FURNITURE_TAGS = tuple("nav header footer aside form menu dialog button select textarea label".split())
 
 # Opening the key ends an open element of these kinds, unless one of the second kinds was opened in between.
 _IMPLIED_ENDS = {
@@ -34,12 +41,14 @@ FURNITURE_NAMES = tuple(
 )
 _MODIFIERS = frozenset(("has", "no", "with", "without", "tag", "category"))
 
-# The entries of a tag-path vector: tags on the path, and what the attributes on it say.
+# The entries of a tag-path vector: tags on the path, what the attributes on it say, and how it lies to other paths.
 PATH_FEATURES = (
-    *"main article section nav header footer aside form menu dialog button select textarea label".split(),
-    *"div p pre blockquote figure li table h1 subheading named_content named_furniture hidden".split(),
+    *FURNITURE_TAGS,
+    *"main article section div p pre blockquote figure li table h1 subheading".split(),
+    *"named_content named_furniture hidden changes_group beside_headline below_headline".split(),
 )
 BIT = {name: 1 << place for place, name in enumerate(PATH_FEATURES)}
+FURNITURE = sum(BIT[name] for name in (*FURNITURE_TAGS, "named_furniture", "hidden"))
 
 _TAG_BITS = BIT | dict.fromkeys(_HEADINGS[1:], BIT["subheading"])
 _SETS_APART = BIT["named_furniture"] | BIT["hidden"]
@@ -62,11 +71,22 @@ _ENDLESS_NUMBER = re.compile(r"&#([0-9]{16,})")
 
 
 class Block(NamedTuple):
-    """A block's text with single spaces, the `BIT`s of its path, and the share of its characters inside links."""
+    """A block's text with single spaces, the `BIT`s of its path, and the share of its characters inside links.
+
+    `group_weight` is its group's text outside links and marked furniture, as a share of the heaviest group's.
+    """
 
     text: str
     path: int
     link_share: float
+    group_weight: float = 0.0
+
+
+class _Group(NamedTuple):
+    """The positions of the blocks that a container holds directly, and of all below it."""
+
+    members: list[int]
+    span: range
 
 
 def _attribute_bits(written: str) -> int:
@@ -88,7 +108,9 @@ class _BlockReader:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, int]] = [("", 0)]
+        self.groups: list[_Group] = []
+        self._ungrouped: list[int] = []
+        self._open: list[tuple[str, int, int]] = [("", 0, 0)]
         self._depths: dict[str, list[int]] = {}
         self._invisible = 0
         self._parts: list[str] = []
@@ -99,17 +121,32 @@ class _BlockReader:
 
     def _close_from(self, depth: int) -> None:
         while 0 < depth < len(self._open):
-            tag, path = self._open[-1]
+            tag, path, first_block = self._open[-1]
             if tag in _BLOCK or (path ^ self._open[-2][1]) & _SETS_APART:
                 self.end_block()
+            if tag in _CONTAINERS and len(self.blocks) - first_block > 1:
+                self._end_group(first_block)
             self._open.pop()
             self._depths[tag].pop()
             self._invisible -= tag in _INVISIBLE
 
+    def _end_group(self, first_block: int) -> None:
+        start = bisect_left(self._ungrouped, first_block)
+        if members := self._ungrouped[start:]:
+            self.groups.append(_Group(members, range(first_block, len(self.blocks))))
+            del self._ungrouped[start:]
+
+    def end_page(self) -> None:
+        """End all that is still open."""
+        self._close_from(1)
+        self.end_block()
+        self._end_group(0)
+
     def end_block(self) -> None:
         """Finish the text gathered so far."""
         raw = "".join(self._parts)
         if text := " ".join(raw.split()):
+            self._ungrouped.append(len(self.blocks))
             self.blocks.append(Block(text, self._open[-1][1], min(1.0, self._linked / len(text))))
         self._parts, self._linked = [], 0
 
@@ -126,7 +163,8 @@ class _BlockReader:
                 self._close_from(self._innermost(ended))
         if tag not in _VOID and not (tag in _INVISIBLE and attributes.endswith("/")):
             self._depths.setdefault(tag, []).append(len(self._open))
-            self._open.append((tag, self._open[-1][1] & ~_CLEARS.get(tag, 0) | _TAG_BITS.get(tag, 0) | named))
+            path = self._open[-1][1] & ~_CLEARS.get(tag, 0) | _TAG_BITS.get(tag, 0) | named
+            self._open.append((tag, path, len(self.blocks)))
             self._invisible += tag in _INVISIBLE
 
     def close(self, tag: str) -> None:
@@ -143,6 +181,22 @@ class _BlockReader:
             self._linked += len(text.strip()) if self._depths.get("a") else 0
 
 
+def _placed_in_groups(blocks: list[Block], groups: list[_Group]) -> list[Block]:
+    """The blocks with what their groups tell. The page's headline is the `h1` in the heaviest group that has one."""
+    prose = [0 if block.path & FURNITURE else len(block.text) * (1 - block.link_share) for block in blocks]
+    weights = [sum(prose[place] for place in group.members) for group in groups]
+    group_of = {place: number for number, group in enumerate(groups) for place in group.members}
+    headed = (group_of[place] for place, block in enumerate(blocks) if block.path & BIT["h1"])
+    headline = max(headed, key=weights.__getitem__, default=None)
+    below, heaviest, placed = () if headline is None else groups[headline].span, max([1, *weights]), []
+    for place, block in enumerate(blocks):
+        group = group_of[place]
+        path = block.path | BIT["changes_group"] * (group != group_of.get(place - 1))
+        path |= BIT["beside_headline"] * (group == headline) | BIT["below_headline"] * (place in below)
+        placed.append(Block(block.text, path, block.link_share, weights[group] / heaviest))
+    return placed
+
+
 def leaf_blocks(html: str) -> list[Block]:
     """The blocks of a page in order. Scripts, styles and comments give none.
 
@@ -158,5 +212,5 @@ def leaf_blocks(html: str) -> list[Block]:
         elif markup["tag"]:
             reader.open(markup["tag"].lower(), markup["attributes"])
     reader.add_text(html[position:])
-    reader.end_block()
-    return reader.blocks
+    reader.end_page()
+    return _placed_in_groups(reader.blocks, reader.groups)

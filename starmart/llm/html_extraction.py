@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.batches import Columns, readable, with_computed
 from starmart.llm.bilstm import Pass, initial_weights
-from starmart.llm.html_blocks import PATH_FEATURES, Block, leaf_blocks
+from starmart.llm.html_blocks import BIT, FURNITURE, Block, leaf_blocks
 from starmart.llm.html_lessons import Lesson, lessons
 from starmart.llm.learning import Adam, Weights, hash_sample, sigmoid
 from starmart.llm.ragged import offsets_of, owners, ranges, spans
@@ -24,7 +24,7 @@ from starmart.llm.words import AT_SPACES_AND_PUNCTUATION, split_words
 
 WORD_BUCKETS = 32
 EMBEDDED_UNITS = 24
-HIDDEN_UNITS = 12
+HIDDEN_UNITS = 16
 
 MAX_TRAINING_PAGES = 300
 MAX_TRAINING_CHARS = 200_000
@@ -32,20 +32,23 @@ MAX_TRAINING_CHARS = 200_000
 # The network's states take about 2 KB per block.
 _BLOCKS_AT_ONCE = 20_000
 
+# The last entry stands for any kind of furniture, so that rare kinds share what is learned of the common ones.
+_PATH_MASKS = np.array([*BIT.values(), FURNITURE & ~BIT["header"]])
+
 
 def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
-    """Per block: its tag path, the share of its words in each hash bucket, its length and its share of links."""
+    """Per block: its tag path, the share of its words in each hash bucket, its length, links and group weight."""
     texts = pa.array([block.text for block in blocks], pa.string())
     words = split_words(pc.utf8_lower(texts), AT_SPACES_AND_PUNCTUATION)
     cells = owners(words.offsets) * WORD_BUCKETS + (words.hashes() % WORD_BUCKETS).view(np.int64)
     counts = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
     lengths = np.diff(words.offsets)[:, None]
-    paths = np.array([block.path for block in blocks], np.int64)[:, None] >> np.arange(len(PATH_FEATURES)) & 1
-    link_shares = [block.link_share for block in blocks]
-    return np.column_stack([paths, counts / (lengths + 1), lengths / (lengths + 20), link_shares])
+    paths = np.array([block.path for block in blocks], np.int64)[:, None] & _PATH_MASKS > 0
+    link_shares, group_weights = [block.link_share for block in blocks], [block.group_weight for block in blocks]
+    return np.column_stack([paths, counts / (lengths + 1), lengths / (lengths + 20), link_shares, group_weights])
 
 
-def fit_block_labeller(labelled_pages: Iterable[Lesson], steps: int = 700, max_blocks: int = 40) -> Weights:
+def fit_block_labeller(labelled_pages: Iterable[Lesson], steps: int = 1000, max_blocks: int = 40) -> Weights:
     """Train on pages whose blocks are labelled as main text or not. Of a longer page, the two ends are learned."""
     blocks, labels, lengths = [], [], []
     for page_blocks, page_labels in labelled_pages:
@@ -56,7 +59,7 @@ def fit_block_labeller(labelled_pages: Iterable[Lesson], steps: int = 700, max_b
     vectors, labels, lengths, starts = block_vectors(blocks), np.array(labels), np.array(lengths), offsets_of(lengths)
     random = np.random.default_rng(0)
     weights = initial_weights(vectors.shape[1], EMBEDDED_UNITS, HIDDEN_UNITS, random)
-    optimiser = Adam(weights, rate=0.03)
+    optimiser = Adam(weights, rate=0.02)
     for step in range(steps):
         pages = random.integers(len(lengths), size=24)
         rows = ranges(starts[pages], lengths[pages])

@@ -1,27 +1,29 @@
 """Labelled pages for the block labeller when nobody has labelled any.
 
-Sampled pages are labelled by their own landmarks, such as `article`, `nav` or a class named `sidebar`. A sample shows
-only a few sites' layouts, so its texts are also set into randomly composed layouts with every kind of furniture.
+Sampled pages that have an `article` are labelled by their own landmarks. A sample shows only a few sites' layouts, so
+its texts are also set into randomly composed layouts with every kind of furniture. There the main text is known by
+construction, which teaches the labeller to find it on pages whose markup names nothing.
 """
 
 from collections.abc import Iterator, Sequence
 from html import escape
 from random import Random
 
-from starmart.llm.html_blocks import BIT, CONTENT_NAMES, FURNITURE_NAMES, Block, leaf_blocks
+from starmart.llm.html_blocks import BIT, CONTENT_NAMES, FURNITURE, FURNITURE_NAMES, FURNITURE_TAGS, Block, leaf_blocks
 
 Lesson = tuple[list[Block], list[bool]]
 
-_FURNITURE_TAGS = tuple("nav header footer aside form menu dialog button select textarea label".split())
-_FURNITURE = sum(BIT[name] for name in (*_FURNITURE_TAGS, "named_furniture", "hidden"))
-_CONTENT = BIT["main"] | BIT["article"] | BIT["named_content"]
-_PROSE = BIT["p"] | BIT["h1"] | BIT["subheading"]
+# A private-use character that flags the main text of a composed page until the page is parsed.
+_MAIN = "\ue000"
 
+_HEADLINE_FORMS = (*["<h1>{}</h1>"] * 4, "<div><h1>{}</h1></div>")
+_HEADING_FORMS = (*["<h3>{}</h3>"] * 4, "<h1><a>{}</a></h1>", "<header><h1>{}</h1></header>")
+_MASTHEAD_FORMS = ("<header><h1>{}</h1></header>", "<header>{}</header>", "<div><h1><a>{}</a></h1></div>")
+_PARAGRAPH_FORMS = (*["<p>{}</p>"] * 4, "<div>{}</div>", "{}<br>")
 _TEXT_FORMS = (
-    *["<p>{}</p>"] * 6,
+    *_PARAGRAPH_FORMS,
+    "<h2>{}</h2>",
     "<h2>{}</h2>",
-    "<div>{}</div>",
-    "{}<br>",
     "<pre>{}</pre>",
     "<ul><li>{}</li></ul>",
     "<section><p>{}</p></section>",
@@ -32,68 +34,116 @@ _TEXT_FORMS = (
 
 
 def landmark_labels(blocks: Sequence[Block]) -> list[bool]:
-    """Whether each block is main text by the page's own markup.
-
-    Furniture never is, except for the headline in an article's header. If the page marks its content, only that is
-    main, without its lists of links. Otherwise everything is that does not consist mostly of links.
-    """
+    """Whether each block stands in an `article` and is neither furniture, but for its headline, nor a list of links."""
 
-    def is_furniture(block: Block) -> bool:
-        is_headline = block.path & BIT["h1"] and block.path & BIT["article"]
-        return bool(block.path & _FURNITURE & ~(BIT["header"] if is_headline else 0))
+    def is_main(block: Block) -> bool:
+        furniture = FURNITURE & ~BIT["header"] if block.path & BIT["h1"] else FURNITURE
+        is_text = block.link_share < 0.5 or block.path & (BIT["p"] | BIT["h1"] | BIT["subheading"])
+        return bool(block.path & BIT["article"] and not block.path & furniture and is_text)
 
-    def is_content(block: Block) -> bool:
-        return bool(block.path & _CONTENT and (block.link_share < 0.5 or block.path & _PROSE))
-
-    marked = [not is_furniture(block) and is_content(block) for block in blocks]
-    return marked if any(marked) else [not is_furniture(block) and block.link_share < 0.5 for block in blocks]
+    return list(map(is_main, blocks))
 
 
 class _Composer:
     """Sets texts into random layouts."""
 
     def __init__(self, texts: Sequence[str], random: Random):
-        self._texts, self._random = texts, random
+        self._texts, self._random = [text.replace(_MAIN, "").split() or ["text"] for text in texts], random
 
-    def _text(self) -> str:
-        text_words = self._random.choice(self._texts).split()
-        return escape(" ".join(text_words[: self._random.choice((1, 3, 8, 30, None, None))]))
+    def _maybe(self, chance: float) -> bool:
+        return self._random.random() < chance
 
-    def _links(self) -> str:
-        form = self._random.choice(("<li><a>{}</a></li>", "<div><a>{}</a></div>", "<p><a>{}</a></p>"))
-        return "".join(form.format(self._text()) for _ in range(self._random.randint(1, 4)))
+    def _text(self, *lengths: int) -> str:
+        """Sampled text of up to one of these numbers of words."""
+        wanted, text_words = self._random.randint(1, self._random.choice(lengths)), []
+        while len(text_words) < wanted:
+            text_words += self._random.choice(self._texts)[: wanted - len(text_words)]
+        return escape(" ".join(text_words))
 
-    def _prose(self, most: int) -> str:
-        headline = self._random.choice(("", "", "<h1>{}</h1>", "<header><h1>{}</h1></header>"))
-        forms = [headline, *self._random.choices(_TEXT_FORMS, k=self._random.randint(1, most))]
-        links = (f" <a>{self._text()}</a>" if self._random.random() < 0.1 else "" for _ in forms)
-        return "".join(form.format(self._text() + link) for form, link in zip(forms, links))
-
-    def _furniture(self, most: int, unmarked: bool = False) -> str:
+    def _links(self) -> str:
+        form = self._random.choice(("<li><a>{}</a></li>", "<div><a>{}</a></div>", "<p><a>{}</a></p>", "<a>{}</a><br>"))
+        return "".join(form.format(self._text(2, 10)) for _ in range(self._random.randint(1, 4)))
+
+    def _marked_frame(self) -> str:
+        """An element that says by its tag, its name or its being hidden that it holds furniture."""
+        tag, name = self._random.choice(FURNITURE_TAGS), self._random.choice(FURNITURE_NAMES)
+        frames = [*[f"<{tag}>{{}}</{tag}>"] * 4, *[f'<div class="{name}">{{}}</div>'] * 2, "<div hidden>{}</div>"]
+        frames += ["<aside>{}</aside>", f'<section id="{name}"><article>{{}}</article></section>']
+        return self._random.choice(frames)
+
+    def _inset(self) -> str:
+        """One block of furniture between two paragraphs, such as an advert or a pull quote."""
+        tag, name = self._random.choice(("p", "span", "figure")), self._random.choice(FURNITURE_NAMES)
+        frame = f'<{tag} class="{name}">{{}}</{tag}>' if self._maybe(0.2) else self._marked_frame()
+        return frame.format(self._text(5, 40, 150))
+
+    def _prose(self, most: int, mark: str = "") -> str:
+        usual, lengths = self._random.choice(_PARAGRAPH_FORMS), (8, 60, 150, 300) if mark else (5, 20, 40, 90)
+        pieces = []
+        for _ in range(self._random.randint(1, most)):
+            link = f" <a>{self._text(3, 8)}</a>" if self._maybe(0.1) else ""
+            form = self._random.choice(_TEXT_FORMS) if self._maybe(0.4) else usual
+            pieces.append(form.format(mark + self._text(*lengths) + link))
+            if mark and self._maybe(0.2):
+                pieces.append(self._inset())
+        return "".join(pieces)
+
+    def _comments(self) -> str:
+        forms = ("<div>{}<p>{}</p></div>", "<div><div>{}</div><div>{}</div></div>", "<li>{} {}</li>", "<p>{} {}</p>")
+        form = self._random.choice(forms)
+        return "".join(form.format(self._text(4), self._text(20, 90)) for _ in range(self._random.randint(1, 3)))
+
+    def _furniture(self, most: int, box: str | None = None, unmarked: float = 0.0) -> str:
+        """Menus, notices, sidebars and comments. The `unmarked` share stands in a `box` that says nothing of them."""
         pieces = []
         for _ in range(self._random.randint(0, most)):
-            tag, name = self._random.choice(_FURNITURE_TAGS), self._random.choice(FURNITURE_NAMES)
-            frames = [*[f"<{tag}>{{}}</{tag}>"] * 4, *[f'<div class="{name}">{{}}</div>'] * 2, "<div hidden>{}</div>"]
-            frames += [f'<section id="{name}"><article>{{}}</article></section>']
-            frames += ["<div>{}</div>", "<div>{}</div>", "{}"] * 3 if unmarked else []
-            inner = self._links() if self._random.random() < 0.3 else self._prose(2)
-            pieces.append(self._random.choice(frames).format(inner))
-        return "".join(pieces) + (self._links() if self._random.random() < 0.2 else "")
+            frame = box if self._maybe(unmarked) else self._marked_frame()
+            heading = self._random.choice(_HEADING_FORMS).format(self._text(4)) if self._maybe(0.4) else ""
+            filling = self._random.choice((self._links, self._comments, lambda: self._prose(1), lambda: self._prose(2)))
+            pieces.append(frame.format(heading + filling()))
+        return "".join(pieces) + (self._links() if self._maybe(0.2) else "")
+
+    def _article(self, headlines: Sequence[str], parts: Sequence[str]) -> str:
+        """A headline in one of the given forms, and one or two runs of main text, each in one form of `parts`."""
+        part = self._random.choice(parts)
+        body = part.format(self._prose(5, _MAIN))
+        if self._maybe(0.5):
+            body += self._furniture(2) + part.format(self._prose(3, _MAIN))
+        return self._random.choice(headlines).format(_MAIN + self._text(12, 12, 12, 120)) + body
 
     def page(self) -> str:
-        """A page with furniture around and inside its content, which may be unmarked or missing."""
+        """A page with furniture around and inside its content, which may be named, merely boxed, bare or missing."""
+        box = self._random.choice((*["<div>{}</div>"] * 5, "<section>{}</section>", "<td>{}</td>"))
         named = f'<div id="{self._random.choice(CONTENT_NAMES)}">{{}}</div>'
-        marked = ("<article>{}</article>", "<main>{}</main>", "<main><article>{}</article></main>", named)
-        frame = self._random.choice((*marked, named, "<div>{}</div>", "<div>{}</div>", "{}", ""))
-        second_part = self._furniture(2) + self._prose(3) if self._random.random() < 0.5 else ""
-        content = frame.format(self._prose(4) + second_part)
-        before, after = (self._furniture(self._random.choice((0, 2, 3)), frame in marked) for _ in range(2))
-        return self._random.choice(("{}", "<div>{}</div>")).format(before + content + after)
+        articles = ("<article>{}</article>", "<main><article>{}</article></main>")
+        frame = self._random.choice((*articles, *articles, "<main>{}</main>", named, named, *[box] * 6, "{}", "{}", ""))
+        if self._maybe(0.1):
+            return frame.format(self._prose(2, _MAIN))
+        headlines, parts = [*_HEADLINE_FORMS, "<h2>{}</h2>", ""], ["{}", "{}", "{}", "<div>{}</div>"]
+        wrappers = ["{}", "<div>{}</div>"]
+        if frame != box:
+            headlines += ["", "", ""]
+        if frame in articles:
+            headlines += ["<header><h1>{}</h1></header>"] * 4
+            parts += ["<section>{}</section>"]
+        if frame in (*articles, box) and self._maybe(0.4):
+            wrappers = ["<main>{}</main>", named]
+        unmarked = self._random.choice((0, 0.5, 1, 1)) if frame not in ("{}", "") else 0
+        top, left, right, bottom = (self._furniture(most, box, unmarked) for most in (2, 1, 2, 1))
+        middle = self._random.choice(wrappers).format(left + frame.format(self._article(headlines, parts)) + right)
+        masthead = self._random.choice(_MASTHEAD_FORMS).format(self._text(4)) if self._maybe(0.3) else ""
+        return masthead + ("<table><tr>{}<tr>{}<tr>{}</table>" if "td" in box else "{}{}{}").format(top, middle, bottom)
+
+    def lesson(self) -> Lesson:
+        """The blocks of a new page, and which of them were set as its main text."""
+        blocks = leaf_blocks(self.page())
+        unflagged = [block._replace(text=block.text.replace(_MAIN, "")) for block in blocks]
+        return unflagged, [_MAIN in block.text for block in blocks]
 
 
 def lessons(pages: Sequence[str], n_composed: int) -> Iterator[Lesson]:
-    """The blocks and labels of the pages, and of `n_composed` new ones made of their texts."""
+    """The blocks and labels of the pages that have an article, and of `n_composed` new ones made of all their texts."""
     sampled = list(map(leaf_blocks, pages))
-    composer = _Composer([block.text for blocks in sampled for block in blocks] or ["text"], Random(0))
-    for blocks in filter(None, (*sampled, *(leaf_blocks(composer.page()) for _ in range(n_composed)))):
-        yield blocks, landmark_labels(blocks)
+    yield from ((blocks, labels) for blocks in sampled if any(labels := landmark_labels(blocks)))
+    composer = _Composer(sorted({block.text for blocks in sampled for block in blocks}) or ["text"], Random(0))
+    yield from (lesson for _ in range(n_composed) if (lesson := composer.lesson())[0])

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from starmart.llm.bilstm import Pass, initial_weights
-from starmart.llm.html_blocks import leaf_blocks
+from starmart.llm.html_blocks import BIT, leaf_blocks
 from starmart.llm.html_extraction import main_texts, train_block_labeller, with_main_text
 from starmart.llm.ragged import offsets_of
 from starmart.operators.frames import constant_rows
@@ -23,6 +23,17 @@ LAYOUTS = [
     "<form><div role='navigation'>{x}</div><article><p>{0}<blockquote>{1}</blockquote><p>{2}</article></form>",
 ]
 
+# No tag or name in these tells the article from the notices, sidebars and comments around it.
+UNMARKED_LAYOUTS = [
+    """<div class="a1"><p>{x}</div><div class="a2"><a>Home</a> <a>News</a></div><div class="a3"><div class="b1">
+    <h1>{0}</h1><p>{1}<p>{2}</div><div class="b2"><h3>About us</h3><p>{x}</div></div><div class="a4">{x}</div>""",
+    """<div><ul><li><a>Home</a><li><a>Shop</a></ul></div><div><h1>{0}</h1><div><p>{1}<p>{2}</div></div><div>
+    <h3>2 answers</h3><div><b>ann</b><p>{x}</div><div><b>bo</b><p>{x}</div></div><div>All rights reserved</div>""",
+    """<table><tr><td colspan=3>{x}<tr><td><a>Home</a><br><a>Links</a><td><h1>{0}</h1>{1}<br><br>{2}
+    <td><b>Offers</b><br>{x}<tr><td colspan=3>Last changed in May</table>""",
+    "<main><div>{x}</div><article><h1>{0}</h1><p>{1}<p>{2}</article><div><h2>Letters</h2><p>{x}<p>{x}</div></main>",
+]
+
 ODD_PAGES = {
     None: "",
     "": "",
@@ -80,6 +91,22 @@ def test_the_main_text_of_unseen_layouts(weights):
     assert np.mean([text == "\n".join(blocks) for text, blocks in zip(main_texts(weights, htmls), articles)]) >= 0.97
 
 
+def test_the_main_text_of_pages_without_landmarks(weights):
+    random = Random(10)
+    lengths = (range(3, 12), range(10, 120), range(10, 120))
+    articles = [[prose(random, random.choice(n_words)) for n_words in lengths] for _ in range(100)]
+    others = (prose(random, random.randrange(3, 60)) for _ in articles)
+    htmls = [layout.format(*blocks, x=x) for layout, blocks, x in zip(UNMARKED_LAYOUTS * 25, articles, others)]
+    assert np.mean([text == "\n".join(blocks) for text, blocks in zip(main_texts(weights, htmls), articles)]) >= 0.9
+
+
+def test_blocks_are_grouped_by_the_innermost_container_that_holds_several():
+    blocks = leaf_blocks("<div>ab</div><div><h1>cd</h1><div><p>efgh</div><ul><li>ij<li><a>link</a></ul></div>kl")
+    assert [block.group_weight for block in blocks] == [0.5, 1, 1, 1, 1, 0.5]
+    assert [block.text for block in blocks if block.path & BIT["beside_headline"]] == ["cd", "efgh", "ij", "link"]
+    assert [block.text for block in blocks if block.path & BIT["changes_group"]] == ["ab", "cd", "kl"]
+
+
 def test_odd_and_repeated_pages(spark, weights):
     rows = with_main_text(with_clutter(pages(spark, [*ODD_PAGES] * 2), "Text", "n_chars"), weights).collect()
     assert [(row.text, row.n_chars) for row in rows] == [(text, len(text)) for text in ODD_PAGES.values()] * 2
