@@ -155,6 +155,22 @@ def similar_pairs(
         return pairs, _memberships(corpus.classify(corpus.first_documents()), "representative_id")
 
 
+def with_link_counts(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add to the members from `similar_pairs` `n_links`, the number of other rows that each is linked with.
+
+    Classes of copies are counted by their sizes and never expanded into pairs. Rows are told apart by their ids here,
+    so these must not repeat with another text; a class that has only null ids gets null and counts for no other.
+    """
+    name = "representative_id"
+    sizes = materialize(members.where("n_shingles > 0").groupBy(name).agg(F.count("*").alias("n_rows")), "copies")
+    directions = (("left_id", "right_id"), ("right_id", "left_id"))
+    ends = F.array(*(F.struct(F.col(own).alias("own"), F.col(other).alias(name)) for own, other in directions))
+    partners = lookup_join(materialize(pairs.select(F.inline(ends)), "ends"), sizes, [name], "inner")
+    reached = sizes.union(partners.select("own", "n_rows")).groupBy(name).agg((F.sum("n_rows") - 1).alias("n_links"))
+    counted = lookup_join(members, materialize(reached, "link-counts"), [name])
+    return counted.select(*members.columns, F.expr("if(n_shingles > 0, n_links, 0) AS n_links"))
+
+
 def drop_near_duplicates(
     documents: DataFrame, settings: JoinSettings = JoinSettings(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """The similarity join against comparing all pairs."""
 
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from random import Random
@@ -7,7 +8,13 @@ from random import Random
 import pytest
 
 from starmart.llm import jaccard_candidates, jaccard_join, shingle_sets
-from starmart.llm.jaccard_join import JoinSettings, drop_near_duplicates, similar_components, similar_pairs
+from starmart.llm.jaccard_join import (
+    JoinSettings,
+    drop_near_duplicates,
+    similar_components,
+    similar_pairs,
+    with_link_counts,
+)
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, prose, shingles_of, with_clutter
 
@@ -77,6 +84,14 @@ def test_every_link_between_different_sets_is_found_with_its_overlap(spark, fine
     assert_rows(members, [(doc_id, len(own), name) for (doc_id, _), own, name in zip(rows, sets, names)])
 
 
+def test_link_counts_include_copies_without_pairing_them(spark, finely_cut):
+    rows = list(enumerate(text for _, text in families()))
+    _, links = brute_force(rows, 3)
+    expected = Counter(end for link in links for end in link[:2])
+    counted = with_link_counts(*similar_pairs(documents(spark, rows), finely_cut))
+    assert_rows(counted.select("doc_id", "n_links"), [(doc_id, expected[doc_id]) for doc_id, _ in rows])
+
+
 def test_one_of_a_large_family_stays_without_pairing_its_members(spark, monkeypatch):
     random, counted, links_among = Random(6), [], jaccard_join._Corpus.links_among
 
