@@ -1,6 +1,7 @@
 """The three ways in which plays find their songs and become fact rows."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from starmart.operators.frames import filled
 from starmart.operators.joins import lookup_join
 from starmart.operators.serial import with_serial
 from starmart.operators.skew import has_crowded_key
+from starmart.session import run_together
 from starmart.sources.scratch import materialize
 
 # What a play says about its song, and the catalogue columns that say the same.
@@ -70,7 +72,14 @@ def with_one_match(
 
 
 def numbered_facts(plays: DataFrame, stored: DataFrame, order: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    """Matched plays with a `songplay_id` that continues the stored ones along `order`, cut to the fact's columns."""
-    last_id = stored.agg(F.max("songplay_id")).first()[0]
+    """Matched plays with a `songplay_id` that continues the stored ones along `order`, cut to the fact's columns.
+
+    The plays are sorted and counted while the stored fact is searched for its last id.
+    """
     columns = dict.fromkeys([*order, *PLAY_COLUMNS, "song_id", "artist_id", *carry])
-    return with_serial(plays.select(*columns), "songplay_id", 1 if last_id is None else last_id + 1, order)
+    numbered, (last_id,) = run_together(
+        plays.sparkSession,
+        partial(with_serial, plays.select(*columns), "songplay_id", 1, order),
+        stored.agg(F.max("songplay_id")).first,
+    )
+    return numbered.withColumn("songplay_id", F.col("songplay_id") + (last_id or 0))
