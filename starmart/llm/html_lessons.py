@@ -48,7 +48,7 @@ class _Composer:
     """Sets texts into random layouts."""
 
     def __init__(self, texts: Sequence[str], random: Random):
-        self._texts, self._random = [text.replace(_MAIN, "").split() or ["text"] for text in texts], random
+        self._texts, self._random = [text.replace(_MAIN, "").strip() or "text" for text in texts], random
 
     def _maybe(self, chance: float) -> bool:
         return self._random.random() < chance
@@ -56,8 +56,8 @@ class _Composer:
     def _text(self, *lengths: int) -> str:
         """Sampled text of up to one of these numbers of words."""
         wanted, text_words = self._random.randint(1, self._random.choice(lengths)), []
-        while len(text_words) < wanted:
-            text_words += self._random.choice(self._texts)[: wanted - len(text_words)]
+        while missing := wanted - len(text_words):
+            text_words += self._random.choice(self._texts).split(maxsplit=missing)[:missing]
         return escape(" ".join(text_words))
 
     def _links(self) -> str:
