@@ -1,17 +1,20 @@
-"""Listing the files at a location on the executors, and reading those that Spark's own sources hide.
+"""Listing and reading files on the executors, where Spark's own sources would hide them or strain the driver.
 
-Spark skips every file or folder whose name starts with `.` or `_`, and has no option against it. A delivery may
-well hold `_late/events.json`, so such files are found and read here, and added to Spark's scan of the others.
+Spark skips every file or folder whose name starts with `.` or `_`, and has no option against it. It also keeps the
+status of every file of a scan on the driver. Here a listing is a DataFrame, and tasks open the files that it names.
 """
 
 import io
+import math
 import re
 from codecs import BOM_UTF8
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,24 +22,31 @@ from pyspark.sql import functions as F
 from starmart.operators.frames import constant_rows
 from starmart.schemas import ddl
 from starmart.sources import task_files
+from starmart.sources.scratch import materialize
 from starmart.sources.shipping import ship_library
 
 # From a level of this many folders on, executors list what lies below.
 WIDE_LEVEL = 64
 
-# A task reads about this much of a file at a time, and opening a file counts as a thousandth of that.
+# The driver keeps the names of at most this many files of a listing.
+FEW_FILES = 500
+
+# A task reads about this many bytes, or opens about this many files.
 SPLIT_BYTES = 16 << 20
+FILES_PER_TASK = 5_000
 
-_LISTING = {"path": "string", "size": "bigint", "is_hidden": "boolean"}
+_LISTING = {"path": "string", "size": "bigint", "is_hidden": "boolean", "modified": "bigint"}
+_ESCAPED_IN_URI = re.compile(r'[\x00-\x20\x7f-\x9f\s"#%<>?\[\\\]^`{|}]')
 _GLOB_PART = re.compile(r"\[.+?\]|\{[^{}]*\}|\\.|.", re.DOTALL)
 
 
 class File(NamedTuple):
-    """A file's full location and size, and whether Spark would skip it."""
+    """A file's full location and size, whether Spark would skip it, and when it was written, in epoch nanoseconds."""
 
     path: str
     size: int
     is_hidden: bool
+    modified: int | None
 
 
 def fixed_part(location: str) -> str:
@@ -71,7 +81,10 @@ def _spark_hides(folders: list[str], name: str) -> bool:
 
 
 def list_tree(spark: SparkSession, location: str, wanted: Callable[[File], bool]) -> DataFrame:
-    """The `wanted` files, empty ones too, at or below whatever an absolute location or glob pattern names."""
+    """The `wanted` files, empty ones too, at or below whatever an absolute location or glob pattern names.
+
+    The driver looks through the narrow top of the tree. Tasks list all else, and write it to scratch space.
+    """
     root = fixed_part(location)
     filesystem, top = task_files.resolve(root)
     selector = re.compile(f"{glob_regex(location)}(/.*)?", re.DOTALL)
@@ -80,26 +93,38 @@ def list_tree(spark: SparkSession, location: str, wanted: Callable[[File], bool]
         for entry in entries:
             path = root + entry.path[len(top) :]
             if entry.is_file and (match := selector.fullmatch(path)):
-                file = File(path, entry.size, _spark_hides((match[1] or "").split("/")[1:-1], entry.base_name))
-                if wanted(file):
+                is_hidden = _spark_hides((match[1] or "").split("/")[1:-1], entry.base_name)
+                if wanted(file := File(path, entry.size, is_hidden, entry.mtime_ns)):
                     yield file
 
-    entries, found = [filesystem.get_file_info(top)], []
-    while True:
-        found += selected(entries)
-        folders = [entry.path for entry in entries if entry.type == fs.FileType.Directory]
-        if not 0 < len(folders) < WIDE_LEVEL:
-            break
-        entries = [entry for folder in folders for entry in filesystem.get_file_info(fs.FileSelector(folder))]
+    start = filesystem.get_file_info(top)
+    found, folders, jobs = list(selected([start])), _folders([start]), []
+    while 0 < len(folders) < WIDE_LEVEL:
+        level, folders = folders, []
+        for folder in level:
+            entries = filesystem.get_file_info(fs.FileSelector(folder))
+            folders += _folders(entries)
+            if len(found) + len(entries) <= FEW_FILES:
+                found += selected(entries)
+            else:
+                jobs.append((folder, False))
+    jobs += [(folder, True) for folder in folders]
     listed = constant_rows(spark, found, _LISTING)
-    if not folders:
+    if not jobs:
         return listed
 
-    def walk(folder: str) -> Iterator[pa.RecordBatch]:
-        if files := list(selected(filesystem.get_file_info(fs.FileSelector(folder, recursive=True)))):
-            yield pa.record_batch(list(zip(*files, strict=True)), list(_LISTING))
+    def walk(job: tuple[str, bool]) -> Iterator[pa.RecordBatch]:
+        folder, recursive = job
+        files = selected(filesystem.get_file_info(fs.FileSelector(folder, recursive=recursive)))
+        while some := list(islice(files, FILES_PER_TASK)):
+            yield pa.record_batch(list(zip(*some, strict=True)), list(_LISTING))
+
+    below = _in_tasks(spark, jobs, spark.sparkContext.defaultParallelism, walk, ddl(_LISTING))
+    return materialize(listed.union(below), "listing")
 
-    return listed.union(_in_tasks(spark, folders, spark.sparkContext.defaultParallelism, walk, ddl(_LISTING)))
+
+def _folders(entries: Iterable[fs.FileInfo]) -> list[str]:
+    return [entry.path for entry in entries if entry.type == fs.FileType.Directory]
 
 
 def _in_tasks(spark: SparkSession, jobs: list, tasks: int, run: Callable, schema: str) -> DataFrame:
@@ -115,31 +140,59 @@ def _in_tasks(spark: SparkSession, jobs: list, tasks: int, run: Callable, schema
     return spark.range(tasks, numPartitions=tasks).mapInArrow(share, schema)
 
 
-def _read_split(split: tuple[str, int, int]) -> Iterator[pa.RecordBatch]:
-    """The lines that begin in a range of a file's bytes."""
-    location, start, end = split
-    filesystem, path = task_files.resolve(location)
+def _read_split(filesystem: fs.FileSystem, path: str, start: int, end: int) -> bytes | None:
+    """The lines that begin in a range of a file's bytes, without the last line feed; None if there are none."""
     with io.BufferedReader(filesystem.open_input_file(path)) as stream:
         if start:
             stream.seek(start - 1)
             stream.readline()
         content = stream.read(max(end - stream.tell(), 0))
         if not content:
-            return
+            return None
         if not content.endswith(b"\n"):
             content += stream.readline()
-    lines = content.removeprefix(b"" if start else BOM_UTF8).removesuffix(b"\n").split(b"\n")
-    uri = quote(location, safe="/:@+=,")
-    yield pa.record_batch({"file_path": [uri] * len(lines), "split": [start] * len(lines), "line": lines})
-
-
-def read_lines(spark: SparkSession, files: Iterable[File]) -> DataFrame:
-    """Each `line` of the files in order, with its file's URI as `file_path` and the first byte of its `split`."""
-    splits = [
-        (file.path, start, min(start + SPLIT_BYTES, file.size))
-        for file in files
-        for start in range(0, file.size, SPLIT_BYTES)
-    ]
-    work = sum(end - start for _, start, end in splits) // SPLIT_BYTES + len(splits) // 1000
-    lines = _in_tasks(spark, splits, work + 1, _read_split, "file_path string, split long, line binary")
+    return content.removeprefix(b"" if start else BOM_UTF8).removesuffix(b"\n")
+
+
+def _as_lines(pieces: list[tuple[str, int, bytes]]) -> pa.RecordBatch:
+    """The lines of some splits. URIs are spelled as Spark spells them, since loads know finished files by them."""
+    locations, starts, contents = zip(*pieces, strict=True)
+    uris = pa.array([_ESCAPED_IN_URI.sub(lambda match: quote(match[0]), location) for location in locations])
+    lines = pc.split_pattern(pa.array(contents, pa.binary()), b"\n")
+    owners = pc.list_parent_indices(lines)
+    return pa.record_batch(
+        {"file_path": uris.take(owners), "split": pa.array(starts).take(owners), "line": lines.flatten()}
+    )
+
+
+def read_lines(files: DataFrame, location: str) -> DataFrame:
+    """Each `line` of some files in order, with its file's URI as `file_path` and the first byte of its `split`.
+
+    `files` has the full `location` and the `size` of files that were listed at the given location.
+    """
+    spark, root, split_bytes = files.sparkSession, fixed_part(location), SPLIT_BYTES
+    ship_library(spark)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, top = task_files.resolve(root)
+        for batch in batches:
+            pieces, held = [], 0
+            for file, size, start in zip(*batch.to_pydict().values(), strict=True):
+                content = _read_split(filesystem, top + file[len(root) :], start, min(start + split_bytes, size))
+                if content is not None:
+                    pieces.append((file, start, content))
+                    held += len(content)
+                if 2 * held >= split_bytes:
+                    yield _as_lines(pieces)
+                    pieces, held = [], 0
+            if pieces:
+                yield _as_lines(pieces)
+
+    files = files.where(F.col("size") > 0)
+    n_files, n_bytes = files.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    work = math.ceil(n_bytes / split_bytes + n_files / FILES_PER_TASK)
+    tasks = max(work, min(n_files, spark.sparkContext.defaultParallelism), 1)
+    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes))).alias("start")
+    splits = files.select("location", "size", starts).repartition(tasks)
+    lines = splits.mapInArrow(read, "file_path string, split long, line binary")
     return lines.withColumn("line", F.col("line").cast("string"))

@@ -33,6 +33,9 @@ EDITOR_COPIES = ".ipynb_checkpoints"
 # The order in which a load reads lines. `split` is where in its file the part begins that one task read.
 READING_ORDER = ("path", "split", "position")
 
+# What a listing says of a file: `location` is its full path, and `modified` is in epoch nanoseconds.
+FILE_COLUMNS = {"path": "string", "location": "string", "size": "bigint", "modified": "bigint"}
+
 # Files up to this size cost less to read whole than to open line by line.
 TINY_FILE_BYTES = 64 * 1024
 
@@ -88,10 +91,20 @@ class Delivery:
         self._spark, self._location = spark, storage.absolute(spark, location)
         self._full_paths, self._by_pattern = full_paths, by_pattern
 
+    def tasks_can_reach(self) -> bool:
+        """Whether tasks can list and open the files themselves. If not, Spark's own sources must, with a warning."""
+        if not (reachable := task_files.can_reach(self._location)):
+            log.warning("PyArrow cannot open %s, so names that start with '.' or '_' are not read", self._location)
+        return reachable
+
     def count_files(self) -> int:
         """How many files there are, empty ones included. The names that Spark listed stay in the JVM."""
         return len(self._whole_files._jdf.inputFiles()) + len(self._hidden)
 
+    def files(self) -> DataFrame:
+        """The `FILE_COLUMNS` of each file, empty ones included. PyArrow must be able to reach the location."""
+        return self._listing.select(self._path(F.col("path")), F.col("path").alias("location"), "size", "modified")
+
     def all_paths(self) -> DataFrame:
         """The `path` of each file, empty ones included, from a new listing."""
         files = file_tree.list_tree(self._spark, self._location, lambda file: _is_data_name(file.path))
@@ -99,11 +112,8 @@ class Delivery:
 
     def filled_paths(self) -> DataFrame:
         """The `path` of each file that is not empty. No file is opened."""
-        return self._whole_files.select(self._path(_decoded("_metadata.file_path"))).union(self.hidden_paths())
-
-    def hidden_paths(self) -> DataFrame:
-        """The `path` of each file that is not empty and that Spark's own sources, such as a stream, skip."""
-        return self._hidden_listing().select("path")
+        visible = self._whole_files.select(self._path(_decoded("_metadata.file_path")))
+        return visible.union(self._hidden_listing().select("path"))
 
     def lines(self, from_path: str | None = None, to_path: str | None = None) -> DataFrame:
         """Every `line` with the columns of the reading order. Files outside the range of paths are not opened."""
@@ -114,18 +124,18 @@ class Delivery:
             wanted &= F.col("path") <= to_path
         lines = self._visible_lines.select(path, "split", "line").where(wanted)
         if self._hidden:
-            lines = lines.union(self._lines_of(self._hidden_listing().where(wanted)))
+            lines = lines.union(self._read_in_tasks(self._hidden_listing().where(wanted)))
         return with_position(lines)
 
-    def hidden_lines(self, paths: DataFrame) -> DataFrame:
-        """The `lines` of some of the `hidden_paths`."""
-        return with_position(self._lines_of(self._hidden_listing().join(paths, "path", "left_semi")))
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """The `lines` of some of the `files`, of this listing or an earlier one. The location is not listed again."""
+        return with_position(self._read_in_tasks(files))
 
     def records(self, fields: Mapping[str, str]) -> DataFrame:
         """The records that fit the declared fields, each with the full URI of its file as `path`."""
         lines = self._visible_lines
         if self._hidden:
-            lines = lines.union(file_tree.read_lines(self._spark, self._hidden))
+            lines = lines.union(file_tree.read_lines(self._hidden_listing(), self._location))
         return accepted(parse_lines(lines.select(F.col("file_path").alias("path"), "line"), fields))
 
     def _path(self, full_path: Column) -> Column:
@@ -155,23 +165,24 @@ class Delivery:
         return lines.toDF("file_path", "split", "line")
 
     @cached_property
-    def _hidden(self) -> list[file_tree.File]:
-        if not task_files.can_reach(self._location):
-            log.warning("PyArrow cannot open %s, so names that start with '.' or '_' are not read", self._location)
-            return []
+    def _listing(self) -> DataFrame:
         pattern = self._by_pattern and re.compile(file_tree.glob_regex(self._location), re.DOTALL)
         is_chosen = pattern.fullmatch if pattern else _is_data_name
-        found = file_tree.list_tree(self._spark, self._location, lambda file: file.is_hidden and is_chosen(file.path))
-        return sorted(map(file_tree.File._make, found.collect()))
+        return file_tree.list_tree(self._spark, self._location, lambda file: is_chosen(file.path))
+
+    @cached_property
+    def _hidden(self) -> list[file_tree.File]:
+        if not self.tasks_can_reach():
+            return []
+        return sorted(map(file_tree.File._make, self._listing.where("is_hidden").collect()))
 
     def _hidden_listing(self) -> DataFrame:
         files = [(file.path, file.size) for file in self._hidden if file.size]
         listing = constant_rows(self._spark, files, {"location": "string", "size": "bigint"})
         return listing.select(self._path(F.col("location")), "location", "size")
 
-    def _lines_of(self, listing: DataFrame) -> DataFrame:
-        files = [file_tree.File(row.location, row.size, True) for row in listing.collect()]
-        return file_tree.read_lines(self._spark, files).select(self._path(_decoded("file_path")), "split", "line")
+    def _read_in_tasks(self, files: DataFrame) -> DataFrame:
+        return file_tree.read_lines(files, self._location).select(self._path(_decoded("file_path")), "split", "line")
 
 
 def arrival_options(files_per_batch: int | None) -> dict[str, object]:
@@ -181,7 +192,7 @@ def arrival_options(files_per_batch: int | None) -> dict[str, object]:
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The stream of lines of the data files that arrive below a folder, other than `Delivery.hidden_paths`."""
+    """The stream of lines of the data files that arrive below a folder, other than those that Spark hides."""
     uri = F.col("_metadata.file_path")
     files = spark.readStream.options(**_FILE_OPTIONS | arrival_options(files_per_batch)).text(folder, lineSep="\n")
     path = _relative_to(storage.absolute(spark, folder), _decoded(uri))

@@ -18,12 +18,14 @@ from starmart.operators.plays import listener_plays
 from starmart.plans.relational import SONG_REQUIRED
 from starmart.schemas import DEFAULT_SHARDS, LOAD_ID, LOG_FIELDS, SONG_FIELDS, Table
 from starmart.session import run_together
-from starmart.sources import landing
+from starmart.sources import landing, storage
 from starmart.sources.database import Database
+from starmart.sources.file_tree import fixed_part
 from starmart.sources.folders import in_partitions, partitions_of
 from starmart.sources.json_lines import accepted, parse_lines
 from starmart.sources.landing import READING_ORDER
 from starmart.sources.scratch import materialize, transient_scratch, unique_token
+from starmart.streaming.arrivals import portions, watch_files
 from starmart.streaming.runner import run_available
 
 SONGS = schemas.SONGS.with_columns(path="string").growing()
@@ -32,8 +34,8 @@ SONGPLAYS = schemas.SONGPLAYS.without_key().with_columns(path="string", line_no=
 USERS = schemas.USERS.sharded(["user_id"])
 TIME = schemas.TIME.partitioned(year="int", month="int", day="int").growing().sorted("start_time")
 
-# The files that a job has loaded although their names hide them from Spark's stream, and so from its checkpoint.
-HIDDEN_FILES = Table("ingested_hidden_files", {"job": "string", "path": "string"}).growing()
+# The files that a job has loaded, stored in the same commit as their rows, since a batch may take several commits.
+INGESTED_FILES = Table("ingested_files", {"location": "string"}).growing()
 
 Changes = Callable[[DataFrame, str], dict[Table, DataFrame]]
 
@@ -47,24 +49,38 @@ def _follow(
     changes: Changes,
     files_per_batch: int | None,
 ) -> None:
-    """Commit the `changes` that the parsed lines of each batch of new files make; hidden files are the last batch."""
-    spark = database.spark
+    """Commit the `changes` that the parsed lines of each batch of new files make. The first table keeps their paths."""
+    spark, delivery = database.spark, landing.Delivery(database.spark, folder)
 
     def changes_by(lines: DataFrame, load_id: str) -> dict[Table, DataFrame]:
         return changes(landing.read_once(parse_lines(lines, fields)), load_id)
 
-    def load(batch: DataFrame, load_id: str) -> None:
+    def load_lines(batch: DataFrame, load_id: str) -> None:
         database.commit(changes_by(landing.with_position(batch), load_id), load_id)
 
-    with landing.many_small_files(spark):
-        run_available(landing.watch_lines(spark, folder, files_per_batch), database, job, [*tables, HIDDEN_FILES], load)
-    delivery = landing.Delivery(spark, folder)
-    hidden = delivery.hidden_paths().withColumn("job", F.lit(job))
-    unread = hidden.join(database.read(HIDDEN_FILES), ["job", "path"], "left_anti")
-    if not unread.isEmpty():
-        with transient_scratch():
-            load_id = f"{job}_hidden_{unique_token()}"
-            database.commit(changes_by(delivery.hidden_lines(unread), load_id) | {HIDDEN_FILES: unread}, load_id)
+    def load_files(batch: DataFrame, batch_id: str) -> None:
+        done = database.read_stored(INGESTED_FILES).where(F.col(LOAD_ID).startswith(f"{batch_id}_"))
+        unread = materialize(batch.join(done, "location", "left_anti"), "unread")
+        for files in () if unread.isEmpty() else portions(unread, files_per_batch):
+            with transient_scratch():
+                load_id = f"{batch_id}_{unique_token()}"
+                database.commit(changes_by(delivery.lines_of(files), load_id) | {INGESTED_FILES: files}, load_id)
+
+    journal_job, journal = f"{job}_files", database.checkpoint_folder(f"{job}_journal")
+    if not storage.exists(spark, journal) and not delivery.tasks_can_reach():
+        with landing.many_small_files(spark):
+            run_available(landing.watch_lines(spark, folder, files_per_batch), database, job, tables, load_lines)
+        return
+    if not storage.exists(spark, fixed_part(folder)):
+        raise FileNotFoundError(f"{folder} does not exist")
+    with transient_scratch():
+        listed = delivery.files()
+        if storage.exists(spark, database.checkpoint_folder(job)):
+            # A stream without a journal has loaded files before. Those that left no row change nothing if read again.
+            database.open_tables(*tables)
+            listed = listed.join(database.read(tables[0]).select("path").distinct(), "path", "left_anti")
+        arrivals = watch_files(listed, journal)
+    run_available(arrivals, database, journal_job, [*tables, INGESTED_FILES], load_files)
 
 
 def _catalog_change(database: Database, table: Table, records: DataFrame, load_id: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streams resume where they stopped, count late rows, and load nothing twice."""
 
+import os
 from contextlib import contextmanager
 from datetime import date
 from itertools import count
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starmart.schemas import SHARD, USERS
+from starmart.sources import task_files
 from starmart.sources.database import Database, with_shard
 from starmart.streaming import dedup, ingest, matches, spells, totals, users
 from starmart.streaming.runner import watch_dataset
@@ -149,6 +151,34 @@ def test_files_with_hidden_names_enter_a_stream_once(spark, database, tmp_path):
     assert database.read(ingest.TIME).count() == 1
 
 
+def test_the_checkpoint_does_not_name_each_song_file(database, tmp_path):
+    files = {f"{n % 70}/track-{n}.json": [record(song_id=f"S{n}")] for n in range(140)}
+    ingest.ingest_catalog(database, land(tmp_path, files))
+    assert database.read(ingest.SONGS).count() == len(files)
+    logs = list(Path(database.folder.removeprefix("file:")).glob("_checkpoints/*/sources/0/[0-9]*"))
+    assert logs
+    assert not any("track-" in log.read_text() for log in logs)
+
+
+def test_a_batch_stopped_between_its_commits_resumes_with_another_size(spark, database, tmp_path, interrupted):
+    folder = land(tmp_path / "log", {f"{n}.json": [event()] for n in range(3)})
+    os.utime(f"{folder}/2.json", (1, 1))
+    catalog = frame(spark, "song_records", [record()])
+    interrupted(lambda: ingest.ingest_plays(database, folder, catalog, catalog, 1), after_commit=True)
+    assert_rows(database.read(ingest.SONGPLAYS).select("path"), [("log/2.json",)])
+    ingest.ingest_plays(database, folder, catalog, catalog, 2)
+    assert_rows(database.read(ingest.SONGPLAYS).select("path"), [(f"log/{n}.json",) for n in range(3)])
+
+
+def test_a_stream_that_began_without_a_journal_doubles_nothing(spark, database, tmp_path, monkeypatch):
+    catalog = frame(spark, "song_records", [record()])
+    with monkeypatch.context() as patch:
+        patch.setattr(task_files, "can_reach", lambda location: False)
+        ingest.ingest_plays(database, land(tmp_path / "log", {"1.json": [event()]}), catalog, catalog)
+    ingest.ingest_plays(database, land(tmp_path / "log", {"2.json": [event()]}), catalog, catalog)
+    assert_rows(database.read(ingest.SONGPLAYS).select("path"), [("log/1.json",), ("log/2.json",)])
+
+
 class TestSmallBatchAfterLongHistory:
     """The stored files that a batch has no business with are made unreadable, and must still be in use after it."""
 
