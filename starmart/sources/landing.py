@@ -85,6 +85,9 @@ class Delivery:
 
     A file's `path` starts at the location's last name before any pattern, or with `full_paths` at its scheme. With
     `by_pattern`, the location is a glob that alone chooses the files by their whole paths, and may match none.
+
+    A few files are read by Spark's own sources. Any more are listed and opened by tasks, so that the driver never
+    holds their names, unless PyArrow cannot reach the store.
     """
 
     def __init__(self, spark: SparkSession, location: str, full_paths: bool = False, by_pattern: bool = False):
@@ -98,7 +101,9 @@ class Delivery:
         return reachable
 
     def count_files(self) -> int:
-        """How many files there are, empty ones included. The names that Spark listed stay in the JVM."""
+        """How many files there are, empty ones included."""
+        if self._has_many_files:
+            return self._listing.count()
         return len(self._whole_files._jdf.inputFiles()) + len(self._hidden)
 
     def files(self) -> DataFrame:
@@ -112,6 +117,8 @@ class Delivery:
 
     def filled_paths(self) -> DataFrame:
         """The `path` of each file that is not empty. No file is opened."""
+        if self._has_many_files:
+            return self.files().where(F.col("size") > 0).select("path")
         visible = self._whole_files.select(self._path(_decoded("_metadata.file_path")))
         return visible.union(self._hidden_listing().select("path"))
 
@@ -122,6 +129,8 @@ class Delivery:
             wanted &= F.col("path") >= from_path
         if to_path:
             wanted &= F.col("path") <= to_path
+        if self._has_many_files:
+            return self.lines_of(self.files().where(wanted))
         lines = self._visible_lines.select(path, "split", "line").where(wanted)
         if self._hidden:
             lines = lines.union(self._read_in_tasks(self._hidden_listing().where(wanted)))
@@ -133,9 +142,12 @@ class Delivery:
 
     def records(self, fields: Mapping[str, str]) -> DataFrame:
         """The records that fit the declared fields, each with the full URI of its file as `path`."""
-        lines = self._visible_lines
-        if self._hidden:
-            lines = lines.union(file_tree.read_lines(self._hidden_listing(), self._location))
+        if self._has_many_files:
+            lines = file_tree.read_lines(self.files(), self._location)
+        elif self._hidden:
+            lines = self._visible_lines.union(file_tree.read_lines(self._hidden_listing(), self._location))
+        else:
+            lines = self._visible_lines
         return accepted(parse_lines(lines.select(F.col("file_path").alias("path"), "line"), fields))
 
     def _path(self, full_path: Column) -> Column:
@@ -170,6 +182,10 @@ class Delivery:
         is_chosen = pattern.fullmatch if pattern else _is_data_name
         return file_tree.list_tree(self._spark, self._location, lambda file: is_chosen(file.path))
 
+    @cached_property
+    def _has_many_files(self) -> bool:
+        return task_files.can_reach(self._location) and not self._listing.offset(file_tree.FEW_FILES).isEmpty()
+
     @cached_property
     def _hidden(self) -> list[file_tree.File]:
         if not self.tasks_can_reach():
