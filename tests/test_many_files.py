@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from starmart.plans import lake
-from starmart.sources import file_tree, landing
+from starmart.schemas import STAGING_SONGS
+from starmart.sources import file_tree, landing, staging
 from starmart.sources.folders import read_folder
+from starmart.sources.scratch import scratch_path
 from tests.compare import assert_rows
 from tests.samples import event, land, record
 
@@ -33,6 +35,10 @@ def wide_landing(many_songs, monkeypatch):
     return many_songs
 
 
+def listings(spark):
+    return set(Path(scratch_path(spark, "any").removeprefix("file:")).parent.glob("listing-*"))
+
+
 def test_tasks_and_spark_read_the_same_paths_and_lines(spark, tmp_path, monkeypatch):
     names = ["a.json", "x/_b.json", "x/y/one + two%20.json", "x/\u00e9 (it's #1; a&b=$2!).json"]
     folder = land(tmp_path / "in box", {name: [event(song=name), "", event()] for name in names} | {"empty.json": []})
@@ -54,3 +60,10 @@ def test_tasks_and_spark_read_the_same_paths_and_lines(spark, tmp_path, monkeypa
 def test_a_lake_is_built_from_a_pattern_that_matches_many_files(spark, wide_landing, tmp_path):
     lake.build_lake_from(spark, f"{wide_landing}/song_data/*/*.json", f"{wide_landing}/log_data/*.json", str(tmp_path))
     assert read_folder(spark, str(tmp_path), lake.SONGPLAYS).count() == SONG_FILES
+
+
+def test_many_songs_are_staged_and_their_listing_is_freed(spark, database, wide_landing):
+    earlier = listings(spark)
+    staging.stage_songs(database, f"{wide_landing}/song_data")
+    assert_rows(database.read(STAGING_SONGS).select("song_id"), [(f"S{n}",) for n in range(SONG_FILES)])
+    assert listings(spark) == earlier
