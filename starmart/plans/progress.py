@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.operators.frames import labelled
 from starmart.operators.serial import with_serial
-from starmart.schemas import LOG_FIELDS, SONG_FIELDS, Table
+from starmart.schemas import LOAD_ID, LOG_FIELDS, SONG_FIELDS, Table
 from starmart.sources.database import Database
 from starmart.sources.json_lines import accepted, parse_lines
 from starmart.sources.landing import Delivery, read_once
-from starmart.sources.scratch import transient_scratch
+from starmart.sources.scratch import materialize, transient_scratch, unique_token
 from starmart.sources.staging import Sources, mapped_fields, to_staging
 
 log = logging.getLogger(__name__)
@@ -64,19 +64,21 @@ def _stage_source(
     files_per_commit: int,
     report: Callable[[Progress], None],
 ) -> None:
-    files = with_serial(delivery.all_paths(), "files_done", order=["path"])
+    # Stored in order of their numbers, the files of one commit are found without reading the whole listing.
+    files = materialize(with_serial(delivery.files(), "files_done", order=["path"]), "files")
     progress = Progress(source, files.count())
     report(progress)
     portion = min(files_per_commit, math.ceil(progress.files_found / 2))
     while progress.files_done < progress.files_found:
         done = min(progress.files_done + portion, progress.files_found)
         next_files = files.where(F.col("files_done").between(progress.files_done + 1, done))
-        lines = delivery.lines(*next_files.agg(F.min("path"), F.max("path")).first())
+        load_id = f"{source}_{unique_token()}"
         with transient_scratch():
-            records = read_once(accepted(parse_lines(lines, mapped_fields(fields, mapping))))
+            records = read_once(accepted(parse_lines(delivery.lines_of(next_files), mapped_fields(fields, mapping))))
             staged = to_staging(records, table, mapping)
-            database.commit({table: staged, STAGED_FILES: _file_rows(next_files, records, progress)})
-        last_file = database.read(STAGED_FILES).where((F.col("source") == source) & (F.col("files_done") == done))
+            database.commit({table: staged, STAGED_FILES: _file_rows(next_files, records, progress)}, load_id)
+        committed = database.read_stored(STAGED_FILES).where(F.col(LOAD_ID) == load_id)
+        last_file = committed.where(F.col("files_done") == done)
         progress = Progress(*last_file.select(*Progress._fields).first())
         report(progress)
 

@@ -110,11 +110,6 @@ class Delivery:
         """The `FILE_COLUMNS` of each file, empty ones included. PyArrow must be able to reach the location."""
         return self._listing.select(self._path(F.col("path")), F.col("path").alias("location"), "size", "modified")
 
-    def all_paths(self) -> DataFrame:
-        """The `path` of each file, empty ones included, from a new listing."""
-        files = file_tree.list_tree(self._spark, self._location, lambda file: _is_data_name(file.path))
-        return files.select(self._path(F.col("path")))
-
     def filled_paths(self) -> DataFrame:
         """The `path` of each file that is not empty. No file is opened."""
         if self._has_many_files:

@@ -9,6 +9,7 @@ import pytest
 from starmart.plans import lake, progress, relational, scheduled, warehouse
 from starmart.quality.constraints import QualityError, constraint_report, enforce
 from starmart.schemas import STAGING_TABLES, STAR_TABLES, USERS
+from starmart.sources import file_tree
 from starmart.sources.database import Database
 from starmart.sources.folders import read_folder
 from starmart.sources.staging import Sources
@@ -216,3 +217,17 @@ def test_progress_is_reported_after_each_commit_and_never_ahead_of_the_tables(da
     progress.stage_in_commits(database, Sources.below(str(tmp_path)), report=listen)
     assert heard[:2] == [("song", 1, 0, 0, 0), ("song", 1, 1, 2, 1)]
     assert heard[2:] == [("log", 3, 0, 0, 0), ("log", 3, 2, 1, 1), ("log", 3, 3, 3, 2)]
+
+
+def test_each_commit_of_a_staged_load_is_given_only_its_own_files(database, tmp_path, monkeypatch):
+    land(tmp_path, {f"song_data/{n}.json": [record()] for n in range(3)})
+    given, read_lines = [], file_tree.read_lines
+
+    def noted(files, location):
+        given.append(sorted(row.path for row in files.collect()))
+        return read_lines(files, location)
+
+    monkeypatch.setattr(file_tree, "read_lines", noted)
+    progress.stage_in_commits(database, Sources.below(str(tmp_path)))
+    assert given == [["song_data/0.json", "song_data/1.json"], ["song_data/2.json"]]
+    assert database.read(progress.STAGING_SONGS).count() == 3
