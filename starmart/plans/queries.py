@@ -158,7 +158,10 @@ def sql_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load_select(database, SONGS, SELECT_SONGS, sources=sources)
     load_select(database, SONGPLAYS, SELECT_PLAYS, append=True, sources=sources)
     load_select(database, TIME, SELECT_TIME)
-    timed = lookup_join(database.read(SONGPLAYS), database.read(TIME), ["start_time"])
+    # Time is nearly as long as the fact. Its hour and weekday hold for a whole clock hour, which makes a tiny lookup.
+    clock_hour = F.substring_index(F.col("start_time").cast("string"), ":", 1).alias("clock_hour")
+    hours = materialize(database.read(TIME).select(clock_hour, "hour", "weekday").distinct(), "hours")
+    timed = lookup_join(database.read(SONGPLAYS).select("*", clock_hour), hours, ["clock_hour"])
     return timed.select(*SONGPLAYS.columns, "hour", "weekday")
 
 

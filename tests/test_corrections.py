@@ -1,5 +1,7 @@
 """Loads from a SELECT, the constraint gate, erasure and repair: what they leave when they fail or run again."""
 
+from datetime import datetime, timedelta
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,8 +13,9 @@ from starmart.sources import versions
 from starmart.sources.database import Database
 from starmart.sources.datasets import read_dataset
 from starmart.sql_files import load_sql
-from tests.compare import assert_matches_sql, assert_rows, data_files
-from tests.samples import frame, record
+from tests.compare import assert_matches_sql, assert_rows, data_files, plan_of
+from tests.fixtures import session_settings
+from tests.samples import frame, record, write_parquet
 
 
 def listeners(spark, *numbers):
@@ -28,6 +31,18 @@ class TestSelect:
         assert ids[: len(old)] == old
         assert len(set(ids)) == len(ids) > len(old)
 
+    def test_the_fact_is_not_shuffled_to_get_its_hours(self, spark, tmp_path):
+        start = datetime(2020, 1, 4, 23)
+        stored = [{"songplay_id": n, "start_time": start + timedelta(milliseconds=173 * n)} for n in range(40_000)]
+        tables = {"stored_plays": stored, "stored_songs": [], "song_records": [], "log_events": []}
+        for name, rows in tables.items():
+            write_parquet(tmp_path / f"{name}.parquet", name, rows)
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+            loaded = queries.sql_star_load(spark, str(tmp_path))
+            assert "hashpartitioning" not in plan_of(loaded)
+        expected = [(n, row["start_time"].hour, row["start_time"].isoweekday() % 7) for n, row in enumerate(stored)]
+        assert_rows(loaded.select("songplay_id", "hour", "weekday"), expected)
+
     def test_columns_go_by_position_and_a_missing_key_is_numbered(self, spark):
         database, views = Database.scratch(spark, {USERS: listeners(spark, 7)}), spark.sql("SHOW VIEWS").collect()
         load_select(database, USERS, "SELECT last_name, first_name, '{x}' AS a, 'paid' AS a FROM users;", append=True)
