@@ -4,7 +4,7 @@ Every play is tied to the plays around it in its session, the more strongly the
 projected over those ties; see `projection`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.models.projection import Projection, random_vector
@@ -16,18 +16,29 @@ from starmart.sources.scratch import materialize
 # A play's tie to itself, which keeps two songs that only follow each other from swapping vectors for ever.
 OWN_WEIGHT = 0.5
 
+# A task ties up about this many plays of one session at a time.
+PLAYS_PER_STRETCH = 256
+
 
 def neighbour_ties(songplays: DataFrame, reach: int) -> DataFrame:
     """`source`, `target` and `weight`, both ways: each two plays up to `reach` places apart add 1 / their distance."""
     session = ["user_id", "session_id"]
     placed = along_sessions(songplays, place=running_total(F.lit(1))).select(*session, "place", "song_id")
-    reaching = placed.withColumn("distance", F.explode(F.sequence(F.lit(0), F.lit(reach)))).select(
-        *session, (F.col("place") + F.col("distance")).alias("place"), "distance", F.col("song_id").alias("earlier")
+    # A play near the end of a stretch also goes to the next one, where it is only looked back on.
+    span, place = PLAYS_PER_STRETCH + reach, F.col("place")
+    own, reached = F.floor(place / span), F.floor((place + reach) / span)
+    stretch = Window.partitionBy(*session, "stretch").orderBy("place")
+    reaching = (
+        placed.withColumn("stretch", F.explode(F.sequence(own, reached)))
+        .withColumn("recent", F.array(*(F.lag("song_id", distance).over(stretch) for distance in range(reach + 1))))
+        .where(F.col("stretch") == own)
+        .select("song_id", F.posexplode("recent").alias("distance", "earlier"))
+        .where(filled("earlier"))
     )
     weight = F.coalesce(F.try_divide(F.lit(1.0), "distance"), F.lit(OWN_WEIGHT / 2))
     ends = (("earlier", "song_id"), ("song_id", "earlier"))
     both_ways = F.array(*(F.struct(F.col(one).alias("source"), F.col(other).alias("target")) for one, other in ends))
-    ties = reaching.join(placed, [*session, "place"]).select(F.inline(both_ways), weight.alias("weight"))
+    ties = reaching.select(F.inline(both_ways), weight.alias("weight"))
     return ties.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
@@ -37,10 +48,7 @@ def song_vectors(songplays: DataFrame, size: int = 32, iterations: int = 6, reac
     `reach` is the width of the sliding context on either side of a play. The vector of a song with very few plays
     says little.
     """
-    projection = Projection(materialize(neighbour_ties(songplays, reach), "ties"), size, seed)
-    vectors = projection.start()
-    for _ in range(iterations):
-        vectors = projection.step(vectors)
+    vectors = Projection(materialize(neighbour_ties(songplays, reach), "ties"), size, seed).run(iterations)
     played = songplays.where(filled("song_id")).groupBy("song_id").agg(F.count("*").alias("plays"))
     embedding = F.coalesce("vector", random_vector("song_id", size, seed)).alias("embedding")
     return played.join(vectors, F.col("song_id") == F.col("node"), "left").select("song_id", "plays", embedding)

@@ -5,12 +5,18 @@ Nodes start from random vectors and then take the weighted sum of their neighbou
 partial sums, so a node may have any share of the edges, and no process ever holds all vectors.
 """
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import SkewedSide
 from starmart.sources.scratch import materialize
 
+# A task sends one partial sum per target, so few large tasks shuffle far less than many small ones.
+EDGES_PER_TASK = 2_000_000
+
 
 def _unit_length(vector: Column) -> Column:
     """The vector scaled to length 1; null if it has no length."""
@@ -40,13 +46,22 @@ class Projection:
         masses = self._senders.rows.groupBy("node").agg(F.sum("weight").alias("mass"))
         return materialize(masses.withColumn("vector", self._start), "vectors")
 
-    def step(self, vectors: DataFrame) -> DataFrame:
+    def run(self, iterations: int) -> DataFrame:
+        """The vectors after some steps from the `start`. The edges are dealt out once; only vectors move after that."""
+        edges, vectors = self._senders.rows, self.start()
+        tasks = max(edges.sparkSession.sparkContext.defaultParallelism, math.ceil(edges.count() / EDGES_PER_TASK))
+        with self._senders.in_place(tasks) as along_edges:
+            for _ in range(iterations):
+                vectors = self._step(vectors, along_edges)
+        return vectors
+
+    def _step(self, vectors: DataFrame, along_edges: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The vectors of the targets, from those of the sources."""
         mass, total = vectors.agg(F.sum("mass"), self._weighted_sum("mass")).first()
         # Without taking the average vector out, all nodes would drift toward the heaviest.
         average = F.lit([part / mass if mass else 0.0 for part in total])
         centred = vectors.select("node", F.zip_with("vector", average, lambda own, mean: own - mean).alias("vector"))
-        received = self._senders.join(centred, "inner").groupBy(F.col("target").alias("node"))
+        received = along_edges(centred).groupBy(F.col("target").alias("node"))
         sums = received.agg(F.sum("weight").alias("mass"), self._weighted_sum("weight"))
         return materialize(sums.withColumn("vector", F.coalesce(_unit_length(F.col("vector")), self._start)), "vectors")
 

@@ -1,9 +1,11 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,14 +35,38 @@ class SkewedSide:
             raise ValueError(f"a lookup cannot be joined {how!r}")
         if is_small(lookup) or not self._hot:
             return self.rows.join(lookup, self.on, how)
+        salt = unused_name("_salt", self.rows, lookup)
+        return self._salted(salt).join(self._copies(lookup, salt), [*self.on, salt], how).drop(salt)
+
+    @contextmanager
+    def in_place(self, tasks: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Give a function that inner-joins a lookup to the rows, which are shuffled once for the whole block.
+
+        They stay on the executors' disks, dealt out to `tasks`. Each task hashes its share of a lookup.
+        """
+        salt = unused_name("_salt", self.rows)
+        keys = [*self.on, salt]
+        placed = self._salted(salt).repartition(tasks, *keys).persist(StorageLevel.DISK_ONLY)
+
+        def join(lookup: DataFrame) -> DataFrame:
+            copies = self._copies(lookup, salt).repartition(tasks, *keys)
+            return placed.join(copies.hint("shuffle_hash"), keys).drop(salt)
+
+        try:
+            placed.count()
+            yield join
+        finally:
+            placed.unpersist()
+
+    def _salted(self, salt: str) -> DataFrame:
         hashable = [quoted(name) for name, kind in self.rows.dtypes if not re.search(r"\bmap<|\bvariant\b", kind)]
         # The input partition is part of the salt, so that identical rows spread too; a retried task salts alike.
         scattered = F.hash(*hashable, F.spark_partition_id())
-        salt = unused_name("_salt", self.rows, lookup)
-        salted = self._with_salt(self.rows, salt, lambda ways: F.pmod(scattered, ways))
+        return self._with_salt(self.rows, salt, lambda ways: F.pmod(scattered, ways))
+
+    def _copies(self, lookup: DataFrame, salt: str) -> DataFrame:
         alike = lookup.withColumns({key: F.col(key).cast(self.rows.schema[key].dataType) for key in self.on})
-        copies = self._with_salt(alike, salt, lambda ways: F.explode(F.sequence(F.lit(0), ways - 1)))
-        return salted.join(copies, [*self.on, salt], how).drop(salt)
+        return self._with_salt(alike, salt, lambda ways: F.explode(F.sequence(F.lit(0), ways - 1)))
 
     @cached_property
     def _hot(self) -> dict[int, int]:

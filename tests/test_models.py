@@ -10,16 +10,16 @@ import pytest
 from numpy.random import default_rng
 from pyspark.sql import functions as F
 
-from starmart.models import queries
+from starmart.models import projection, queries
 from starmart.models.anomalies import score_accounts
-from starmart.models.embeddings import song_vectors
+from starmart.models.embeddings import neighbour_ties, song_vectors
 from starmart.models.lapse import lapse_risk, snapshots
 from starmart.models.segments import DAY_PARTS, segment_listeners
 from starmart.operators.plays import listener_plays
 from starmart.reports.flow import transitions
 from starmart.sources.datasets import read_dataset
 from starmart.sql_files import load_sql
-from tests.compare import assert_rows, connect
+from tests.compare import assert_rows, connect, plan_of
 from tests.samples import at, event, frame, in_file, ms
 
 ODD_CUTOFF = date(2020, 1, 20)
@@ -162,6 +162,33 @@ class TestEmbeddings:
         real, shuffled = ((sources * ends).sum(axis=1) for ends in (targets, default_rng(0).permutation(targets)))
         assert area_under_curve(real, shuffled) >= 0.63
 
+    def test_ties_run_through_a_long_session(self, spark):
+        rows = [
+            {"songplay_id": n, "start_time": at(minutes=n), "user_id": 1, "session_id": 1, "song_id": str(n)}
+            for n in range(600)
+        ]
+        near = [(one, other) for one in range(600) for other in range(max(one - 3, 0), min(one + 4, 600))]
+        expected = [(str(one), str(other), 1 / abs(one - other) if one != other else 0.5) for one, other in near]
+        assert_rows(neighbour_ties(frame(spark, "stored_plays", rows), 3), expected)
+
+    @pytest.mark.usefixtures("nothing_is_small")
+    def test_a_step_shuffles_vectors_but_no_edges(self, spark, monkeypatch):
+        plans, write = [], projection.materialize
+
+        def noted(rows, label):
+            plans.append(plan_of(rows))
+            return write(rows, label)
+
+        monkeypatch.setattr(projection, "materialize", noted)
+        rows = [
+            {"songplay_id": n, "start_time": at(minutes=n), "user_id": 1, "session_id": n // 5, "song_id": str(n % 7)}
+            for n in range(100)
+        ]
+        assert song_vectors(frame(spark, "stored_plays", rows), size=4, iterations=1).count() == 7
+        above_edges, found, _ = plans[-1].partition("InMemoryTableScan")
+        assert found
+        assert above_edges.count("Exchange") == 1
+
     def test_every_played_song_gets_a_unit_vector(self, spark, odd_dir):
         learned = queries.song_embeddings(spark, odd_dir).collect()
         songs = read_dataset(spark, odd_dir, "stored_plays").where("song_id IS NOT NULL").groupBy("song_id").count()
