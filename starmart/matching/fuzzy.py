@@ -7,6 +7,8 @@ allowed, so any title close enough contains one segment unchanged and near its p
 Where very many titles share a segment, as numbered takes or episodes do, it tells nothing apart. Those titles and
 their plays meet instead on what is left after deleting up to as many characters as edits are allowed (Bocek et al.,
 "FastSS", 2007), which misses no match either and pairs only titles that are nearly the same.
+
+Most plays have a song of exactly their title, which no other can beat, so only the rest is searched in this way.
 """
 
 from math import factorial
@@ -24,6 +26,17 @@ from starmart.sources.scratch import materialize
 PLAYED = ["artist", "song", "length"]
 
 
+def _band(seconds: Column, max_seconds: float) -> Column:
+    return F.floor(seconds / (4 * max_seconds + 1))
+
+
+def _in_bands(catalog: DataFrame, max_seconds: float) -> DataFrame:
+    """Each catalogue row once for each `band` in which a length close to its duration may lie."""
+    reach = max_seconds + 0.25
+    ends = (_band(F.col("duration") + shift, max_seconds) for shift in (-reach, reach))
+    return catalog.withColumn("band", F.explode(F.array_distinct(F.array(*ends))))
+
+
 def _segment(text: Column, title_size: Column, number: Column, segments: int, shift: Column | int = 0) -> Column:
     """The part of `text` at the place, moved by `shift`, of a segment of a title of `title_size` characters."""
     start = F.floor(title_size * number / segments).cast("int")
@@ -69,29 +82,39 @@ def _refined(signed: DataFrame, text: str, crowded: DataFrame, max_edits: int) -
     return signed.join(crowded, "signature", "left_anti").unionByName(finer)
 
 
+def _answered(played: DataFrame, probing: DataFrame, indexed: DataFrame) -> DataFrame:
+    """The plays with each `signature` of theirs that is indexed. The many others are shuffled only as two numbers.
+
+    Plays that share a hash get each other's signatures too, which loses no candidate.
+    """
+    key = F.xxhash64(*played.columns).alias("play")
+    hits = probing.select(key, "signature").join(indexed.select("signature"), "signature", "left_semi")
+    per_play = hits.groupBy("play").agg(F.collect_set("signature").alias("signatures"))
+    answered = played.select("*", key).join(per_play, "play")
+    return answered.select(*played.columns, F.explode("signatures").alias("signature"))
+
+
 def candidates(played: DataFrame, catalog: DataFrame, max_edits: int, max_seconds: float) -> DataFrame:
     """Pairs of a played `name`, `text` and `length` and a catalogue's `name`, `title` and `duration`.
 
     Every pair within both limits is among them, once or more.
     """
-    segments, band_seconds, reach = max_edits + 1, 4 * max_seconds + 1, max_seconds + 0.25
-    duration, number = F.col("duration"), F.col("number")
-
-    def band(seconds: Column) -> Column:
-        return F.floor(seconds / band_seconds)
+    segments, number = max_edits + 1, F.col("number")
 
     def signature(text: str, title_size: Column, shift: Column | int = 0) -> Column:
         segment = _segment(F.col(text), title_size, number, segments, shift)
         return F.xxhash64("name", "band", title_size, number, segment).alias("signature")
 
     indexed = (
-        catalog.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
-        .withColumn("band", F.explode(F.array_distinct(F.array(band(duration - reach), band(duration + reach)))))
+        _in_bands(catalog, max_seconds)
+        .withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
         .select(*catalog.columns, "band", signature("title", F.length("title")))
     )
-    probing = played.select("*", band(F.col("length")).alias("band"), F.inline(_probes(max_edits))).select(
-        *played.columns, "band", signature("text", F.length("text") - F.col("longer"), F.col("shift"))
+    banded = played.withColumn("band", _band(F.col("length"), max_seconds))
+    all_probes = banded.select("*", F.inline(_probes(max_edits))).select(
+        *banded.columns, signature("text", F.length("text") - F.col("longer"), F.col("shift"))
     )
+    probing = _answered(banded, all_probes, indexed)
     crowded = _crowded_signatures(indexed, max_edits)
     if not crowded.isEmpty():
         probing, indexed = _refined(probing, "text", crowded, max_edits), _refined(indexed, "title", crowded, max_edits)
@@ -104,7 +127,7 @@ def fuzzy_match(events: DataFrame, records: DataFrame, max_edits: int = 2, max_s
     Closest means the fewest edits between the normalised titles, then the nearest duration, then the smallest id.
     """
     comparable = {"name": normalised(F.col("artist")), "text": normalised(F.col("song"))}
-    played = materialize(plays(events, *PLAYED).select(*PLAYED).distinct().withColumns(comparable), "played")
+    played = plays(events, *PLAYED).select(*PLAYED).distinct().withColumns(comparable)
     catalog = (
         as_lookup(records)
         .where(filled("song_id", *PLAYED))
@@ -112,13 +135,30 @@ def fuzzy_match(events: DataFrame, records: DataFrame, max_edits: int = 2, max_s
         .groupBy("name", F.col("text").alias("title"), F.col("length").alias("duration"))
         .agg(F.min("song_id").alias("song_id"))
     )
+    catalog = materialize(catalog, "catalog")
     seconds_apart = F.abs(F.col("duration") - F.col("length"))
+
+    def best(distance: Column) -> Column:
+        ranked = F.struct(distance.alias("title_distance"), seconds_apart.alias("apart"), "song_id")
+        return F.min(F.when(seconds_apart <= max_seconds, ranked)).alias("best")
+
+    titles = _in_bands(catalog, max_seconds).withColumnRenamed("title", "text")
+    by_title = materialize(
+        played.withColumn("band", _band(F.col("length"), max_seconds))
+        .join(titles, ["name", "text", "band"], "left")
+        .groupBy("name", "text", "band", *PLAYED)
+        .agg(best(F.lit(0)))
+        .drop("band"),
+        "played",
+    )
+    rest = by_title.where(~filled("best")).drop("best")
     closest = (
-        candidates(played, materialize(catalog, "catalog"), max_edits, max_seconds)
+        candidates(rest, catalog, max_edits, max_seconds)
         .where(seconds_apart <= max_seconds)
         .withColumn("title_distance", F.levenshtein("text", "title", max_edits))
         .where(F.col("title_distance") >= 0)
         .groupBy(*PLAYED)
-        .agg(F.min(F.struct("title_distance", seconds_apart.alias("apart"), "song_id")).alias("best"))
+        .agg(best(F.col("title_distance")))
     )
-    return played.join(closest, PLAYED, "left").select(*PLAYED, "best.song_id", "best.title_distance")
+    matched = by_title.where(filled("best")).unionByName(rest.join(closest, PLAYED, "left"))
+    return matched.select(*PLAYED, "best.song_id", "best.title_distance")

@@ -9,7 +9,7 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.matching.fuzzy import candidates
+from starmart.matching.fuzzy import candidates, fuzzy_match
 from starmart.matching.queries import fuzzy_song_match
 from starmart.operators import skew
 from starmart.quality.constraints import QualityError, enforce
@@ -112,6 +112,22 @@ def test_fuzzy_matching_does_not_pair_all_titles_that_begin_alike(spark):
     assert 2000 <= candidates(played, catalog, 2, 2.0).distinct().count() < 4000
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_fuzzy_matching_searches_only_for_plays_without_a_song_of_their_title(spark, monkeypatch):
+    searched = []
+
+    def noted(played, *others):
+        searched.extend(played.select("song", "length").collect())
+        return candidates(played, *others)
+
+    monkeypatch.setattr("starmart.matching.fuzzy.candidates", noted)
+    records = [record(duration=9.0), record(song_id="S2", title="Tides", duration=11.0)]
+    events = [event(song="TIDE", length=11.0), event(song="Tide", length=12.0), event(song="Tidy", length=9.0)]
+    matched = fuzzy_match(frame(spark, "log_events", in_file(events)), frame(spark, "song_records", records))
+    assert_rows(matched.drop("artist"), [("TIDE", 11.0, "S1", 0), ("Tide", 12.0, "S2", 1), ("Tidy", 9.0, "S1", 1)])
+    assert sorted(searched) == [("Tide", 12.0), ("Tidy", 9.0)]
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_flow_rank_is_ten_steps_of_weighted_page_rank(spark, odd_dir):
     columns = ["user_id", "session_id", "start_time", "songplay_id", "song_id"]
