@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameReader
 
-from starmart.plans import lake
-from starmart.schemas import STAGING_SONGS
+from starmart.plans import lake, warehouse
+from starmart.schemas import SONGPLAYS, STAGING_SONGS
 from starmart.sources import file_tree, landing, staging
 from starmart.sources.folders import read_folder
 from starmart.sources.scratch import scratch_path
@@ -67,3 +67,8 @@ def test_many_songs_are_staged_and_their_listing_is_freed(spark, database, wide_
     staging.stage_songs(database, f"{wide_landing}/song_data")
     assert_rows(database.read(STAGING_SONGS).select("song_id"), [(f"S{n}",) for n in range(SONG_FILES)])
     assert listings(spark) == earlier
+
+
+def test_the_warehouse_is_built_from_many_files(database, wide_landing):
+    warehouse.build_warehouse(database, staging.Sources.below(wide_landing))
+    assert_rows(database.read(SONGPLAYS).select("songplay_id"), [(n,) for n in range(SONG_FILES)])
