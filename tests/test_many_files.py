@@ -72,3 +72,9 @@ def test_many_songs_are_staged_and_their_listing_is_freed(spark, database, wide_
 def test_the_warehouse_is_built_from_many_files(database, wide_landing):
     warehouse.build_warehouse(database, staging.Sources.below(wide_landing))
     assert_rows(database.read(SONGPLAYS).select("songplay_id"), [(n,) for n in range(SONG_FILES)])
+
+
+def test_the_songs_folder_is_loaded_from_many_files(spark, wide_landing, tmp_path):
+    lake.load_song_folder(spark, f"{wide_landing}/song_data", str(tmp_path))
+    songs = read_folder(spark, str(tmp_path), lake.SONGS)
+    assert_rows(songs.select("song_id"), [(f"S{n}",) for n in range(SONG_FILES)])
