@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameReader
 
-from starmart.plans import lake, warehouse
+from starmart.plans import lake, scheduled, warehouse
 from starmart.schemas import SONGPLAYS, STAGING_SONGS
 from starmart.sources import file_tree, landing, staging
 from starmart.sources.folders import read_folder
@@ -78,3 +78,10 @@ def test_the_songs_folder_is_loaded_from_many_files(spark, wide_landing, tmp_pat
     lake.load_song_folder(spark, f"{wide_landing}/song_data", str(tmp_path))
     songs = read_folder(spark, str(tmp_path), lake.SONGS)
     assert_rows(songs.select("song_id"), [(f"S{n}",) for n in range(SONG_FILES)])
+
+
+def test_an_hourly_load_of_many_files_leaves_no_listing(spark, database, wide_landing):
+    earlier = listings(spark)
+    scheduled.ScheduledLoad(database, retries=0).run(staging.Sources.below(wide_landing))
+    assert database.read(scheduled.SONGPLAYS).count() == SONG_FILES
+    assert listings(spark) == earlier
