@@ -55,6 +55,10 @@ class Projection:
                 vectors = self._step(vectors, along_edges)
         return vectors
 
+    def step(self, vectors: DataFrame) -> DataFrame:
+        """A single step, for which the edges are not kept in place."""
+        return self._step(vectors, lambda centred: self._senders.join(centred, "inner"))
+
     def _step(self, vectors: DataFrame, along_edges: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The vectors of the targets, from those of the sources."""
         mass, total = vectors.agg(F.sum("mass"), self._weighted_sum("mass")).first()
