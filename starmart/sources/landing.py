@@ -40,6 +40,7 @@ FILE_COLUMNS = {"path": "string", "location": "string", "size": "bigint", "modif
 TINY_FILE_BYTES = 64 * 1024
 
 _FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{DATA_SUFFIX}"}
+_COMPRESSED = r"\.(?:gz|gzip|bz2|deflate|lz4|snappy|zstd?)\z"
 _SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?"
 
 
@@ -179,7 +180,10 @@ class Delivery:
 
     @cached_property
     def _has_many_files(self) -> bool:
-        return task_files.can_reach(self._location) and not self._listing.offset(file_tree.FEW_FILES).isEmpty()
+        """Whether tasks read the files. Compressed ones, which a pattern may choose, are left to Spark's codecs."""
+        if not task_files.can_reach(self._location) or self._listing.offset(file_tree.FEW_FILES).isEmpty():
+            return False
+        return not self._by_pattern or self._listing.where(F.col("path").rlike(_COMPRESSED)).isEmpty()
 
     @cached_property
     def _hidden(self) -> list[file_tree.File]:

@@ -1,5 +1,6 @@
 """Deliveries of many files are listed and read by tasks, and give the rows that Spark's own sources give."""
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -85,3 +86,16 @@ def test_an_hourly_load_of_many_files_leaves_no_listing(spark, database, wide_la
     scheduled.ScheduledLoad(database, retries=0).run(staging.Sources.below(wide_landing))
     assert database.read(scheduled.SONGPLAYS).count() == SONG_FILES
     assert listings(spark) == earlier
+
+
+def test_the_lake_is_built_from_many_files(spark, wide_landing, tmp_path):
+    lake.build_lake(spark, wide_landing, str(tmp_path))
+    assert read_folder(spark, str(tmp_path), lake.SONGPLAYS).count() == SONG_FILES
+
+
+def test_many_compressed_files_of_a_pattern_are_unpacked(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_tree, "FEW_FILES", 0)
+    monkeypatch.setattr(landing, "TINY_FILE_BYTES", 0)
+    (tmp_path / "1.json.gz").write_bytes(gzip.compress(b'{"song": "Tide"}\n'))
+    records = landing.Delivery(spark, f"{tmp_path}/*.gz", by_pattern=True).records({"song": "string"})
+    assert_rows(records.select("song"), [("Tide",)])
