@@ -1,17 +1,20 @@
 """Running numpy code over a text column, a few megabytes at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmart.llm.columns import text_or_empty, with_fields
 from starmart.llm.ragged import offsets_of, spans
+from starmart.llm.worker_memory import working_memory
+from starmart.session import default_settings
 from starmart.sources.shipping import ship_library
 
 # Working arrays take some tens of bytes per byte of text, so this sets a Python worker's memory.
@@ -31,6 +34,11 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return spans(offsets_of(sizes.fill_null(0).to_numpy()), limit)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Have the jobs run in a block send Python a few slices at a time, since a batch is copied on its way there."""
+    return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 3 * SLICE_BYTES})
+
+
 def _batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -48,9 +56,10 @@ def with_computed(
     to_batch = _batch_maker(schema)
 
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
-            for part in slices(values, limit):
-                yield to_batch(compute(values[part])).to_struct_array()
+        with working_memory():
+            for values in batches:
+                for part in slices(values, limit):
+                    yield to_batch(compute(values[part])).to_struct_array()
 
     # Otherwise the optimizer repeats the call below every filter on its result.
     once = F.arrow_udf(computed, schema).asNondeterministic()
@@ -63,15 +72,25 @@ def map_batches(
     """The rows that `compute` yields, as named columns, for the batches of each partition."""
     ship_library(rows.sparkSession)
     to_batch = _batch_maker(schema)
-    return rows.mapInArrow(lambda batches: map(to_batch, compute(batches)), schema)
+
+    def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with working_memory():
+            yield from map(to_batch, compute(batches))
+
+    return rows.mapInArrow(computed, schema)
 
 
 def map_parts(rows: DataFrame, n_parts: int, schema: str, compute: Callable[[pa.Table], Columns]) -> DataFrame:
     """What `compute` makes of the rows of each `part`, in a task of its own. The caller bounds the size of a part."""
     ship_library(rows.sparkSession)
     to_batch = _batch_maker(schema)
+
+    def computed(part: pa.Table) -> pa.Table:
+        with working_memory():
+            return pa.Table.from_batches([to_batch(compute(part))])
+
     parts = rows.withColumn("part", F.col("part").cast("int")).repartitionById(n_parts, "part").groupBy("part")
-    return parts.applyInArrow(lambda part: pa.Table.from_batches([to_batch(compute(part))]), schema)
+    return parts.applyInArrow(computed, schema)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

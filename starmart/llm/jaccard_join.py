@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import total
-from starmart.llm.batches import readable
+from starmart.llm.batches import readable, small_batches
 from starmart.llm.jaccard_candidates import hub_pairs, remaining_pairs
 from starmart.llm.shingle_sets import common_shingles, linkable_sets, profile
 from starmart.operators.frames import unused_name
@@ -120,7 +120,7 @@ def _prepared(documents: DataFrame, doc_id: str, text: str, settings: JoinSettin
     spark, width, sizes = documents.sparkSession, settings.shingle_words, Observation()
     threshold = Fraction(settings.threshold).limit_denominator(10**6)
     texts = documents.select(_identity(doc_id, text).alias("document"), readable(text).alias("text"))
-    with default_settings(spark, _SETTINGS):
+    with default_settings(spark, _SETTINGS), small_batches(spark):
         profiled = materialize(profile(texts, width).observe(sizes, total("size").alias("n")), "profile")
         n_parts = max(shuffle_partitions(spark), -(-sizes.get["n"] // settings.fragment_shingles))
         sets = linkable_sets(texts, common_shingles(profiled), width, threshold, n_parts, settings.n_segments)
@@ -179,5 +179,6 @@ def drop_near_duplicates(
         classified = corpus.components()
     key = unused_name("document", documents)
     later = classified.where(F.col("document") != F.col("first")).select(F.col("document").alias(key)).distinct()
-    keyed = documents.withColumn(key, _identity(doc_id, text))
+    # With exactly the stored key's type, the join reuses the shuffle that brings repeated rows together.
+    keyed = documents.withColumn(key, _identity(doc_id, text).cast(later.schema[key].dataType))
     return keyed.dropDuplicates([key]).join(later, key, "left_anti").drop(key)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import Columns, map_batches, readable, text_slices
+from starmart.llm.batches import Columns, map_batches, readable, small_batches, text_slices
 from starmart.llm.packing_plan import Layout, plan_layouts
 from starmart.llm.ragged import offsets_of, owners, ranges, to_binary
 from starmart.llm.tokenizing import Encode, document_encoder
@@ -90,7 +90,8 @@ def pack_documents(
         return (_cut_pieces(batch, encode, capacity) for batch in text_slices(batches))
 
     texts = documents.select(F.col(doc_id).alias("doc_id"), readable(text).alias("text"))
-    pieces = materialize(map_batches(texts, _PIECE + payload, cut), "pieces")
+    with small_batches(documents.sparkSession):
+        pieces = materialize(map_batches(texts, _PIECE + payload, cut), "pieces")
     histogram = dict(pieces.groupBy("length").count().collect())
     places = _Places(plan_layouts(histogram, capacity, n_groups, small_share))
 

@@ -6,7 +6,6 @@ Ids travel between operators as binary values of little-endian unsigned 32-bit i
 import json
 import os
 from collections.abc import Callable
-from functools import lru_cache
 from itertools import islice
 from pathlib import Path
 
@@ -19,6 +18,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from starmart.llm.batches import slices
 from starmart.llm.ragged import from_binary, offsets_of, to_binary
+from starmart.llm.worker_memory import cached_while_used
 
 ID_TYPE = np.dtype("<u4")
 
@@ -74,6 +74,8 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
 def _word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The edges of the texts, the starts of words, and the commas and full stops that follow a small letter."""
     edges = _word_starts(data)
+    # What follows the last byte of a text belongs to the next one.
+    edges[offsets - 1] = False
     before = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
     edges[before + 1] = (data[before] >= ord("a")) & (data[before] <= ord("z"))
     edges[offsets] = True
@@ -108,7 +110,8 @@ class WordEncoder(TextEncoder):
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[bytes, bytes] = {}
+        # Packed arrays, since a Python object for each word and its ids would take several times the memory.
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = from_binary(texts)
@@ -118,15 +121,19 @@ class WordEncoder(TextEncoder):
         return ids, word_offsets[np.searchsorted(edges, offsets)]
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        if len(self._known) > REMEMBERED_WORDS:
+        known_words, known_ids = self._known_words, self._known_ids
+        if len(known_words) > REMEMBERED_WORDS:
             # Frequent words turn up early, so the oldest entries are the ones worth keeping.
-            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS // 2))
-        found = pa.array(list(map(self._known.get, words.to_numpy(zero_copy_only=False))), pa.large_binary())
-        new_words = words.filter(found.is_null())
+            known_words, known_ids = known_words[: REMEMBERED_WORDS // 2], known_ids[: REMEMBERED_WORDS // 2]
+        places = pc.index_in(known_words, words)
+        seen = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), seen)
+        new_words = words.take(new)
         new_ids = self._encode_words(new_words)
         short = pc.less_equal(pc.binary_length(new_words), REMEMBERED_BYTES)
-        self._known.update(zip(*(new.filter(short).to_numpy(zero_copy_only=False) for new in (new_words, new_ids))))
-        return pc.replace_with_mask(found, found.is_null(), new_ids)
+        self._known_words = pa.concat_arrays([known_words, new_words.filter(short)])
+        self._known_ids = pa.concat_arrays([known_ids, new_ids.filter(short)])
+        return pa.concat_arrays([known_ids.filter(places.is_valid()), new_ids]).take(np.argsort(np.append(seen, new)))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word. Words are strung together for the library and told apart by their bytes."""
@@ -137,7 +144,7 @@ class WordEncoder(TextEncoder):
         return to_binary(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
 
-@lru_cache(maxsize=1)
+@cached_while_used
 def _worker_encoder(definition: str) -> TextEncoder:
     return (WordEncoder if _is_plain_byte_level(json.loads(definition)) else TextEncoder)(definition)
 

@@ -15,6 +15,7 @@ from starmart.llm.jaccard_join import (
     similar_pairs,
     with_link_counts,
 )
+from starmart.sources.scratch import materialize
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, prose, shingles_of, with_clutter
 
@@ -113,3 +114,15 @@ def test_an_empty_table_and_an_impossible_threshold(spark):
     assert similar_components(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="threshold"):
         JoinSettings(threshold=0)
+
+
+def test_dropping_duplicates_shuffles_the_texts_once(spark, nothing_is_small):
+    def text_shuffles(node):
+        children = node.children()
+        own = node.nodeName() == "Exchange" and ":string" in node.schema().catalogString()
+        return own + sum(text_shuffles(children.apply(number)) for number in range(children.size()))
+
+    texts = spark.range(30).selectExpr("id AS doc_id", "'word' || id % 3 AS text")
+    kept = jaccard_join.drop_near_duplicates(materialize(texts.union(texts), "texts"))
+    assert text_shuffles(kept._jdf.queryExecution().executedPlan().initialPlan()) == 1
+    assert sorted(kept.collect()) == [(0, "word0"), (1, "word1"), (2, "word2")]

@@ -29,6 +29,11 @@ def test_any_mix_of_spaces_and_marks(encoder, library_ids, texts):
     assert split(*encoder.encode(pa.array(texts, pa.string()))) == list(map(library_ids, texts))
 
 
+def test_line_feeds_that_end_a_text_are_not_split_by_the_next_text(encoder, library_ids):
+    texts = ["", "\n\n", ",", "The end.\n\n", "", "Next"]
+    assert split(*encoder.encode(pa.array(texts))) == list(map(library_ids, texts))
+
+
 def test_forgetting_words_changes_no_id(encoder, library_ids, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 10)
     text = " ".join(f"w{number}" for number in range(500))
