@@ -6,7 +6,6 @@ Ids travel between operators as binary values of little-endian unsigned 32-bit i
 import json
 import os
 from collections.abc import Callable
-from itertools import islice
 from pathlib import Path
 
 import numpy as np

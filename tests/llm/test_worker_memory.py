@@ -5,6 +5,7 @@ import re
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,10 +31,12 @@ def test_a_worker_returns_its_working_memory_when_a_task_ends(spark, runner):
     survivors = []
 
     def work(_):
+        # A worker's first Arrow array imports pandas, which must be part of both readings.
+        pid = pa.array([os.getpid()])
         arrays = [np.ones(1 << 16, np.uint8) for _ in range(WORKING_MB * 16)]
         # The allocator does not by itself return what lies between arrays that stay.
         survivors.extend(arrays[::100])
-        return {"pid": [os.getpid()], "peak": [Path("/proc/self/status").read_text()]}
+        return {"pid": pid, "peak": [Path("/proc/self/status").read_text()]}
 
     rows = spark.range(1, numPartitions=1).selectExpr("id AS part", "string(id) AS text")
     (report,) = RUNNERS[runner](rows, work).collect()
@@ -63,7 +66,7 @@ def test_a_large_partition_reaches_python_a_few_slices_at_a_time(spark, tokenize
 
     monkeypatch.setattr(shingle_sets, "text_slices", bounded_slices)
     monkeypatch.setattr(packing, "text_slices", bounded_slices)
-    text = F.expr("repeat('word' || id % 3 || ' ', 3000)")
+    text = F.expr("repeat('word' || doc_id % 3 || ' ', 3000)")
     texts = spark.range(600, numPartitions=1).toDF("doc_id").withColumn("text", text)
     assert sorted(row.doc_id for row in drop_near_duplicates(texts).collect()) == [0, 1, 2]
     assert packing.pack_documents(texts, tokenizer_file, end_id=2).where("piece = 0").count() == 600
